@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.operators.polls import failed_polls, tick_messages
@@ -25,11 +25,11 @@ QUARANTINE = TableSpec(
 def publish(responses: DataFrame, topic: Topic, failure_log: str) -> None:
     """Publish a message for each quote, and log each failed poll as a JSON line with its body."""
     topic.publish(tick_messages(responses))
-    tally = Observation()
-    failures = failed_polls(responses).observe(tally, F.count("*").alias("n"))
-    failures.write.mode("append").json(failure_log, ignoreNullFields=False)
-    if tally.get["n"]:
-        logger.warning("%d polls failed; statuses and bodies are in %s", tally.get["n"], failure_log)
+    failures = failed_polls(responses)
+    n_failed = failures.count()
+    if n_failed:
+        failures.write.mode("append").json(failure_log, ignoreNullFields=False)
+        logger.warning("%d polls failed; their statuses and bodies are in %s", n_failed, failure_log)
 
 
 class Screened(NamedTuple):

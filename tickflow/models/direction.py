@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import DAY, MINUTE, micros
+from tickflow.models.linear import fit_linear, linear_score
 from tickflow.models.splits import split_by_time
 from tickflow.operators.market import MAX_RETURN
 from tickflow.operators.series import overlapped, own_rows
@@ -54,17 +53,13 @@ def move_features(returns: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression of `went_up` on the features."""
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(regParam=0.001, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("went_up").cast("double")))
+    labelled = examples.withColumn("label", F.col("went_up").cast("double"))
+    return fit_linear(LogisticRegression(regParam=0.001, tol=1e-4), labelled, FEATURES)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add `prob_up`."""
-    chance = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
-    return model.transform(features).select(*features.columns, chance.alias("prob_up"))
+    return features.withColumn("prob_up", 1 / (1 + F.exp(-linear_score(model))))
 
 
 def backtest(returns: DataFrame, workspace: Workspace, model_path: str) -> DataFrame:

@@ -6,13 +6,13 @@ last hour and of the last day, after Corsi's heterogeneous autoregressive model
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import DAY, HOUR, MINUTE, floor_to, micros
+from tickflow.models.linear import fit_linear, linear_score
 from tickflow.models.splits import split_by_time
 from tickflow.operators.market import MAX_RETURN
 from tickflow.operators.series import overlapped, own_rows
@@ -56,17 +56,13 @@ def volatility_features(returns: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame) -> PipelineModel:
     """Fit the regression. A little shrinkage keeps it solvable when the levels coincide."""
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LinearRegression(solver="normal", regParam=0.001),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    return fit_linear(LinearRegression(solver="normal", regParam=0.001), examples, FEATURES)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add `forecast_vol`."""
-    forecast = F.greatest(F.exp("prediction") - _FLOOR, F.lit(0.0))
-    return model.transform(features).select(*features.columns, forecast.alias("forecast_vol"))
+    forecast = F.greatest(F.exp(linear_score(model)) - _FLOOR, F.lit(0.0))
+    return features.withColumn("forecast_vol", forecast)
 
 
 def backtest(returns: DataFrame, workspace: Workspace, model_path: str) -> DataFrame:
