@@ -6,7 +6,7 @@ a cut message, ignores text after the value, and accepts single quotes and a bar
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,8 +43,12 @@ def parse_strictly(text: Column, ddl: str) -> Column:
         is_whole = result["error"].isNull() & (F.get(F.map_keys(members), 1) == seal)
         return F.when(is_whole, F.get(F.map_values(members), 0))
 
-    # Passing the result through a lambda makes Spark parse once, however often it is used.
-    return F.transform(F.array(parsed), value_if_whole)[0]
+    return let(parsed, value_if_whole)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def utf8_text(payload: Column) -> Column:
@@ -57,10 +61,9 @@ def evaluated_once(expensive: Column) -> Column:
     return F.explode(F.array(expensive))
 
 
-def object_ddl(fields: Iterable[str], untyped: Iterable[str] = ()) -> str:
-    """The type of an object with text fields, of which the `untyped` ones keep their JSON type."""
-    variants = set(untyped)
-    members = (f"{name}:{'variant' if name in variants else 'string'}" for name in fields)
+def object_ddl(fields: Iterable[str], types: Mapping[str, str]) -> str:
+    """The type of a JSON object. Fields without an entry in `types` are text."""
+    members = (f"{name}:{types.get(name, 'string')}" for name in fields)
     return f"struct<{','.join(members)}>"
 
 

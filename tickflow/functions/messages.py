@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickflow.functions.json_values import object_ddl, parse_strictly, utf8_text
+from tickflow.functions.json_values import json_number, let, object_ddl, parse_strictly, utf8_text
 from tickflow.schemas import MESSAGE_FIELDS, NUMBER_FIELDS
 
 _WRITE_NULLS = {"ignoreNullFields": "false"}
 
 
-def parse_tick(payload: Column, untyped: tuple[str, ...] = NUMBER_FIELDS) -> Column:
-    """A payload as a struct of the message fields, or null if it isn't one JSON object.
+def parse_tick(payload: Column, untyped: Collection[str] = ()) -> Column:
+    """A payload as a struct of the message fields, or null if it isn't one UTF-8 JSON object.
+
+    Missing fields are null and extra ones are ignored. A number field that holds something else is
+    null too, and sets the struct's `has_bad_number`. Only such messages and broken ones pay for
+    the second, slower parse that looks at each value's type.
 
-    Missing fields are null and extra ones are ignored. The `untyped` fields stay variants, so that
-    their JSON type can still be checked; the others are text.
+    Args:
+        untyped: Text fields to keep as variants, so that their JSON type can still be checked.
     """
-    return parse_strictly(utf8_text(payload), object_ddl(MESSAGE_FIELDS, untyped))
+
+    def parse(number_type: str) -> Column:
+        types = dict.fromkeys(untyped, "variant") | dict.fromkeys(NUMBER_FIELDS, number_type)
+        return parse_strictly(utf8_text(payload), object_ddl(MESSAGE_FIELDS, types))
+
+    def as_sent(message: Column) -> Column:
+        return message.withField("has_bad_number", F.lit(False))
+
+    def without_bad_numbers(message: Column) -> Column:
+        repaired = message.withField("has_bad_number", F.lit(True))
+        for name in NUMBER_FIELDS:
+            repaired = repaired.withField(name, json_number(message[name]))
+        return repaired
+
+    return F.coalesce(let(parse("double"), as_sent), let(parse("variant"), without_bad_numbers))
 
 
 def encode_tick(*fields: Column | str) -> Column:

@@ -43,7 +43,8 @@ def snapshot_quotes(responses: DataFrame) -> DataFrame:
     elements = answered_polls(responses).select(
         "*", F.posexplode("elements").alias("position", "element")
     )
-    quote = F.try_variant_get("element", "$", object_ddl(QUOTE_FIELDS, NUMBER_FIELDS))
+    quote_type = object_ddl(QUOTE_FIELDS, dict.fromkeys(NUMBER_FIELDS, "variant"))
+    quote = F.try_variant_get("element", "$", quote_type)
     return (
         elements.withColumn("quote", evaluated_once(quote))
         .where(F.col("quote").isNotNull())

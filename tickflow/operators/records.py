@@ -5,22 +5,13 @@ Parsing and checking work row by row, so they apply to streams and to tables ali
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.json_values import (
-    evaluated_once,
-    json_number,
-    json_type,
-    parse_strictly,
-    utf8_text,
-)
+from tickflow.functions.json_values import evaluated_once, json_type, parse_strictly, utf8_text
 from tickflow.functions.messages import parse_tick
 from tickflow.functions.times import event_date, parse_timestamp
-from tickflow.schemas import MESSAGE_FIELDS, NUMBER_FIELDS, RAW_TICKS
+from tickflow.schemas import MESSAGE_FIELDS, RAW_TICKS
 
 _ID_FIELDS = ("event_id", "id")
 
@@ -36,39 +27,33 @@ def decode_records(kafka_rows: DataFrame) -> DataFrame:
 
 
 def read_messages(records: DataFrame) -> DataFrame:
-    """Add the twelve message fields. Times stay text; what can't be read is null."""
-    return _with_numbers(_with_fields(records, NUMBER_FIELDS))
+    """The twelve message fields of each record. Times stay text; what can't be read is null."""
+    return _with_message(records).select(*MESSAGE_FIELDS)
 
 
 def flatten_ticks(records: DataFrame) -> DataFrame:
     """Records as rows of the lake. A bad payload gives a row of nulls and never an error."""
-    return _with_times(read_messages(records)).select(RAW_TICKS.columns)
+    return _with_times(_with_message(records)).select(RAW_TICKS.columns)
 
 
 def check_messages(records: DataFrame) -> DataFrame:
     """Records as rows of the lake, with their `payload` and the first `reason` to reject them."""
-    fields = _with_fields(records, (*_ID_FIELDS, *NUMBER_FIELDS))
-
-    def is_no_time(name: str) -> Column:
-        return parse_timestamp(F.col(name)).isNull()
-
-    def has_other_type(name: str, *allowed: str) -> Column:
-        return ~json_type(F.col(name)).isin(*allowed)
-
-    bad_numbers = (has_other_type(name, "number", "null") for name in NUMBER_FIELDS)
+    has_send_time = F.col("message.producer_time").isNotNull()
     reason = (
         F.when(payload_bytes() == 0, "empty")
-        .when(~F.col("is_object"), "malformed")
-        .when(has_other_type("event_id", "string"), "no_event_id")
-        .when(has_other_type("id", "string"), "no_asset_id")
-        .when(is_no_time("event_time"), "bad_event_time")
-        .when(F.col("producer_time").isNotNull() & is_no_time("producer_time"), "bad_producer_time")
-        .when(reduce(or_, bad_numbers), "bad_number")
+        .when(F.col("message").isNull(), "malformed")
+        .when(json_type(F.col("event_id")) != "string", "no_event_id")
+        .when(json_type(F.col("id")) != "string", "no_asset_id")
+        .when(F.col("event_time").isNull(), "bad_event_time")
+        .when(has_send_time & F.col("producer_time").isNull(), "bad_producer_time")
+        .when(F.col("has_bad_number"), "bad_number")
     )
-    checked = fields.withColumns(
-        {"reason": reason, **{name: F.col(name).try_cast("string") for name in _ID_FIELDS}}
+    return (
+        _with_times(_with_message(records, untyped=_ID_FIELDS))
+        .withColumn("reason", reason)
+        .withColumns({name: F.col(name).try_cast("string") for name in _ID_FIELDS})
+        .select(*RAW_TICKS.columns, "payload", "reason")
     )
-    return _with_times(_with_numbers(checked)).select(*RAW_TICKS.columns, "payload", "reason")
 
 
 def payload_bytes() -> Column:
@@ -115,14 +100,9 @@ def schema_drift(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(records: DataFrame, untyped: tuple[str, ...]) -> DataFrame:
-    parsed = records.withColumn("message", evaluated_once(parse_tick(F.col("payload"), untyped)))
-    is_object = F.col("message").isNotNull().alias("is_object")
-    return parsed.select(*records.columns, is_object, "message.*")
-
-
-def _with_numbers(fields: DataFrame) -> DataFrame:
-    return fields.withColumns({name: json_number(F.col(name)) for name in NUMBER_FIELDS})
+def _with_message(records: DataFrame, untyped: tuple[str, ...] = ()) -> DataFrame:
+    message = evaluated_once(parse_tick(F.col("payload"), untyped))
+    return records.withColumn("message", message).select("*", "message.*")
 
 
 def _with_times(fields: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from tickflow.jobs.flow import run_flow
 from tickflow.operators import polls
 from tickflow.operators.records import read_messages
 from tickflow.plans.defaults import POLLS_END
-from tickflow.schemas import MESSAGE_FIELDS
 from tickflow.sources.dataset import read_table
 from tickflow.sources.topics import FolderTopic
 from tickflow.sources.workspace import Workspace
@@ -22,7 +21,7 @@ def publish_poll_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "publish")
     topic = FolderTopic(workspace.path("topic"))
     publish(read_table(spark, data_dir, "poll_responses"), topic, workspace.path("failed_polls"))
-    return read_messages(topic.read(spark)).select(*MESSAGE_FIELDS)
+    return read_messages(topic.read(spark))
 
 
 def polls_to_leaderboard(spark: SparkSession, data_dir: str, as_of: datetime = POLLS_END) -> DataFrame:

@@ -13,20 +13,21 @@ from tickflow.operators import audits, records
 from tickflow.operators.keyed import first_per_key, has_key
 from tickflow.plans.defaults import RESTART_AT
 from tickflow.schemas import BRONZE, RAW_TICKS, RECORD_KEY
-from tickflow.sources.dataset import read_table
+from tickflow.sources.dataset import read_table, stream_table
 from tickflow.sources.tables import ParquetTable, table_in
 from tickflow.sources.workspace import Workspace
+from tickflow.streaming.batch_log import BATCH_LOG, partition_totals
 from tickflow.streaming.ingest import start_bronze_upsert, start_ingest
-from tickflow.streaming.progress import BATCH_LOG, partition_totals, start_logged_ingest
 from tickflow.streaming.replay import Replay
+from tickflow.streaming.runtime import StreamRun
 
 
 def ingest_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a new lake, one row for each delivery, and return the lake."""
-    replay = Replay(spark, "ingest", n_backlogs=1)
-    topic = replay.stream(read_table(spark, data_dir, "tick_records"), "kafka_timestamp")
-    lake = table_in(replay.workspace, RAW_TICKS)
-    replay.play(lambda run: start_ingest(topic, lake, run))
+    workspace = Workspace(spark, "ingest")
+    lake = table_in(workspace, RAW_TICKS)
+    run = StreamRun(workspace.path("checkpoint"), trigger=None)
+    start_ingest(stream_table(spark, data_dir, "tick_records"), lake, run).awaitTermination()
     return lake.read()
 
 
@@ -49,16 +50,17 @@ def ingest_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, "progress", n_backlogs=3)
     topic = replay.stream(read_table(spark, data_dir, "tick_records"), "kafka_timestamp")
     lake, log = table_in(replay.workspace, RAW_TICKS), table_in(replay.workspace, BATCH_LOG)
-    replay.play(lambda run: start_logged_ingest(topic, lake, log, run))
+    replay.play(lambda run: start_ingest(topic, lake, run, log=log))
     return partition_totals(log.read())
 
 
 def bronze_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a bronze table that starts as the lake, and return the table."""
-    replay = Replay(spark, "bronze", n_backlogs=1)
-    topic = replay.stream(read_table(spark, data_dir, "tick_records"), "kafka_timestamp")
-    bronze = _bronze_from_lake(replay.workspace, data_dir)
-    replay.play(lambda run: start_bronze_upsert(topic, bronze, run))
+    workspace = Workspace(spark, "bronze")
+    bronze = _bronze_from_lake(workspace, data_dir)
+    topic = stream_table(spark, data_dir, "tick_records")
+    run = StreamRun(workspace.path("checkpoint"), trigger=None)
+    start_bronze_upsert(topic, bronze, run).awaitTermination()
     return bronze.read()
 
 

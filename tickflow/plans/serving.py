@@ -62,7 +62,7 @@ def serving_database_sync(
     The database is the one at `url` or in the session's settings, or else a new embedded one.
     """
     url = url or spark.conf.get(DATABASE_URL, None)
-    url = url or embedded_database_url(spark, Workspace(spark, "database").path("serving"))
+    url = url or embedded_database_url(spark, Workspace(spark, "database").root)
     events = DatabaseStore(spark, url)["events"].create()
     served = read_table(spark, data_dir, "served_events")
     observations = dedup_observations(read_table(spark, data_dir, "raw_ticks"))

@@ -55,8 +55,14 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in order."""
         return self.schema.fieldNames()
 
+    @property
+    def key_fixes_day(self) -> bool:
+        """Whether a row's key tells which partition it is in."""
+        return self.day_from in self.keys
+
     def unkeyed(self, suffix: str) -> TableSpec:
         """A companion table with the same columns and no constraint."""
         return TableSpec(f"{self.name}_{suffix}", self.schema)

@@ -16,11 +16,21 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream-stream join then keeps one store for each partition, and not four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# What a job's own session starts with. None of it can be changed once the session runs.
+JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One analytics run generates more classes than the default of 100, so none would be reused.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -34,7 +44,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for a job. Master and resources are left to `spark-submit`."""
-    return prepare(SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName(name).config(map={**JOB_SETTINGS, **(settings or {})})
+    return prepare(builder.getOrCreate())
 
 
 def object_store_settings(endpoint: str) -> dict[str, str]:

@@ -20,6 +20,7 @@ EXPORTED_TABLES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an exported table lies, as one file or as a folder of files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -27,3 +28,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One exported table, read with its declared schema."""
     schema = EXPORTED_TABLES[name].schema
     return prepare(spark).read.schema(schema).parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One exported table as a stream that brings all of it in the first micro-batch."""
+    # A file stream takes a folder or a glob, and the table may be a single file.
+    glob = table_path(data_dir, f"{{{name}}}")
+    return prepare(spark).readStream.schema(EXPORTED_TABLES[name].schema).parquet(glob)

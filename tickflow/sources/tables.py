@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import event_date
-from tickflow.operators.keyed import contract_violations, new_rows
+from tickflow.operators.keyed import contract_violations, merge_rows, new_rows, one_per_key
 from tickflow.schemas import TableSpec
 from tickflow.session import prepare
 from tickflow.sources.files import FileSystem
@@ -33,7 +33,7 @@ _RESTORED = "_restored"
 
 
 class ConstraintError(ValueError):
-    """Rows were refused because their keys are null, repeated or already stored."""
+    """Rows, or a folder, were refused because they don't fit the table's columns and key."""
 
 
 def is_before(day: Day, bound: date) -> bool:
@@ -43,58 +43,52 @@ def is_before(day: Day, bound: date) -> bool:
 
 def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """An empty DataFrame with a table's columns."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in spec.schema)
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in spec.schema)
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 class ParquetTable:
-    """One table in one folder."""
+    """One table in one folder.
+
+    A table without a day column is the one partition `part=all`, which is handled like a day.
+    """
+
+    WHOLE = "all"
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = prepare(spark)
         self.path = path.rstrip("/")
         self.spec = spec
         self.files = FileSystem(spark, self.path)
+        self._day_column = spec.day_column or "part"
 
     def create(self) -> ParquetTable:
-        """Create the table with its columns and key unless it exists. Stored rows are untouched."""
+        """Create the table unless it exists. A folder that holds another table is refused."""
+        columns = {field.name: field.dataType.simpleString() for field in self.spec.schema}
+        wanted = {"columns": columns, "keys": list(self.spec.keys)}
         if not self.files.exists(f"{self.path}/{_DEFINITION}"):
-            columns = {field.name: field.dataType.simpleString() for field in self.spec.schema}
-            definition = json.dumps({"columns": columns, "keys": self.spec.keys})
-            self.files.write_text(f"{self.path}/{_DEFINITION}", definition)
+            self.files.write_text(f"{self.path}/{_DEFINITION}", json.dumps(wanted))
+        elif self.definition() != wanted:
+            raise ConstraintError(f"{self.path} holds {self.definition()}, not {self.spec.name}")
         return self
 
     def definition(self) -> dict:
         """The `columns` and `keys` that the table was created with."""
         return json.loads(self.files.read_text(f"{self.path}/{_DEFINITION}"))
 
-    def register(self, name: str) -> None:
-        """Make the folder known to Spark SQL as an external table, with its current partitions."""
-        day = self.spec.day_column
-        columns = self._with_day(no_rows(self.spark, self.spec)).schema.toDDL()
-        partitioning = f"PARTITIONED BY ({day})" if day else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
-            f"USING parquet {partitioning} LOCATION :path",
-            {"name": name, "path": self.create().path},
-        )
-        if day:
-            self.spark.catalog.recoverPartitions(name)
-
     def days(self) -> list[Day]:
         """The partitions that exist."""
-        if self.spec.day_column is None:
-            return []
-        names = self.files.names(self.path, f"{self.spec.day_column}=*")
-        return [None if day == _NULL_DAY else day for day in (n.split("=")[1] for n in names)]
+        names = self.files.names(self.path, f"{self._day_column}=*")
+        values = (name.partition("=")[2] for name in names)
+        return [None if value == _NULL_DAY else value for value in values]
 
     def days_of(self, rows: DataFrame) -> list[Day]:
         """The partitions that rows belong to. Only one value for each day is collected."""
-        days = self._with_day(rows).select(F.col(self.spec.day_column).cast("string")).distinct()
-        return [row[0] for row in days.collect()]
+        return [day for (day,) in rows.select(self._day().cast("string")).distinct().collect()]
 
     def day_folder(self, day: Day) -> str:
-        return f"{self.path}/{self.spec.day_column}={day or _NULL_DAY}"
+        """The folder of one partition."""
+        return f"{self.path}/{self._day_column}={day or _NULL_DAY}"
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The whole table, or some of its days; other days' files aren't even listed then."""
@@ -117,18 +111,12 @@ class ParquetTable:
         """Add rows without looking at their keys."""
         self._writer(rows).mode("append").parquet(self.path)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path
-        )
-        self.create()
-
     def load(self, rows: DataFrame) -> None:
         """Add all rows, or none and raise `ConstraintError` if one of them breaks the key."""
         keys = self.spec.keys
         if keys:
-            fault = contract_violations(rows.select(*keys), keys, self.read()).first()
+            stored = self.read() if self.days() else None
+            fault = contract_violations(rows.select(*keys), keys, stored).first()
             if fault is not None:
                 raise ConstraintError(f"{self.spec.name} refuses the load: {fault}")
         self.append(rows)
@@ -139,13 +127,17 @@ class ParquetTable:
         Stored rows never change and rows with a null key are left out. `rows` is read twice, so
         it should be cheap to read.
         """
-        self.append(new_rows(rows, self._rivals(rows), self.spec.keys, order))
+        keys = self.spec.keys
+        if self.days():
+            self.append(new_rows(rows, self._rivals(rows), keys, order))
+        else:
+            self.append(one_per_key(rows, keys, order))
 
     def merge(self, updates: DataFrame, combine: Transform | None = None) -> None:
         """Insert or replace rows by key. `updates` has at most one row for each key.
 
-        Only days that hold one of the keys are rewritten, which includes the day that a row moves
-        away from; the other updates are appended.
+        Only days that can hold one of the keys are rewritten, which includes the day that a row
+        moves away from. The other updates are appended, and without any nothing is written.
 
         Args:
             combine: Reduces the stored row and the update of a key to one row. Without it, the
@@ -158,15 +150,30 @@ class ParquetTable:
             return
         with Workspace(self.spark, "merge") as scratch:
             updates = scratch.keep(updates)
-            stale_days = self.days_of(self._rivals(updates, exactly=True))
-            is_in_stale_day = self._in_days(stale_days)
-            if stale_days:
-                stored, incoming = self.read(stale_days), updates.where(is_in_stale_day)
-                if combine is not None:
-                    incoming = combine(incoming.unionByName(stored.join(updates, keys, "semi")))
-                kept = stored.join(updates, keys, "left_anti")
-                self.replace_days(kept.unionByName(incoming), stale_days)
-            self.append(updates.where(~is_in_stale_day))
+            new_days = set(self.days_of(updates))
+            if not new_days or self.spec.key_fixes_day:
+                old_days = new_days.intersection(self.days())
+            else:
+                old_days = set(self.days_of(self._rivals(updates)))
+            in_old_day = self._in_days(old_days)
+            if old_days:
+                stored = self.read(old_days)
+                if combine is None:
+                    merged = merge_rows(stored, updates, keys)
+                else:
+                    matched = stored.join(updates, keys, "semi")
+                    merged = merge_rows(stored, combine(updates.unionByName(matched)), keys)
+                self.replace_days(merged.where(in_old_day), old_days)
+            if new_days - old_days:
+                self.append(updates.where(~in_old_day))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table. The old ones stay until the new ones are written."""
+        self.restore_interrupted()
+        if days := self.days():
+            self.replace_days(rows, days)
+        else:
+            self.append(rows)
 
     def replace_days(
         self,
@@ -195,7 +202,7 @@ class ParquetTable:
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
             # A dynamic overwrite passes over a day for which it has no rows.
             for day in set(days) - set(copy.days()):
-                nothing = no_rows(self.spark, self.spec).drop(self.spec.day_column)
+                nothing = no_rows(self.spark, self.spec).drop(self._day_column)
                 nothing.write.mode("overwrite").parquet(self.day_folder(day))
 
     def restore_interrupted(self) -> None:
@@ -211,37 +218,40 @@ class ParquetTable:
                     self.append(copy.read().exceptAll(self.read(copy.days())))
                 self.files.write_text(f"{folder}/{_RESTORED}", "")
 
-    def _rivals(self, rows: DataFrame, exactly: bool = False) -> DataFrame:
-        """Stored rows among which are all that share a key with `rows`, or exactly those.
+    def _rivals(self, rows: DataFrame) -> DataFrame:
+        """Stored rows among which are all that share a key with `rows`.
 
-        If the key fixes the day, only the days of `rows` are read. Otherwise the whole table is,
-        but it is cut down to the matches first, which needs no shuffle while `rows` is small.
+        If the key holds the time, these are the rows of the same days and span of time, so the
+        cost doesn't grow with the table's history. Any other key is looked for in the whole
+        table, and exactly the matches are returned.
         """
-        keys = list(self.spec.keys)
-        if self.spec.day_column is not None and not self.days():
-            return no_rows(self.spark, self.spec)
-        if self.spec.day_from not in keys:
-            return self.read().join(rows, keys, "semi")
-        same_days = self.read(self.days_of(rows))
-        return same_days.join(rows, keys, "semi") if exactly else same_days
+        if not self.spec.key_fixes_day:
+            return self.read().join(rows, list(self.spec.keys), "semi")
+        time = F.col(self.spec.day_from)
+        days, first, last = rows.agg(
+            F.collect_set(self._day().cast("string")),
+            F.unix_micros(F.min(time)),
+            F.unix_micros(F.max(time)),
+        ).first()
+        bounds = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in (first, last))
+        return self.read(days).where(time.between(*bounds))
 
     def _day(self) -> Column:
         spec = self.spec
+        if spec.day_column is None:
+            return F.lit(self.WHOLE)
         return event_date(spec.day_from) if spec.day_from else F.col(spec.day_column)
 
     def _in_days(self, days: Collection[Day]) -> Column:
         name = F.coalesce(self._day().cast("string"), F.lit(_NULL_DAY))
         return name.isin([day or _NULL_DAY for day in days])
 
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.spec.day_column, self._day()) if self.spec.day_from else rows
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        laid_out = self._with_day(rows.select(self.spec.columns).to(self.spec.schema))
-        partitioning = [self.spec.day_column] if self.spec.day_column else []
+        typed = rows.select(self.spec.columns).to(self.spec.schema)
+        laid_out = typed.withColumn(self._day_column, self._day())
         if self.spec.sort_by:
-            laid_out = laid_out.sortWithinPartitions(*partitioning, *self.spec.sort_by)
-        return laid_out.write.partitionBy(*partitioning)
+            laid_out = laid_out.sortWithinPartitions(self._day_column, *self.spec.sort_by)
+        return laid_out.write.partitionBy(self._day_column)
 
 
 def table_in(workspace: Workspace, spec: TableSpec) -> ParquetTable:

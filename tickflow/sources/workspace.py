@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from types import TracebackType
@@ -13,14 +15,19 @@ from tickflow.sources.files import FileSystem
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach: the session's `spark.checkpoint.dir`."""
+    """The folder that every executor can reach: the session's `spark.checkpoint.dir`.
+
+    A local session that names none gets a temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-"))
+    own_folder = tempfile.mkdtemp(prefix="tickflow-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -11,14 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.config import WATERMARK_DELAY
 from tickflow.operators.records import flatten_ticks
 from tickflow.schemas import RECORD_KEY
+from tickflow.sources.catalog import CatalogTable
 from tickflow.sources.tables import ParquetTable
 from tickflow.sources.workspace import Workspace
-from tickflow.streaming.runtime import StreamRun, interval_text
+from tickflow.streaming.batch_log import logging_batches, with_tallies
+from tickflow.streaming.runtime import BatchHandler, StreamRun, interval_text
 
 # Over how many tasks the copies of one message are spread before they meet in one.
 STORM_SPREAD = 256
 
 _WATERMARK = "_watermark"
+_SALTED_ID = ["event_id", "_salt"]
 
 
 def watermarked(ticks: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
@@ -41,7 +44,7 @@ def dedup_deliveries(
         bounded: Forget an id once the watermark has passed it. That bounds the state, but an id
             that returns with a much later event time, or without one, gets through again.
     """
-    thinned = _salted(watermarked(ticks, delay)).dropDuplicatesWithinWatermark(["event_id", "_salt"])
+    thinned = _salted(watermarked(ticks, delay)).dropDuplicatesWithinWatermark(_SALTED_ID)
     identified = thinned.where(F.col("event_id").isNotNull())
     if bounded:
         return identified.dropDuplicatesWithinWatermark(["event_id"]).select(ticks.columns)
@@ -51,14 +54,13 @@ def dedup_deliveries(
 def dedup_forever(ticks: DataFrame) -> DataFrame:
     """Each non-null `event_id` once, however late it comes. The state only ever grows."""
     identified = ticks.where(F.col("event_id").isNotNull())
-    thinned = _salted(identified).dropDuplicates(["event_id", "_salt"])
+    thinned = _salted(identified).dropDuplicates(_SALTED_ID)
     return thinned.dropDuplicates(["event_id"]).select(ticks.columns)
 
 
 def _salted(ticks: DataFrame) -> DataFrame:
-    return ticks.withColumn(
-        "_salt", F.pmod(F.hash("kafka_timestamp", *RECORD_KEY), F.lit(STORM_SPREAD))
-    )
+    position = F.hash("kafka_timestamp", *RECORD_KEY)
+    return ticks.withColumn("_salt", F.pmod(position, F.lit(STORM_SPREAD)))
 
 
 def land_unseen(ticks: DataFrame, lake: ParquetTable) -> None:
@@ -72,34 +74,55 @@ def land_unseen(ticks: DataFrame, lake: ParquetTable) -> None:
         lake.append(incoming.join(known, "event_id", "left_anti"))
 
 
-def start_ingest(
-    records: DataFrame,
-    lake: ParquetTable,
-    run: StreamRun,
-    delay: timedelta = WATERMARK_DELAY,
-    bounded: bool = False,
-) -> StreamingQuery:
-    """Parse topic records, drop repeated deliveries and append the rest to the lake.
+def lake_writer(lake: ParquetTable, n_writers: int | None = None) -> BatchHandler:
+    """A handler that appends each micro-batch to the lake exactly once.
 
     Spark's own file sink would tie the lake to a log of file names, which compaction and retention
     would break. So batches are appended as plain Parquet. Only the first batch after a start can
     have been written before, in part or whole, and that one is checked against the lake.
+
+    Args:
+        n_writers: How many tasks write a batch, and so how many files it leaves in each day.
     """
     may_be_redone = True
 
     def land(ticks: DataFrame, _: int) -> None:
         nonlocal may_be_redone
+        if n_writers is not None:
+            ticks = ticks.repartition(n_writers, "event_id")
         if may_be_redone:
             land_unseen(ticks, lake)
         else:
             lake.append(ticks)
         may_be_redone = False
 
-    lake.create()
-    return run.start(dedup_deliveries(flatten_ticks(records), delay, bounded), land)
+    return land
+
+
+def start_ingest(
+    records: DataFrame,
+    lake: ParquetTable,
+    run: StreamRun,
+    delay: timedelta = WATERMARK_DELAY,
+    bounded: bool = False,
+    n_writers: int | None = None,
+    log: ParquetTable | None = None,
+) -> StreamingQuery:
+    """Parse topic records, drop repeated deliveries and append the rest to the lake.
+
+    Args:
+        log: A `BATCH_LOG` table in which each micro-batch records what it read.
+    """
+    ticks = dedup_deliveries(flatten_ticks(records), delay, bounded)
+    land = lake_writer(lake.create(), n_writers)
+    if log is None:
+        return run.start(ticks, land)
+    return run.start(with_tallies(ticks, records), logging_batches(land, log.create()))
 
 
-def start_bronze_upsert(records: DataFrame, bronze: ParquetTable, run: StreamRun) -> StreamingQuery:
+def start_bronze_upsert(
+    records: DataFrame, bronze: ParquetTable | CatalogTable, run: StreamRun
+) -> StreamingQuery:
     """Merge each delivery into the bronze table by `event_id`, once, however late it is."""
     bronze.create()
     return run.start(dedup_forever(flatten_ticks(records)), lambda ticks, _: bronze.merge(ticks))

@@ -1,12 +1,10 @@
-"""Recording what a stream does, batch by batch, in tables that monitoring can query."""
+"""Spark's progress reports as a table that the health operators can query."""
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import (
@@ -16,35 +14,8 @@ from pyspark.sql.streaming.listener import (
 )
 from pyspark.sql.types import ArrayType, MapType
 
-from tickflow.operators.keyed import first_per_key
-from tickflow.operators.records import flatten_ticks
-from tickflow.schemas import (
-    BIGINT,
-    DOUBLE,
-    OFFSETS,
-    RECORD_KEY,
-    TEXT,
-    TIME,
-    TableSpec,
-    struct_of,
-)
+from tickflow.schemas import BIGINT, DOUBLE, OFFSETS, TEXT, TIME, struct_of
 from tickflow.sources.tables import ParquetTable
-from tickflow.streaming.ingest import land_unseen
-from tickflow.streaming.runtime import BatchHandler, StreamRun
-
-BATCH_LOG = TableSpec(
-    "batch_log",
-    struct_of(
-        batch_id=BIGINT,
-        started_at=TIME,
-        duration_ms=BIGINT,
-        rows_per_second=DOUBLE,
-        partitions=ArrayType(
-            struct_of(kafka_partition=BIGINT, n_records=BIGINT, end_offset=BIGINT)
-        ),
-    ),
-    ("batch_id",),
-)
 
 # The parts of Spark's progress JSON that `STREAM_PROGRESS` keeps. Offsets are read as text
 # first, because their shape depends on the kind of source.
@@ -65,62 +36,6 @@ _PROGRESS_JSON = struct_of(
 )
 
 
-def with_batch_log(handle: BatchHandler, log: ParquetTable) -> BatchHandler:
-    """Wrap a handler of topic records so that each batch leaves one row of `BATCH_LOG`.
-
-    A batch that is done again after a restart keeps its first row.
-    """
-
-    def handle_and_log(records: DataFrame, batch_id: int) -> None:
-        started_at, timer = datetime.now(UTC), time.perf_counter()
-        handle(records, batch_id)
-        seconds = time.perf_counter() - timer
-        partitions = records.groupBy("kafka_partition").agg(
-            F.count("*").alias("n_records"), (F.max("kafka_offset") + 1).alias("end_offset")
-        )
-        entry = partitions.agg(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.lit(started_at).alias("started_at"),
-            F.lit(round(seconds * 1000)).alias("duration_ms"),
-            (F.coalesce(F.sum("n_records"), F.lit(0)) / seconds).alias("rows_per_second"),
-            F.sort_array(F.collect_list(F.struct(*partitions.columns))).alias("partitions"),
-        )
-        logged = log.read().where(F.col("batch_id") == batch_id)
-        log.append(entry.join(logged, "batch_id", "left_anti"))
-
-    return handle_and_log
-
-
-def start_logged_ingest(
-    records: DataFrame, lake: ParquetTable, log: ParquetTable, run: StreamRun
-) -> StreamingQuery:
-    """Ingest into the lake and log every record that was read, repeats and garbage included.
-
-    Stateful deduplication hides those from the sink, so this ingest keeps no state and has no
-    lateness limit: each batch is checked against the days of the lake that it touches.
-    """
-
-    def land(batch: DataFrame, _: int) -> None:
-        ticks = flatten_ticks(batch).where(F.col("event_id").isNotNull())
-        land_unseen(first_per_key(ticks, ["event_id"], RECORD_KEY), lake)
-
-    lake.create()
-    return run.start(records, with_batch_log(land, log.create()))
-
-
-def partition_totals(log: DataFrame) -> DataFrame:
-    """For each topic partition, the records read, the offset reached and the batches it took."""
-    return (
-        log.select(F.inline("partitions"))
-        .groupBy("kafka_partition")
-        .agg(
-            F.sum("n_records").alias("n_records"),
-            F.max("end_offset").alias("end_offset"),
-            F.count("*").alias("n_batches"),
-        )
-    )
-
-
 def progress_reports(spark: SparkSession, consumer: str, reports: Sequence[str]) -> DataFrame:
     """Spark's JSON progress reports as rows of `STREAM_PROGRESS`, for the health operators.
 
@@ -128,17 +43,6 @@ def progress_reports(spark: SparkSession, consumer: str, reports: Sequence[str])
     """
     texts = F.explode(F.lit(list(reports)).cast("array<string>")).alias("text")
     parsed = spark.range(1).select(texts).select(F.from_json("text", _PROGRESS_JSON).alias("p"))
-    sources = F.transform(
-        "p.sources",
-        lambda source: F.struct(
-            *(
-                F.try_variant_get(F.try_parse_json(source[field]), "$", OFFSETS.simpleString()).alias(
-                    name
-                )
-                for field, name in _OFFSET_FIELDS.items()
-            )
-        ),
-    )
     return parsed.select(
         F.lit(consumer).alias("consumer"),
         F.col("p.runId").alias("run_uuid"),
@@ -148,10 +52,17 @@ def progress_reports(spark: SparkSession, consumer: str, reports: Sequence[str])
         F.col("p.inputRowsPerSecond").alias("input_rows_per_second"),
         F.col("p.processedRowsPerSecond").alias("processed_rows_per_second"),
         F.col("p.durationMs").alias("duration_ms"),
-        sources.alias("sources"),
+        F.transform("p.sources", _offsets).alias("sources"),
     )
 
 
+def _offsets(source: Column) -> Column:
+    def by_topic(field: str) -> Column:
+        return F.try_variant_get(F.try_parse_json(source[field]), "$", OFFSETS.simpleString())
+
+    return F.struct(*(by_topic(field).alias(name) for field, name in _OFFSET_FIELDS.items()))
+
+
 def progress_log(spark: SparkSession, consumer: str, query: StreamingQuery) -> DataFrame:
     """The reports of a query's recent batches."""
     return progress_reports(spark, consumer, [report.json for report in query.recentProgress])

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.config import TRIGGER_INTERVAL
 from tickflow.schemas import TableSpec
-from tickflow.session import ROCKSDB_STATE_SETTINGS
+from tickflow.session import ROCKSDB_STATE_SETTINGS, STATE_STORE
 from tickflow.sources.tables import no_rows
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -30,11 +30,20 @@ class StreamRun:
     checkpoint: str
     trigger: timedelta | None = TRIGGER_INTERVAL
 
-    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+    def start(
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        mode: str = "append",
+        settings: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
         """Start the stream and pass each micro-batch to `handle`.
 
         Unless the session says otherwise, state is kept in RocksDB, where it can outgrow the heap,
         and in one partition for each core. A checkpoint keeps both choices for good.
+
+        Args:
+            settings: Further defaults for this stream alone.
         """
         spark = stream.sparkSession
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
@@ -42,8 +51,10 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.trigger))
-        width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _defaults(spark, {**ROCKSDB_STATE_SETTINGS, **width}):
+        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        if spark.conf.get(STATE_STORE, None) is None:
+            defaults |= ROCKSDB_STATE_SETTINGS
+        with _unless_set(spark, {**defaults, **(settings or {})}):
             return writer.foreachBatch(handle).start()
 
 
@@ -82,7 +93,7 @@ class CarriedRows:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session leaves unset."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
