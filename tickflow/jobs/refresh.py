@@ -31,9 +31,7 @@ def read_recent(
     lake: ParquetTable, as_of: datetime, policy: RefreshPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """The rows that a run at this clock reads. Only the folders of their days are listed."""
-    if not lake.files.exists(lake.path):
-        raise FileNotFoundError(f"there is no lake at {lake.path}")
-    days = lake.read_since(as_of - policy.lookback)
+    days = lake.require().read_since(as_of - policy.lookback)
     return recent(days.drop("event_date"), as_of, policy.lookback)
 
 

@@ -4,3 +4,7 @@ A plan wires tables to operators and jobs, and holds no logic of its own. Plans
 a fresh workspace and return what they read back from it. Each `*_sql` module states the results of
 the plans beside it as plain DuckDB SQL, which the tests compare them with.
 """
+
+from tickflow.plans import feed, health, ingest, lake, live, market, prices, runs, serving
+
+MODULES = (feed, ingest, runs, serving, lake, prices, market, health, live)

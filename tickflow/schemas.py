@@ -156,7 +156,8 @@ GAINERS = TableSpec("gainers", _BOARD, ("processing_time", "rank"), **_BY_RUN_DA
 LOSERS = TableSpec("losers", _BOARD, ("processing_time", "rank"), **_BY_RUN_DAY)
 
 SERVING_TABLES = (EVENTS, METADATA, METRICS, LATEST, GAINERS, LOSERS)
-STAGING_TABLES = tuple(spec.unkeyed("staging") for spec in (EVENTS, METADATA, METRICS))
+STAGED_TABLES = (EVENTS, METADATA, METRICS)
+STAGING_TABLES = tuple(spec.unkeyed("staging") for spec in STAGED_TABLES)
 
 BACKFILLED_METRICS = TableSpec(
     "backfilled_metrics", struct_of(**_METRICS, is_latest=BOOLEAN), OBSERVATION_KEY, **_BY_EVENT_DAY

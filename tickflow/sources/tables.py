@@ -72,6 +72,12 @@ class ParquetTable:
             raise ConstraintError(f"{self.path} holds {self.definition()}, not {self.spec.name}")
         return self
 
+    def require(self) -> ParquetTable:
+        """Raise unless the table's folder exists, so that a mistyped path doesn't read as empty."""
+        if not self.files.exists(self.path):
+            raise FileNotFoundError(f"there is no table {self.spec.name} at {self.path}")
+        return self
+
     def definition(self) -> dict:
         """The `columns` and `keys` that the table was created with."""
         return json.loads(self.files.read_text(f"{self.path}/{_DEFINITION}"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Condition
+from uuid import UUID
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ from pyspark.sql.types import ArrayType, MapType
 from tickflow.schemas import BIGINT, DOUBLE, OFFSETS, TEXT, TIME, struct_of
 from tickflow.sources.tables import ParquetTable
 
+_DRAIN_SECONDS = 60
+
 # The parts of Spark's progress JSON that `STREAM_PROGRESS` keeps. Offsets are read as text
 # first, because their shape depends on the kind of source.
 _OFFSET_FIELDS = {
@@ -68,19 +73,39 @@ def progress_log(spark: SparkSession, consumer: str, query: StreamingQuery) -> D
     return progress_reports(spark, consumer, [report.json for report in query.recentProgress])
 
 
-class ProgressRecorder(StreamingQueryListener):
-    """Appends the report of every micro-batch in the session to a `STREAM_PROGRESS` table."""
-
+class _Recorder(StreamingQueryListener):
     def __init__(self, table: ParquetTable, consumer: str):
         self._table = table.create()
         self._consumer = consumer
+        self._running: set[UUID] = set()
+        self._changed = Condition()
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        with self._changed:
+            self._running.add(event.runId)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         table = self._table
         table.append(progress_reports(table.spark, self._consumer, [event.progress.json]))
 
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        """A start shows in the next report, as a new run id."""
-
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        """A stop shows as the absence of further reports."""
+        with self._changed:
+            self._running.discard(event.runId)
+            self._changed.notify_all()
+
+    def drain(self) -> None:
+        """Wait for the news that each stream has ended, which comes after its last report."""
+        with self._changed:
+            self._changed.wait_for(lambda: not self._running, _DRAIN_SECONDS)
+
+
+@contextmanager
+def recording_progress(table: ParquetTable, consumer: str) -> Iterator[None]:
+    """Append the reports of the streams that run inside the block to a `STREAM_PROGRESS` table."""
+    recorder = _Recorder(table, consumer)
+    table.spark.streams.addListener(recorder)
+    try:
+        yield
+        recorder.drain()
+    finally:
+        table.spark.streams.removeListener(recorder)
