@@ -28,6 +28,11 @@ UNIVERSE_SIZE = 20
 # Which of several deliveries stands for an observation: the least by these columns, nulls last.
 DELIVERY_ORDER = ("producer_time", "event_id", "kafka_partition", "kafka_offset")
 
+# Which of several staged rows with one key is the first write: that of the earliest run, and of
+# one run's events the least by `VERSION_ORDER`.
+VERSION_ORDER = ("producer_time", "event_id", "producer_id", "symbol", "price")
+STAGING_ORDER = {"events": ("ingestion_time", *VERSION_ORDER), "metadata": ("processing_time",)}
+
 # Alert levels as (lowest value, level); anything below the first step is green.
 RED_PARTITION_LAG = 80
 PARTITION_LAG_STEPS = ((RED_PARTITION_LAG, "red"),)

@@ -6,6 +6,7 @@ a cut message, ignores text after the value, and accepts single quotes and a bar
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
@@ -17,6 +18,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# A member name that no message holds, like the boundary between the parts of a mail.
+_BOUNDARY = uuid.uuid4().hex
+
 # JSON types by the first letters of a variant's SQL type. Every other SQL type is a number.
 _JSON_TYPES = {
     "STRI": "string",
@@ -31,16 +35,15 @@ def parse_strictly(text: Column, ddl: str) -> Column:
     """Text that is exactly one JSON value, as the given type; anything else gives null.
 
     The parser stops after the first value and never sees trailing text. So the text is parsed as
-    the first member of an object whose second member is named after the text's hash. That name is
-    reached, in second place, only if the text is one complete value.
+    the first member of an object whose second member is the boundary. The boundary is reached, in
+    second place, only if the text is one complete value.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"members":{"value":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+    wrapped = F.concat(F.lit('{"members":{"value":'), text, F.lit(f',"{_BOUNDARY}":null}}}}'))
     parsed = F.from_json(wrapped, f"members map<string,{ddl}>, error string", _STRICT)
 
     def value_if_whole(result: Column) -> Column:
         members = result["members"]
-        is_whole = result["error"].isNull() & (F.get(F.map_keys(members), 1) == seal)
+        is_whole = result["error"].isNull() & (F.get(F.map_keys(members), 1) == _BOUNDARY)
         return F.when(is_whole, F.get(F.map_values(members), 0))
 
     return let(parsed, value_if_whole)

@@ -20,6 +20,9 @@ class FailingOnce:
         self._store.create()
         return self
 
+    def promote(self, name: str) -> None:
+        self._store.promote(name)
+
     def __getitem__(self, name: str) -> ServingTable:
         if name == self._unreachable:
             self._unreachable = None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -63,33 +63,31 @@ def compact(
     lake.restore_interrupted()
     candidates = [day for day in lake.days() if before is None or is_before(day, before)]
     day_text = F.col("event_date").cast("string")
-    inventory = file_inventory(lake, candidates).select(day_text, "n_files", "n_bytes").collect()
-    needed = {day: math.ceil(n_bytes / target_bytes) for day, _, n_bytes in inventory}
-    days = [day for day, n_files, _ in inventory if needed[day] < n_files]
+    inventory = file_inventory(lake, candidates).withColumn("day", day_text).collect()
+    needed = {row.day: math.ceil(row.n_bytes / target_bytes) for row in inventory}
+    days = [row.day for row in inventory if needed[row.day] < row.n_files]
     if not days:
         return []
 
-    def rows_by_day(ticks: DataFrame) -> dict[Day, int]:
-        return dict(ticks.groupBy(day_text).count().collect())
-
-    def check(copy: DataFrame) -> None:
-        stored, copied = rows_by_day(lake.read(days)), rows_by_day(copy)
+    with lake.safety_copy(days) as copy:
+        stored = {row.day: row.n_rows for row in inventory if row.day in days}
+        copied = dict(copy.groupBy("event_date").count().select(day_text, "count").collect())
         if stored != copied:
             raise CompactionError(f"the lake holds {stored} rows but the copy {copied}")
-
-    def layout(ticks: DataFrame) -> DataFrame:
-        # All rows of one day and file number meet in one task, which writes them as one file.
-        n_files = F.create_map(*(F.lit(part) for day in days for part in (day or "", needed[day])))
-        file_number = F.pmod(
-            F.xxhash64("event_id", *RECORD_KEY), n_files[F.coalesce(day_text, F.lit(""))]
-        )
-        return ticks.repartition(4 * sum(needed[day] for day in days), "event_date", file_number)
-
-    lake.replace_days(lake.read(days), days, check, layout)
+        lake.replace_days(_one_task_per_file(copy, {day: needed[day] for day in days}), days)
     logger.info("compacted %d days of %s", len(days), lake.path)
     return days
 
 
+def _one_task_per_file(ticks: DataFrame, n_files: Mapping[Day, int]) -> DataFrame:
+    """Bring the rows of each day and file number together, so that they are written as one file."""
+    by_day = F.create_map(*(F.lit(part) for day, n in n_files.items() for part in (day or "", n)))
+    day = F.coalesce(F.col("event_date").cast("string"), F.lit(""))
+    file_number = F.pmod(F.xxhash64("event_id", *RECORD_KEY), by_day[day])
+    # With spare tasks, few of them get two files.
+    return ticks.repartition(8 * sum(n_files.values()), "event_date", file_number)
+
+
 def expired_folders(lake: ParquetTable, today: date, retention: timedelta) -> list[str]:
     """The folders of the days more than `retention` before today. Undated rows never expire."""
     return [lake.day_folder(day) for day in lake.days() if is_before(day, today - retention)]

@@ -20,4 +20,4 @@ def backfill_indicators(ticks: DataFrame, metrics: ParquetTable) -> None:
 
 def record_gauges(progress: DataFrame, gauges: ParquetTable) -> None:
     """Add the gauge samples of those progress reports that a `GAUGE_SAMPLES` table lacks."""
-    gauges.insert_new(health_gauges(progress))
+    gauges.insert_new(health_gauges(progress), order=None)

@@ -9,6 +9,7 @@ import logging
 import time
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tickflow.functions.times import MINUTE
 from tickflow.jobs.refresh import refresh
 from tickflow.operators.history import Schedule
 from tickflow.schemas import BIGINT, TEXT, TIME, TableSpec, struct_of
+from tickflow.session import side_by_side
 from tickflow.sources.store import ServingStore
 from tickflow.sources.tables import ParquetTable
 
@@ -31,10 +33,14 @@ RUN_LOG = TableSpec(
         processing_time=TIME, status=TEXT, events_added=BIGINT, events_total=BIGINT, n_assets=BIGINT
     ),
     ("processing_time",),
+    day_column="run_date",
+    day_from="processing_time",
 )
 
 
-def feed_is_alive(lake: ParquetTable, as_of: datetime, max_silence: timedelta = RUN_INTERVAL) -> bool:
+def feed_is_alive(
+    lake: ParquetTable, as_of: datetime, max_silence: timedelta = RUN_INTERVAL
+) -> bool:
     """Whether some producer's record reached the topic lately, which needs both to be up."""
 
     def has_heartbeat(ticks: DataFrame) -> bool:
@@ -64,15 +70,18 @@ def guarded_refresh(
     retry_delay: timedelta = RETRY_DELAY,
 ) -> None:
     """Run the analytics on what was logged by the clock, unless the feed is dead, and record it."""
-    stored_before = stored_after = store["events"].read().count()
-    status, counts = "skipped", {}
-    if feed_is_alive(lake, as_of):
-        counts = retry_once(lambda: refresh(lake, store, as_of, policy, as_logged=True), retry_delay)
+    checks = [partial(feed_is_alive, lake, as_of), store["events"].read().count]
+    is_alive, stored_before = side_by_side(lake.spark, checks)
+    status, counts, stored_after = "skipped", {}, stored_before
+    if is_alive:
+        run = partial(refresh, lake, store, as_of, policy, as_logged=True)
+        counts = retry_once(run, retry_delay)
         status, stored_after = "done", store["events"].read().count()
     else:
         logger.warning("run %s: the feed is silent, so the run is skipped", as_of.isoformat())
     entry = (as_of, status, stored_after - stored_before, stored_after, counts.get("latest", 0))
-    run_log.insert_new(lake.spark.range(1).select(*map(F.lit, entry)).toDF(*RUN_LOG.columns))
+    row = lake.spark.range(1, numPartitions=1).select(*map(F.lit, entry))
+    run_log.insert_new(row.toDF(*RUN_LOG.columns), order=None, since=as_of)
 
 
 def catch_up(

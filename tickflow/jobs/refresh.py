@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tickflow.config import DEFAULT_POLICY, RefreshPolicy
 from tickflow.operators.analysis import enrich, serving_rows, stage_counts
 from tickflow.operators.observations import logged_by, recent
 from tickflow.schemas import SERVING_TABLES
-from tickflow.sources.store import ServingStore
+from tickflow.session import side_by_side
+from tickflow.sources.store import ServingStore, ServingTable
 from tickflow.sources.tables import ParquetTable
 from tickflow.sources.workspace import Workspace
 
@@ -59,24 +58,30 @@ def refresh(
         logger.info("run %s: no recent ticks, nothing written", as_of.isoformat())
         return {}
 
-    counts: dict[str, int] = {}
     with Workspace(lake.spark, "refresh") as scratch:
         enriched = scratch.keep(enrich(ticks, as_of, policy))
         offered = serving_rows(enriched, as_of, policy)
 
-        def count_stages() -> None:
-            counts.update(log_stage_counts(stage_counts(ticks, enriched, as_of, policy), as_of))
+        def count_stages() -> dict[str, int]:
+            return log_stage_counts(stage_counts(ticks, enriched, as_of, policy), as_of)
 
         def write(group: Iterable[str]) -> None:
-            for name in filter(tables.__contains__, group):
-                if name == "latest":
-                    store[name].replace(offered[name])
-                else:
-                    order = ("event_time", "id") if name == "metadata" else ()
-                    store[name].insert_new(offered[name], order)
+            for name in group:
+                if name in tables:
+                    _write(name, offered[name], store[name], since=as_of - policy.lookback)
 
-        _side_by_side(lake.spark, [count_stages, *(partial(write, g) for g in _WRITE_GROUPS)])
-    return counts
+        steps = [count_stages, *(partial(write, group) for group in _WRITE_GROUPS)]
+        return side_by_side(lake.spark, steps)[0]
+
+
+def _write(name: str, rows: DataFrame, table: ServingTable, since: datetime) -> None:
+    if name == "latest":
+        table.replace(rows)
+    elif name == "metadata":
+        # Only here can a run offer a key twice: two observations may share an event_id.
+        table.insert_new(rows, order=("event_time", "id"))
+    else:
+        table.insert_new(rows, order=None, since=since)
 
 
 def log_stage_counts(counts: DataFrame, as_of: datetime) -> dict[str, int]:
@@ -85,12 +90,3 @@ def log_stage_counts(counts: DataFrame, as_of: datetime) -> dict[str, int]:
     for stage, n_rows in by_stage.items():
         logger.info("run %s: %s has %d rows", as_of.isoformat(), stage, n_rows)
     return by_stage
-
-
-def _side_by_side(spark: SparkSession, steps: list[Callable[[], None]]) -> None:
-    """Run independent Spark actions at once, wait for all, and raise the first one's error."""
-    in_this_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
-        outcomes = [pool.submit(in_this_job_group(step)) for step in steps]
-    for outcome in outcomes:
-        outcome.result()

@@ -34,18 +34,20 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     return first_per_key(rows.where(has_key(keys)), keys, [*order, *remaining] or keys)
 
 
-def new_rows(
-    incoming: DataFrame, existing: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
-) -> DataFrame:
-    """What an insert adds when the first write wins: one row for each key that isn't stored."""
-    candidates = one_per_key(incoming, keys, order)
-    return candidates.join(existing.select(*keys), list(keys), "left_anti").select(incoming.columns)
+def new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming rows whose key isn't stored: what an insert adds when the first write wins."""
+    return incoming.join(existing.select(*keys), list(keys), "left_anti").select(incoming.columns)
+
 
+def merge_rows(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
+) -> DataFrame:
+    """Replace matched rows whole, add the new ones and keep the rest. Null keys match nothing.
 
-def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace matched rows whole, add the new ones and keep the rest. Null keys match nothing."""
-    kept = target.join(updates.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(updates).select(target.columns)
+    Args:
+        replaced: The keys of the target's rows that give way, if these are already known.
+    """
+    return new_rows(target, updates if replaced is None else replaced, keys).unionByName(updates)
 
 
 def newest_version(

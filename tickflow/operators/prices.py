@@ -9,13 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.config import FRAME_ROWS, FRESH_SEC, LATE_SEC, TRIGGER_INTERVAL
+from tickflow.functions.json_values import evaluated_once
 from tickflow.functions.numbers import pct_change
 from tickflow.functions.times import DAY, HOUR, MINUTE, SECOND, ceil_to, floor_to, micros
 from tickflow.operators.indicators import moving_average
@@ -231,25 +230,21 @@ def spikes(
     Prices only need to be finite here, because a price of zero is the most common spike.
     """
     rows, window = overlapped(prices, ["id"], "event_time", slice_width, back=max_age)
-    instant = F.unix_micros("event_time")
+    too_old = window.rangeBetween(Window.unboundedPreceding, -micros(max_age) - 1)
+    n_recent = F.row_number().over(window) - 1 - F.count("*").over(too_old)
+    earlier = {f"_earlier_{steps}": F.lag("price", steps).over(window) for steps in range(1, n + 1)}
+    framed = own_rows(rows.withColumns({**earlier, "_n": F.least(n_recent, F.lit(n)).cast("int")}))
 
-    def earlier_price(steps: int) -> Column:
-        age = instant - F.lag(instant, steps).over(window)
-        return F.when(age <= micros(max_age), F.lag("price", steps).over(window))
-
-    earlier = {f"_earlier_{steps}": earlier_price(steps) for steps in range(1, n + 1)}
-    ranked = own_rows(rows.withColumns(earlier)).select(
-        *prices.columns,
-        F.sort_array(F.array(*earlier), asc=False).alias("_ranked"),
-        reduce(add, (F.col(name).isNotNull().cast("int") for name in earlier)).alias("_n"),
-    )
-    count = F.col("_n")
-    upper, lower = (F.get("_ranked", F.shiftright(place, 1)) for place in (count - 1, count))
-    median = F.col("median_price")
+    # A price that is close to every one before it is close to their median too, and needs no sort.
+    price, count, median = F.col("price"), F.col("_n"), F.col("median_price")
+    lowest, highest = F.least(price, *earlier), F.greatest(price, *earlier)
+    suspects = framed.where((count >= min_n) & (highest - lowest > lowest * limit_pct / 200))
+    ranked = evaluated_once(F.sort_array(F.slice(F.array(*earlier), 1, count)))
+    lower, upper = (F.get("_ranked", F.shiftright(place, 1)) for place in (count - 1, count))
     return (
-        ranked.where(count >= min_n)
-        .select(*prices.columns, ((upper + lower) / 2).alias("median_price"))
-        .withColumn("deviation_pct", pct_change(F.col("price"), median, None))
+        suspects.withColumn("_ranked", ranked)
+        .select(*prices.columns, ((lower + upper) / 2).alias("median_price"))
+        .withColumn("deviation_pct", pct_change(price, median, None))
         .where((median > 0) & (F.abs("deviation_pct") > limit_pct))
     )
 

@@ -169,52 +169,48 @@ class Series:
                 the label.
         """
         measures = {"n_rows": F.sum, **(measures or {})}
+        totals = [aggregate(name).alias(name) for name, aggregate in measures.items()]
+        fields = [*self.order, *details]
 
-        def join_pieces(pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
-            window = Window.partitionBy(*scope).orderBy("first")
-            previous = F.lag("last").over(window)
-            continues = (
-                F.col("_open_start")
-                & previous.isNotNull()
-                & F.lag(label).over(window).eqNullSafe(F.col(label))
-            )
+        def by_run(parts: DataFrame, window: WindowSpec, first: Column, last: Column) -> DataFrame:
+            """Number the runs that consecutive parts form; a part is a row or a piece of a run."""
+            previous = F.lag(last).over(window)
+            continues = previous.isNotNull() & F.lag(label).over(window).eqNullSafe(F.col(label))
             if apart is not None:
-                continues &= ~apart(previous, F.col("first"))
-            marked = pieces.withColumns(
-                {
-                    "_starts": ~continues,
-                    "_open_start": previous.isNull(),
-                    "next": F.coalesce("next", F.lead("first").over(window)),
-                }
-            )
-            return (
-                marked.withColumn("_run", F.count_if("_starts").over(so_far(window)))
-                .groupBy(*scope, "_run", label)
-                .agg(
-                    F.min("first").alias("first"),
-                    F.max("last").alias("last"),
-                    F.max_by("next", "last").alias("next"),
-                    F.max("_open_start").alias("_open_start"),
-                    *(aggregate(name).alias(name) for name, aggregate in measures.items()),
-                )
+                continues &= ~apart(previous, first)
+            marks = {"_starts": ~continues, "_place": F.row_number().over(window)}
+            run = F.count_if("_starts").over(so_far(window))
+            return parts.withColumns(marks).withColumn("_run", run)
+
+        def end(pick: Callable[[str, str], Column]) -> Column:
+            """Picking field by field, and not whole structs, lets Spark aggregate by hashing."""
+            return F.struct(*(pick(name, "_place").alias(name) for name in fields))
+
+        # Runs are found within each slice. Only its first and last can go on in another slice, and
+        # only those pieces are joined across the series.
+        single_rows, row = self.sliced(rows).withColumn("n_rows", F.lit(1)), F.struct(*fields)
+        in_slice = Window.partitionBy(SLICE, *self.keys).orderBy("_run")
+        pieces = (
+            by_run(single_rows, self.within_slice, row, row)
+            .groupBy(SLICE, *self.keys, "_run", label)
+            .agg(end(F.min_by).alias("first"), end(F.max_by).alias("last"), *totals)
+            .withColumn("next", F.lead("first").over(in_slice))
+        )
+        at_edge = (F.col("_run") == 1) | F.col("next").isNull()
+        in_series = Window.partitionBy(*self.keys).orderBy("first")
+        open_end = F.when(F.col("next").isNull(), F.col("last"))
+        stitched = (
+            by_run(pieces.where(at_edge), in_series, F.col("first"), open_end)
+            .withColumn("next", F.coalesce("next", F.lead("first").over(in_series)))
+            .groupBy(*self.keys, "_run", label)
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.max_by("next", "_place").alias("next"),
+                *totals,
             )
-
-        # Every row starts as a piece of its own. Pieces are joined within each slice, and then
-        # those that touch a slice's start or end are joined across the series.
-        row = F.struct(*self.order, *details)
-        single_rows = self.sliced(rows).withColumns(
-            {
-                "first": row,
-                "last": row,
-                "next": F.when(F.lit(False), row),
-                "n_rows": F.lit(1),
-                "_open_start": F.lit(True),
-            }
         )
-        pieces = join_pieces(single_rows, [SLICE, *self.keys]).drop(SLICE)
-        at_edge = F.col("_open_start") | F.col("next").isNull()
-        stitched = join_pieces(pieces.where(at_edge), self.keys)
-        return pieces.where(~at_edge).unionByName(stitched).drop("_run", "_open_start")
+        return pieces.where(~at_edge).drop(SLICE).unionByName(stitched).drop("_run")
 
 
 def overlapped(

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow.jobs.rebuild import record_gauges
 from tickflow.models import anomalies
 from tickflow.operators import progress, samples
 from tickflow.plans.defaults import CLOCK
@@ -18,7 +19,7 @@ from tickflow.sources.workspace import Workspace
 def stream_health_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every progress report into gauge samples, and return the table they are written to."""
     gauges = table_in(Workspace(spark, "gauges"), GAUGE_SAMPLES)
-    gauges.append(progress.health_gauges(_reports(spark, data_dir)))
+    record_gauges(_reports(spark, data_dir), gauges)
     return gauges.read()
 
 

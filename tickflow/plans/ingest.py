@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import epoch_micros
+from tickflow.jobs.bronze import MERGE_CHANGES, load_from_lake, merge_backlog
 from tickflow.jobs.feed import screen
 from tickflow.operators import audits, records
-from tickflow.operators.keyed import first_per_key, has_key
 from tickflow.plans.defaults import RESTART_AT
 from tickflow.schemas import BRONZE, RAW_TICKS, RECORD_KEY
-from tickflow.sources.dataset import read_table, stream_table
+from tickflow.sources.dataset import read_table, read_topic, stream_topic
 from tickflow.sources.tables import ParquetTable, table_in
 from tickflow.sources.workspace import Workspace
 from tickflow.streaming.batch_log import BATCH_LOG, partition_totals
@@ -27,7 +27,7 @@ def ingest_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "ingest")
     lake = table_in(workspace, RAW_TICKS)
     run = StreamRun(workspace.path("checkpoint"), trigger=None)
-    start_ingest(stream_table(spark, data_dir, "tick_records"), lake, run).awaitTermination()
+    start_ingest(stream_topic(spark, data_dir), lake, run).awaitTermination()
     return lake.read()
 
 
@@ -36,7 +36,7 @@ def ingest_resume_after_stop(
 ) -> DataFrame:
     """Ingest up to an instant, stop, restart for the rest, and start once more with nothing new."""
     replay = Replay(spark, "resume")
-    log = read_table(spark, data_dir, "tick_records")
+    log = read_topic(spark, data_dir)
     topic = replay.stream(log, "kafka_timestamp", [epoch_micros(restart_at)])
     lake = table_in(replay.workspace, RAW_TICKS)
     replay.play(lambda run: start_ingest(topic, lake, run))
@@ -48,7 +48,7 @@ def ingest_resume_after_stop(
 def ingest_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest in three batches, and total what the stream logged of itself by topic partition."""
     replay = Replay(spark, "progress", n_backlogs=3)
-    topic = replay.stream(read_table(spark, data_dir, "tick_records"), "kafka_timestamp")
+    topic = replay.stream(read_topic(spark, data_dir), "kafka_timestamp")
     lake, log = table_in(replay.workspace, RAW_TICKS), table_in(replay.workspace, BATCH_LOG)
     replay.play(lambda run: start_ingest(topic, lake, run, log=log))
     return partition_totals(log.read())
@@ -58,7 +58,7 @@ def bronze_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a bronze table that starts as the lake, and return the table."""
     workspace = Workspace(spark, "bronze")
     bronze = _bronze_from_lake(workspace, data_dir)
-    topic = stream_table(spark, data_dir, "tick_records")
+    topic = stream_topic(spark, data_dir)
     run = StreamRun(workspace.path("checkpoint"), trigger=None)
     start_bronze_upsert(topic, bronze, run).awaitTermination()
     return bronze.read()
@@ -68,24 +68,21 @@ def bronze_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole topic into bronze at once, last record winning, and list what it did."""
     workspace = Workspace(spark, "backlog")
     bronze = _bronze_from_lake(workspace, data_dir)
-    ticks = records.flatten_ticks(read_table(spark, data_dir, "tick_records"))
-    last_first = [F.desc(name) for name in ("kafka_timestamp", *RECORD_KEY)]
-    updates = workspace.keep(first_per_key(ticks.where(has_key(BRONZE.keys)), BRONZE.keys, last_first))
-    changes = workspace.keep(audits.merge_changes(bronze.read(), updates))
-    bronze.merge(updates)
-    return changes
+    changes = table_in(workspace, MERGE_CHANGES)
+    merge_backlog(read_topic(spark, data_dir), bronze, changes)
+    return changes.read()
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the topic into clean and rejected records, and list the rejected with their reason."""
-    screened = screen(read_table(spark, data_dir, "tick_records"), Workspace(spark, "screen").root)
+    screened = screen(read_topic(spark, data_dir), Workspace(spark, "screen").root)
     size = records.payload_bytes().alias("payload_bytes")
     return screened.quarantine.read().select(*RECORD_KEY, "kafka_timestamp", "reason", size)
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each producer sent with which type, and when."""
-    return records.schema_drift(read_table(spark, data_dir, "tick_records"))
+    return records.schema_drift(read_topic(spark, data_dir))
 
 
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +92,10 @@ def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record as a row of the lake, before any is dropped as repeated or late."""
-    return records.flatten_ticks(read_table(spark, data_dir, "tick_records"))
+    return records.flatten_ticks(read_topic(spark, data_dir))
 
 
 def _bronze_from_lake(workspace: Workspace, data_dir: str) -> ParquetTable:
-    ticks = read_table(workspace.spark, data_dir, "raw_ticks").where(has_key(BRONZE.keys))
-    bronze = table_in(workspace, BRONZE).create()
-    bronze.append(first_per_key(ticks, BRONZE.keys, RECORD_KEY))
+    bronze = table_in(workspace, BRONZE)
+    load_from_lake(read_table(workspace.spark, data_dir, "raw_ticks"), bronze)
     return bronze

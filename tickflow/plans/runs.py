@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.config import RUN_INTERVAL
 from tickflow.jobs.drills import FailingOnce
+from tickflow.jobs.rebuild import backfill_indicators
 from tickflow.jobs.recurring import RUN_LOG, catch_up, retry_once
 from tickflow.jobs.refresh import log_stage_counts, read_recent, refresh
 from tickflow.operators import analysis, history
 from tickflow.operators.history import Schedule
-from tickflow.operators.indicators import with_indicators
 from tickflow.operators.leaderboards import both_boards, mark_current
-from tickflow.operators.observations import dedup_observations
 from tickflow.plans.defaults import CLOCK, LAKE_START
 from tickflow.schemas import BACKFILLED_METRICS, METRICS, OBSERVATION_KEY, RAW_TICKS
-from tickflow.sources.dataset import read_table, table_path
-from tickflow.sources.store import ParquetStore, row_counts
+from tickflow.sources.dataset import read_table, table_path, working_store
+from tickflow.sources.store import row_counts
 from tickflow.sources.tables import ParquetTable, table_in
 from tickflow.sources.workspace import Workspace
 
@@ -40,28 +38,28 @@ def recent_ticks_enriched(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def analytics_refresh(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Run the analytics into an empty store, and return its metrics table."""
-    store = _new_store(spark, data_dir)
+    store = working_store(spark, data_dir)
     refresh(_lake(spark, data_dir), store, as_of)
     return store["metrics"].read()
 
 
 def refresh_event_history(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Add one run's new observations to the served events, and return the whole table."""
-    store = _new_store(spark, data_dir, ["events"])
+    store = working_store(spark, data_dir, "events")
     refresh(_lake(spark, data_dir), store, as_of, tables=["events"])
     return store["events"].read()
 
 
 def refresh_event_metadata(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Add one run's new health records to the served ones, and return the whole table."""
-    store = _new_store(spark, data_dir, ["metadata"])
+    store = working_store(spark, data_dir, "metadata")
     refresh(_lake(spark, data_dir), store, as_of, tables=["metadata"])
     return store["metadata"].read()
 
 
 def refresh_latest_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Make the last two runs up to the clock, and return the snapshot that they leave."""
-    store = _new_store(spark, data_dir)
+    store = working_store(spark, data_dir)
     for clock in Schedule(as_of - RUN_INTERVAL, as_of).clocks():
         refresh(_lake(spark, data_dir), store, clock, tables=["latest"], as_logged=True)
     return store["latest"].read()
@@ -69,7 +67,7 @@ def refresh_latest_snapshot(spark: SparkSession, data_dir: str, as_of: datetime
 
 def refresh_top_movers(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Make the last three runs up to the clock, and return their boards, the newest marked."""
-    store, boards = _new_store(spark, data_dir), ["gainers", "losers"]
+    store, boards = working_store(spark, data_dir), ["gainers", "losers"]
     for clock in Schedule(as_of - 2 * RUN_INTERVAL, as_of).clocks():
         refresh(_lake(spark, data_dir), store, clock, tables=boards, as_logged=True)
     return both_boards(*(mark_current(store[name].read()) for name in boards))
@@ -86,7 +84,7 @@ def refresh_stage_counts(spark: SparkSession, data_dir: str, as_of: datetime = C
 
 def scheduled_refresh_runs(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Make five guarded runs, the last one interval after the clock, and return their log."""
-    store = _new_store(spark, data_dir, ["events"])
+    store = working_store(spark, data_dir, "events")
     run_log = store.table(RUN_LOG)
     schedule = Schedule(as_of - 3 * RUN_INTERVAL, as_of + RUN_INTERVAL)
     catch_up(_lake(spark, data_dir), store, run_log, schedule)
@@ -97,7 +95,7 @@ def refresh_retry_after_failure(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
 ) -> DataFrame:
     """Let a run fail before its last write, retry it, and count the rows of each serving table."""
-    store = _new_store(spark, data_dir, ["events", "metadata"])
+    store = working_store(spark, data_dir, "events", "metadata")
     unreliable = FailingOnce(store, "losers")
     retry_once(lambda: refresh(_lake(spark, data_dir), unreliable, as_of), timedelta(0))
     return row_counts(store)
@@ -105,9 +103,8 @@ def refresh_retry_after_failure(
 
 def indicator_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the indicators of every observation in the lake, and return the written table."""
-    observations = dedup_observations(read_table(spark, data_dir, "raw_ticks"))
     table = table_in(Workspace(spark, "backfill"), BACKFILLED_METRICS)
-    table.replace(with_indicators(observations))
+    backfill_indicators(read_table(spark, data_dir, "raw_ticks"), table)
     return table.read()
 
 
@@ -133,11 +130,3 @@ def lake_freshness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake(spark: SparkSession, data_dir: str) -> ParquetTable:
     return ParquetTable(spark, table_path(data_dir, "raw_ticks"), RAW_TICKS)
-
-
-def _new_store(spark: SparkSession, data_dir: str, served: Sequence[str] = ()) -> ParquetStore:
-    """An empty store, but for copies of the named tables as earlier runs left them."""
-    store = ParquetStore(spark, Workspace(spark, "store").root).create()
-    for name in served:
-        store[name].append(read_table(spark, data_dir, f"served_{name}"))
-    return store

@@ -3,33 +3,35 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow.config import VERSION_ORDER
 from tickflow.functions.times import DAY
 from tickflow.operators import keyed, reports
 from tickflow.operators.analysis import events_table
 from tickflow.operators.observations import dedup_observations, stamp_run
 from tickflow.plans.defaults import CLOCK, FLAGSHIP, LAKE_START
 from tickflow.schemas import OBSERVATION_KEY
+from tickflow.session import side_by_side
 from tickflow.sources.database import DatabaseStore, embedded_database_url
-from tickflow.sources.dataset import read_table
+from tickflow.sources.dataset import STORE_EXPORTS, read_table, working_store
 from tickflow.sources.store import ParquetStore
 from tickflow.sources.workspace import Workspace
 
 # The session setting that names the serving database.
 DATABASE_URL = "spark.tickflow.database.url"
 
-# How rows that one run staged for the same observation are ordered.
-_STAGED_ORDER = ("producer_time", "event_id", "producer_id", "symbol", "price")
-
 
 def serving_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the store, load the existing history, set it up again, and describe its tables."""
     store = ParquetStore(spark, Workspace(spark, "setup").root).create()
-    store["events"].load(read_table(spark, data_dir, "served_events"))
-    store["metadata"].load(read_table(spark, data_dir, "served_metadata"))
-    store["events_staging"].load(read_table(spark, data_dir, "staged_events"))
+    loads = [
+        partial(store[name].load, read_table(spark, data_dir, exported))
+        for name, exported in STORE_EXPORTS.items()
+    ]
+    side_by_side(spark, loads)
     return store.create().describe()
 
 
@@ -41,17 +43,15 @@ def staging_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move what failed runs left in staging into the event history, and return the history."""
-    store = ParquetStore(spark, Workspace(spark, "promote").root).create()
-    store["events"].append(read_table(spark, data_dir, "served_events"))
-    store["events_staging"].append(read_table(spark, data_dir, "staged_events"))
-    store.promote("events", ("ingestion_time", *_STAGED_ORDER))
+    store = working_store(spark, data_dir, "events", "events_staging")
+    store.promote("events")
     return store["events"].read()
 
 
 def newest_processed_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently processed version of each staged observation."""
     staged = read_table(spark, data_dir, "staged_events")
-    return keyed.newest_version(staged, OBSERVATION_KEY, "ingestion_time", _STAGED_ORDER)
+    return keyed.newest_version(staged, OBSERVATION_KEY, "ingestion_time", VERSION_ORDER)
 
 
 def serving_database_sync(
@@ -66,8 +66,8 @@ def serving_database_sync(
     events = DatabaseStore(spark, url)["events"].create()
     served = read_table(spark, data_dir, "served_events")
     observations = dedup_observations(read_table(spark, data_dir, "raw_ticks"))
-    events.insert_new(served)
-    events.insert_new(events_table(stamp_run(observations, as_of)))
+    events.insert_new(served, order=None)
+    events.insert_new(events_table(stamp_run(observations, as_of)), order=None)
     return reports.daily_growth(events.read(), served)
 
 
@@ -118,4 +118,5 @@ def producer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _served(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "served_events"), read_table(spark, data_dir, "served_metadata")
+    events = read_table(spark, data_dir, "served_events")
+    return events, read_table(spark, data_dir, "served_metadata")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -63,6 +63,15 @@ class TableSpec:
         """Whether a row's key tells which partition it is in."""
         return self.day_from in self.keys
 
+    @property
+    def day_sources(self) -> list[str]:
+        """The column that a row's partition is derived from, if there is one."""
+        return [self.day_from or self.day_column] if self.day_column else []
+
+    def unsorted(self) -> TableSpec:
+        """The same table with its rows in any order, which is quicker to write."""
+        return replace(self, sort_by=())
+
     def unkeyed(self, suffix: str) -> TableSpec:
         """A companion table with the same columns and no constraint."""
         return TableSpec(f"{self.name}_{suffix}", self.schema)

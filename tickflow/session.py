@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
@@ -20,6 +22,8 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_SETTINGS = {
     STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state, which is only a metric, takes a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A stream-stream join then keeps one store for each partition, and not four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
@@ -59,6 +63,13 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
     }
 
 
+def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at once, wait for all, and raise the first one's error."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [outcome.result() for outcome in outcomes]
+
+
 def _log_with_timestamps() -> None:
     """Send the library's log to stderr with UTC times, unless the application set up logging."""
     logger = logging.getLogger(__package__)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import schemas
-from tickflow.session import prepare
+from tickflow.session import prepare, side_by_side
+from tickflow.sources.files import FileSystem
+from tickflow.sources.store import ParquetStore
+from tickflow.sources.workspace import Workspace
 
 EXPORTED_TABLES = {
     "poll_responses": schemas.POLL_RESPONSES,
@@ -18,6 +23,13 @@ EXPORTED_TABLES = {
     "metric_samples": schemas.METRIC_SAMPLES,
 }
 
+# The tables of the serving store that the export holds, and under which names.
+STORE_EXPORTS = {
+    "events": "served_events",
+    "metadata": "served_metadata",
+    "events_staging": "staged_events",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an exported table lies, as one file or as a folder of files."""
@@ -30,8 +42,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One exported table as a stream that brings all of it in the first micro-batch."""
+def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported topic's records, laid out for parsing."""
+    return _on_all_cores(read_table(spark, data_dir, "tick_records"), data_dir)
+
+
+def stream_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported topic as a stream that brings all its records in the first micro-batch."""
     # A file stream takes a folder or a glob, and the table may be a single file.
-    glob = table_path(data_dir, f"{{{name}}}")
-    return prepare(spark).readStream.schema(EXPORTED_TABLES[name].schema).parquet(glob)
+    glob = table_path(data_dir, "{tick_records}")
+    records = prepare(spark).readStream.schema(schemas.TICK_RECORDS.schema).parquet(glob)
+    return _on_all_cores(records, data_dir)
+
+
+def working_store(spark: SparkSession, data_dir: str, *copied: str) -> ParquetStore:
+    """A serving store in a fresh workspace, empty but for copies of the named exported tables."""
+    store = ParquetStore(spark, Workspace(spark, "store").root)
+    copies = [
+        partial(store[name].append, read_table(spark, data_dir, STORE_EXPORTS[name]))
+        for name in copied
+    ]
+    side_by_side(spark, [store.create, *copies])
+    return store
+
+
+def _on_all_cores(records: DataFrame, data_dir: str) -> DataFrame:
+    """Deal out a file of so few row groups that its scan would leave most cores idle.
+
+    Parsing a record costs far more than shuffling it. Larger exports are parsed where they are read.
+    """
+    spark, path = records.sparkSession, table_path(data_dir, "tick_records")
+    n_cores, n_groups = spark.sparkContext.defaultParallelism, FileSystem(spark, path).row_groups(path)
+    is_narrow = n_groups is not None and 2 * n_groups < n_cores
+    return records.repartition(n_cores, *schemas.RECORD_KEY) if is_narrow else records

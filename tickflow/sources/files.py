@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,7 +12,8 @@ class FileSystem:
     """The file system that holds a given path: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self.hadoop = self.resolve(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def resolve(self, path: str) -> JavaObject:
@@ -18,21 +21,35 @@ class FileSystem:
         return self._path_class(path)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at the path."""
         return self.hadoop.exists(self.resolve(path))
 
     def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless they exist."""
         self.hadoop.mkdirs(self.resolve(path))
 
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The names in a folder that match a glob, sorted. A missing folder has none."""
-        matches = self.hadoop.globStatus(self.resolve(f"{folder}/{pattern}")) or []
-        return sorted(status.getPath().getName() for status in matches)
+        return sorted(status.getPath().getName() for status in self._glob(folder, pattern))
+
+    def any_data_file(self, folder: str) -> str | None:
+        """The path of one of the files in a folder that Spark would read, if it has any."""
+        return next((status.getPath().toString() for status in self._glob(folder, "[^._]*")), None)
+
+    def row_groups(self, path: str) -> int | None:
+        """How many row groups a single Parquet file has; None for a folder."""
+        if not self.hadoop.isFile(self.resolve(path)):
+            return None
+        reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        return reader.readFooter(self.hadoop.getConf(), self.resolve(path)).getBlocks().size()
 
     def rename(self, source: str, target: str) -> None:
+        """Move a file or folder to a path that doesn't exist yet."""
         if not self.hadoop.rename(self.resolve(source), self.resolve(target)):
             raise OSError(f"could not rename {source} to {target}")
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a small file."""
         stream = self.hadoop.create(self.resolve(path))
         try:
             stream.write(bytearray(text, "utf-8"))
@@ -40,8 +57,12 @@ class FileSystem:
             stream.close()
 
     def read_text(self, path: str) -> str:
+        """Read a small file."""
         stream = self.hadoop.open(self.resolve(path))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
+
+    def _glob(self, folder: str, pattern: str) -> Iterable[JavaObject]:
+        return self.hadoop.globStatus(self.resolve(f"{folder}/{pattern}")) or []

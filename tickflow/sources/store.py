@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.config import STAGING_ORDER
 from tickflow.operators.keyed import has_key
 from tickflow.schemas import SERVING_TABLES, STAGING_TABLES, TableSpec
 from tickflow.sources.tables import ParquetTable, no_rows
@@ -19,7 +21,9 @@ class ServingTable(Protocol):
 
     def read(self) -> DataFrame: ...
 
-    def insert_new(self, rows: DataFrame, order: Sequence[str] = ()) -> None: ...
+    def insert_new(
+        self, rows: DataFrame, order: Sequence[str] | None = (), since: datetime | None = None
+    ) -> None: ...
 
     def replace(self, rows: DataFrame) -> None: ...
 
@@ -29,6 +33,8 @@ class ServingStore(Protocol):
 
     def create(self) -> ServingStore: ...
 
+    def promote(self, name: str) -> None: ...
+
     def __getitem__(self, name: str) -> ServingTable: ...
 
 
@@ -72,15 +78,15 @@ class ParquetStore:
         """Where `promote` sets aside the staged rows that have no key."""
         return self.table(self._specs[name].unkeyed("rejected"))
 
-    def promote(self, name: str, order: Sequence[str] = ()) -> None:
-        """Move a table's staged rows into it, for each new key the least by `order`.
+    def promote(self, name: str) -> None:
+        """Move a table's staged rows into it, for each new key the one that was staged first.
 
         Staging is emptied last, so after a failure the rows are still there to be promoted again.
         """
         target, staging, rejected = self[name], self[f"{name}_staging"], self.rejected(name)
         staged = staging.read()
         rejected.append(staged.where(~has_key(target.spec.keys)).subtract(rejected.read()))
-        target.insert_new(staged, order)
+        target.insert_new(staged, STAGING_ORDER.get(name, ()))
         staging.replace(no_rows(self.spark, staging.spec))
 
 

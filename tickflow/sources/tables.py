@@ -8,7 +8,8 @@ transaction log: each table takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -27,9 +28,13 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _DEFINITION = "_definition.json"
-_REWRITES = "_rewrites"
-_PUBLISHING = "_publishing"
-_RESTORED = "_restored"
+
+# Where days wait while they are swapped in: Spark's staging folders, and our own safety copies.
+# Both are marked as complete before any stored day is touched.
+_SAFETY_COPY = "_safety-copy"
+_WAITING_DAYS = f"{{.spark-staging,{_SAFETY_COPY}}}-*"
+_COMPLETE = "_SUCCESS"
+_RESTORED = "_RESTORED"
 
 
 class ConstraintError(ValueError):
@@ -90,7 +95,8 @@ class ParquetTable:
 
     def days_of(self, rows: DataFrame) -> list[Day]:
         """The partitions that rows belong to. Only one value for each day is collected."""
-        return [day for (day,) in rows.select(self._day().cast("string")).distinct().collect()]
+        days = rows.select(self._day().alias("day")).distinct()
+        return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
 
     def day_folder(self, day: Day) -> str:
         """The folder of one partition."""
@@ -127,19 +133,28 @@ class ParquetTable:
                 raise ConstraintError(f"{self.spec.name} refuses the load: {fault}")
         self.append(rows)
 
-    def insert_new(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Add one row for each key that isn't stored yet: the least by `order`.
+    def insert_new(
+        self, rows: DataFrame, order: Sequence[str] | None = (), since: datetime | None = None
+    ) -> None:
+        """Add one row for each key that isn't stored yet. Stored rows never change.
+
+        `rows` may be read twice, so it should be cheap to read.
 
-        Stored rows never change and rows with a null key are left out. `rows` is read twice, so
-        it should be cheap to read.
+        Args:
+            order: Of several rows with one key, the least by these columns is taken, and rows with
+                a null key are left out. None promises that there are neither, and saves a shuffle.
+            since: An instant that no row lies before, which saves looking for it.
         """
         keys = self.spec.keys
-        if self.days():
-            self.append(new_rows(rows, self._rivals(rows), keys, order))
-        else:
-            self.append(one_per_key(rows, keys, order))
+        fresh = rows if order is None else one_per_key(rows, keys, order)
+        self.append(new_rows(fresh, self._rivals(rows, since), keys) if self.days() else fresh)
 
-    def merge(self, updates: DataFrame, combine: Transform | None = None) -> None:
+    def merge(
+        self,
+        updates: DataFrame,
+        combine: Transform | None = None,
+        audit: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
         """Insert or replace rows by key. `updates` has at most one row for each key.
 
         Only days that can hold one of the keys are rewritten, which includes the day that a row
@@ -148,83 +163,79 @@ class ParquetTable:
         Args:
             combine: Reduces the stored row and the update of a key to one row. Without it, the
                 update replaces the stored row whole.
+            audit: Is shown the stored rows that match, and the updates, before anything changes.
         """
         keys = list(self.spec.keys)
         self.restore_interrupted()
-        if not self.days():
+        if audit is None and not self.days():
             self.append(updates)
             return
         with Workspace(self.spark, "merge") as scratch:
             updates = scratch.keep(updates)
             new_days = set(self.days_of(updates))
-            if not new_days or self.spec.key_fixes_day:
-                old_days = new_days.intersection(self.days())
+            if not new_days:
+                return
+            if self.spec.key_fixes_day:
+                hits, old_days = updates, new_days.intersection(self.days())
             else:
-                old_days = set(self.days_of(self._rivals(updates)))
-            in_old_day = self._in_days(old_days)
+                # Matching on the keys alone, and keeping the few hits, spares whole rows a shuffle.
+                located = self.read().select(*keys, *self.spec.day_sources)
+                hits = scratch.keep(located.join(updates, keys, "semi"))
+                old_days = set(self.days_of(hits))
+            stored, in_old_day = self.read(old_days), self._in_days(old_days)
+            matched = stored.join(hits, keys, "semi")
+            if audit is not None:
+                audit(matched, updates)
             if old_days:
-                stored = self.read(old_days)
-                if combine is None:
-                    merged = merge_rows(stored, updates, keys)
-                else:
-                    matched = stored.join(updates, keys, "semi")
-                    merged = merge_rows(stored, combine(updates.unionByName(matched)), keys)
-                self.replace_days(merged.where(in_old_day), old_days)
+                changed = combine(updates.unionByName(matched)) if combine else updates
+                merged = merge_rows(stored, changed.where(in_old_day), keys, replaced=hits)
+                self.replace_days(merged, old_days)
             if new_days - old_days:
                 self.append(updates.where(~in_old_day))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. The old ones stay until the new ones are written."""
         self.restore_interrupted()
-        if days := self.days():
-            self.replace_days(rows, days)
-        else:
-            self.append(rows)
+        self.replace_days(rows, self.days())
 
-    def replace_days(
-        self,
-        rows: DataFrame,
-        days: Collection[Day],
-        check: Callable[[DataFrame], None] | None = None,
-        layout: Transform | None = None,
-    ) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Make `rows`, which may be computed from this table, the whole content of some days.
 
-        A complete copy is written beside the data first, and stays until all days are swapped.
-        If the application dies in between, `restore_interrupted` finds it.
-
-        Args:
-            check: Raises if the copy is not fit to replace the days.
-            layout: Distributes the rows over tasks, and so over files.
+        Spark writes all rows beside the table and then swaps the days in. If the application dies
+        in between, `restore_interrupted` finds the days that were still waiting.
         """
-        with Workspace(self.spark, "days", parent=f"{self.path}/{_REWRITES}") as rewrite:
-            copy = ParquetTable(self.spark, rewrite.path("rows"), self.spec)
-            copy.append(rows)
-            complete = copy.read()
-            if check is not None:
-                check(complete)
-            self.files.write_text(rewrite.path(_PUBLISHING), "")
-            writer = self._writer(layout(complete) if layout else complete).mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-            # A dynamic overwrite passes over a day for which it has no rows.
-            for day in set(days) - set(copy.days()):
+        old_files = {day: self.files.any_data_file(self.day_folder(day)) for day in days}
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path)
+        # A dynamic overwrite passes over a day for which it has no rows.
+        for day, old_file in old_files.items():
+            if old_file is not None and self.files.exists(old_file):
                 nothing = no_rows(self.spark, self.spec).drop(self._day_column)
                 nothing.write.mode("overwrite").parquet(self.day_folder(day))
 
+    @contextmanager
+    def safety_copy(self, days: Collection[Day]) -> Iterator[DataFrame]:
+        """A copy of some days. If the block fails, it stays for `restore_interrupted`."""
+        with Workspace(self.spark, _SAFETY_COPY, parent=self.path) as folder:
+            copy = ParquetTable(self.spark, folder.root, self.spec.unsorted())
+            copy.append(self.read(days))
+            self.files.write_text(folder.path(_COMPLETE), "")
+            yield copy.read(days)
+
     def restore_interrupted(self) -> None:
         """Add back the rows that a `replace_days` left out because it died while swapping."""
-        for name in self.files.names(f"{self.path}/{_REWRITES}"):
-            folder = f"{self.path}/{_REWRITES}/{name}"
-            markers = self.files.names(folder)
-            if _PUBLISHING in markers and _RESTORED not in markers:
-                copy = ParquetTable(self.spark, f"{folder}/rows", self.spec)
+        for name in self.files.names(self.path, _WAITING_DAYS):
+            copy = ParquetTable(self.spark, f"{self.path}/{name}", self.spec)
+            markers = self.files.names(copy.path, "_*")
+            if _COMPLETE in markers and _RESTORED not in markers:
+                days = copy.days()
                 if self.spec.keys:
-                    self.insert_new(copy.read())
+                    self.insert_new(copy.read(days))
                 else:
-                    self.append(copy.read().exceptAll(self.read(copy.days())))
-                self.files.write_text(f"{folder}/{_RESTORED}", "")
+                    self.append(copy.read(days).exceptAll(self.read(days)))
+                self.files.write_text(f"{copy.path}/{_RESTORED}", "")
 
-    def _rivals(self, rows: DataFrame) -> DataFrame:
+    def _rivals(self, rows: DataFrame, since: datetime | None) -> DataFrame:
         """Stored rows among which are all that share a key with `rows`.
 
         If the key holds the time, these are the rows of the same days and span of time, so the
@@ -234,8 +245,10 @@ class ParquetTable:
         if not self.spec.key_fixes_day:
             return self.read().join(rows, list(self.spec.keys), "semi")
         time = F.col(self.spec.day_from)
+        if since is not None:
+            return self.read_since(since).where(time >= since)
         days, first, last = rows.agg(
-            F.collect_set(self._day().cast("string")),
+            F.collect_set(self._day()).cast("array<string>"),
             F.unix_micros(F.min(time)),
             F.unix_micros(F.max(time)),
         ).first()

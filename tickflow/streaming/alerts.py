@@ -80,7 +80,7 @@ def start_lag_alerts(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         periods = red_periods(carried.left_for(batch_id), readings(batch, LAG), red)
-        alerts.insert_new(state_changes(carried.save(periods, batch_id)))
+        alerts.insert_new(state_changes(carried.save(periods, batch_id)), order=None)
 
     alerts.create()
     return run.start(usable(samples, LAG), update)

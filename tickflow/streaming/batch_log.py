@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 from tickflow.schemas import BIGINT, DOUBLE, RECORD_KEY, TIME, TableSpec, struct_of
 from tickflow.sources.tables import ParquetTable
 from tickflow.sources.workspace import Workspace
-from tickflow.streaming.runtime import BatchHandler
+from tickflow.streaming.runtime import BatchHandler, StreamRun
 
 BATCH_LOG = TableSpec(
     "batch_log",
@@ -45,12 +45,12 @@ def with_tallies(results: DataFrame, records: DataFrame) -> DataFrame:
     return marked.unionByName(positions, allowMissingColumns=True)
 
 
-def logging_batches(handle: BatchHandler, log: ParquetTable) -> BatchHandler:
+def logging_batches(handle: BatchHandler, log: ParquetTable, run: StreamRun) -> BatchHandler:
     """A handler for a stream `with_tallies`: it passes the results on and logs the batch.
 
     A batch that is done again after a restart keeps its first row.
     """
-    may_be_redone = True
+    may_be_redone = not run.stopped_cleanly(log.spark)
 
     def handle_and_log(batch: DataFrame, batch_id: int) -> None:
         nonlocal may_be_redone

@@ -20,6 +20,13 @@ from tickflow.streaming.runtime import BatchHandler, StreamRun, interval_text
 # Over how many tasks the copies of one message are spread before they meet in one.
 STORM_SPREAD = 256
 
+# By default Spark applies a watermark one batch late, and runs an empty batch to catch up. With
+# these settings each batch is judged against all batches before it, and empty ones aren't needed.
+_PROMPT_WATERMARK = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 _WATERMARK = "_watermark"
 _SALTED_ID = ["event_id", "_salt"]
 
@@ -74,17 +81,17 @@ def land_unseen(ticks: DataFrame, lake: ParquetTable) -> None:
         lake.append(incoming.join(known, "event_id", "left_anti"))
 
 
-def lake_writer(lake: ParquetTable, n_writers: int | None = None) -> BatchHandler:
+def lake_writer(lake: ParquetTable, run: StreamRun, n_writers: int | None = None) -> BatchHandler:
     """A handler that appends each micro-batch to the lake exactly once.
 
     Spark's own file sink would tie the lake to a log of file names, which compaction and retention
-    would break. So batches are appended as plain Parquet. Only the first batch after a start can
-    have been written before, in part or whole, and that one is checked against the lake.
+    would break. So batches are appended as plain Parquet. Only the first batch after a failure, or
+    of a new checkpoint, can have been written before, and that one is checked against the lake.
 
     Args:
         n_writers: How many tasks write a batch, and so how many files it leaves in each day.
     """
-    may_be_redone = True
+    may_be_redone = not run.stopped_cleanly(lake.spark)
 
     def land(ticks: DataFrame, _: int) -> None:
         nonlocal may_be_redone
@@ -114,10 +121,10 @@ def start_ingest(
         log: A `BATCH_LOG` table in which each micro-batch records what it read.
     """
     ticks = dedup_deliveries(flatten_ticks(records), delay, bounded)
-    land = lake_writer(lake.create(), n_writers)
-    if log is None:
-        return run.start(ticks, land)
-    return run.start(with_tallies(ticks, records), logging_batches(land, log.create()))
+    land = lake_writer(lake.create(), run, n_writers)
+    if log is not None:
+        ticks, land = with_tallies(ticks, records), logging_batches(land, log.create(), run)
+    return run.start(ticks, land, settings=_PROMPT_WATERMARK)
 
 
 def start_bronze_upsert(

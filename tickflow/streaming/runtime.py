@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.config import TRIGGER_INTERVAL
 from tickflow.schemas import TableSpec
 from tickflow.session import ROCKSDB_STATE_SETTINGS, STATE_STORE
+from tickflow.sources.files import FileSystem
 from tickflow.sources.tables import no_rows
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -57,6 +58,12 @@ class StreamRun:
         with _unless_set(spark, {**defaults, **(settings or {})}):
             return writer.foreachBatch(handle).start()
 
+    def stopped_cleanly(self, spark: SparkSession) -> bool:
+        """Whether the stream has run before, and finished the last batch that it began."""
+        files = FileSystem(spark, self.checkpoint)
+        begun = files.names(f"{self.checkpoint}/offsets", "[0-9]*")
+        return bool(begun) and files.exists(f"{self.checkpoint}/commits/{max(begun, key=int)}")
+
 
 def interval_text(span: timedelta) -> str:
     """A span in the form that triggers, watermarks and windows take."""
