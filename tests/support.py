@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,7 +37,14 @@ def frame(spark: SparkSession, schema: TableSpec | str, rows: Iterable[dict | tu
     return spark.createDataFrame(arrow_table(struct, rows), struct)
 
 
-def tick(offset: int, asset: str | None, seconds: float | None, price: float | None, **more) -> dict:
+def write_dataset(folder: Path, tables: Mapping[str, Iterable[dict | tuple]]) -> str:
+    """Write an export whose tables hold the given rows; the others are empty."""
+    for name, spec in EXPORTED_TABLES.items():
+        pq.write_table(arrow_table(spec.schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def tick(offset: int, asset: str | None, seconds: float | None, price: float | None, **more):
     """A lake row that was sent one second, and logged two seconds, after its event."""
     time = None if seconds is None else at(seconds)
     return {
@@ -84,6 +92,11 @@ def column_by(result: DataFrame, order: str, name: str) -> list:
     return [value for _, value in rows_of(result, order, name)]
 
 
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder. Spark never gives a new file an old name."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 from tickflow.cli import commands
 from tickflow.config import TRIGGER_INTERVAL, WATERMARK_DELAY
 from tickflow.jobs.recurring import RETRY_DELAY
+from tickflow.plans import PLANS
 from tickflow.schemas import STAGED_TABLES
 
 # The required options that name where a command reads and writes.
@@ -86,7 +87,7 @@ def _add_analytics(add: AddCommand) -> None:
     add(commands.gauges, "input", "output")
 
     report = add(commands.report, "data")
-    report.add_argument("name", choices=commands.REPORTS, metavar="name", help="%(choices)s")
+    report.add_argument("name", choices=PLANS, metavar="name", help="%(choices)s")
     report.add_argument("--output", help="new Parquet folder; without it, the first rows are shown")
     report.add_argument("--clock", type=_instant, help="for the reports that have a clock")
     report.add_argument("--asset", help="for the reports on one asset")

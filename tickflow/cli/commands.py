@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import os
 from argparse import Namespace
 from collections.abc import Callable
@@ -11,12 +10,13 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow import plans, schemas
+from tickflow import schemas
 from tickflow.functions.times import DAY
 from tickflow.jobs import feed, maintenance, rebuild, recurring
 from tickflow.jobs.flow import run_flow
 from tickflow.jobs.refresh import refresh as refresh_store
 from tickflow.operators.history import Schedule
+from tickflow.plans import PLANS
 from tickflow.schemas import METRIC_SAMPLES, RAW_TICKS, TableSpec
 from tickflow.sources.catalog import CatalogTable
 from tickflow.sources.database import DatabaseStore
@@ -42,13 +42,6 @@ LIVE_VIEWS = {
     "alerts": (alerts.start_lag_alerts, METRIC_SAMPLES, alerts.LAG_ALERTS),
 }
 
-REPORTS = {
-    name: plan
-    for module in plans.MODULES
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a tick message for every quote in the provider's responses."""
@@ -129,7 +122,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of exported tables."""
     options = {"as_of": args.clock, "asset": args.asset}
     given = {name: value for name, value in options.items() if value is not None}
-    result = REPORTS[args.name](spark, args.data, **given)
+    result = PLANS[args.name](spark, args.data, **given)
     if args.output:
         result.write.parquet(args.output)
     else:

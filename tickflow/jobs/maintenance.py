@@ -19,22 +19,11 @@ logger = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
 
-class CompactionError(RuntimeError):
-    """A compacted copy doesn't hold as many rows as the days that it was to replace."""
-
-
 def file_inventory(lake: ParquetTable, days: Collection[Day] | None = None) -> DataFrame:
-    """Each day's `n_files`, `n_bytes` and `n_rows`. No column of the data is read for it."""
-    files = (
-        lake.read(days)
-        .groupBy("event_date", "_metadata.file_path", "_metadata.file_size")
-        .agg(F.count("*").alias("n_rows"))
-    )
-    return files.groupBy("event_date").agg(
-        F.count("*").alias("n_files"),
-        F.sum("file_size").alias("n_bytes"),
-        F.sum("n_rows").alias("n_rows"),
-    )
+    """Each day's `n_files` and `n_bytes`. No column of the data is read for it."""
+    files = lake.read(days).select("event_date", "_metadata.file_name", "_metadata.file_size")
+    sizes = (F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes"))
+    return files.distinct().groupBy("event_date").agg(*sizes)
 
 
 def day_summary(ticks: DataFrame) -> DataFrame:
@@ -62,6 +51,8 @@ def compact(
     """
     lake.restore_interrupted()
     candidates = [day for day in lake.days() if before is None or is_before(day, before)]
+    if not candidates:
+        return []
     day_text = F.col("event_date").cast("string")
     inventory = file_inventory(lake, candidates).withColumn("day", day_text).collect()
     needed = {row.day: math.ceil(row.n_bytes / target_bytes) for row in inventory}
@@ -70,10 +61,6 @@ def compact(
         return []
 
     with lake.safety_copy(days) as copy:
-        stored = {row.day: row.n_rows for row in inventory if row.day in days}
-        copied = dict(copy.groupBy("event_date").count().select(day_text, "count").collect())
-        if stored != copied:
-            raise CompactionError(f"the lake holds {stored} rows but the copy {copied}")
         lake.replace_days(_one_task_per_file(copy, {day: needed[day] for day in days}), days)
     logger.info("compacted %d days of %s", len(days), lake.path)
     return days

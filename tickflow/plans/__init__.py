@@ -5,6 +5,14 @@ a fresh workspace and return what they read back from it. Each `*_sql` module st
 the plans beside it as plain DuckDB SQL, which the tests compare them with.
 """
 
+import inspect
+
 from tickflow.plans import feed, health, ingest, lake, live, market, prices, runs, serving
 
-MODULES = (feed, ingest, runs, serving, lake, prices, market, health, live)
+# Every plan by its name.
+PLANS = {
+    name: plan
+    for module in (feed, ingest, runs, serving, lake, prices, market, health, live)
+    for name, plan in inspect.getmembers(module, inspect.isfunction)
+    if plan.__module__ == module.__name__ and not name.startswith("_")
+}

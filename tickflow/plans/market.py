@@ -13,6 +13,11 @@ from tickflow.sources.dataset import read_table
 from tickflow.sources.workspace import Workspace
 
 
+def minute_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's return in each minute, which the analyses and models below start from."""
+    return _returns(spark, data_dir)
+
+
 def market_cap_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's hourly share of the total market cap, and its rank."""
     return market.cap_shares(dedup_observations(read_table(spark, data_dir, "raw_ticks")))

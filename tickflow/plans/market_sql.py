@@ -3,6 +3,8 @@
 from tickflow.plans.defaults import FLAGSHIP
 from tickflow.plans.shared_sql import OBSERVATIONS, RETURNS, bucket
 
+MINUTE_RETURNS = f"WITH {RETURNS} SELECT id, minute_start, ret FROM returns"
+
 MARKET_CAP_SHARE = f"""
 WITH {OBSERVATIONS},
 caps AS (

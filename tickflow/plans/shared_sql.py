@@ -47,7 +47,8 @@ def iso_time(text: str) -> str:
 def _rounded_change(base: str) -> str:
     """Rounding the decimal text, and not the double, gives 1.01 for 1.005."""
     change = f"(price - {base}) / nullif({base}, 0) * 100"
-    return f"CAST(round(CAST(CAST({change} AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE)"
+    rounded = f"round(TRY_CAST(CAST({change} AS VARCHAR) AS DECIMAL(38, 20)), 2)"
+    return f"coalesce(CAST({rounded} AS DOUBLE), {change})"
 
 
 def indicators(source: str, keys: str = "id") -> str:
@@ -56,13 +57,16 @@ def indicators(source: str, keys: str = "id") -> str:
 enriched AS (
     SELECT *,
         {_rounded_change("price_1min_ago")} AS change_1min,
-        {_rounded_change("price_5min_ago")} AS change_5min
+        {_rounded_change("price_5min_ago")} AS change_5min,
+        CASE WHEN isfinite(sma) THEN list_stddev_samp(list_filter(prices, lambda p: isfinite(p)))
+            WHEN n_prices > 1 THEN 'NaN' END AS volatility
     FROM (
         SELECT *,
             lag(price, 2) OVER series AS price_1min_ago,
             lag(price, 10) OVER series AS price_5min_ago,
             avg(price) OVER (series ROWS 4 PRECEDING) AS sma,
-            list_stddev_samp(list(price) OVER (series ROWS 4 PRECEDING)) AS volatility,
+            count(price) OVER (series ROWS 4 PRECEDING) AS n_prices,
+            list(price) OVER (series ROWS 4 PRECEDING) AS prices,
             lead(event_time) OVER series IS NULL AS is_latest
         FROM {source}
         WINDOW series AS (PARTITION BY {keys} ORDER BY event_time)
@@ -97,11 +101,12 @@ BOARDS = """
 boards AS (
     SELECT board, processing_time,
         CAST(row_number() OVER (
-            PARTITION BY board, processing_time ORDER BY sign * change_5min, id
+            PARTITION BY board, processing_time
+            ORDER BY CASE board WHEN 'gainers' THEN change_5min END DESC, change_5min, id
         ) AS INTEGER) AS rank,
         id, symbol, change_5min
     FROM (
-        SELECT *, unnest(['gainers', 'losers']) AS board, unnest([-1, 1]) AS sign
+        SELECT *, unnest(['gainers', 'losers']) AS board
         FROM enriched WHERE is_latest AND change_5min IS NOT NULL
     )
     QUALIFY rank <= 5

@@ -41,6 +41,10 @@ class ConstraintError(ValueError):
     """Rows, or a folder, were refused because they don't fit the table's columns and key."""
 
 
+class CopyError(RuntimeError):
+    """A copy doesn't hold as many rows as the days that it was made of."""
+
+
 def is_before(day: Day, bound: date) -> bool:
     """Whether a partition lies before a date. Years above 9999 are written with a plus sign."""
     return day is not None and not day.startswith("+") and day < bound.isoformat()
@@ -94,9 +98,12 @@ class ParquetTable:
         return [None if value == _NULL_DAY else value for value in values]
 
     def days_of(self, rows: DataFrame) -> list[Day]:
-        """The partitions that rows belong to. Only one value for each day is collected."""
-        days = rows.select(self._day().alias("day")).distinct()
-        return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
+        """The partitions that rows belong to."""
+        return list(self._count_by_day(rows))
+
+    def rows_by_day(self, days: Collection[Day] | None = None) -> dict[Day, int]:
+        """How many rows each day holds, of all days or of some."""
+        return self._count_by_day(self.read(days))
 
     def day_folder(self, day: Day) -> str:
         """The folder of one partition."""
@@ -215,10 +222,14 @@ class ParquetTable:
 
     @contextmanager
     def safety_copy(self, days: Collection[Day]) -> Iterator[DataFrame]:
-        """A copy of some days. If the block fails, it stays for `restore_interrupted`."""
+        """A checked copy of some days. If the block fails, it stays for `restore_interrupted`."""
         with Workspace(self.spark, _SAFETY_COPY, parent=self.path) as folder:
             copy = ParquetTable(self.spark, folder.root, self.spec.unsorted())
             copy.append(self.read(days))
+            stored, copied = self.rows_by_day(days), copy.rows_by_day(days)
+            if stored != copied:
+                folder.remove(folder.root)
+                raise CopyError(f"{self.path} holds {stored} rows but its copy {copied}")
             self.files.write_text(folder.path(_COMPLETE), "")
             yield copy.read(days)
 
@@ -261,6 +272,11 @@ class ParquetTable:
             return F.lit(self.WHOLE)
         return event_date(spec.day_from) if spec.day_from else F.col(spec.day_column)
 
+    def _count_by_day(self, rows: DataFrame) -> dict[Day, int]:
+        """Collects one row for each day."""
+        counts = rows.groupBy(self._day().alias("day")).count()
+        return dict(counts.select(F.col("day").cast("string"), "count").collect())
+
     def _in_days(self, days: Collection[Day]) -> Column:
         name = F.coalesce(self._day().cast("string"), F.lit(_NULL_DAY))
         return name.isin([day or _NULL_DAY for day in days])
