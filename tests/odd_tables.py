@@ -23,7 +23,14 @@ FAR_TIMES = (datetime(1969, 12, 31, 23, 59, 59, 500, UTC), datetime(2199, 1, 1,
 
 # Deliberately corrupted payloads, time texts and response bodies.
 BAD_PAYLOADS = (None, b"", b" ", b"null", b"[]", b"7", b'{"id": "\xff"}', b"{}{}", b"{'id': 'a'}")
-BAD_TIMES = (None, "2025", "2025-03-05T10:00:00", "2025-02-30T10:00:00Z", 17, "2025-03-05 10:00:00Z")
+BAD_TIMES = (
+    None,
+    "2025",
+    "2025-03-05T10:00:00",
+    "2025-02-30T10:00:00Z",
+    17,
+    "2025-03-05 10:00:00Z",
+)
 BAD_BODIES = (None, "", "{}", "[]", "null", '[{"id": "a"}', '[{"id": "a"}] x', "<html>")
 
 
@@ -119,7 +126,8 @@ class _Maker(Random):
             time = self.near(RESTART_AT, 30 * step - self.mostly(0, 600, 630, 660, share=0.3))
             fresh = self.tick(number, self.choice(ASSETS), time, time, 5.0)
             payloads.append((step, self.payload(fresh | {"event_id": f"n{number}"})))
-        payloads += [(step + self.choice((0, 9, 50)), p) for step, p in self.choices(payloads, k=50)]
+        repeated = self.choices(payloads, k=50)
+        payloads += [(step + self.choice((0, 9, 50)), payload) for step, payload in repeated]
         payloads += [(0, payload) for payload in BAD_PAYLOADS]
         return [
             {
@@ -140,7 +148,7 @@ class _Maker(Random):
 
     def drifted(self, fields: dict) -> dict:
         """The fields, at times with one missing, one extra or a number of another type."""
-        changes = ({"current_price": "1.5"}, {"market_cap": True}, {"low_24h": [1]}, {"ID": {"a": 1}})
+        changes = ({"current_price": "1.5"}, {"market_cap": True}, {"low_24h": [1]}, {"ID": {}})
         missing = self.mostly(None, *fields)
         kept = {name: value for name, value in fields.items() if name != missing}
         return kept | self.mostly({}, *changes, {"current_price": "NaN"}, share=0.15)
@@ -207,7 +215,8 @@ class _Maker(Random):
         return rows
 
     def scrapes(self, metric: str, name: str | None, ts: datetime, value: float) -> list[dict]:
-        labels = [("name", name), ("name-2", "x"), ("topic", "t"), *self.mostly([], [("job", None)])]
+        labels = [("name", name), ("name-2", "x"), ("topic", "t")]
+        labels += self.mostly([], [("job", None)])
         values = self.mostly([value], [], [None], [math.nan], [value, value - 1], [value, math.nan])
         return [
             {"metric": metric, "labels": self.sample(labels, len(labels)), "ts": ts, "value": one}

@@ -87,6 +87,7 @@ def test_lag_by_partition_and_in_total(spark):
 
 
 def test_a_drop_of_a_counter_is_a_restart(spark):
-    readings = frame(spark, "ts timestamp, value double", [(at(0), 100), (at(20), 130), (at(40), 10)])
+    values = [(at(0), 100), (at(20), 130), (at(40), 10)]
+    readings = frame(spark, "ts timestamp, value double", values)
     rates = counter_rate(readings.withColumn("series", F.lit("s")))
     assert column_by(rates, "ts", "rate") == [None, 1.5, 1.0]

@@ -104,7 +104,8 @@ def test_a_payload_is_exactly_one_json_object(spark):
         b"",
         None,
     ]
-    valid = {b' {"id": "a", "extra": [1]}\n': "a", b'{"id": "b", "id": "a"}': "a", b'{"ID": 1}': None}
+    valid = {b' {"id": "a", "extra": [1]}\n': "a", b'{"id": "b", "id": "a"}': "a"}
+    valid[b'{"ID": "a"}'] = None
     assert_maps(spark, "x binary", parse_tick(F.col(X))["id"], valid | dict.fromkeys(broken))
 
 

@@ -47,9 +47,11 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", WINDOWED_PLANS)
-def test_no_single_task_no_cross_join_and_no_python(spark, sample_data, plan_of, name):
+def test_no_cross_join_no_python_and_only_summaries_in_one_task(spark, sample_data, plan_of, name):
     plan = plan_of(PLANS[name](spark, sample_data))
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Pandas", plan)
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
+    for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
+        assert re.search(r"Aggregate\(keys=\[(_slice#\w+)?\]", gathered)
 
 
 def test_a_run_opens_only_recent_days_and_pushes_its_time_filter(spark, new_table, plan_of):

@@ -125,7 +125,11 @@ LIVE_VIEWS = {
     "latest": (prices.start_latest_indicators, LATEST, live_sql.STREAM_LATEST_INDICATORS),
     "candles": (prices.start_candles, prices.CANDLES, live_sql.STREAM_PRICE_CANDLES),
     "events": (prices.start_event_history, EVENTS, live_sql.STREAM_EVENT_HISTORY),
-    "volume": (traffic.start_sliding_volume, traffic.VOLUME_WINDOWS, live_sql.STREAM_SLIDING_VOLUME),
+    "volume": (
+        traffic.start_sliding_volume,
+        traffic.VOLUME_WINDOWS,
+        live_sql.STREAM_SLIDING_VOLUME,
+    ),
     "sessions": (traffic.start_feed_sessions, traffic.FEED_SESSIONS, live_sql.STREAM_FEED_SESSIONS),
     "delays": (traffic.start_serving_delay, traffic.SERVING_DELAYS, live_sql.STREAM_SERVING_DELAY),
     "alerts": (alerts.start_lag_alerts, alerts.LAG_ALERTS, live_sql.STREAM_LAG_ALERTS),

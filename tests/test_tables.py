@@ -40,7 +40,7 @@ def test_a_folder_holds_one_kind_of_table(spark, new_table):
 
 def test_a_merge_moves_rows_between_days_and_spares_the_others(spark, new_table):
     bronze = new_table(BRONZE)
-    stored = [tick(1, "a", 0, 1), tick(2, "a", DAY, 2), tick(3, "a", None, 3), tick(4, "a", None, 4)]
+    stored = [tick(n, "a", seconds, n) for n, seconds in enumerate([0, DAY, None, None], 1)]
     bronze.append(frame(spark, BRONZE, stored))
     spared = data_files(bronze.day_folder("2024-01-02"))
     updates = frame(spark, BRONZE, [tick(1, "a", None, None), tick(3, "a", 2 * DAY, 30)])

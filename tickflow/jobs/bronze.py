@@ -20,7 +20,7 @@ MERGE_CHANGES = TableSpec(
 
 
 def load_from_lake(ticks: DataFrame, bronze: ParquetTable) -> None:
-    """Create the table unless it exists, and add the first record of each delivery that it lacks."""
+    """Create the table if absent, and add the first record of each delivery that it lacks."""
     deliveries = first_per_key(ticks.where(has_key(BRONZE.keys)), BRONZE.keys, RECORD_KEY)
     bronze.create().insert_new(deliveries, order=None)
 

@@ -29,7 +29,7 @@ def publish(responses: DataFrame, topic: Topic, failure_log: str) -> None:
     n_failed = failures.count()
     if n_failed:
         failures.write.mode("append").json(failure_log, ignoreNullFields=False)
-        logger.warning("%d polls failed; their statuses and bodies are in %s", n_failed, failure_log)
+        logger.warning("%d polls failed; statuses and bodies are in %s", n_failed, failure_log)
 
 
 class Screened(NamedTuple):
@@ -55,5 +55,6 @@ def screen(records: DataFrame, folder: str) -> Screened:
     routed.write.mode("append").partitionBy("verdict").parquet(folder)
     spark = records.sparkSession
     return Screened(
-        *(ParquetTable(spark, f"{folder}/verdict={spec.name}", spec) for spec in (CLEAN, QUARANTINE))
+        clean=ParquetTable(spark, f"{folder}/verdict={CLEAN.name}", CLEAN),
+        quarantine=ParquetTable(spark, f"{folder}/verdict={QUARANTINE.name}", QUARANTINE),
     )

@@ -38,6 +38,7 @@ def run_flow(responses: DataFrame, root: str, as_of: datetime) -> DataFrame:
     store = ParquetStore(spark, f"{root}/store").create()
 
     publish(responses, topic, f"{root}/failed_polls")
-    start_ingest(topic.stream(spark), lake, StreamRun(f"{root}/checkpoint", None)).awaitTermination()
+    one_backlog = StreamRun(f"{root}/checkpoint", trigger=None)
+    start_ingest(topic.stream(spark), lake, one_backlog).awaitTermination()
     refresh(lake, store, as_of, _POLICY)
     return current_boards(store)

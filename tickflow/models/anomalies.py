@@ -1,4 +1,4 @@
-"""Unusual periods in each consumer's health, judged against that consumer's own normal.
+"""Unusual periods in each consumer's health, measured against that consumer's own normal.
 
 A fixed threshold can't tell that a lag of 40 is alarming for a consumer that is never behind, and
 has nothing to say about CPU, memory or a collapse in throughput.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickflow.config import TOTAL_LAG_STEPS, TRIGGER_INTERVAL
 from tickflow.functions.numbers import is_finite
-from tickflow.functions.times import DAY, MINUTE, floor_to, seconds_between
+from tickflow.functions.times import DAY, MINUTE, floor_to
 from tickflow.operators.progress import batches, consumer_lag, total_lag
 from tickflow.operators.samples import MEMORY_BYTES, container_readings, cpu_usage
 from tickflow.operators.series import Series
@@ -34,7 +34,7 @@ _FIXED_LIMITS = {
     "lag": float(min(lowest for lowest, _ in TOTAL_LAG_STEPS)),
     "batch_duration_ms": TRIGGER_INTERVAL / timedelta(milliseconds=1),
 }
-# The distance from the 10th to the 90th percentile of a normal distribution, in standard deviations.
+# From the 10th to the 90th percentile of a normal distribution, in standard deviations.
 _NORMAL_RANGE = 2.5631
 
 
@@ -65,7 +65,7 @@ def health_signals(progress: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def baselines(signals: DataFrame, min_minutes: int = 10) -> DataFrame:
-    """Each consumer's `normal` and `spread` of a signal, from percentiles that outliers don't move."""
+    """Each consumer's `normal` and `spread` of a signal, from percentiles, to resist outliers."""
     low, median, high = (F.percentile_approx("value", [0.1, 0.5, 0.9])[i] for i in range(3))
     return (
         signals.groupBy("consumer", "signal")
@@ -98,9 +98,7 @@ def unusual_periods(
         scored,
         "direction",
         {"worst": F.max, "is_over_limit": F.max},
-        apart=lambda earlier, later: (
-            seconds_between(later["minute_start"], earlier["minute_start"]) > max_gap.total_seconds()
-        ),
+        apart=lambda earlier, later: later["minute_start"] - earlier["minute_start"] > max_gap,
     )
     return periods.where(F.col("direction").isNotNull()).select(
         "consumer",

@@ -25,7 +25,9 @@ def asset_profiles(observations: DataFrame, min_observations: int = 10) -> DataF
         & is_positive_finite("market_cap")
         & is_positive_finite("total_volume")
     ).select("id", "event_time", "price", "market_cap", "total_volume")
-    steps = asset_series().windowed(complete, lambda w: {"previous": F.lag("price").over(w)}, back=1)
+    steps = asset_series().windowed(
+        complete, lambda window: {"previous": F.lag("price").over(window)}, back=1
+    )
     return (
         steps.groupBy("id")
         .agg(

@@ -50,7 +50,8 @@ def factor_loadings(
         F.avg("ret").alias("mean"),
         F.when(varies("ret"), F.stddev_pop("ret")).alias("spread"),
     )
-    assets = _indexed(moments.where((F.col("n_minutes") >= min_minutes) & (F.col("spread") > 0)), "id")
+    is_usable = (F.col("n_minutes") >= min_minutes) & (F.col("spread") > 0)
+    assets = _indexed(moments.where(is_usable), "id")
     minutes = _indexed(returns.select("minute_start").distinct(), "minute_start")
     cells = workspace.keep(
         returns.join(assets.withColumnRenamed("index", "user"), "id")

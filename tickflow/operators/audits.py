@@ -1,4 +1,4 @@
-"""Audits of the topic and the lake: liveness, repeats, holes, losses, and agreement with serving."""
+"""Audits of topic and lake: liveness, repeats, holes, losses, and agreement with serving."""
 
 from __future__ import annotations
 

@@ -48,7 +48,9 @@ class Schedule:
         return first - floor_multiple(first - F.greatest(instant, first), micros(self.interval))
 
 
-def observations_by_run(ticks: DataFrame, schedule: Schedule, late_sec: int = LATE_SEC) -> DataFrame:
+def observations_by_run(
+    ticks: DataFrame, schedule: Schedule, late_sec: int = LATE_SEC
+) -> DataFrame:
     """One row for each run and observation that it keeps, with the price that the run saw.
 
     That price can change from run to run, when a delivery that was sent earlier is logged later.

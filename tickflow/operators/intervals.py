@@ -60,12 +60,13 @@ def _heads_and_tails(spans: DataFrame, points: DataFrame, key: str) -> DataFrame
         points, allowMissingColumns=True
     )
     # At one instant a bound comes before a point: the start takes it in, the end leaves it out.
-    is_point = F.col("is_start").isNull()
+    is_start = F.col("is_start")
+    is_point = is_start.isNull()
     cell = Window.partitionBy("cell", key)
     head = so_far(cell.orderBy("at", is_point))
     tail = so_far(cell.orderBy(F.desc("at"), is_point.desc()))
     parts = {
-        name: F.when(F.col("is_start"), part("value").over(tail)).otherwise(part("value").over(head))
+        name: F.when(is_start, part("value").over(tail)).otherwise(part("value").over(head))
         for name, part in _PARTS.items()
     }
     return mixed.withColumns(parts).where(~is_point).select("interval", *parts)

@@ -79,6 +79,5 @@ def contract_violations(
         groups = groups.join(stored.select(*keys, F.lit(True).alias("_stored")), list(keys), "left")
         faults["already_stored"] = F.col("_stored")
     reasons = F.array(*(F.when(applies, reason) for reason, applies in faults.items()))
-    return groups.select(F.explode(reasons).alias("violation"), *keys, "n_rows", "n_versions").where(
-        F.col("violation").isNotNull()
-    )
+    listed = groups.select(F.explode(reasons).alias("violation"), *keys, "n_rows", "n_versions")
+    return listed.where(F.col("violation").isNotNull())

@@ -78,7 +78,7 @@ def cap_shares(observations: DataFrame) -> DataFrame:
 
 
 def cap_weighted_index(returns: DataFrame, base_level: float = 100) -> DataFrame:
-    """The market's growth each minute, weighted by `market_cap`, and the index that compounds it."""
+    """The market's growth each minute, weighted by `market_cap`, and the compounded index."""
     ret, weight = F.col("ret"), F.col("market_cap")
     minutes = (
         returns.where(is_positive_finite("market_cap"))

@@ -24,7 +24,9 @@ def publish_poll_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(topic.read(spark))
 
 
-def polls_to_leaderboard(spark: SparkSession, data_dir: str, as_of: datetime = POLLS_END) -> DataFrame:
+def polls_to_leaderboard(
+    spark: SparkSession, data_dir: str, as_of: datetime = POLLS_END
+) -> DataFrame:
     """Take the polls through topic, lake and serving tables to the current gainers and losers."""
     responses = read_table(spark, data_dir, "poll_responses")
     return run_flow(responses, Workspace(spark, "flow").root, as_of)
@@ -32,7 +34,8 @@ def polls_to_leaderboard(spark: SparkSession, data_dir: str, as_of: datetime = P
 
 def watchlist_top_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's 20 largest watch-listed assets."""
-    return polls.select_universe(polls.snapshot_quotes(read_table(spark, data_dir, "poll_responses")))
+    quotes = polls.snapshot_quotes(read_table(spark, data_dir, "poll_responses"))
+    return polls.select_universe(quotes)
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

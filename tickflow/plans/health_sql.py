@@ -68,7 +68,8 @@ WITH {_REPORTS}
 SELECT consumer, {bucket("batch_time", 3600)} AS hour_start, count(*) AS n_batches,
     CAST(sum(coalesce(num_input_rows, 0)) AS BIGINT) AS input_rows,
     avg(if(NOT isnan(input_rows_per_second), input_rows_per_second, 0)) AS avg_input_rate,
-    avg(if(NOT isnan(processed_rows_per_second), processed_rows_per_second, 0)) AS avg_processed_rate,
+    avg(if(NOT isnan(processed_rows_per_second), processed_rows_per_second, 0))
+        AS avg_processed_rate,
     list_sort(list(coalesce(duration, 0)))[(95 * count(*) + 99) // 100] AS p95_duration_ms,
     max(coalesce(duration, 0)) AS max_duration_ms,
     count(*) FILTER (duration > 30000) AS n_overruns
@@ -125,7 +126,8 @@ contributions AS (
     WHERE ts <= eval_time AND eval_time < ts + INTERVAL 5 MINUTE GROUP BY ALL
 )
 SELECT eval_time, count(*) AS n_series, sum(value) AS total_lag, max(value) AS max_lag,
-    CASE WHEN total_lag >= 100 THEN 'red' WHEN total_lag >= 99 THEN 'amber' ELSE 'green' END AS level
+    CASE WHEN total_lag >= 100 THEN 'red' WHEN total_lag >= 99 THEN 'amber' ELSE 'green' END
+        AS level
 FROM contributions GROUP BY eval_time
 """
 

@@ -41,8 +41,9 @@ def ingest_resume_after_stop(
     lake = table_in(replay.workspace, RAW_TICKS)
     replay.play(lambda run: start_ingest(topic, lake, run))
     start_ingest(topic, lake, replay.run).awaitTermination()
-    backlog = F.when(F.col("kafka_timestamp") < F.lit(restart_at), 1).otherwise(2).alias("backlog")
-    return lake.read().select("event_id", "id", "event_time", "current_price", "event_date", backlog)
+    backlog = F.when(F.col("kafka_timestamp") < F.lit(restart_at), 1).otherwise(2)
+    columns = ("event_id", "id", "event_time", "current_price", "event_date")
+    return lake.read().select(*columns, backlog.alias("backlog"))
 
 
 def ingest_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,11 +38,15 @@ def lake_retention(
     workspace = Workspace(spark, "retention")
     lake = table_in(workspace, RAW_TICKS)
     lake.append(read_table(spark, data_dir, "raw_ticks"))
-    before = workspace.keep(lake.read().groupBy("event_date").agg(F.count("*").alias("rows_before")))
+
+    def rows_by_day(name: str) -> DataFrame:
+        return lake.read().groupBy("event_date").agg(F.count("*").alias(name))
+
+    before = workspace.keep(rows_by_day("rows_before"))
     maintenance.expire(lake, as_of.date(), retention, workspace)
-    after = lake.read().groupBy("event_date").agg(F.count("*").alias("rows_after"))
-    action = F.when(F.col("rows_after").isNull(), "removed").otherwise("kept").alias("action")
-    return _by_day(before, after).select("event_date", action, "rows_before", "rows_after").fillna(0)
+    counts = _by_day(before, rows_by_day("rows_after")).fillna(0)
+    action = F.when(F.col("rows_after") == 0, "removed").otherwise("kept").alias("action")
+    return counts.select("event_date", action, "rows_before", "rows_after")
 
 
 def lake_serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

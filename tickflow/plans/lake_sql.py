@@ -12,7 +12,8 @@ FROM raw_ticks GROUP BY ALL
 
 LAKE_RETENTION = f"""
 SELECT event_date,
-    CASE WHEN event_date < CAST({instant(CLOCK)} AS DATE) - 2 THEN 'removed' ELSE 'kept' END AS action,
+    CASE WHEN event_date < CAST({instant(CLOCK)} AS DATE) - 2
+        THEN 'removed' ELSE 'kept' END AS action,
     count(*) AS rows_before,
     CASE WHEN action = 'kept' THEN count(*) ELSE 0 END AS rows_after
 FROM raw_ticks GROUP BY event_date
@@ -69,13 +70,13 @@ fronts AS (
     ) AS front
     FROM records
 ),
-judged AS (
+graded AS (
     SELECT *, event_time <= front - to_minutes(limit_min) AS is_lost
     FROM (SELECT *, unnest([1, 2, 5, 10, 20, 60]) AS limit_min FROM fronts)
 )
 SELECT limit_min, CAST(batch AS DATE) AS log_date, count(*) AS n_records,
     count(*) FILTER (is_lost) AS n_lost, count(DISTINCT id) FILTER (is_lost) AS n_assets_hit
-FROM judged GROUP BY ALL
+FROM graded GROUP BY ALL
 """
 
 TICK_GAPS = """
@@ -94,7 +95,9 @@ QUALIFY gap_sec > 420
 EXACT_DELAYS = """
 SELECT CASE WHEN grouping(producer_id) = 1 THEN 'all' ELSE 'producer' END AS scope,
     coalesce(producer_id, '') AS producer,
-    list_sort(list(epoch_us(kafka_timestamp) // 1000 - epoch_us(event_time) // 1000)) AS delays_ms
+    list_sort(list(
+        floor(epoch_us(kafka_timestamp) / 1000) - floor(epoch_us(event_time) / 1000)
+    )) AS delays_ms
 FROM raw_ticks WHERE event_time IS NOT NULL
 GROUP BY ROLLUP (producer_id) HAVING grouping(producer_id) = 1 OR producer_id IS NOT NULL
 """

@@ -37,7 +37,8 @@ SELECT producer_id, {bucket("kafka_timestamp", 120)} - to_minutes(minutes_back)
     count(*) AS n_rows,
     count(*) FILTER (event_time IS NULL OR {_LOG_DELAY} > 420) AS n_stale,
     count(*) FILTER (current_price IS NULL) AS n_unpriced
-FROM (SELECT *, unnest(range(0, 20, 2)) AS minutes_back FROM raw_ticks WHERE producer_id IS NOT NULL)
+FROM (SELECT *, unnest(range(0, 20, 2)) AS minutes_back FROM raw_ticks)
+WHERE producer_id IS NOT NULL
 GROUP BY ALL
 """
 
@@ -75,7 +76,8 @@ states AS (
     FROM readings WHERE metric = 'spark_kafka_lag'
 ),
 periods AS (
-    SELECT *, max(ts) FILTER (is_change AND is_red) OVER (PARTITION BY series ORDER BY ts) AS raised_at
+    SELECT *,
+        max(ts) FILTER (is_change AND is_red) OVER (PARTITION BY series ORDER BY ts) AS raised_at
     FROM states
 )
 SELECT series, ts, CASE WHEN is_red THEN 'raised' ELSE 'cleared' END AS action, value, raised_at,

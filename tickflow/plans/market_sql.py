@@ -8,7 +8,8 @@ MINUTE_RETURNS = f"WITH {RETURNS} SELECT id, minute_start, ret FROM returns"
 MARKET_CAP_SHARE = f"""
 WITH {OBSERVATIONS},
 caps AS (
-    SELECT {bucket("event_time", 3600)} AS hour_start, id, arg_max(market_cap, event_time) AS market_cap
+    SELECT {bucket("event_time", 3600)} AS hour_start, id,
+        arg_max(market_cap, event_time) AS market_cap
     FROM observations WHERE market_cap > 0 AND isfinite(market_cap) GROUP BY ALL
 ),
 ranked AS (
@@ -89,7 +90,8 @@ FROM reached GROUP BY id
 def _held_out(time: str) -> str:
     return f"""
 SELECT * FROM examples
-QUALIFY dense_rank() OVER (ORDER BY {time}) > (SELECT count(DISTINCT {time}) * 7 // 10 FROM examples)
+QUALIFY dense_rank() OVER (ORDER BY {time})
+    > (SELECT count(DISTINCT {time}) * 7 // 10 FROM examples)
 """
 
 

@@ -51,9 +51,11 @@ sided AS (
     FROM prices QUALIFY abs(price - sma) > sma * 1e-9
 ),
 crossings AS (
-    SELECT * FROM sided QUALIFY direction <> lag(direction) OVER (PARTITION BY id ORDER BY event_time)
+    SELECT * FROM sided
+    QUALIFY direction <> lag(direction) OVER (PARTITION BY id ORDER BY event_time)
 )
-SELECT *, lag(event_time) OVER (PARTITION BY id ORDER BY event_time) AS previous_cross FROM crossings
+SELECT *, lag(event_time) OVER (PARTITION BY id ORDER BY event_time) AS previous_cross
+FROM crossings
 """
 
 MAX_DRAWDOWN = f"""
@@ -92,7 +94,9 @@ numbered AS MATERIALIZED (
 averages AS (
     SELECT *, price AS ema_fast, price AS ema_slow FROM numbered WHERE number = 1
     UNION ALL
-    SELECT n.*, 2 / 6 * n.price + (1 - 2 / 6) * ema_fast, 2 / 121 * n.price + (1 - 2 / 121) * ema_slow
+    SELECT n.*,
+        2 / 6 * n.price + (1 - 2 / 6) * ema_fast,
+        2 / 121 * n.price + (1 - 2 / 121) * ema_slow
     FROM averages a JOIN numbered n ON n.id = a.id AND n.number = a.number + 1
 )
 SELECT id, event_time, price, ema_fast, ema_slow FROM averages

@@ -31,9 +31,11 @@ def top_movers(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> D
 def recent_ticks_enriched(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Every observation that a run keeps, with its freshness and indicators; nothing is written."""
     enriched = analysis.enrich(read_recent(_lake(spark, data_dir), as_of), as_of)
-    described = ["event_id", "symbol", "price", "lateness_sec", "ingestion_delay_sec", "data_status"]
+    grades = ["lateness_sec", "ingestion_delay_sec", "data_status"]
     indicators = [name for name in METRICS.columns if name not in (*OBSERVATION_KEY, "price")]
-    return enriched.select(*OBSERVATION_KEY, *described, *indicators, "is_latest")
+    return enriched.select(
+        *OBSERVATION_KEY, "event_id", "symbol", "price", *grades, *indicators, "is_latest"
+    )
 
 
 def analytics_refresh(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
@@ -50,14 +52,18 @@ def refresh_event_history(spark: SparkSession, data_dir: str, as_of: datetime =
     return store["events"].read()
 
 
-def refresh_event_metadata(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+def refresh_event_metadata(
+    spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
+) -> DataFrame:
     """Add one run's new health records to the served ones, and return the whole table."""
     store = working_store(spark, data_dir, "metadata")
     refresh(_lake(spark, data_dir), store, as_of, tables=["metadata"])
     return store["metadata"].read()
 
 
-def refresh_latest_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+def refresh_latest_snapshot(
+    spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
+) -> DataFrame:
     """Make the last two runs up to the clock, and return the snapshot that they leave."""
     store = working_store(spark, data_dir)
     for clock in Schedule(as_of - RUN_INTERVAL, as_of).clocks():
@@ -82,7 +88,9 @@ def refresh_stage_counts(spark: SparkSession, data_dir: str, as_of: datetime = C
     return counts
 
 
-def scheduled_refresh_runs(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+def scheduled_refresh_runs(
+    spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
+) -> DataFrame:
     """Make five guarded runs, the last one interval after the clock, and return their log."""
     store = working_store(spark, data_dir, "events")
     run_log = store.table(RUN_LOG)

@@ -7,7 +7,9 @@ _STAGED_ORDER = "producer_time, event_id, producer_id, symbol, price"
 
 _EVENTS = "event_id,event_time,producer_time,producer_id,id,symbol,price,ingestion_time"
 _METADATA = "event_id,processing_time,run_id,lateness_sec,ingestion_delay_sec,data_status"
-_METRICS = "id,event_time,price,price_1min_ago,price_5min_ago,change_1min,change_5min,sma,volatility"
+_METRICS = (
+    "id,event_time,price,price_1min_ago,price_5min_ago,change_1min,change_5min,sma,volatility"
+)
 _BOARD = "processing_time,rank,id,symbol,change_5min"
 
 SERVING_STORE_SETUP = f"""
@@ -57,7 +59,8 @@ WITH {OBSERVATIONS},
 stored AS (
     SELECT id, event_time, price, false AS is_added FROM served_events
     UNION ALL
-    SELECT id, event_time, price, true FROM observations ANTI JOIN served_events USING (id, event_time)
+    SELECT id, event_time, price, true
+    FROM observations ANTI JOIN served_events USING (id, event_time)
 )
 SELECT id, CAST(event_time AS DATE) AS event_date, count(*) AS n_events,
     count(*) FILTER (is_added) AS n_added, count(*) FILTER (price IS NULL) AS n_unpriced,
@@ -83,7 +86,8 @@ SERVING_HEALTH_SUMMARY = """
 WITH last_run AS (
     SELECT * FROM served_metadata WHERE run_id = (SELECT max(run_id) FROM served_metadata)
 )
-SELECT count(*) AS event_count, count(DISTINCT id) AS n_assets, max(event_time) AS newest_event_time,
+SELECT count(*) AS event_count, count(DISTINCT id) AS n_assets,
+    max(event_time) AS newest_event_time,
     (SELECT max(run_id) FROM last_run) AS last_run_id,
     (SELECT max(processing_time) FROM last_run) AS last_run_time,
     (SELECT count(*) FROM last_run) AS last_run_records

@@ -12,7 +12,8 @@ from tickflow.schemas import MESSAGE_FIELDS, NUMBER_FIELDS
 
 DELIVERY_ORDER = "producer_time, event_id, kafka_partition, kafka_offset"
 METRIC_COLUMNS = (
-    "id, event_time, price, price_1min_ago, price_5min_ago, change_1min, change_5min, sma, volatility"
+    "id, event_time, price, price_1min_ago, price_5min_ago, "
+    "change_1min, change_5min, sma, volatility"
 )
 
 
@@ -41,7 +42,8 @@ def json_number(document: str, field: str) -> str:
 
 def iso_time(text: str) -> str:
     shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN TRY_CAST({text} AS TIMESTAMPTZ) END"
+    is_well_formed = f"regexp_full_match({text}, '{shape}')"
+    return f"CASE WHEN {is_well_formed} THEN TRY_CAST({text} AS TIMESTAMPTZ) END"
 
 
 def _rounded_change(base: str) -> str:
@@ -85,7 +87,8 @@ kept AS (
     SELECT *,
         current_price AS price,
         {whole_seconds("processing_time")} - {whole_seconds("event_time")} AS lateness_sec,
-        {whole_seconds("processing_time")} - {whole_seconds("producer_time")} AS ingestion_delay_sec,
+        {whole_seconds("processing_time")} - {whole_seconds("producer_time")}
+            AS ingestion_delay_sec,
         CASE WHEN lateness_sec <= 420 THEN 'fresh' ELSE 'late' END AS data_status
     FROM runs JOIN raw_ticks
         ON event_time >= processing_time - INTERVAL 1020 SECOND

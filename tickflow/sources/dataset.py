@@ -69,9 +69,10 @@ def working_store(spark: SparkSession, data_dir: str, *copied: str) -> ParquetSt
 def _on_all_cores(records: DataFrame, data_dir: str) -> DataFrame:
     """Deal out a file of so few row groups that its scan would leave most cores idle.
 
-    Parsing a record costs far more than shuffling it. Larger exports are parsed where they are read.
+    Parsing a record costs far more than shuffling it. Larger exports are parsed in place.
     """
     spark, path = records.sparkSession, table_path(data_dir, "tick_records")
-    n_cores, n_groups = spark.sparkContext.defaultParallelism, FileSystem(spark, path).row_groups(path)
+    n_cores = spark.sparkContext.defaultParallelism
+    n_groups = FileSystem(spark, path).row_groups(path)
     is_narrow = n_groups is not None and 2 * n_groups < n_cores
     return records.repartition(n_cores, *schemas.RECORD_KEY) if is_narrow else records

@@ -21,7 +21,7 @@ from tickflow.streaming.runtime import BatchHandler, StreamRun, interval_text
 STORM_SPREAD = 256
 
 # By default Spark applies a watermark one batch late, and runs an empty batch to catch up. With
-# these settings each batch is judged against all batches before it, and empty ones aren't needed.
+# these settings each batch is held against all batches before it, and empty ones aren't needed.
 _PROMPT_WATERMARK = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",

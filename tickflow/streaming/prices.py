@@ -47,7 +47,9 @@ NEWEST_OBSERVATIONS = TableSpec(
 )
 
 
-def start_latest_indicators(ticks: DataFrame, latest: ServingTable, run: StreamRun) -> StreamingQuery:
+def start_latest_indicators(
+    ticks: DataFrame, latest: ServingTable, run: StreamRun
+) -> StreamingQuery:
     """Keep the snapshot of each asset's newest price and indicators current.
 
     The indicators need an asset's eleven newest observations, so only those are carried along. An
@@ -105,7 +107,8 @@ def start_event_history(
 ) -> StreamingQuery:
     """Store each new observation once, from the first record that brings it in time."""
     in_time = whole_seconds_between("kafka_timestamp", "event_time") <= late_sec
-    usable = clean_ticks(ticks).where(in_time).withColumnRenamed("kafka_timestamp", "ingestion_time")
+    timely = clean_ticks(ticks).where(in_time)
+    usable = timely.withColumnRenamed("kafka_timestamp", "ingestion_time")
     return run.start(
         usable, lambda batch, _: events.insert_new(batch, ["ingestion_time", *RECORD_KEY])
     )
