@@ -39,6 +39,7 @@ def test_from_responses_to_leaderboards(spark, run, tmp_path, sample_data, capsy
     run("setup --store {dir}/store")
     run(f"refresh {lake_and_store}")
     run(f"scheduled-run {lake_and_store} --run-log {{dir}}/runs")
+    run(f"repair {lake_and_store} --since 2025-03-06")
     run("promote events --store {dir}/store")
     run("backfill --lake {dir}/lake --output {dir}/backfill")
     run("expired --lake {dir}/lake --days 0 --clock {clock}")

@@ -24,7 +24,8 @@ NO_DELAY = timedelta(0)
 
 @pytest.fixture
 def database(spark, tmp_path):
-    return DatabaseStore(spark, embedded_database_url(spark, f"{tmp_path}/db"), None, 2).create()
+    url = embedded_database_url(spark, f"file://{tmp_path}/a database")
+    return DatabaseStore(spark, url, max_connections=2).create()
 
 
 @pytest.fixture
@@ -90,10 +91,10 @@ def test_a_missing_lake_is_an_error(spark, tmp_path, folders):
         refresh(ParquetTable(spark, f"{tmp_path}/typo", RAW_TICKS), folders, at(0))
 
 
-def test_the_schedule_retries_once_and_skips_a_silent_feed(lake, folders, caplog):
-    run_log, schedule = folders.table(RUN_LOG), Schedule(at(240), at(480))
+def test_the_schedule_retries_once_and_skips_a_silent_feed(lake, store, new_table, caplog):
+    run_log, schedule = new_table(RUN_LOG), Schedule(at(240), at(480))
     with caplog.at_level(logging.INFO, "tickflow"):
-        catch_up(lake, FailingOnce(folders, "metrics"), run_log, schedule, retry_delay=NO_DELAY)
+        catch_up(lake, FailingOnce(store, "metrics"), run_log, schedule, retry_delay=NO_DELAY)
     assert rows_of(run_log.read()) == [
         (at(240), "done", 9, 9, 2),
         (at(360), "done", 4, 13, 2),
@@ -119,7 +120,7 @@ def staged_rows(spark, database):
 def test_rows_that_a_retried_task_staged_twice_arrive_once(spark, database):
     row = {"id": "a", "event_time": at(0)}
     database["events"].stage(frame(spark, EVENTS, [row, row]))
-    database["events"].promote(n_distinct=1)
+    database["events"].promote(n_new=1)
     assert (database["events"].read().count(), staged_rows(spark, database)) == (1, 0)
 
 
@@ -135,5 +136,5 @@ def test_postgres_statements(spark):
     keyed, staging, index = table.definitions()
     assert '"event_time" TIMESTAMPTZ' in keyed and 'PRIMARY KEY ("id", "event_time")' in keyed
     assert "PRIMARY KEY" not in staging and index.endswith('ON events ("event_time")')
-    insert = table.store.dialect.insert_new(EVENTS, table.staging, has_copies=True)
+    insert = table.store.dialect.insert_new(EVENTS, table.staging, all_are_new=False)
     assert insert.endswith('ON CONFLICT ("id", "event_time") DO NOTHING')

@@ -83,6 +83,8 @@ def _add_analytics(add: AddCommand) -> None:
     scheduled = _with_clock(add(commands.scheduled_run, "lake", "store", "run-log"))
     scheduled.add_argument("--since", type=_instant, help="first make the runs from this clock on")
     scheduled.add_argument("--retry-delay", type=_seconds, default=RETRY_DELAY, metavar="SECONDS")
+    repair = _with_clock(add(commands.repair, "lake", "store"))
+    repair.add_argument("--since", type=_instant, required=True, help="clock of the first run")
     add(commands.backfill, "lake", "output")
     add(commands.gauges, "input", "output")
 

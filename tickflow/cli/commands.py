@@ -14,6 +14,7 @@ from tickflow import schemas
 from tickflow.functions.times import DAY
 from tickflow.jobs import feed, maintenance, rebuild, recurring
 from tickflow.jobs.flow import run_flow
+from tickflow.jobs.refresh import read_recent
 from tickflow.jobs.refresh import refresh as refresh_store
 from tickflow.operators.history import Schedule
 from tickflow.plans import PLANS
@@ -106,6 +107,12 @@ def scheduled_run(spark: SparkSession, args: Namespace) -> None:
     recurring.catch_up(lake, store, run_log, schedule, retry_delay=args.retry_delay)
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Add to the event history, in one pass, what missed runs would have stored."""
+    ticks, events = read_recent(_lake(spark, args), args.since), _store(spark, args)["events"]
+    rebuild.repair_history(ticks, events, Schedule(args.since, args.clock))
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the price indicators of every observation in the lake."""
     table = _output(spark, args, schemas.BACKFILLED_METRICS)

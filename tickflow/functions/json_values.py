@@ -7,11 +7,13 @@ a cut message, ignores text after the value, and accepts single quotes and a bar
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickflow.functions.evaluation import let
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,21 +51,11 @@ def parse_strictly(text: Column, ddl: str) -> Column:
     return let(parsed, value_if_whole)
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def utf8_text(payload: Column) -> Column:
     """Bytes as text, or null if they aren't valid UTF-8."""
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def evaluated_once(expensive: Column) -> Column:
-    """Keep the optimizer from copying an expression into the filters that come after it."""
-    return F.explode(F.array(expensive))
-
-
 def object_ddl(fields: Iterable[str], types: Mapping[str, str]) -> str:
     """The type of a JSON object. Fields without an entry in `types` are text."""
     members = (f"{name}:{types.get(name, 'string')}" for name in fields)

@@ -1,12 +1,15 @@
-"""Tables that are derived whole from another one, and can be built again at any time."""
+"""Filling a table from the whole of another one. Each job can be run again at any time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tickflow.config import LOOKBACK
+from tickflow.operators.history import Schedule, replay_events
 from tickflow.operators.indicators import with_indicators
 from tickflow.operators.observations import dedup_observations
 from tickflow.operators.progress import health_gauges
+from tickflow.sources.store import ServingTable
 from tickflow.sources.tables import ParquetTable
 
 
@@ -18,6 +21,14 @@ def backfill_indicators(ticks: DataFrame, metrics: ParquetTable) -> None:
     metrics.replace(with_indicators(dedup_observations(ticks)))
 
 
+def repair_history(ticks: DataFrame, events: ServingTable, schedule: Schedule) -> None:
+    """Add the events that the schedule's runs would have stored, had none of them been missed.
+
+    This takes one pass over the ticks, however many runs there are.
+    """
+    events.insert_new(replay_events(ticks, schedule), order=None, since=schedule.first - LOOKBACK)
+
+
 def record_gauges(progress: DataFrame, gauges: ParquetTable) -> None:
     """Add the gauge samples of those progress reports that a `GAUGE_SAMPLES` table lacks."""
     gauges.insert_new(health_gauges(progress), order=None)

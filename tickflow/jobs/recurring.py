@@ -70,13 +70,13 @@ def guarded_refresh(
     retry_delay: timedelta = RETRY_DELAY,
 ) -> None:
     """Run the analytics on what was logged by the clock, unless the feed is dead, and record it."""
-    checks = [partial(feed_is_alive, lake, as_of), store["events"].read().count]
+    checks = [partial(feed_is_alive, lake, as_of), store["events"].count]
     is_alive, stored_before = side_by_side(lake.spark, checks)
     status, counts, stored_after = "skipped", {}, stored_before
     if is_alive:
         run = partial(refresh, lake, store, as_of, policy, as_logged=True)
         counts = retry_once(run, retry_delay)
-        status, stored_after = "done", store["events"].read().count()
+        status, stored_after = "done", store["events"].count()
     else:
         logger.warning("run %s: the feed is silent, so the run is skipped", as_of.isoformat())
     entry = (as_of, status, stored_after - stored_before, stored_after, counts.get("latest", 0))

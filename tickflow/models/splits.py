@@ -14,7 +14,7 @@ TRAIN_PCT = 70
 def split_by_time(
     examples: DataFrame, time: str, train_pct: int = TRAIN_PCT
 ) -> tuple[DataFrame, DataFrame]:
-    """The examples at the earliest `train_pct` of the distinct times, rounded down, and the rest."""
+    """Examples at the earliest `train_pct` of the distinct times, rounded down, and the rest."""
     times = examples.select(time).distinct()
     numbered = Series.over_time([], time, DAY).numbered(times, "number")
     is_training = F.col("number") * 100 <= times.agg(F.count("*")).scalar() * train_pct

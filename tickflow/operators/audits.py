@@ -23,6 +23,7 @@ from tickflow.functions.times import (
     whole_seconds_between,
 )
 from tickflow.operators.observations import clean_ticks, logged_by
+from tickflow.operators.percentiles import group_percentile
 from tickflow.operators.series import Series, asset_series, before
 from tickflow.schemas import MESSAGE_FIELDS, OBSERVATION_KEY, RECORD_KEY
 
@@ -58,6 +59,47 @@ def source_liveness(
     )
 
 
+def clock_skew(ticks: DataFrame) -> DataFrame:
+    """How long each producer's records took to reach the topic by its own clock, day by day.
+
+    No record is logged before it is sent. So a negative median shows a clock that runs ahead, and
+    the delays that are served for that producer are too short by at least as much.
+    """
+    transit = F.col("transit_ms")
+    records = ticks.dropna(subset=["producer_id", "producer_time"]).select(
+        *RECORD_KEY,
+        "producer_id",
+        event_date("kafka_timestamp").alias("log_date"),
+        (F.unix_millis("kafka_timestamp") - F.unix_millis("producer_time")).alias("transit_ms"),
+    )
+    keys, early = ["producer_id", "log_date"], {"n_early": F.count_if(transit < 0)}
+    return group_percentile(records.distinct(), keys, transit, 50, early).select(
+        *keys,
+        F.col("n_values").alias("n_records"),
+        "n_early",
+        F.col("percentile").alias("median_transit_ms"),
+        (F.col("percentile") < 0).alias("runs_ahead"),
+    )
+
+
+def id_variants(ticks: DataFrame) -> DataFrame:
+    """The ids that differ from a more common one only in case or surrounding spaces.
+
+    Ids compare exactly everywhere, so each of these takes ticks away from its asset's series.
+    """
+    ids = (
+        ticks.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.count("*").alias("n_rows"), F.max("kafka_timestamp").alias("last_logged"))
+        .withColumn("plain", F.lower(F.trim("id")))
+    )
+    usual = ids.groupBy("plain").agg(
+        F.min_by("id", F.struct(-F.col("n_rows"), "id")).alias("usual_id")
+    )
+    variants = ids.join(usual, "plain").where(F.col("id") != F.col("usual_id"))
+    return variants.select("id", "usual_id", "n_rows", "last_logged")
+
+
 def duplicate_storms(ticks: DataFrame) -> DataFrame:
     """The observations with several rows, and what differs among those.
 

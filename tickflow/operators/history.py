@@ -14,13 +14,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.config import BOARD_SIZE, DELIVERY_ORDER, LATE_SEC, RUN_INTERVAL
-from tickflow.functions.times import SECOND, ceil_to, floor_multiple, micros, whole_seconds_between
+from tickflow.functions.times import (
+    DAY,
+    SECOND,
+    ceil_to,
+    floor_multiple,
+    micros,
+    whole_seconds_between,
+)
 from tickflow.operators.indicators import indicator_columns, latest_indicators, with_changes
 from tickflow.operators.keyed import first_per_key
 from tickflow.operators.leaderboards import boards_by_run, with_streaks
 from tickflow.operators.observations import classify_freshness, clean_ticks, logged_by
-from tickflow.operators.series import before
-from tickflow.schemas import METRICS, OBSERVATION_KEY
+from tickflow.operators.series import Series, before
+from tickflow.schemas import EVENTS, METRICS, OBSERVATION_KEY
 
 
 @dataclass(frozen=True)
@@ -57,13 +64,7 @@ def observations_by_run(
     `is_new` marks the first run that keeps the observation.
     """
     step = micros(schedule.interval)
-    too_late_from = (F.unix_seconds("event_time") + late_sec + 1) * micros(SECOND)
-    deliveries = (
-        clean_ticks(logged_by(ticks, schedule.last))
-        .withColumn("seen_from", schedule.run_from(F.unix_micros("kafka_timestamp")))
-        .withColumn("kept_to", schedule.run_up_to(too_late_from - 1))
-        .where(F.col("seen_from") <= F.col("kept_to"))
-    )
+    deliveries = _timely_deliveries(ticks, schedule, late_sec)
     arrivals = first_per_key(deliveries, ["event_time", "id", "seen_from"], DELIVERY_ORDER)
 
     # A delivery stands for its observation until the first of the preferred ones is seen.
@@ -87,6 +88,25 @@ def observations_by_run(
     )
 
 
+def _timely_deliveries(ticks: DataFrame, schedule: Schedule, late_sec: int) -> DataFrame:
+    """The deliveries that some run keeps, with the first and the last such run in microseconds."""
+    too_late_from = (F.unix_seconds("event_time") + late_sec + 1) * micros(SECOND)
+    return (
+        clean_ticks(logged_by(ticks, schedule.last))
+        .withColumn("seen_from", schedule.run_from(F.unix_micros("kafka_timestamp")))
+        .withColumn("kept_to", schedule.run_up_to(too_late_from - 1))
+        .where(F.col("seen_from") <= F.col("kept_to"))
+    )
+
+
+def replay_events(ticks: DataFrame, schedule: Schedule, late_sec: int = LATE_SEC) -> DataFrame:
+    """The event history that the schedule leaves: each observation as its first run stored it."""
+    deliveries = _timely_deliveries(ticks, schedule, late_sec)
+    first = first_per_key(deliveries, ["event_time", "id"], ["seen_from", *DELIVERY_ORDER])
+    stamped = first.withColumn("ingestion_time", F.timestamp_micros("seen_from"))
+    return stamped.select(EVENTS.columns)
+
+
 def replay_metrics(ticks: DataFrame, schedule: Schedule) -> DataFrame:
     """The metrics table that the schedule leaves: each observation as its first run saw it."""
     in_run = Window.partitionBy("processing_time", "id").orderBy("event_time")
@@ -109,3 +129,23 @@ def freshness_audit(ticks: DataFrame, interval: timedelta = RUN_INTERVAL) -> Dat
     )
     lateness = whole_seconds_between("processing_time", "event_time")
     return classify_freshness(first_runs.withColumn("lateness_sec", lateness))
+
+
+def missed_runs(
+    metadata: DataFrame, interval: timedelta = RUN_INTERVAL, late_sec: int = LATE_SEC
+) -> DataFrame:
+    """The stretches in which runs were due but none stored a record.
+
+    The run after a short stretch still picks everything up. `unserved_sec` is the span of event
+    time that had become too late by then, and that only a repair can store.
+    """
+    clocks = metadata.select(F.col("processing_time").alias("last_run")).dropna().distinct()
+    neighbours = Series.over_time([], "last_run", DAY).windowed(
+        clocks, lambda window: {"next_run": F.lead("last_run").over(window)}, ahead=1
+    )
+    gap_sec = whole_seconds_between("next_run", "last_run")
+    losses = {
+        "n_missed": F.floor(gap_sec / interval.total_seconds() - 0.5),
+        "unserved_sec": F.greatest(gap_sec - late_sec, F.lit(0)),
+    }
+    return neighbours.withColumns(losses).where(F.col("n_missed") > 0)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.config import UNIVERSE_SIZE
-from tickflow.functions.json_values import evaluated_once, json_number, object_ddl, parse_strictly
+from tickflow.functions.evaluation import evaluated_once
+from tickflow.functions.json_values import json_number, object_ddl, parse_strictly
 from tickflow.functions.messages import encode_tick, event_id
 from tickflow.functions.times import iso_utc
 from tickflow.operators.keyed import first_per_key

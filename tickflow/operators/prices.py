@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.config import FRAME_ROWS, FRESH_SEC, LATE_SEC, TRIGGER_INTERVAL
-from tickflow.functions.json_values import evaluated_once
+from tickflow.functions.evaluation import evaluated_once
 from tickflow.functions.numbers import pct_change
 from tickflow.functions.times import DAY, HOUR, MINUTE, SECOND, ceil_to, floor_to, micros
 from tickflow.operators.indicators import moving_average

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.json_values import evaluated_once, json_type, parse_strictly, utf8_text
+from tickflow.functions.evaluation import evaluated_once
+from tickflow.functions.json_values import json_type, parse_strictly, utf8_text
 from tickflow.functions.messages import parse_tick
 from tickflow.functions.times import event_date, parse_timestamp
 from tickflow.schemas import MESSAGE_FIELDS, RAW_TICKS

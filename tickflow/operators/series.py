@@ -186,8 +186,8 @@ class Series:
             """Picking field by field, and not whole structs, lets Spark aggregate by hashing."""
             return F.struct(*(pick(name, "_place").alias(name) for name in fields))
 
-        # Runs are found within each slice. Only its first and last can go on in another slice, and
-        # only those pieces are joined across the series.
+        # Runs are found within each slice. Only its first and last can go on in another slice, so
+        # only those pieces leave their slice, and meet to be joined across the series.
         single_rows, row = self.sliced(rows).withColumn("n_rows", F.lit(1)), F.struct(*fields)
         in_slice = Window.partitionBy(SLICE, *self.keys).orderBy("_run")
         pieces = (
@@ -197,20 +197,21 @@ class Series:
             .withColumn("next", F.lead("first").over(in_slice))
         )
         at_edge = (F.col("_run") == 1) | F.col("next").isNull()
-        in_series = Window.partitionBy(*self.keys).orderBy("first")
+        regrouped = pieces.withColumn(SLICE, F.when(~at_edge, F.col(SLICE)))
+        neighbours = Window.partitionBy(SLICE, *self.keys).orderBy("first")
         open_end = F.when(F.col("next").isNull(), F.col("last"))
-        stitched = (
-            by_run(pieces.where(at_edge), in_series, F.col("first"), open_end)
-            .withColumn("next", F.coalesce("next", F.lead("first").over(in_series)))
-            .groupBy(*self.keys, "_run", label)
+        return (
+            by_run(regrouped, neighbours, F.col("first"), open_end)
+            .withColumn("next", F.coalesce("next", F.lead("first").over(neighbours)))
+            .groupBy(SLICE, *self.keys, "_run", label)
             .agg(
                 F.min("first").alias("first"),
                 F.max("last").alias("last"),
                 F.max_by("next", "_place").alias("next"),
                 *totals,
             )
+            .drop(SLICE, "_run")
         )
-        return pieces.where(~at_edge).drop(SLICE).unionByName(stitched).drop("_run")
 
 
 def overlapped(

@@ -60,6 +60,16 @@ def source_liveness(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK)
     return audits.source_liveness(read_table(spark, data_dir, "raw_ticks"), as_of)
 
 
+def producer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which producers' clocks run ahead of the topic's, day by day."""
+    return audits.clock_skew(read_table(spark, data_dir, "raw_ticks"))
+
+
+def asset_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt ids that split an asset's series."""
+    return audits.id_variants(read_table(spark, data_dir, "raw_ticks"))
+
+
 def duplicate_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that the lake holds more than once, and in what way."""
     return audits.duplicate_storms(read_table(spark, data_dir, "raw_ticks"))

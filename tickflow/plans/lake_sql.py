@@ -48,6 +48,28 @@ FROM (
 WHERE source IS NOT NULL GROUP BY kind, source
 """
 
+PRODUCER_CLOCK_SKEW = """
+WITH records AS (
+    SELECT DISTINCT ON (kafka_partition, kafka_offset) *,
+        CAST(floor(epoch_us(kafka_timestamp) / 1000) - floor(epoch_us(producer_time) / 1000)
+            AS BIGINT) AS transit_ms
+    FROM raw_ticks WHERE producer_id IS NOT NULL AND producer_time IS NOT NULL
+)
+SELECT producer_id, CAST(kafka_timestamp AS DATE) AS log_date, count(*) AS n_records,
+    count(*) FILTER (transit_ms < 0) AS n_early,
+    list_sort(list(transit_ms))[(count(*) + 1) // 2] AS median_transit_ms,
+    median_transit_ms < 0 AS runs_ahead
+FROM records GROUP BY producer_id, log_date
+"""
+
+ASSET_ID_VARIANTS = """
+SELECT id,
+    first(id) OVER (PARTITION BY lower(trim(id, ' ')) ORDER BY count(*) DESC, id) AS usual_id,
+    count(*) AS n_rows, max(kafka_timestamp) AS last_logged
+FROM raw_ticks WHERE id IS NOT NULL GROUP BY id
+QUALIFY id <> usual_id
+"""
+
 DUPLICATE_STORMS = """
 SELECT id, event_time, count(*) AS n_rows,
     count(DISTINCT (kafka_partition, kafka_offset)) AS n_records,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.config import RUN_INTERVAL
 from tickflow.jobs.drills import FailingOnce
-from tickflow.jobs.rebuild import backfill_indicators
+from tickflow.jobs.rebuild import backfill_indicators, repair_history
 from tickflow.jobs.recurring import RUN_LOG, catch_up, retry_once
 from tickflow.jobs.refresh import log_stage_counts, read_recent, refresh
 from tickflow.operators import analysis, history
@@ -136,5 +136,19 @@ def lake_freshness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.freshness_audit(read_table(spark, data_dir, "raw_ticks"))
 
 
+def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the schedule was down, and how much event time was never served because of it."""
+    return history.missed_runs(read_table(spark, data_dir, "served_metadata"))
+
+
+def event_history_repair(
+    spark: SparkSession, data_dir: str, first: datetime = LAKE_START, last: datetime = CLOCK
+) -> DataFrame:
+    """Add to the served events what the missed runs would have stored, and return the table."""
+    events = working_store(spark, data_dir, "events")["events"]
+    repair_history(read_table(spark, data_dir, "raw_ticks"), events, Schedule(first, last))
+    return events.read()
+
+
 def _lake(spark: SparkSession, data_dir: str) -> ParquetTable:
     return ParquetTable(spark, table_path(data_dir, "raw_ticks"), RAW_TICKS)

@@ -150,3 +150,23 @@ FROM (
     FROM raw_ticks WHERE id IS NOT NULL AND event_time IS NOT NULL GROUP BY id, event_time
 )
 """
+
+MISSED_RUNS = f"""
+WITH gaps AS (
+    SELECT last_run, lead(last_run) OVER (ORDER BY last_run) AS next_run,
+        {whole_seconds("next_run")} - {whole_seconds("last_run")} AS gap_sec
+    FROM (SELECT DISTINCT processing_time AS last_run FROM served_metadata)
+)
+SELECT last_run, next_run, (gap_sec - 60) // 120 AS n_missed,
+    greatest(gap_sec - 1020, 0) AS unserved_sec
+FROM gaps WHERE n_missed > 0
+"""
+
+EVENT_HISTORY_REPAIR = f"""
+WITH {runs(LAKE_START, CLOCK, as_logged=True)}
+SELECT * FROM served_events
+UNION ALL
+SELECT event_id, event_time, producer_time, producer_id, id, symbol, price, processing_time
+FROM kept ANTI JOIN served_events USING (id, event_time)
+QUALIFY row_number() OVER (PARTITION BY id, event_time ORDER BY processing_time) = 1
+"""

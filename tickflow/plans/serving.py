@@ -67,7 +67,7 @@ def serving_database_sync(
     served = read_table(spark, data_dir, "served_events")
     observations = dedup_observations(read_table(spark, data_dir, "raw_ticks"))
     events.insert_new(served, order=None)
-    events.insert_new(events_table(stamp_run(observations, as_of)), order=None)
+    events.synchronise(events_table(stamp_run(observations, as_of)))
     return reports.daily_growth(events.read(), served)
 
 

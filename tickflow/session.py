@@ -52,6 +52,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return prepare(builder.getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def object_store_settings(endpoint: str) -> dict[str, str]:
     """Settings for `s3a://` paths on an S3-compatible store.
 

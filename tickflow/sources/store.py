@@ -21,6 +21,8 @@ class ServingTable(Protocol):
 
     def read(self) -> DataFrame: ...
 
+    def count(self) -> int: ...
+
     def insert_new(
         self, rows: DataFrame, order: Sequence[str] | None = (), since: datetime | None = None
     ) -> None: ...

@@ -126,6 +126,10 @@ class ParquetTable:
         days, first = self.days(), instant.astimezone(UTC).date()
         return self.read([day for day in days if not is_before(day, first)] if days else None)
 
+    def count(self) -> int:
+        """How many rows the table holds, from the footers of its files."""
+        return self.read().count()
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
         self._writer(rows).mode("append").parquet(self.path)

@@ -10,7 +10,7 @@ from types import TracebackType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.session import prepare
+from tickflow.session import is_local, prepare
 from tickflow.sources.files import FileSystem
 
 
@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     own_folder = tempfile.mkdtemp(prefix="tickflow-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

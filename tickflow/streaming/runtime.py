@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.config import TRIGGER_INTERVAL
 from tickflow.schemas import TableSpec
-from tickflow.session import ROCKSDB_STATE_SETTINGS, STATE_STORE
+from tickflow.session import ROCKSDB_STATE_SETTINGS, STATE_STORE, is_local
 from tickflow.sources.files import FileSystem
 from tickflow.sources.tables import no_rows
 
@@ -52,7 +52,7 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.trigger))
-        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        defaults = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
         if spark.conf.get(STATE_STORE, None) is None:
             defaults |= ROCKSDB_STATE_SETTINGS
         with _unless_set(spark, {**defaults, **(settings or {})}):
@@ -99,6 +99,14 @@ class CarriedRows:
         return f"{self._folder}/{batch_id % 2}"
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One for each core. A cluster may still be growing, so it gets at least Spark's default."""
+    n_cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return n_cores
+    return max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session leaves unset."""
