@@ -33,7 +33,7 @@ def test_from_responses_to_leaderboards(spark, run, tmp_path, sample_data, capsy
         "ingest --topic {dir}/topic --lake {dir}/lake --checkpoint {dir}/at-ingest --once"
         " --batch-log {dir}/batches --progress-log {dir}/progress"
     )
-    run("gauges --input {dir}/progress --output {dir}/gauges")
+    run("live gauges --input {dir}/progress --output {dir}/gauges --checkpoint {dir}/at --once")
     run("live candles --input {dir}/lake --output {dir}/candles --checkpoint {dir}/at-live --once")
     run("compact --lake {dir}/lake")
     run("setup --store {dir}/store")

@@ -15,10 +15,12 @@ from tests.support import (
     frame,
     message,
     rows_of,
+    run_sql,
     topic_records,
 )
+from tickflow.config import WATERMARK_DELAY
 from tickflow.operators.progress import consumer_lag
-from tickflow.plans import live_sql
+from tickflow.plans import ingest_sql, live_sql
 from tickflow.schemas import BRONZE, EVENTS, LATEST, RAW_TICKS, STREAM_PROGRESS, TICK_RECORDS
 from tickflow.sources.dataset import read_table
 from tickflow.sources.topics import FolderTopic
@@ -35,7 +37,7 @@ HOUR = 3600
 BACKLOGS = [
     [message("a", 0), message("a", 0), message("b", HOUR), message("undated", event_time=None)],
     [message("edge", HOUR - 600), message("close", HOUR - 599), message("c", 2 * HOUR), b"{"],
-    [message("a", 2 * HOUR), message("undated", event_time=None), message(None)],
+    [message("a", 2 * HOUR), message("undated", event_time=None), message("b", HOUR)],
 ]
 
 
@@ -81,25 +83,38 @@ def stored_ids(table):
 def test_ingest_remembers_deliveries_and_lateness_across_restarts(spark, topic, new_table, run):
     lake = new_table(RAW_TICKS)
     for records in arrivals(spark, topic):
-        start_ingest(records, lake, run, n_writers=1).awaitTermination()
+        start_ingest(records, lake, run, bounded=False, n_writers=1).awaitTermination()
     files = data_files(lake.path)
-    start_ingest(topic.stream(spark), lake, run).awaitTermination()
+    start_ingest(topic.stream(spark), lake, run, bounded=False).awaitTermination()
     assert stored_ids(lake) == ["a", "b", "c", "close", "undated"]
     assert data_files(lake.path) == files and len(files) == 3
 
 
-def test_bounded_ingest_forgets_an_id_behind_the_watermark(spark, topic, new_table, run):
+def test_bounded_ingest_repeats_only_an_id_with_a_much_later_time(spark, topic, new_table, run):
     lake = new_table(RAW_TICKS)
     for records in arrivals(spark, topic):
-        start_ingest(records, lake, run, bounded=True).awaitTermination()
-    assert stored_ids(lake).count("a") == 2
+        start_ingest(records, lake, run).awaitTermination()
+    assert stored_ids(lake) == ["a", "a", "b", "c", "close", "undated"]
+
+
+def test_ingest_in_many_batches_misses_only_overdue_deliveries(spark, odd_data, new_table):
+    replay, lake = Replay(spark, "ingest", n_backlogs=6), new_table(RAW_TICKS)
+    records = replay.stream(read_table(spark, odd_data, "tick_records"), "kafka_timestamp")
+    replay.play(lambda run: start_ingest(records, lake, run))
+
+    log = run_sql(ingest_sql.PARSED_TICKS, odd_data).to_pandas()
+    front = log.kafka_timestamp.map(log.groupby("kafka_timestamp").event_time.max().cummax())
+    overdue = set(log.event_id[log.event_time <= front - WATERMARK_DELAY])
+    stored = stored_ids(lake)
+    assert len(stored) == len(set(stored))
+    assert set() < set(log.event_id.dropna()) - set(stored) <= overdue
 
 
 def test_a_redone_batch_is_landed_and_logged_once(spark, topic, new_table, run):
     lake, log = new_table(RAW_TICKS), new_table(BATCH_LOG)
 
     def start(attempt):
-        return start_ingest(topic.stream(spark), lake, attempt, log=log)
+        return start_ingest(topic.stream(spark), lake, attempt, bounded=False, log=log)
 
     for _ in arrivals(spark, topic):
         crash(start, run)
@@ -158,6 +173,21 @@ def test_a_view_is_the_same_in_more_batches_that_each_fail_once(spark, odd_data,
     assert_matches_sql(table.read(), sql, odd_data)
 
 
+def test_the_join_forgets_rows_that_can_no_longer_match(spark, odd_data, new_table):
+    replay, delays = Replay(spark, "delays"), new_table(traffic.SERVING_DELAYS)
+    inputs = INPUTS["delays"].items()
+    streams = [replay.stream(read_table(spark, odd_data, name), time) for name, time in inputs]
+    queries = []
+
+    def start(run):
+        queries.append(traffic.start_serving_delay(*streams, delays, run, spread=3))
+        return queries[-1]
+
+    replay.play(start)
+    assert queries[-1].lastProgress.stateOperators[0].numRowsRemoved > 0
+    assert_matches_sql(delays.read(), live_sql.STREAM_SERVING_DELAY, odd_data)
+
+
 def test_progress_reports_are_recorded_as_a_table(spark, topic, new_table, run):
     reports = new_table(STREAM_PROGRESS)
     with recording_progress(reports, "ingest"):

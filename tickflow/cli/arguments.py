@@ -58,7 +58,7 @@ def _add_feed(add: AddCommand) -> None:
 def _add_streams(add: AddCommand) -> None:
     ingest = add(commands.ingest, "topic", "lake", "checkpoint")
     ingest.add_argument("--lateness", type=_seconds, default=WATERMARK_DELAY, metavar="SECONDS")
-    ingest.add_argument("--bounded", action="store_true", help="forget ids behind the watermark")
+    ingest.add_argument("--remember-all", action="store_true", help="never forget an event_id")
     ingest.add_argument("--writers", type=int, help="files that a batch leaves in each day")
     ingest.add_argument("--batch-log", help="folder of a table of what each batch read")
 
@@ -86,7 +86,6 @@ def _add_analytics(add: AddCommand) -> None:
     repair = _with_clock(add(commands.repair, "lake", "store"))
     repair.add_argument("--since", type=_instant, required=True, help="clock of the first run")
     add(commands.backfill, "lake", "output")
-    add(commands.gauges, "input", "output")
 
     report = add(commands.report, "data")
     report.add_argument("name", choices=PLANS, metavar="name", help="%(choices)s")

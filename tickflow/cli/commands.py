@@ -27,7 +27,7 @@ from tickflow.sources.topics import open_topic, stream_folder
 from tickflow.streaming import alerts, prices, traffic
 from tickflow.streaming.batch_log import BATCH_LOG
 from tickflow.streaming.ingest import start_bronze_upsert, start_ingest
-from tickflow.streaming.progress import recording_progress
+from tickflow.streaming.progress import recording_progress, start_gauges
 from tickflow.streaming.runtime import StreamRun
 
 # The login for a serving database comes from these variables, and so shows in no process list.
@@ -41,6 +41,7 @@ LIVE_VIEWS = {
     "volume": (traffic.start_sliding_volume, RAW_TICKS, traffic.VOLUME_WINDOWS),
     "sessions": (traffic.start_feed_sessions, RAW_TICKS, traffic.FEED_SESSIONS),
     "alerts": (alerts.start_lag_alerts, METRIC_SAMPLES, alerts.LAG_ALERTS),
+    "gauges": (start_gauges, schemas.STREAM_PROGRESS, schemas.GAUGE_SAMPLES),
 }
 
 
@@ -65,7 +66,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     records = open_topic(args.topic, args.batch_limit, args.group).stream(spark)
     lake = _lake(spark, args)
     log = ParquetTable(spark, args.batch_log, BATCH_LOG) if args.batch_log else None
-    options = (args.lateness, args.bounded, args.writers, log)
+    options = (args.lateness, not args.remember_all, args.writers, log)
     _follow(spark, args, lambda run: start_ingest(records, lake, run, *options))
 
 
@@ -80,7 +81,7 @@ def bronze(spark: SparkSession, args: Namespace) -> None:
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
-    """Keep a view current as files arrive in the lake or, for alerts, among the samples."""
+    """Keep a view current from the lake, from samples (alerts) or progress reports (gauges)."""
     start, source, target = LIVE_VIEWS[args.view]
     rows, table = _arrivals(spark, args, args.input, source), _output(spark, args, target)
     _follow(spark, args, lambda run: start(rows, table, run))
@@ -119,12 +120,6 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     rebuild.backfill_indicators(_lake(spark, args).require().read(), table)
 
 
-def gauges(spark: SparkSession, args: Namespace) -> None:
-    """Turn recorded progress reports into lag, rate and duration gauges."""
-    reports = ParquetTable(spark, args.input, schemas.STREAM_PROGRESS).require()
-    rebuild.record_gauges(reports.read(), _output(spark, args, schemas.GAUGE_SAMPLES))
-
-
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of exported tables."""
     options = {"as_of": args.clock, "asset": args.asset}

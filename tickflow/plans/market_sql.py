@@ -99,7 +99,7 @@ QUALIFY dense_rank() OVER (ORDER BY {time})
 HELD_OUT_MOVES = f"""
 WITH {RETURNS},
 examples AS (
-    SELECT this.id, this.minute_start, later.ret > 0 AS went_up, this.ret
+    SELECT this.id, this.minute_start, later.ret > 0 AS went_up
     FROM returns this JOIN returns later
         ON later.id = this.id AND later.minute_start = this.minute_start + INTERVAL 1 MINUTE
     WHERE later.ret <> 0

@@ -40,7 +40,7 @@ def watermarked(ticks: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFra
 
 
 def dedup_deliveries(
-    ticks: DataFrame, delay: timedelta = WATERMARK_DELAY, bounded: bool = False
+    ticks: DataFrame, delay: timedelta = WATERMARK_DELAY, bounded: bool = True
 ) -> DataFrame:
     """Each `event_id` once across micro-batches, without the ticks that are too far behind.
 
@@ -48,8 +48,9 @@ def dedup_deliveries(
     land in one task. A first, salted step with short-lived state thins such a storm out.
 
     Args:
-        bounded: Forget an id once the watermark has passed it. That bounds the state, but an id
-            that returns with a much later event time, or without one, gets through again.
+        bounded: Forget an id once the watermark has passed it, when a copy would be too late
+            anyway. An id that returns with a much later event time, or without one, then gets
+            through again. Otherwise the state grows with every delivery.
     """
     thinned = _salted(watermarked(ticks, delay)).dropDuplicatesWithinWatermark(_SALTED_ID)
     identified = thinned.where(F.col("event_id").isNotNull())
@@ -81,6 +82,13 @@ def land_unseen(ticks: DataFrame, lake: ParquetTable) -> None:
         lake.append(incoming.join(known, "event_id", "left_anti"))
 
 
+def without_stored_undated(ticks: DataFrame, lake: ParquetTable) -> DataFrame:
+    """Leave out the undated ticks that the lake holds. No watermark ever makes those too late."""
+    stored = lake.read([None]).select(F.col("event_id").alias("stored_id"))
+    is_stored = F.col("event_date").isNull() & (F.col("event_id") == F.col("stored_id"))
+    return ticks.join(stored, is_stored, "left_anti")
+
+
 def lake_writer(lake: ParquetTable, run: StreamRun, n_writers: int | None = None) -> BatchHandler:
     """A handler that appends each micro-batch to the lake exactly once.
 
@@ -95,6 +103,7 @@ def lake_writer(lake: ParquetTable, run: StreamRun, n_writers: int | None = None
 
     def land(ticks: DataFrame, _: int) -> None:
         nonlocal may_be_redone
+        ticks = without_stored_undated(ticks, lake)
         if n_writers is not None:
             ticks = ticks.repartition(n_writers, "event_id")
         if may_be_redone:
@@ -111,7 +120,7 @@ def start_ingest(
     lake: ParquetTable,
     run: StreamRun,
     delay: timedelta = WATERMARK_DELAY,
-    bounded: bool = False,
+    bounded: bool = True,
     n_writers: int | None = None,
     log: ParquetTable | None = None,
 ) -> StreamingQuery:

@@ -17,8 +17,10 @@ from pyspark.sql.streaming.listener import (
 )
 from pyspark.sql.types import ArrayType, MapType
 
+from tickflow.jobs.rebuild import record_gauges
 from tickflow.schemas import BIGINT, DOUBLE, OFFSETS, TEXT, TIME, struct_of
 from tickflow.sources.tables import ParquetTable
+from tickflow.streaming.runtime import StreamRun
 
 _DRAIN_SECONDS = 60
 
@@ -73,6 +75,12 @@ def progress_log(spark: SparkSession, consumer: str, query: StreamingQuery) -> D
     return progress_reports(spark, consumer, [report.json for report in query.recentProgress])
 
 
+def start_gauges(reports: DataFrame, gauges: ParquetTable, run: StreamRun) -> StreamingQuery:
+    """Turn a stream of `STREAM_PROGRESS` rows into gauge samples, each stored once."""
+    gauges.create()
+    return run.start(reports, lambda batch, _: record_gauges(batch, gauges))
+
+
 class _Recorder(StreamingQueryListener):
     def __init__(self, table: ParquetTable, consumer: str):
         self._table = table.create()
