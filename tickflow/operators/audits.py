@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.config import FRESH_SEC, RUN_INTERVAL, TRIGGER_INTERVAL
@@ -91,13 +91,10 @@ def id_variants(ticks: DataFrame) -> DataFrame:
         ticks.where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.count("*").alias("n_rows"), F.max("kafka_timestamp").alias("last_logged"))
-        .withColumn("plain", F.lower(F.trim("id")))
     )
-    usual = ids.groupBy("plain").agg(
-        F.min_by("id", F.struct(-F.col("n_rows"), "id")).alias("usual_id")
-    )
-    variants = ids.join(usual, "plain").where(F.col("id") != F.col("usual_id"))
-    return variants.select("id", "usual_id", "n_rows", "last_logged")
+    spellings = Window.partitionBy(F.lower(F.trim("id"))).orderBy(F.desc("n_rows"), "id")
+    usual_id = F.first("id").over(spellings).alias("usual_id")
+    return ids.select("id", usual_id, "n_rows", "last_logged").where("id <> usual_id")
 
 
 def duplicate_storms(ticks: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickflow.config import BOARD_SIZE, DELIVERY_ORDER, LATE_SEC, RUN_INTERVAL
@@ -22,11 +22,16 @@ from tickflow.functions.times import (
     micros,
     whole_seconds_between,
 )
-from tickflow.operators.indicators import indicator_columns, latest_indicators, with_changes
+from tickflow.operators.indicators import (
+    history_rows,
+    indicator_columns,
+    latest_indicators,
+    with_changes,
+)
 from tickflow.operators.keyed import first_per_key
 from tickflow.operators.leaderboards import boards_by_run, with_streaks
 from tickflow.operators.observations import classify_freshness, clean_ticks, logged_by
-from tickflow.operators.series import Series, before
+from tickflow.operators.series import SLICE, Series, asset_series, before
 from tickflow.schemas import EVENTS, METRICS, OBSERVATION_KEY
 
 
@@ -58,27 +63,35 @@ class Schedule:
 def observations_by_run(
     ticks: DataFrame, schedule: Schedule, late_sec: int = LATE_SEC
 ) -> DataFrame:
-    """One row for each run and observation that it keeps, with the price that the run saw.
+    """One row for each run and observation that it needs, with the price that the run saw.
 
     That price can change from run to run, when a delivery that was sent earlier is logged later.
-    `is_new` marks the first run that keeps the observation.
+    `is_new` marks the first run that keeps the observation. A run needs its new observations, its
+    newest ones, and those that their indicators look back on.
     """
-    step = micros(schedule.interval)
+    step, series = micros(schedule.interval), asset_series()
     deliveries = _timely_deliveries(ticks, schedule, late_sec)
     arrivals = first_per_key(deliveries, ["event_time", "id", "seen_from"], DELIVERY_ORDER)
 
     # A delivery stands for its observation until the first of the preferred ones is seen.
-    preferred = Window.partitionBy("event_time", "id").orderBy(
+    preferred = Window.partitionBy(SLICE, "id", "event_time").orderBy(
         *map(F.asc_nulls_last, DELIVERY_ORDER)
     )
     everyone = preferred.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     replaced_at = F.min("seen_from").over(before(preferred))
-    terms = arrivals.withColumns(
-        {
-            "used_to": F.least("kept_to", replaced_at - step),
-            "first_run": F.min("seen_from").over(everyone),
-        }
-    ).where(F.col("seen_from") <= F.col("used_to"))
+    terms = (
+        series.sliced(arrivals)
+        .repartition(SLICE, "id")
+        .withColumns(
+            {
+                "used_to": F.least("kept_to", replaced_at - step),
+                "first_run": F.min("seen_from").over(everyone),
+            }
+        )
+        .where(F.col("seen_from") <= F.col("used_to"))
+        .withColumn("used_to", F.least("used_to", _last_run_in_reach(series.within_slice)))
+        .where(F.col("seen_from") <= F.col("used_to"))
+    )
     by_run = terms.withColumn("run", F.explode(F.sequence("seen_from", "used_to", F.lit(step))))
     return by_run.select(
         F.timestamp_micros("run").alias("processing_time"),
@@ -88,6 +101,17 @@ def observations_by_run(
     )
 
 
+def _last_run_in_reach(window: WindowSpec) -> Column:
+    """The run by which so many successors are seen that no later one looks back on this row.
+
+    It is null where the rows that follow in the window aren't that many different observations.
+    """
+    n = history_rows() + 1
+    number = F.dense_rank().over(window)
+    has_successors = F.lead(number, n).over(window) - number == n
+    return F.when(has_successors, F.max("first_run").over(window.rowsBetween(0, n)))
+
+
 def _timely_deliveries(ticks: DataFrame, schedule: Schedule, late_sec: int) -> DataFrame:
     """The deliveries that some run keeps, with the first and the last such run in microseconds."""
     too_late_from = (F.unix_seconds("event_time") + late_sec + 1) * micros(SECOND)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import floor_multiple
+from tickflow.operators.keyed import joinable
 from tickflow.operators.series import named, so_far
 
 _PARTS = {"n": F.count, "total": F.sum, "peak": F.max}
@@ -23,10 +24,11 @@ def summarise_intervals(
     than the usual interval.
 
     Args:
-        intervals: Distinct rows with the `key` column.
+        intervals: Distinct rows with a non-null `key` column.
         points: Rows of `key`, a whole number `at` on the same axis as the bounds, and a `value`.
     """
     points = points.withColumn("cell", floor_multiple(F.col("at"), cell_width))
+    points, intervals = joinable(points, ["cell", key]), joinable(intervals, [key])
     spans = intervals.select(
         key,
         F.struct(*intervals.columns).alias("interval"),

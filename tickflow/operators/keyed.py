@@ -15,6 +15,15 @@ def has_key(keys: Sequence[str]) -> Column:
     return reduce(and_, (F.col(key).isNotNull() for key in keys))
 
 
+def joinable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that have all keys, for an input that feeds several branches of a plan.
+
+    A join would add this filter to only one of the branches. They would then differ, and Spark
+    would compute the input once for each instead of sharing its shuffles.
+    """
+    return rows.where(has_key(keys))
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import correlation, is_positive_finite, slope
 from tickflow.functions.times import DAY, HOUR, MINUTE, floor_to, micros
-from tickflow.operators.keyed import has_key
+from tickflow.operators.keyed import has_key, joinable
 from tickflow.operators.series import Series, before, overlapped, own_rows
 
 # A minute return beyond this, up or down, is taken for a bad quote.
@@ -16,7 +16,7 @@ MAX_RETURN = 0.1
 MIN_MINUTES = 10
 
 _SLICES_PER_DOUBLING = 4
-_WATCHLIST_SHARDS = 16
+_WATCHLIST_SHARDS = 2**4
 
 
 def minute_returns(prices: DataFrame, *carried: str) -> DataFrame:
@@ -131,6 +131,7 @@ def paired_returns(returns: DataFrame, lists: DataFrame, min_minutes: int) -> Da
         .withColumn("minute", F.unix_seconds("minute_start") - F.unix_seconds("hour"))
         .groupBy("id", "hour")
         .agg(by_minute.alias("returns"))
+        .transform(joinable, ["id", "hour"])
     )
     # Going from the asset with fewer returns keeps the flagship's hours from being copied to
     # every asset that it is paired with.
@@ -163,7 +164,7 @@ def _listed_together(members: DataFrame) -> DataFrame:
     Each list is cut into shards, so that a very long one is paired up by many tasks.
     """
     asset = F.struct("n", "id")
-    own_shard = F.pmod(F.hash("id"), F.lit(_WATCHLIST_SHARDS))
+    own_shard = F.hash("id").bitwiseAND(_WATCHLIST_SHARDS - 1)
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(_WATCHLIST_SHARDS - 1)))
     left = members.select("producer_id", asset.alias("left"), own_shard.alias("shard"))
     right = members.select("producer_id", asset.alias("right"), every_shard.alias("shard"))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import HOUR, floor_multiple, micros
+from tickflow.operators.keyed import joinable
 
 SLICE = "_slice"
 _IS_OWN = "_is_own"
@@ -116,6 +117,7 @@ class Series:
         those summaries, usually `across_slices`, and are joined back to the slice's rows.
         """
         slice_key = [SLICE, *self.keys]
+        sliced = joinable(sliced, slice_key)
         carried = sliced.groupBy(*slice_key).agg(*named(summary)).select(*slice_key, *named(carry))
         return sliced.join(carried, slice_key, "left")
 
