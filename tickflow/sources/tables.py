@@ -8,6 +8,7 @@ transaction log: each table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -22,6 +23,8 @@ from tickflow.session import prepare
 from tickflow.sources.files import FileSystem
 from tickflow.sources.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 # A partition's ISO date, or None for the partition of rows without one.
 Day = str | None
 Transform = Callable[[DataFrame], DataFrame]
@@ -249,6 +252,7 @@ class ParquetTable:
                 else:
                     self.append(copy.read(days).exceptAll(self.read(days)))
                 self.files.write_text(f"{copy.path}/{_RESTORED}", "")
+                logger.warning("restored from %s, which is no longer needed", copy.path)
 
     def _rivals(self, rows: DataFrame, since: datetime | None) -> DataFrame:
         """Stored rows among which are all that share a key with `rows`.
