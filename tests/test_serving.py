@@ -58,6 +58,7 @@ def test_odd_values_survive_and_the_first_write_wins(spark, store):
         {"id": text, "event_time": at(0.000001), "price": price, "symbol": text or None}
         for text, price in zip(texts, prices, strict=True)
     ]
+    rows += [{"id": "a", "event_time": at(0).replace(year=year)} for year in (2, 9999)]
     first = frame(spark, EVENTS, rows)
     store["events"].insert_new(frame(spark, EVENTS, [*rows, *rows, {"event_time": at(0)}]))
     store.create()["events"].insert_new(first.fillna(7.0).fillna("other"))

@@ -16,7 +16,8 @@ from tickflow.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 512 * 1024 * 1024
+# What one task of a scan reads by default.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def file_inventory(lake: ParquetTable, days: Collection[Day] | None = None) -> DataFrame:
@@ -72,7 +73,7 @@ def _one_task_per_file(ticks: DataFrame, n_files: Mapping[Day, int]) -> DataFram
     day = F.coalesce(F.col("event_date").cast("string"), F.lit(""))
     file_number = F.pmod(F.xxhash64("event_id", *RECORD_KEY), by_day[day])
     # With spare tasks, few of them get two files.
-    return ticks.repartition(8 * sum(n_files.values()), "event_date", file_number)
+    return ticks.repartition(max(2 * sum(n_files.values()), 32), "event_date", file_number)
 
 
 def expired_folders(lake: ParquetTable, today: date, retention: timedelta) -> list[str]:

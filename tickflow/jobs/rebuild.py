@@ -9,9 +9,17 @@ from tickflow.operators.history import Schedule, replay_events
 from tickflow.operators.indicators import with_indicators
 from tickflow.operators.observations import dedup_observations
 from tickflow.operators.progress import health_gauges
+from tickflow.operators.sketches import hourly_summaries
+from tickflow.schemas import BIGINT, BYTES, TIME, TableSpec, struct_of
 from tickflow.sources.store import ServingTable
 from tickflow.sources.tables import ParquetTable
 
+HOURLY_SUMMARIES = TableSpec(
+    "hourly_summaries",
+    struct_of(hour_start=TIME, n_rows=BIGINT, deliveries=BYTES, observations=BYTES, assets=BYTES),
+    ("hour_start",),
+)
+
 
 def backfill_indicators(ticks: DataFrame, metrics: ParquetTable) -> None:
     """Replace a `BACKFILLED_METRICS` table with the indicators of every observation, however old.
@@ -29,6 +37,11 @@ def repair_history(ticks: DataFrame, events: ServingTable, schedule: Schedule) -
     events.insert_new(replay_events(ticks, schedule), order=None, since=schedule.first - LOOKBACK)
 
 
+def summarise_hours(ticks: DataFrame, summaries: ParquetTable) -> None:
+    """Store or renew the `HOURLY_SUMMARIES` of the hours of the log that the ticks cover whole."""
+    summaries.merge(hourly_summaries(ticks))
+
+
 def record_gauges(progress: DataFrame, gauges: ParquetTable) -> None:
     """Add the gauge samples of those progress reports that a `GAUGE_SAMPLES` table lacks."""
     gauges.insert_new(health_gauges(progress), order=None)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import DAY, MINUTE, micros
-from tickflow.models.linear import fit_linear, linear_score
+from tickflow.models.linear import fit_linear, linear_score, save
 from tickflow.models.splits import split_by_time
 from tickflow.operators.market import MAX_RETURN
 from tickflow.operators.series import overlapped, own_rows
@@ -73,6 +73,6 @@ def backtest(returns: DataFrame, workspace: Workspace, model_path: str) -> DataF
         scored = later.withColumn("prob_up", F.lit(0.5))
     else:
         model = train(earlier)
-        model.save(model_path)
+        save(model, model_path)
         scored = score(model, later)
     return scored.select("id", "minute_start", "went_up", "prob_up")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -9,6 +10,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 
 def fit_linear(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Fit a linear estimator to the examples' `label`. The model remembers its feature columns."""
@@ -16,6 +19,12 @@ def fit_linear(estimator: Estimator, examples: DataFrame, features: Sequence[str
     return Pipeline(stages=[assembler, estimator]).fit(examples)
 
 
+def save(model: PipelineModel, path: str) -> None:
+    """Save a model to a new folder, from which `PipelineModel.load` gets it back for scoring."""
+    model.save(path)
+    logger.info("saved the model to %s", path)
+
+
 def linear_score(model: PipelineModel) -> Column:
     """The model's weighted sum as a plain expression, which needs no vector for each row."""
     assembler, fitted = model.stages

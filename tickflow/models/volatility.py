@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import DAY, HOUR, MINUTE, floor_to, micros
-from tickflow.models.linear import fit_linear, linear_score
+from tickflow.models.linear import fit_linear, linear_score, save
 from tickflow.models.splits import split_by_time
 from tickflow.operators.market import MAX_RETURN
 from tickflow.operators.series import overlapped, own_rows
@@ -76,6 +76,6 @@ def backtest(returns: DataFrame, workspace: Workspace, model_path: str) -> DataF
         scored = later.withColumn("forecast_vol", F.col("current_vol"))
     else:
         model = train(earlier)
-        model.save(model_path)
+        save(model, model_path)
         scored = score(model, later)
     return scored.select("id", "bucket_start", "current_vol", "next_vol", "forecast_vol")

@@ -98,7 +98,7 @@ SELECT
     CASE WHEN json_type(document, '$.producer_id') = 'VARCHAR'
         THEN {json_text("document", "producer_id")} END AS producer_id,
     field_name,
-    CASE coalesce(json_type(document, '$."' || field_name || '"'), 'ABSENT')
+    CASE coalesce(json_type(document, '/' || field_name), 'ABSENT')
         WHEN 'ABSENT' THEN 'missing' WHEN 'NULL' THEN 'null' WHEN 'VARCHAR' THEN 'string'
         WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
         ELSE 'number'

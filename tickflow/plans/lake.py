@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import DAY
-from tickflow.jobs import maintenance
+from tickflow.jobs import maintenance, rebuild
 from tickflow.operators import audits, sketches
 from tickflow.plans.defaults import CLOCK
 from tickflow.schemas import RAW_TICKS
@@ -92,8 +92,9 @@ def delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch for each hour, and estimate distinct counts from the stored sketches."""
-    summaries = sketches.hourly_summaries(read_table(spark, data_dir, "raw_ticks"))
-    return sketches.roll_up_summaries(Workspace(spark, "summaries").keep(summaries))
+    summaries = table_in(Workspace(spark, "summaries"), rebuild.HOURLY_SUMMARIES)
+    rebuild.summarise_hours(read_table(spark, data_dir, "raw_ticks"), summaries)
+    return sketches.roll_up_summaries(summaries.read())
 
 
 def heavy_assets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def instant(moment: datetime) -> str:
 
 
 def whole_seconds(time: str) -> str:
-    return f"CAST(floor(epoch_us({time}) / 1e6) AS BIGINT)"
+    """Epoch seconds. Integer division cuts towards zero, so the time is made positive first."""
+    return f"((epoch_us({time}) + {10**17}) // 1000000 - {10**11})"
 
 
 def bucket(time: str, seconds: int) -> str:
