@@ -1,8 +1,9 @@
 """Complete queries over an exported dataset: each takes `(spark, data_dir)` and gives a DataFrame.
 
 A plan wires tables to operators and jobs, and holds no logic of its own. Plans that write do so in
-a fresh workspace and return what they read back from it. Each `*_sql` module states the results of
-the plans beside it as plain DuckDB SQL, which the tests compare them with.
+a workspace that lasts as long as the application, and return what they read back from it; the
+commands run the same jobs on lasting tables. Each `*_sql` module states the results of the plans
+beside it as plain DuckDB SQL, which the tests compare them with.
 """
 
 import inspect

@@ -13,12 +13,12 @@ from tickflow.operators.records import read_messages
 from tickflow.plans.defaults import POLLS_END
 from tickflow.sources.dataset import read_table
 from tickflow.sources.topics import FolderTopic
-from tickflow.sources.workspace import Workspace
+from tickflow.sources.workspace import session_workspace
 
 
 def publish_poll_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a tick message for every polled quote, and read the messages back."""
-    workspace = Workspace(spark, "publish")
+    workspace = session_workspace(spark, "publish")
     topic = FolderTopic(workspace.path("topic"))
     publish(read_table(spark, data_dir, "poll_responses"), topic, workspace.path("failed_polls"))
     return read_messages(topic.read(spark))
@@ -29,7 +29,7 @@ def polls_to_leaderboard(
 ) -> DataFrame:
     """Take the polls through topic, lake and serving tables to the current gainers and losers."""
     responses = read_table(spark, data_dir, "poll_responses")
-    return run_flow(responses, Workspace(spark, "flow").root, as_of)
+    return run_flow(responses, session_workspace(spark, "flow").root, as_of)
 
 
 def watchlist_top_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

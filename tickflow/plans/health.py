@@ -13,12 +13,12 @@ from tickflow.plans.defaults import CLOCK
 from tickflow.schemas import GAUGE_SAMPLES
 from tickflow.sources.dataset import read_table
 from tickflow.sources.tables import table_in
-from tickflow.sources.workspace import Workspace
+from tickflow.sources.workspace import session_workspace
 
 
 def stream_health_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every progress report into gauge samples, and return the table they are written to."""
-    gauges = table_in(Workspace(spark, "gauges"), GAUGE_SAMPLES)
+    gauges = table_in(session_workspace(spark, "gauges"), GAUGE_SAMPLES)
     record_gauges(_reports(spark, data_dir), gauges)
     return gauges.read()
 
@@ -83,7 +83,7 @@ def frozen_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 def health_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a consumer's lag, throughput, CPU or memory was far from its normal."""
     signals = anomalies.health_signals(_reports(spark, data_dir), _samples(spark, data_dir))
-    signals = Workspace(spark, "anomalies").keep(signals)
+    signals = session_workspace(spark, "anomalies").keep(signals)
     return anomalies.unusual_periods(signals, anomalies.baselines(signals))
 
 

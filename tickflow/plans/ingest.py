@@ -15,7 +15,7 @@ from tickflow.plans.defaults import RESTART_AT
 from tickflow.schemas import BRONZE, RAW_TICKS, RECORD_KEY
 from tickflow.sources.dataset import read_table, read_topic, stream_topic
 from tickflow.sources.tables import ParquetTable, table_in
-from tickflow.sources.workspace import Workspace
+from tickflow.sources.workspace import Workspace, session_workspace
 from tickflow.streaming.batch_log import BATCH_LOG, partition_totals
 from tickflow.streaming.ingest import start_bronze_upsert, start_ingest
 from tickflow.streaming.replay import Replay
@@ -24,7 +24,7 @@ from tickflow.streaming.runtime import StreamRun
 
 def ingest_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a new lake, one row for each delivery, and return the lake."""
-    workspace = Workspace(spark, "ingest")
+    workspace = session_workspace(spark, "ingest")
     lake = table_in(workspace, RAW_TICKS)
     run = StreamRun(workspace.path("checkpoint"), trigger=None)
     start_ingest(stream_topic(spark, data_dir), lake, run).awaitTermination()
@@ -35,12 +35,11 @@ def ingest_resume_after_stop(
     spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
     """Ingest up to an instant, stop, restart for the rest, and start once more with nothing new."""
-    replay = Replay(spark, "resume")
+    replay = Replay(spark, "resume", n_backlogs=3)
     log = read_topic(spark, data_dir)
     topic = replay.stream(log, "kafka_timestamp", [epoch_micros(restart_at)])
     lake = table_in(replay.workspace, RAW_TICKS)
     replay.play(lambda run: start_ingest(topic, lake, run))
-    start_ingest(topic, lake, replay.run).awaitTermination()
     backlog = F.when(F.col("kafka_timestamp") < F.lit(restart_at), 1).otherwise(2)
     columns = ("event_id", "id", "event_time", "current_price", "event_date")
     return lake.read().select(*columns, backlog.alias("backlog"))
@@ -57,7 +56,7 @@ def ingest_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a bronze table that starts as the lake, and return the table."""
-    workspace = Workspace(spark, "bronze")
+    workspace = session_workspace(spark, "bronze")
     bronze = _bronze_from_lake(workspace, data_dir)
     topic = stream_topic(spark, data_dir)
     run = StreamRun(workspace.path("checkpoint"), trigger=None)
@@ -67,7 +66,7 @@ def bronze_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole topic into bronze at once, last record winning, and list what it did."""
-    workspace = Workspace(spark, "backlog")
+    workspace = session_workspace(spark, "backlog")
     bronze = _bronze_from_lake(workspace, data_dir)
     changes = table_in(workspace, MERGE_CHANGES)
     merge_backlog(read_topic(spark, data_dir), bronze, changes)
@@ -76,7 +75,7 @@ def bronze_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the topic into clean and rejected records, and list the rejected with their reason."""
-    screened = screen(read_topic(spark, data_dir), Workspace(spark, "screen").root)
+    screened = screen(read_topic(spark, data_dir), session_workspace(spark, "screen").root)
     size = records.payload_bytes().alias("payload_bytes")
     return screened.quarantine.read().select(*RECORD_KEY, "kafka_timestamp", "reason", size)
 

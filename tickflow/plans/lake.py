@@ -14,12 +14,12 @@ from tickflow.plans.defaults import CLOCK
 from tickflow.schemas import RAW_TICKS
 from tickflow.sources.dataset import read_table
 from tickflow.sources.tables import table_in
-from tickflow.sources.workspace import Workspace
+from tickflow.sources.workspace import session_workspace
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the ticks out in many small files, compact them, and sum up each day before and after."""
-    workspace = Workspace(spark, "compaction")
+    workspace = session_workspace(spark, "compaction")
     lake = table_in(workspace, RAW_TICKS)
     n_writers = max(8, spark.sparkContext.defaultParallelism)
     lake.append(read_table(spark, data_dir, "raw_ticks").repartition(n_writers))
@@ -35,7 +35,7 @@ def lake_retention(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, retention: timedelta = 2 * DAY
 ) -> DataFrame:
     """Lay the ticks out as a lake, expire its old days, and count each day before and after."""
-    workspace = Workspace(spark, "retention")
+    workspace = session_workspace(spark, "retention")
     lake = table_in(workspace, RAW_TICKS)
     lake.append(read_table(spark, data_dir, "raw_ticks"))
 
@@ -92,7 +92,7 @@ def delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch for each hour, and estimate distinct counts from the stored sketches."""
-    summaries = table_in(Workspace(spark, "summaries"), rebuild.HOURLY_SUMMARIES)
+    summaries = table_in(session_workspace(spark, "summaries"), rebuild.HOURLY_SUMMARIES)
     rebuild.summarise_hours(read_table(spark, data_dir, "raw_ticks"), summaries)
     return sketches.roll_up_summaries(summaries.read())
 

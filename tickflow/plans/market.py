@@ -10,7 +10,7 @@ from tickflow.operators.components import linked_groups
 from tickflow.operators.observations import dedup_observations, priced_observations
 from tickflow.plans.defaults import FLAGSHIP
 from tickflow.sources.dataset import read_table
-from tickflow.sources.workspace import Workspace
+from tickflow.sources.workspace import Workspace, session_workspace
 
 
 def minute_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of assets that rise and fall together, directly or through others."""
-    workspace = Workspace(spark, "groups")
+    workspace = session_workspace(spark, "groups")
     ticks = read_table(spark, data_dir, "raw_ticks")
     prices = workspace.keep(priced_observations(ticks))
     links = market.comovement_links(market.minute_returns(prices), market.watchlists(ticks))
@@ -50,21 +50,22 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's GARCH(1,1) parameters, and its volatility for the next minute."""
-    return garch.fit_garch(market.plausible(_returns(spark, data_dir)), Workspace(spark, "garch"))
+    returns = market.plausible(_returns(spark, data_dir))
+    return garch.fit_garch(returns, session_workspace(spark, "garch"))
 
 
 def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's loadings on three common factors of minute returns."""
     returns = market.plausible(_returns(spark, data_dir))
-    return factors.factor_loadings(returns, Workspace(spark, "factors"))
+    return factors.factor_loadings(returns, session_workspace(spark, "factors"))
 
 
 def next_move_classifier(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """The chance of a rise in the next minute, learned from earlier minutes, for the later ones."""
-    workspace = Workspace(spark, "direction")
-    model_path = model_path or workspace.path("model")
+    workspace = session_workspace(spark, "direction")
+    model_path = model_path or Workspace(spark, "model").root
     return direction.backtest(_returns(spark, data_dir), workspace, model_path)
 
 
@@ -72,15 +73,15 @@ def volatility_forecast(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """The next ten minutes' volatility, learned from earlier buckets, for the later ones."""
-    workspace = Workspace(spark, "volatility")
-    model_path = model_path or workspace.path("model")
+    workspace = session_workspace(spark, "volatility")
+    model_path = model_path or Workspace(spark, "model").root
     return volatility.backtest(_returns(spark, data_dir), workspace, model_path)
 
 
 def asset_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four kinds of assets, by size, volume and the size of their moves."""
     profiles = clusters.asset_profiles(dedup_observations(read_table(spark, data_dir, "raw_ticks")))
-    return clusters.cluster_assets(profiles, Workspace(spark, "clusters"))
+    return clusters.cluster_assets(profiles, session_workspace(spark, "clusters"))
 
 
 def _returns(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tickflow.schemas import BACKFILLED_METRICS, METRICS, OBSERVATION_KEY, RAW_T
 from tickflow.sources.dataset import read_table, table_path, working_store
 from tickflow.sources.store import row_counts
 from tickflow.sources.tables import ParquetTable, table_in
-from tickflow.sources.workspace import Workspace
+from tickflow.sources.workspace import session_workspace
 
 
 def top_movers(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
@@ -83,7 +83,7 @@ def refresh_stage_counts(spark: SparkSession, data_dir: str, as_of: datetime = C
     """Log and return how many rows each stage of a run lets through."""
     ticks = read_recent(_lake(spark, data_dir), as_of)
     counts = analysis.stage_counts(ticks, analysis.enrich(ticks, as_of), as_of)
-    counts = Workspace(spark, "counts").keep(counts)
+    counts = session_workspace(spark, "counts").keep(counts)
     log_stage_counts(counts, as_of)
     return counts
 
@@ -111,7 +111,7 @@ def refresh_retry_after_failure(
 
 def indicator_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the indicators of every observation in the lake, and return the written table."""
-    table = table_in(Workspace(spark, "backfill"), BACKFILLED_METRICS)
+    table = table_in(session_workspace(spark, "backfill"), BACKFILLED_METRICS)
     backfill_indicators(read_table(spark, data_dir, "raw_ticks"), table)
     return table.read()
 

@@ -18,7 +18,7 @@ from tickflow.session import side_by_side
 from tickflow.sources.database import DatabaseStore, embedded_database_url
 from tickflow.sources.dataset import STORE_EXPORTS, read_table, working_store
 from tickflow.sources.store import ParquetStore
-from tickflow.sources.workspace import Workspace
+from tickflow.sources.workspace import session_workspace
 
 # The session setting that names the serving database.
 DATABASE_URL = "spark.tickflow.database.url"
@@ -26,7 +26,7 @@ DATABASE_URL = "spark.tickflow.database.url"
 
 def serving_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the store, load the existing history, set it up again, and describe its tables."""
-    store = ParquetStore(spark, Workspace(spark, "setup").root).create()
+    store = ParquetStore(spark, session_workspace(spark, "setup").root).create()
     loads = [
         partial(store[name].load, read_table(spark, data_dir, exported))
         for name, exported in STORE_EXPORTS.items()
@@ -62,7 +62,7 @@ def serving_database_sync(
     The database is the one at `url` or in the session's settings, or else a new embedded one.
     """
     url = url or spark.conf.get(DATABASE_URL, None)
-    url = url or embedded_database_url(spark, Workspace(spark, "database").root)
+    url = url or embedded_database_url(spark, session_workspace(spark, "database").root)
     events = DatabaseStore(spark, url)["events"].create()
     served = read_table(spark, data_dir, "served_events")
     observations = dedup_observations(read_table(spark, data_dir, "raw_ticks"))

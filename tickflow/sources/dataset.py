@@ -10,7 +10,7 @@ from tickflow import schemas
 from tickflow.session import prepare, side_by_side
 from tickflow.sources.files import FileSystem
 from tickflow.sources.store import ParquetStore
-from tickflow.sources.workspace import Workspace
+from tickflow.sources.workspace import session_workspace
 
 EXPORTED_TABLES = {
     "poll_responses": schemas.POLL_RESPONSES,
@@ -57,7 +57,7 @@ def stream_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def working_store(spark: SparkSession, data_dir: str, *copied: str) -> ParquetStore:
     """A serving store in a fresh workspace, empty but for copies of the named exported tables."""
-    store = ParquetStore(spark, Workspace(spark, "store").root)
+    store = ParquetStore(spark, session_workspace(spark, "store").root)
     copies = [
         partial(store[name].append, read_table(spark, data_dir, STORE_EXPORTS[name]))
         for name in copied

@@ -35,7 +35,7 @@ class Workspace:
     """A fresh folder that one job makes for itself, and the only place where it deletes anything.
 
     In a `with` block the folder is removed when the block succeeds, and is left for inspection
-    when it fails. Otherwise it stays, so that DataFrames which read from it remain usable.
+    when it fails. A `session_workspace` goes when the application ends, and any other one stays.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
@@ -44,6 +44,7 @@ class Workspace:
         self.files = FileSystem(spark, self.root)
 
     def path(self, name: str) -> str:
+        """The path of something inside the workspace."""
         return f"{self.root}/{name}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -69,3 +70,11 @@ class Workspace:
     ) -> None:
         if error is None:
             self.remove(self.root)
+
+
+def session_workspace(spark: SparkSession, purpose: str) -> Workspace:
+    """A workspace that lasts as long as the application, for DataFrames to keep reading from."""
+    workspace = Workspace(spark, purpose)
+    workspace.files.make_folder(workspace.root)
+    workspace.files.hadoop.deleteOnExit(workspace.files.resolve(workspace.root))
+    return workspace
