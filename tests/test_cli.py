@@ -41,12 +41,16 @@ def test_from_responses_to_leaderboards(spark, run, tmp_path, sample_data, capsy
     run(f"scheduled-run {lake_and_store} --run-log {{dir}}/runs")
     run(f"repair {lake_and_store} --since 2025-03-06")
     run("promote events --store {dir}/store")
+    run(
+        "serving-delay --lake {dir}/lake --input {dir}/store/metadata --output {dir}/delays"
+        " --checkpoint {dir}/at-delays --once"
+    )
     run("backfill --lake {dir}/lake --output {dir}/backfill")
     run("expired --lake {dir}/lake --days 0 --clock {clock}")
 
     boards = current_boards(ParquetStore(spark, f"{tmp_path}/store"))
     assert assert_matches_sql(boards, feed_sql.POLLS_TO_LEADERBOARD, sample_data) == 10
-    for output in ("screened", "bronze", "batches", "gauges", "candles", "runs", "backfill"):
+    for output in "screened bronze batches gauges candles runs delays backfill".split():
         assert data_files(f"{tmp_path}/{output}"), output
     assert capsys.readouterr().out.split() == [f"{tmp_path}/lake/event_date=2025-03-06"]
 
@@ -63,6 +67,7 @@ def test_a_report_is_written_as_parquet(spark, run, tmp_path, sample_data):
     assert assert_matches_sql(written, serving_sql.PRICE_HISTORY, sample_data)
 
 
-def test_a_failed_job_raises(run):
+@pytest.mark.parametrize("command", ["refresh", "scheduled-run --run-log {dir}/runs"])
+def test_a_mistyped_lake_fails_the_job(run, command):
     with pytest.raises(FileNotFoundError):
-        run("refresh --lake {dir}/typo --store {dir}/store")
+        run(command + " --lake {dir}/typo --store {dir}/store")

@@ -48,6 +48,14 @@ def test_publishing_is_repeatable_and_logs_failed_polls(spark, tmp_path):
     assert rows_of(failures, "poll_id", "status_code", "body") == [(2, 429, "slow down")]
 
 
+def test_a_folder_topic_gives_every_record_its_own_position(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    messages = frame(spark, "payload binary, sent_at timestamp", [(message(), at(0))] * 50)
+    for _ in range(2):
+        topic.publish(messages.repartition(3))
+    assert len(set(rows_of(topic.read(spark), "kafka_partition", "kafka_offset"))) == 100
+
+
 def test_each_record_is_clean_or_set_aside_with_its_bytes(spark, tmp_path):
     # The faulty payloads are made up for this test.
     faults = {

@@ -104,7 +104,7 @@ def scheduled_run(spark: SparkSession, args: Namespace) -> None:
     """Run the analytics if the feed is alive, retry once on failure, and record the run."""
     run_log = ParquetTable(spark, args.run_log, recurring.RUN_LOG).create()
     schedule = Schedule(args.since or args.clock, args.clock)
-    lake, store = _lake(spark, args), _store(spark, args)
+    lake, store = _lake(spark, args).require(), _store(spark, args)
     recurring.catch_up(lake, store, run_log, schedule, retry_delay=args.retry_delay)
 
 

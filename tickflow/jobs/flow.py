@@ -17,7 +17,7 @@ from tickflow.sources.topics import FolderTopic
 from tickflow.streaming.ingest import start_ingest
 from tickflow.streaming.runtime import StreamRun
 
-# A folder gives records no log position, so deliveries sent at once are told apart by content.
+# Ids and log positions are arbitrary here, so deliveries sent at once are told apart by content.
 _POLICY = RefreshPolicy(delivery_order=("producer_time", "price", "symbol", "event_id"))
 
 

@@ -70,16 +70,18 @@ def guarded_refresh(
     retry_delay: timedelta = RETRY_DELAY,
 ) -> None:
     """Run the analytics on what was logged by the clock, unless the feed is dead, and record it."""
-    checks = [partial(feed_is_alive, lake, as_of), store["events"].count]
-    is_alive, stored_before = side_by_side(lake.spark, checks)
-    status, counts, stored_after = "skipped", {}, stored_before
+    events = store["events"]
+    count_recent = partial(events.count, as_of - policy.lookback)
+    checks = [partial(feed_is_alive, lake, as_of), events.count, count_recent]
+    is_alive, n_stored, n_recent = side_by_side(lake.spark, checks)
     if is_alive:
         run = partial(refresh, lake, store, as_of, policy, as_logged=True)
         counts = retry_once(run, retry_delay)
-        status, stored_after = "done", store["events"].count()
+        n_added = count_recent() - n_recent
+        entry = (as_of, "done", n_added, n_stored + n_added, counts.get("latest", 0))
     else:
         logger.warning("run %s: the feed is silent, so the run is skipped", as_of.isoformat())
-    entry = (as_of, status, stored_after - stored_before, stored_after, counts.get("latest", 0))
+        entry = (as_of, "skipped", 0, n_stored, 0)
     row = lake.spark.range(1, numPartitions=1).select(*map(F.lit, entry))
     run_log.insert_new(row.toDF(*RUN_LOG.columns), order=None, since=as_of)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
@@ -22,9 +22,6 @@ logger = logging.getLogger(__name__)
 
 ALL_TABLES = tuple(spec.name for spec in SERVING_TABLES)
 
-# Groups are written side by side, and the tables within a group one after the other.
-_WRITE_GROUPS = (("events",), ("metadata",), ("metrics",), ("latest",), ("gainers", "losers"))
-
 
 def read_recent(
     lake: ParquetTable, as_of: datetime, policy: RefreshPolicy = DEFAULT_POLICY
@@ -65,13 +62,12 @@ def refresh(
         def count_stages() -> dict[str, int]:
             return log_stage_counts(stage_counts(ticks, enriched, as_of, policy), as_of)
 
-        def write(group: Iterable[str]) -> None:
-            for name in group:
-                if name in tables:
-                    _write(name, offered[name], store[name], since=as_of - policy.lookback)
+        def write(name: str) -> None:
+            _write(name, offered[name], store[name], since=as_of - policy.lookback)
 
-        steps = [count_stages, *(partial(write, group) for group in _WRITE_GROUPS)]
-        return side_by_side(lake.spark, steps)[0]
+        writes = (partial(write, name) for name in tables)
+        counts, *_ = side_by_side(lake.spark, [count_stages, *writes])
+    return counts
 
 
 def _write(name: str, rows: DataFrame, table: ServingTable, since: datetime) -> None:

@@ -21,7 +21,7 @@ class ServingTable(Protocol):
 
     def read(self) -> DataFrame: ...
 
-    def count(self) -> int: ...
+    def count(self, since: datetime | None = None) -> int: ...
 
     def insert_new(
         self, rows: DataFrame, order: Sequence[str] | None = (), since: datetime | None = None

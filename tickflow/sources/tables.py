@@ -129,9 +129,9 @@ class ParquetTable:
         days, first = self.days(), instant.astimezone(UTC).date()
         return self.read([day for day in days if not is_before(day, first)] if days else None)
 
-    def count(self) -> int:
-        """How many rows the table holds, from the footers of its files."""
-        return self.read().count()
+    def count(self, since: datetime | None = None) -> int:
+        """How many rows the table holds, in all or from an instant on."""
+        return (self.read() if since is None else self._rows_since(since)).count()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
@@ -263,9 +263,9 @@ class ParquetTable:
         """
         if not self.spec.key_fixes_day:
             return self.read().join(rows, list(self.spec.keys), "semi")
-        time = F.col(self.spec.day_from)
         if since is not None:
-            return self.read_since(since).where(time >= since)
+            return self._rows_since(since)
+        time = F.col(self.spec.day_from)
         days, first, last = rows.agg(
             F.collect_set(self._day()).cast("array<string>"),
             F.unix_micros(F.min(time)),
@@ -274,6 +274,9 @@ class ParquetTable:
         bounds = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in (first, last))
         return self.read(days).where(time.between(*bounds))
 
+    def _rows_since(self, since: datetime) -> DataFrame:
+        return self.read_since(since).where(F.col(self.spec.day_from) >= since)
+
     def _day(self) -> Column:
         spec = self.spec
         if spec.day_column is None:
