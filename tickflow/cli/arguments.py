@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, ArgumentTypeError
+from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 
@@ -88,7 +88,9 @@ def _add_analytics(add: AddCommand) -> None:
     add(commands.backfill, "lake", "output")
 
     report = add(commands.report, "data")
-    report.add_argument("name", choices=PLANS, metavar="name", help="%(choices)s")
+    report.add_argument("name", choices=PLANS, metavar="name", help="one of the queries below")
+    report.formatter_class = RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name}: {_summary(plan)}" for name, plan in PLANS.items())
     report.add_argument("--output", help="new Parquet folder; without it, the first rows are shown")
     report.add_argument("--clock", type=_instant, help="for the reports that have a clock")
     report.add_argument("--asset", help="for the reports on one asset")
@@ -104,6 +106,10 @@ def _add_upkeep(add: AddCommand) -> None:
     expired.add_argument("--days", type=int, required=True, help="how many past days to keep")
 
 
+def _summary(plan: Callable) -> str:
+    return plan.__doc__.partition("\n")[0]
+
+
 def _with_clock(command: ArgumentParser) -> ArgumentParser:
     now = datetime.now(UTC).replace(microsecond=0)
     command.add_argument("--clock", type=_instant, default=now, help="ISO time; by default now")

@@ -17,7 +17,11 @@ from tickflow.sources.workspace import session_workspace
 
 
 def publish_poll_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a tick message for every polled quote, and read the messages back."""
+    """Publish a tick message for every polled quote, and read the messages back.
+
+    Ids depend only on the poll and the quote's place in it, so the ingest drops a rerun's messages
+    as repeats. Failed polls are logged with their status and body.
+    """
     workspace = session_workspace(spark, "publish")
     topic = FolderTopic(workspace.path("topic"))
     publish(read_table(spark, data_dir, "poll_responses"), topic, workspace.path("failed_polls"))
@@ -27,22 +31,35 @@ def publish_poll_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def polls_to_leaderboard(
     spark: SparkSession, data_dir: str, as_of: datetime = POLLS_END
 ) -> DataFrame:
-    """Take the polls through topic, lake and serving tables to the current gainers and losers."""
+    """Take the polls through topic, lake and serving tables to the current gainers and losers.
+
+    Every stage writes what it writes in production, so this shows that the stages fit together.
+    """
     responses = read_table(spark, data_dir, "poll_responses")
     return run_flow(responses, session_workspace(spark, "flow").root, as_of)
 
 
 def watchlist_top_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each poll's 20 largest watch-listed assets."""
+    """Each poll's 20 largest watch-listed assets.
+
+    The provider may answer in any order and with assets that nobody asked for. This gives the
+    universe that a producer meant to follow, ranked by market cap.
+    """
     quotes = polls.snapshot_quotes(read_table(spark, data_dir, "poll_responses"))
     return polls.select_universe(quotes)
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the provider answers for each asset that a producer watches."""
+    """How often the provider answers for each asset that a producer watches.
+
+    An asset that is seldom or never answered is misspelt or delisted, and raises no error anywhere.
+    """
     return polls.watchlist_coverage(read_table(spark, data_dir, "poll_responses"))
 
 
 def poll_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each producer's runs of failed polls."""
+    """Each producer's runs of failed polls.
+
+    One row is one outage. It tells whether rate limits caused it, and when quotes came again.
+    """
     return polls.failure_streaks(read_table(spark, data_dir, "poll_responses"))

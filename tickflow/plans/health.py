@@ -17,65 +17,101 @@ from tickflow.sources.workspace import session_workspace
 
 
 def stream_health_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every progress report into gauge samples, and return the table they are written to."""
+    """Turn every progress report into gauge samples, and return the table they are written to.
+
+    The gauges are each partition's lag, the input and processing rates and the batch duration.
+    """
     gauges = table_in(session_workspace(spark, "gauges"), GAUGE_SAMPLES)
     record_gauges(_reports(spark, data_dir), gauges)
     return gauges.read()
 
 
 def consumer_lag_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lag of every micro-batch, by partition and in total, with alert levels."""
+    """The lag of every micro-batch, by partition and in total, with alert levels.
+
+    Lag is the number of records that were in the topic and that the batch didn't get to.
+    """
     return progress.lag_levels(progress.consumer_lag(_reports(spark, data_dir)))
 
 
 def batch_throughput_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer's throughput and batch durations by hour."""
+    """Each consumer's throughput and batch durations by hour.
+
+    Batches that overrun the trigger interval are the first sign that a consumer is falling behind.
+    """
     return progress.hourly_throughput(_reports(spark, data_dir))
 
 
 def consumer_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every restart of a consumer, and whether it resumed from its checkpoint."""
+    """Every restart of a consumer, and whether it resumed from its checkpoint.
+
+    Batch numbers that go back mean a lost checkpoint, and so records that were read twice.
+    """
     return progress.restarts(_reports(spark, data_dir))
 
 
 def batch_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer's fixed and per-row batch cost."""
+    """Each consumer's fixed and per-row batch cost.
+
+    Together they give its capacity: the rows that it can take in one trigger interval.
+    """
     return progress.duration_model(_reports(spark, data_dir))
 
 
 def batch_memory_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The memory that each micro-batch's container used while it ran."""
+    """The memory that each micro-batch's container used while it ran.
+
+    It tells a batch that was slow for lack of memory from one that simply had many rows.
+    """
     memory = samples.container_readings(_samples(spark, data_dir), samples.MEMORY_BYTES)
     return progress.memory_profile(_reports(spark, data_dir), memory)
 
 
 def fleet_lag_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lag of all consumers together, minute by minute."""
+    """The lag of all consumers together, minute by minute.
+
+    Series are sampled at different instants, so each counts with its newest reading until stale.
+    """
     return samples.fleet_lag(_samples(spark, data_dir))
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per second for each topic partition."""
+    """Records per second for each topic partition.
+
+    The rate is the growth of the offset counter over the last minute, allowing for its restarts.
+    """
     return samples.topic_throughput(_samples(spark, data_dir))
 
 
 def container_cpu_usage(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
-    """The cores that each compute container uses now, and at its peak in the last six hours."""
+    """The cores that each compute container uses now, and at its peak in the last six hours.
+
+    Containers expose CPU seconds as a counter, whose rate of growth is the cores in use.
+    """
     return samples.cpu_summary(_samples(spark, data_dir), as_of)
 
 
 def container_memory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The memory of each compute container, minute by minute."""
+    """The memory of each compute container, minute by minute.
+
+    The peak matters as much as the mean, since one spike gets a container killed.
+    """
     return samples.memory_usage(_samples(spark, data_dir))
 
 
 def last_readings(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
-    """The last known value of every series in the last six hours."""
+    """The last known value of every series in the last six hours.
+
+    `age_sec` tells a current value from that of a series which has stopped reporting.
+    """
     return samples.last_reading(_samples(spark, data_dir), as_of)
 
 
 def frozen_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a dead stream kept showing its last batch duration."""
+    """The periods in which a dead stream kept showing its last batch duration.
+
+    Gauges keep their last value when a stream hangs, so no threshold ever fires.
+    """
     durations = samples.readings(_samples(spark, data_dir), samples.BATCH_DURATION)
     return samples.frozen_stretches(durations)
 

@@ -23,7 +23,10 @@ from tickflow.streaming.runtime import StreamRun
 
 
 def ingest_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a new lake, one row for each delivery, and return the lake."""
+    """Stream the topic into a new lake, one row for each delivery, and return the lake.
+
+    Bad payloads and missing offsets don't stop the stream. The lake is partitioned by event day.
+    """
     workspace = session_workspace(spark, "ingest")
     lake = table_in(workspace, RAW_TICKS)
     run = StreamRun(workspace.path("checkpoint"), trigger=None)
@@ -34,7 +37,11 @@ def ingest_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_resume_after_stop(
     spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
-    """Ingest up to an instant, stop, restart for the rest, and start once more with nothing new."""
+    """Ingest up to an instant, stop, restart for the rest, and start once more with nothing new.
+
+    The checkpoint carries the position, the deliveries seen and the watermark over each stop.
+    `backlog` tells whether a delivery was stored before the stop (1) or after it (2).
+    """
     replay = Replay(spark, "resume", n_backlogs=3)
     log = read_topic(spark, data_dir)
     topic = replay.stream(log, "kafka_timestamp", [epoch_micros(restart_at)])
@@ -46,7 +53,11 @@ def ingest_resume_after_stop(
 
 
 def ingest_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest in three batches, and total what the stream logged of itself by topic partition."""
+    """Ingest in three batches, and total what the stream logged of itself by topic partition.
+
+    The totals come from the log alone, so they show whether monitoring can account for every
+    record.
+    """
     replay = Replay(spark, "progress", n_backlogs=3)
     topic = replay.stream(read_topic(spark, data_dir), "kafka_timestamp")
     lake, log = table_in(replay.workspace, RAW_TICKS), table_in(replay.workspace, BATCH_LOG)
@@ -55,7 +66,10 @@ def ingest_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a bronze table that starts as the lake, and return the table."""
+    """Stream the topic into a bronze table that starts as the lake, and return the table.
+
+    Unlike the lake, bronze takes corrections: a streamed delivery replaces the stored one whole.
+    """
     workspace = session_workspace(spark, "bronze")
     bronze = _bronze_from_lake(workspace, data_dir)
     topic = stream_topic(spark, data_dir)
@@ -65,7 +79,10 @@ def bronze_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole topic into bronze at once, last record winning, and list what it did."""
+    """Merge the whole topic into bronze at once, last record winning, and list what it did.
+
+    Each delivery is `inserted`, `updated` or `unchanged`, so that a replay's effect can be audited.
+    """
     workspace = session_workspace(spark, "backlog")
     bronze = _bronze_from_lake(workspace, data_dir)
     changes = table_in(workspace, MERGE_CHANGES)
@@ -74,19 +91,29 @@ def bronze_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the topic into clean and rejected records, and list the rejected with their reason."""
+    """Split the topic into clean and rejected records, and list the rejected with their reason.
+
+    The ingest turns a bad message into nulls. This keeps its bytes, so that the sender can be
+    fixed.
+    """
     screened = screen(read_topic(spark, data_dir), session_workspace(spark, "screen").root)
     size = records.payload_bytes().alias("payload_bytes")
     return screened.quarantine.read().select(*RECORD_KEY, "kafka_timestamp", "reason", size)
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields each producer sent with which type, and when."""
+    """Which fields each producer sent with which type, and when.
+
+    A field that appears, goes missing or changes type marks a release that the schema may not fit.
+    """
     return records.schema_drift(read_topic(spark, data_dir))
 
 
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that the topic's log has lost."""
+    """The ranges of offsets that the topic's log has lost.
+
+    The ingest carries on past such ranges, so this is the only place where the loss shows.
+    """
     return audits.offset_gaps(read_table(spark, data_dir, "tick_records"))
 
 

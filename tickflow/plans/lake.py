@@ -18,7 +18,10 @@ from tickflow.sources.workspace import session_workspace
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the ticks out in many small files, compact them, and sum up each day before and after."""
+    """Lay the ticks out in many small files, compact them, and sum up each day before and after.
+
+    A batch every 30 seconds leaves thousands of files a day, and each one slows every scan.
+    """
     workspace = session_workspace(spark, "compaction")
     lake = table_in(workspace, RAW_TICKS)
     n_writers = max(8, spark.sparkContext.defaultParallelism)
@@ -34,7 +37,10 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_retention(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK, retention: timedelta = 2 * DAY
 ) -> DataFrame:
-    """Lay the ticks out as a lake, expire its old days, and count each day before and after."""
+    """Lay the ticks out as a lake, expire its old days, and count each day before and after.
+
+    Days go as whole folders, so no file is rewritten. Undated rows never expire.
+    """
     workspace = session_workspace(spark, "retention")
     lake = table_in(workspace, RAW_TICKS)
     lake.append(read_table(spark, data_dir, "raw_ticks"))
@@ -50,13 +56,19 @@ def lake_retention(
 
 
 def lake_serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the lake and the served events disagree, by asset and day."""
+    """Where the lake and the served events disagree, by asset and day.
+
+    Observations that only the lake has were missed by the runs, or were too late for them.
+    """
     ticks, events = (read_table(spark, data_dir, name) for name in ("raw_ticks", "served_events"))
     return audits.reconcile(ticks, events)
 
 
 def source_liveness(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
-    """Which producers and topic partitions are alive at the clock."""
+    """Which producers and topic partitions are alive at the clock.
+
+    The feed as a whole can look healthy while one of these has been silent for hours.
+    """
     return audits.source_liveness(read_table(spark, data_dir, "raw_ticks"), as_of)
 
 
@@ -71,34 +83,52 @@ def asset_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_storms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations that the lake holds more than once, and in what way."""
+    """The observations that the lake holds more than once, and in what way.
+
+    Replays, retries in transport and repeated polls each call for a different fix.
+    """
     return audits.duplicate_storms(read_table(spark, data_dir, "raw_ticks"))
 
 
 def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each candidate lateness limit would drop."""
+    """How many records each candidate lateness limit would drop.
+
+    A longer limit loses less and needs more state. This gives the first half of that trade.
+    """
     return audits.watermark_loss(read_table(spark, data_dir, "raw_ticks"))
 
 
 def tick_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in each asset's series, and whether the quote froze or the feed fell silent."""
+    """The holes in each asset's series, and whether the quote froze or the feed fell silent.
+
+    The indicators count rows, so across a hole their five minutes are much more than that.
+    """
     return audits.tick_gaps(read_table(spark, data_dir, "raw_ticks"))
 
 
 def delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of the delay from quote update to topic."""
+    """Approximate quantiles of the delay from quote update to topic.
+
+    The tail, by producer and overall, is what the lateness limits have to allow for.
+    """
     return sketches.delay_quantiles(read_table(spark, data_dir, "raw_ticks"))
 
 
 def distinct_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch for each hour, and estimate distinct counts from the stored sketches."""
+    """Store a sketch for each hour, and estimate distinct counts from the stored sketches.
+
+    Distinct counts don't add up, but sketches do, so days and the total need no second scan.
+    """
     summaries = table_in(session_workspace(spark, "summaries"), rebuild.HOURLY_SUMMARIES)
     rebuild.summarise_hours(read_table(spark, data_dir, "raw_ticks"), summaries)
     return sketches.roll_up_summaries(summaries.read())
 
 
 def heavy_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assets that hold at least a hundredth of a day's traffic."""
+    """The assets that hold at least a hundredth of a day's traffic.
+
+    These are the keys that skew every job. The counts are estimates from a sketch of fixed size.
+    """
     return sketches.heavy_assets(read_table(spark, data_dir, "raw_ticks"))
 
 

@@ -19,28 +19,43 @@ def minute_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_cap_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's hourly share of the total market cap, and its rank."""
+    """Each asset's hourly share of the total market cap, and its rank.
+
+    `rank_change` is the number of places gained since the hour before.
+    """
     return market.cap_shares(dedup_observations(read_table(spark, data_dir, "raw_ticks")))
 
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cap-weighted index of the whole market, minute by minute."""
+    """A cap-weighted index of the whole market, minute by minute.
+
+    It starts from 100. The counts of rising and falling assets tell how broad a move is.
+    """
     return market.cap_weighted_index(market.plausible(_returns(spark, data_dir, "market_cap")))
 
 
 def market_beta(spark: SparkSession, data_dir: str, benchmark: str = FLAGSHIP) -> DataFrame:
-    """How strongly each asset moves with the benchmark asset."""
+    """How strongly each asset moves with the benchmark asset.
+
+    A high beta with a good fit means that an asset's place on a board is owed to the market.
+    """
     return market.betas(market.plausible(_returns(spark, data_dir)), benchmark)
 
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of minute returns between assets that share a watch list."""
+    """The correlation of minute returns between assets that share a watch list.
+
+    Only assets that someone follows together are compared, and not every asset with every other.
+    """
     lists = market.watchlists(read_table(spark, data_dir, "raw_ticks"))
     return market.correlations(market.plausible(_returns(spark, data_dir)), lists)
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of assets that rise and fall together, directly or through others."""
+    """Groups of assets that rise and fall together, directly or through others.
+
+    Two assets on one watch list are linked if they move the same way four times out of five.
+    """
     workspace = session_workspace(spark, "groups")
     ticks = read_table(spark, data_dir, "raw_ticks")
     prices = workspace.keep(priced_observations(ticks))
@@ -49,13 +64,19 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's GARCH(1,1) parameters, and its volatility for the next minute."""
+    """Each asset's GARCH(1,1) parameters, and its volatility for the next minute.
+
+    Large moves come in clusters, which a volatility over five ticks can't foresee.
+    """
     returns = market.plausible(_returns(spark, data_dir))
     return garch.fit_garch(returns, session_workspace(spark, "garch"))
 
 
 def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's loadings on three common factors of minute returns."""
+    """Each asset's loadings on three common factors of minute returns.
+
+    The first factor is the market as a whole. What the factors don't explain is the asset's own.
+    """
     returns = market.plausible(_returns(spark, data_dir))
     return factors.factor_loadings(returns, session_workspace(spark, "factors"))
 
@@ -63,7 +84,10 @@ def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_move_classifier(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
-    """The chance of a rise in the next minute, learned from earlier minutes, for the later ones."""
+    """The chance of a rise in the next minute, learned from earlier minutes, for the later ones.
+
+    The model is saved to `model_path`, or else to a new folder whose path is logged.
+    """
     workspace = session_workspace(spark, "direction")
     model_path = model_path or Workspace(spark, "model").root
     return direction.backtest(_returns(spark, data_dir), workspace, model_path)
@@ -72,14 +96,20 @@ def next_move_classifier(
 def volatility_forecast(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
-    """The next ten minutes' volatility, learned from earlier buckets, for the later ones."""
+    """The next ten minutes' volatility, learned from earlier buckets, for the later ones.
+
+    The model is saved to `model_path`, or else to a new folder whose path is logged.
+    """
     workspace = session_workspace(spark, "volatility")
     model_path = model_path or Workspace(spark, "model").root
     return volatility.backtest(_returns(spark, data_dir), workspace, model_path)
 
 
 def asset_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four kinds of assets, by size, volume and the size of their moves."""
+    """Four kinds of assets, by size, volume and the size of their moves.
+
+    A move that is ordinary for one kind is news for another. The numbering has no meaning.
+    """
     profiles = clusters.asset_profiles(dedup_observations(read_table(spark, data_dir, "raw_ticks")))
     return clusters.cluster_assets(profiles, session_workspace(spark, "clusters"))
 

@@ -12,48 +12,75 @@ from tickflow.sources.dataset import read_table
 
 
 def clock_based_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One- and five-minute price changes, measured by the clock."""
+    """One- and five-minute price changes, measured by the clock.
+
+    The served changes count rows, which is right only while a tick comes every 30 seconds.
+    """
     return prices.clock_changes(_prices(spark, data_dir))
 
 
 def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candles of five minutes, an hour and a day."""
+    """Candles of five minutes, an hour and a day.
+
+    Open, high, low and close let a chart cover a long range without reading every tick.
+    """
     return prices.candles(_prices(spark, data_dir))
 
 
 def price_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices on a regular 30-second grid, carried forward while they are fresh."""
+    """Prices on a regular 30-second grid, carried forward while they are fresh.
+
+    On the grid, assets can be compared instant by instant, and rows back are a true span of time.
+    """
     return prices.fill_grid(_prices(spark, data_dir))
 
 
 def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moments at which a price crosses its moving average."""
+    """The moments at which a price crosses its moving average.
+
+    A crossing is the simplest sign that a short trend has turned. Directions alternate.
+    """
     return prices.crossovers(_prices(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's deepest fall from a peak, and its recovery."""
+    """Each asset's deepest fall from a peak, and its recovery.
+
+    It is the worst loss that a holder could have had, and how long it took to make it up.
+    """
     return prices.max_drawdown(_prices(spark, data_dir))
 
 
 def rolling_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trailing 24-hour high and low, checked against the range that the provider quoted."""
+    """The trailing 24-hour high and low, checked against the range that the provider quoted.
+
+    A tick outside the quoted range means that either the tick or the provider's range is wrong.
+    """
     return prices.check_quoted_range(_prices(spark, data_dir, "high_24h", "low_24h"))
 
 
 def price_ema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fast and a slow exponential moving average over each asset's whole history."""
+    """A fast and a slow exponential moving average over each asset's whole history.
+
+    Their spans are 5 and 120 ticks. Unlike the plain average, they don't jump when a tick ages out.
+    """
     return exponential_averages(_prices(spark, data_dir))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes that jump far from their recent median."""
+    """The quotes that jump far from their recent median.
+
+    One bad quote is enough to put an asset at the top of a leaderboard.
+    """
     observations = dedup_observations(read_table(spark, data_dir, "raw_ticks"))
     return prices.spikes(observations.where(is_finite("price")).select("id", "event_time", "price"))
 
 
 def symbol_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which symbol each asset carried when."""
+    """Which symbol each asset carried when.
+
+    Tickers get renamed and reused, so an old report needs the one that was valid at its time.
+    """
     return prices.symbol_periods(dedup_observations(read_table(spark, data_dir, "raw_ticks")))
 
 

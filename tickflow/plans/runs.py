@@ -23,13 +23,19 @@ from tickflow.sources.workspace import session_workspace
 
 
 def top_movers(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
-    """The five assets that gained most and the five that lost most, straight from the lake."""
+    """The five assets that gained most and the five that lost most, straight from the lake.
+
+    They are ranked by `change_5min` of their newest observation, whatever its sign.
+    """
     results = analysis.analyze(read_recent(_lake(spark, data_dir), as_of), as_of)
     return both_boards(results["gainers"], results["losers"])
 
 
 def recent_ticks_enriched(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
-    """Every observation that a run keeps, with its freshness and indicators; nothing is written."""
+    """Every observation that a run keeps, with its freshness and indicators; nothing is written.
+
+    It is the run's working table, for finding out why a served number is what it is.
+    """
     enriched = analysis.enrich(read_recent(_lake(spark, data_dir), as_of), as_of)
     grades = ["lateness_sec", "ingestion_delay_sec", "data_status"]
     indicators = [name for name in METRICS.columns if name not in (*OBSERVATION_KEY, "price")]
@@ -39,14 +45,20 @@ def recent_ticks_enriched(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def analytics_refresh(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
-    """Run the analytics into an empty store, and return its metrics table."""
+    """Run the analytics into an empty store, and return its metrics table.
+
+    The run reads the last 20 minutes, drops what is too late, and writes all six serving tables.
+    """
     store = working_store(spark, data_dir)
     refresh(_lake(spark, data_dir), store, as_of)
     return store["metrics"].read()
 
 
 def refresh_event_history(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
-    """Add one run's new observations to the served events, and return the whole table."""
+    """Add one run's new observations to the served events, and return the whole table.
+
+    Runs overlap, so most observations are offered many times. The first stored row stays.
+    """
     store = working_store(spark, data_dir, "events")
     refresh(_lake(spark, data_dir), store, as_of, tables=["events"])
     return store["events"].read()
@@ -55,7 +67,10 @@ def refresh_event_history(spark: SparkSession, data_dir: str, as_of: datetime =
 def refresh_event_metadata(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
 ) -> DataFrame:
-    """Add one run's new health records to the served ones, and return the whole table."""
+    """Add one run's new health records to the served ones, and return the whole table.
+
+    A record says how late its delivery was when a run first kept it, and feeds the latency panels.
+    """
     store = working_store(spark, data_dir, "metadata")
     refresh(_lake(spark, data_dir), store, as_of, tables=["metadata"])
     return store["metadata"].read()
@@ -64,7 +79,10 @@ def refresh_event_metadata(
 def refresh_latest_snapshot(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
 ) -> DataFrame:
-    """Make the last two runs up to the clock, and return the snapshot that they leave."""
+    """Make the last two runs up to the clock, and return the snapshot that they leave.
+
+    Each run replaces the snapshot whole, so that it never shows the price of an asset gone silent.
+    """
     store = working_store(spark, data_dir)
     for clock in Schedule(as_of - RUN_INTERVAL, as_of).clocks():
         refresh(_lake(spark, data_dir), store, clock, tables=["latest"], as_logged=True)
@@ -72,7 +90,10 @@ def refresh_latest_snapshot(
 
 
 def refresh_top_movers(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
-    """Make the last three runs up to the clock, and return their boards, the newest marked."""
+    """Make the last three runs up to the clock, and return their boards, the newest marked.
+
+    Boards are appended, so that the tables hold their history as well as the current ranking.
+    """
     store, boards = working_store(spark, data_dir), ["gainers", "losers"]
     for clock in Schedule(as_of - 2 * RUN_INTERVAL, as_of).clocks():
         refresh(_lake(spark, data_dir), store, clock, tables=boards, as_logged=True)
@@ -80,7 +101,10 @@ def refresh_top_movers(spark: SparkSession, data_dir: str, as_of: datetime = CLO
 
 
 def refresh_stage_counts(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
-    """Log and return how many rows each stage of a run lets through."""
+    """Log and return how many rows each stage of a run lets through.
+
+    An unusual drop between two stages points to repeats or lateness in the feed.
+    """
     ticks = read_recent(_lake(spark, data_dir), as_of)
     counts = analysis.stage_counts(ticks, analysis.enrich(ticks, as_of), as_of)
     counts = session_workspace(spark, "counts").keep(counts)
@@ -91,7 +115,10 @@ def refresh_stage_counts(spark: SparkSession, data_dir: str, as_of: datetime = C
 def scheduled_refresh_runs(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
 ) -> DataFrame:
-    """Make five guarded runs, the last one interval after the clock, and return their log."""
+    """Make five guarded runs, the last one interval after the clock, and return their log.
+
+    A run is skipped while the feed is silent, since it would only age the snapshot.
+    """
     store = working_store(spark, data_dir, "events")
     run_log = store.table(RUN_LOG)
     schedule = Schedule(as_of - 3 * RUN_INTERVAL, as_of + RUN_INTERVAL)
@@ -102,7 +129,11 @@ def scheduled_refresh_runs(
 def refresh_retry_after_failure(
     spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
 ) -> DataFrame:
-    """Let a run fail before its last write, retry it, and count the rows of each serving table."""
+    """Let a run fail before its last write, retry it, and count the rows of each serving table.
+
+    The six writes share no transaction. This drill shows that a retry still ends where an
+    undisturbed run would have.
+    """
     store = working_store(spark, data_dir, "events", "metadata")
     unreliable = FailingOnce(store, "losers")
     retry_once(lambda: refresh(_lake(spark, data_dir), unreliable, as_of), timedelta(0))
@@ -110,7 +141,10 @@ def refresh_retry_after_failure(
 
 
 def indicator_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the indicators of every observation in the lake, and return the written table."""
+    """Rebuild the indicators of every observation in the lake, and return the written table.
+
+    Use it after a change to the indicators. It has neither a lookback nor a lateness limit.
+    """
     table = table_in(session_workspace(spark, "backfill"), BACKFILLED_METRICS)
     backfill_indicators(read_table(spark, data_dir, "raw_ticks"), table)
     return table.read()
@@ -119,20 +153,29 @@ def indicator_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_replay_metrics(
     spark: SparkSession, data_dir: str, first: datetime = LAKE_START, last: datetime = CLOCK
 ) -> DataFrame:
-    """The metrics table as an uninterrupted schedule would have left it."""
+    """The metrics table as an uninterrupted schedule would have left it.
+
+    A run sees only 17 minutes and its rows are never corrected, so this differs from a backfill.
+    """
     return history.replay_metrics(read_table(spark, data_dir, "raw_ticks"), Schedule(first, last))
 
 
 def leaderboard_history(
     spark: SparkSession, data_dir: str, first: datetime = LAKE_START, last: datetime = CLOCK
 ) -> DataFrame:
-    """The gainers and losers of every scheduled run, with their streaks."""
+    """The gainers and losers of every scheduled run, with their streaks.
+
+    A `streak` counts the consecutive runs on a board, which tells a trend from a blip.
+    """
     ticks = read_table(spark, data_dir, "raw_ticks")
     return history.replay_leaderboards(ticks, Schedule(first, last))
 
 
 def lake_freshness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fresh each observation was at the first run that could see it."""
+    """How fresh each observation was at the first run that could see it.
+
+    The serving tables never hold a too-late observation, so only this shows how many there are.
+    """
     return history.freshness_audit(read_table(spark, data_dir, "raw_ticks"))
 
 

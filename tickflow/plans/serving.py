@@ -25,7 +25,10 @@ DATABASE_URL = "spark.tickflow.database.url"
 
 
 def serving_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the store, load the existing history, set it up again, and describe its tables."""
+    """Create the store, load the existing history, set it up again, and describe its tables.
+
+    Setup runs at every deployment, so it must leave existing tables and their rows alone.
+    """
     store = ParquetStore(spark, session_workspace(spark, "setup").root).create()
     loads = [
         partial(store[name].load, read_table(spark, data_dir, exported))
@@ -36,20 +39,29 @@ def serving_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged keys that the event table would reject, and why."""
+    """The staged keys that the event table would reject, and why.
+
+    It previews a promotion: keys with a null, keys staged twice and keys that are already stored.
+    """
     staged, served = (read_table(spark, data_dir, f"{s}_events") for s in ("staged", "served"))
     return keyed.contract_violations(staged, OBSERVATION_KEY, served)
 
 
 def staging_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move what failed runs left in staging into the event history, and return the history."""
+    """Move what failed runs left in staging into the event history, and return the history.
+
+    Each new key is stored as its earliest run staged it. Rows without a key are set aside.
+    """
     store = working_store(spark, data_dir, "events", "events_staging")
     store.promote("events")
     return store["events"].read()
 
 
 def newest_processed_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recently processed version of each staged observation."""
+    """The most recently processed version of each staged observation.
+
+    It is what the history would hold if the last write won, with the number of runs that wrote it.
+    """
     staged = read_table(spark, data_dir, "staged_events")
     return keyed.newest_version(staged, OBSERVATION_KEY, "ingestion_time", VERSION_ORDER)
 
@@ -78,42 +90,66 @@ def price_history(
     start: datetime = LAKE_START,
     end: datetime = LAKE_START + 3 * DAY,
 ) -> DataFrame:
-    """One asset's stored prices over a time range."""
+    """One asset's stored prices over a time range.
+
+    The points are numbered in time order, so that a chart needn't sort them.
+    """
     return reports.price_history(read_table(spark, data_dir, "served_events"), asset, start, end)
 
 
 def price_trend_panel(spark: SparkSession, data_dir: str, asset: str = FLAGSHIP) -> DataFrame:
-    """One asset's stored prices beside their moving average and volatility."""
+    """One asset's stored prices beside their moving average and volatility.
+
+    Both are computed over the whole history, and so don't start afresh at each run's lookback.
+    """
     return reports.price_trend(read_table(spark, data_dir, "served_events"), asset)
 
 
 def serving_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events the store holds, and which run wrote last."""
+    """How many events the store holds, and which run wrote last.
+
+    If this one row stops changing, the analytics job has stopped.
+    """
     return reports.health_summary(*_served(spark, data_dir))
 
 
 def ingestion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events stored per minute."""
+    """Events stored per minute.
+
+    It goes by the clock of the storing run, and so shows the job's activity and not the market's.
+    """
     return reports.ingestion_rate(read_table(spark, data_dir, "served_events"))
 
 
 def event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored events in five-minute buckets of event time, with a running total."""
+    """Stored events in five-minute buckets of event time, with a running total.
+
+    A dip shows a period for which the history is thin, whenever its rows were stored.
+    """
     return reports.event_volume(read_table(spark, data_dir, "served_events"))
 
 
 def run_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's delay from sending to processing."""
+    """Each run's delay from sending to processing.
+
+    It is how old a quote is when dashboards get it: the mean and the worst case.
+    """
     return reports.pipeline_latency(read_table(spark, data_dir, "served_metadata"))
 
 
 def freshness_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored events by freshness."""
+    """Stored events by freshness.
+
+    A growing share of `late` warns that observations are about to be dropped as too late.
+    """
     return reports.freshness_breakdown(read_table(spark, data_dir, "served_metadata"))
 
 
 def producer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The freshness and delay of each producer's stored events, day by day."""
+    """The freshness and delay of each producer's stored events, day by day.
+
+    Health records don't name a producer, so they are matched with the events to find the slow one.
+    """
     return reports.producer_freshness(*_served(spark, data_dir))
 
 
