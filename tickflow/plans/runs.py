@@ -13,6 +13,7 @@ from tickflow.jobs.recurring import RUN_LOG, catch_up, retry_once
 from tickflow.jobs.refresh import log_stage_counts, read_recent, refresh
 from tickflow.operators import analysis, history
 from tickflow.operators.history import Schedule
+from tickflow.operators.indicators import latest_indicators
 from tickflow.operators.leaderboards import both_boards, mark_current
 from tickflow.plans.defaults import CLOCK, LAKE_START
 from tickflow.schemas import BACKFILLED_METRICS, METRICS, OBSERVATION_KEY, RAW_TICKS
@@ -27,7 +28,8 @@ def top_movers(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> D
 
     They are ranked by `change_5min` of their newest observation, whatever its sign.
     """
-    results = analysis.analyze(read_recent(_lake(spark, data_dir), as_of), as_of)
+    graded = analysis.graded_observations(read_recent(_lake(spark, data_dir), as_of), as_of)
+    results = analysis.snapshot_rows(latest_indicators(graded), as_of)
     return both_boards(results["gainers"], results["losers"])
 
 
