@@ -91,20 +91,20 @@ def test_compaction_keeps_every_row_and_spares_open_days(lake):
 
 
 def test_a_large_day_is_compacted_into_several_files(lake):
-    n_bytes = sum(path.stat().st_size for path in data_files(lake.day_folder("2024-01-01")))
+    n_bytes = sum(path.stat().st_size for path in data_files(lake.folder_of("2024-01-01")))
     maintenance.compact(lake, date(2024, 1, 2), target_bytes=n_bytes - 1)
-    assert len(data_files(lake.day_folder("2024-01-01"))) == 2
+    assert len(data_files(lake.folder_of("2024-01-01"))) == 2
 
 
 def test_an_interrupted_compaction_loses_no_rows(lake, monkeypatch):
-    rows, replace_days = rows_of(lake.read()), lake.replace_days
+    rows, replace_partitions = rows_of(lake.read()), lake.replace_partitions
 
     def die_half_way(ticks, days):
-        replace_days(ticks.where("kafka_offset % 8 = 0"), days)
+        replace_partitions(ticks.where("kafka_offset % 8 = 0"), days)
         raise OSError("the application was killed")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(lake, "replace_days", die_half_way)
+        patched.setattr(lake, "replace_partitions", die_half_way)
         maintenance.compact(lake)
     assert lake.read().count() < len(rows)
     maintenance.compact(lake)
@@ -112,15 +112,15 @@ def test_an_interrupted_compaction_loses_no_rows(lake, monkeypatch):
 
 
 def test_no_day_is_replaced_by_a_short_copy(lake, monkeypatch):
-    files, append = data_files(lake.day_folder("2024-01-01")), ParquetTable.append
+    files, append = data_files(lake.folder_of("2024-01-01")), ParquetTable.append
     monkeypatch.setattr(ParquetTable, "append", lambda table, rows: append(table, rows.limit(399)))
     with pytest.raises(CopyError):
         maintenance.compact(lake)
-    assert data_files(lake.day_folder("2024-01-01")) == files
+    assert data_files(lake.folder_of("2024-01-01")) == files
 
 
 def test_retention_removes_whole_days_and_leaves_the_others_alone(lake, workspace):
-    expired = lake.day_folder("2024-01-01")
+    expired = lake.folder_of("2024-01-01")
     kept = data_files(lake.path) - data_files(expired)
     limits = (date(2024, 1, 4), timedelta(days=2))
     assert maintenance.expire(lake, *limits, workspace) == [expired]

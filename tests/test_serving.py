@@ -10,6 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same_rows, at, frame, rows_of, tick
+from tickflow.config import RefreshPolicy
 from tickflow.jobs.drills import DrillFailure, FailingOnce
 from tickflow.jobs.recurring import RUN_LOG, catch_up, retry_once
 from tickflow.jobs.refresh import ALL_TABLES, refresh
@@ -87,6 +88,16 @@ def test_the_snapshot_follows_the_lookback(lake, store):
     assert snapshot_after(1400) == [], "rows that are all too late empty it"
 
 
+@pytest.mark.parametrize(("horizon", "n_records"), [(None, 13), (timedelta(days=1), 14)])
+def test_a_reused_id_is_found_within_the_horizon(spark, lake, folders, horizon, n_records):
+    much_later = 3 * 86_400
+    lake.append(frame(spark, RAW_TICKS, [tick(100, "a", much_later, 1, event_id="e-0")]))
+    for seconds in (360, 480, much_later + 60):
+        policy = RefreshPolicy(id_horizon=horizon)
+        refresh(lake, folders, at(seconds), policy, tables=["metadata"], as_logged=True)
+    assert folders["metadata"].count() == n_records
+
+
 def test_a_missing_lake_is_an_error(spark, tmp_path, folders):
     with pytest.raises(FileNotFoundError):
         refresh(ParquetTable(spark, f"{tmp_path}/typo", RAW_TICKS), folders, at(0))

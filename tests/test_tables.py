@@ -15,6 +15,7 @@ from tickflow.sources.store import ParquetStore
 from tickflow.sources.tables import ConstraintError, ParquetTable
 from tickflow.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tickflow.sources.workspace import Workspace, shared_folder
+from tickflow.streaming.prices import CANDLES, combine_candles
 
 DAY = 86_400
 
@@ -42,7 +43,7 @@ def test_a_merge_moves_rows_between_days_and_spares_the_others(spark, new_table)
     bronze = new_table(BRONZE)
     stored = [tick(n, "a", seconds, n) for n, seconds in enumerate([0, DAY, None, None], 1)]
     bronze.append(frame(spark, BRONZE, stored))
-    spared = data_files(bronze.day_folder("2024-01-02"))
+    spared = data_files(bronze.folder_of("2024-01-02"))
     updates = frame(spark, BRONZE, [tick(1, "a", None, None), tick(3, "a", 2 * DAY, 30)])
     for _ in range(2):
         bronze.merge(updates)
@@ -52,7 +53,20 @@ def test_a_merge_moves_rows_between_days_and_spares_the_others(spark, new_table)
             ("e-3", at(2 * DAY), 30),
             ("e-4", None, 4),
         ]
-    assert data_files(bronze.day_folder("2024-01-02")) == spared
+    assert data_files(bronze.folder_of("2024-01-02")) == spared
+
+
+def test_a_late_tick_rewrites_only_the_hour_of_its_candle(spark, new_table):
+    def candles(*ticks):
+        rows = [("a", at(sec // 60 * 60), *[price] * 4, at(sec), at(sec)) for sec, price in ticks]
+        return frame(spark, CANDLES, rows)
+
+    table = new_table(CANDLES)
+    table.merge(candles((30, 2), (3600, 5)), combine_candles)
+    spared = data_files(table.folder_of("2024-01-01T01"))
+    table.merge(candles((10, 3)), combine_candles)
+    assert rows_of(table.read(), "open_price", "close_price") == [(3, 2), (5, 5)]
+    assert spared and data_files(table.folder_of("2024-01-01T01")) == spared
 
 
 def test_an_empty_merge_writes_nothing(spark, new_table):

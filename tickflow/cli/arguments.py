@@ -79,10 +79,13 @@ def _add_streams(add: AddCommand) -> None:
 
 
 def _add_analytics(add: AddCommand) -> None:
-    _with_clock(add(commands.refresh, "lake", "store"))
+    refresh = _with_clock(add(commands.refresh, "lake", "store"))
     scheduled = _with_clock(add(commands.scheduled_run, "lake", "store", "run-log"))
     scheduled.add_argument("--since", type=_instant, help="first make the runs from this clock on")
     scheduled.add_argument("--retry-delay", type=_seconds, default=RETRY_DELAY, metavar="SECONDS")
+    for run in (refresh, scheduled):
+        run.add_argument("--id-horizon", type=_seconds, help="seconds of metadata to check ids in")
+
     repair = _with_clock(add(commands.repair, "lake", "store"))
     repair.add_argument("--since", type=_instant, required=True, help="clock of the first run")
     add(commands.backfill, "lake", "output")

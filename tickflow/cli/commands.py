@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow import schemas
+from tickflow.config import RefreshPolicy
 from tickflow.functions.times import DAY
 from tickflow.jobs import feed, maintenance, rebuild, recurring
 from tickflow.jobs.flow import run_flow
@@ -97,7 +98,8 @@ def serving_delay(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Run the analytics once, from the recent lake into the six serving tables."""
-    refresh_store(_lake(spark, args), _store(spark, args), args.clock)
+    policy = RefreshPolicy(id_horizon=args.id_horizon)
+    refresh_store(_lake(spark, args), _store(spark, args), args.clock, policy)
 
 
 def scheduled_run(spark: SparkSession, args: Namespace) -> None:
@@ -105,7 +107,8 @@ def scheduled_run(spark: SparkSession, args: Namespace) -> None:
     run_log = ParquetTable(spark, args.run_log, recurring.RUN_LOG).create()
     schedule = Schedule(args.since or args.clock, args.clock)
     lake, store = _lake(spark, args).require(), _store(spark, args)
-    recurring.catch_up(lake, store, run_log, schedule, retry_delay=args.retry_delay)
+    policy = RefreshPolicy(id_horizon=args.id_horizon)
+    recurring.catch_up(lake, store, run_log, schedule, policy, args.retry_delay)
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:

@@ -46,13 +46,19 @@ COMPUTE_CONTAINERS = ".*spark.*"
 
 @dataclass(frozen=True)
 class RefreshPolicy:
-    """The limits of one analytics run."""
+    """The limits of one analytics run.
+
+    Attributes:
+        id_horizon: How far back the metadata is searched for an `event_id`. By default all of it
+            is, at a cost that grows with the table. A day is ample where ids are never reused.
+    """
 
     lookback: timedelta = LOOKBACK
     fresh_sec: int = FRESH_SEC
     late_sec: int = LATE_SEC
     board_size: int = BOARD_SIZE
     delivery_order: tuple[str, ...] = DELIVERY_ORDER
+    id_horizon: timedelta | None = None
 
 
 DEFAULT_POLICY = RefreshPolicy()

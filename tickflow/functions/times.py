@@ -46,6 +46,12 @@ def event_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
+def hour_text(time: Column | str) -> Column:
+    """The UTC hour of an instant, as `2025-01-31T08`."""
+    hour = F.pmod(F.floor(F.unix_seconds(time) / HOUR.total_seconds()), F.lit(24))
+    return F.concat(event_date(time).cast("string"), F.lit("T"), F.lpad(hour, 2, "0"))
+
+
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """The difference of two instants in seconds, with fractions."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / micros(SECOND)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.schemas import RECORD_KEY
-from tickflow.sources.tables import Day, ParquetTable, is_before
+from tickflow.sources.tables import ParquetTable, Partition, is_before
 from tickflow.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def file_inventory(lake: ParquetTable, days: Collection[Day] | None = None) -> DataFrame:
+def file_inventory(lake: ParquetTable, days: Collection[Partition] | None = None) -> DataFrame:
     """Each day's `n_files` and `n_bytes`. No column of the data is read for it."""
     files = lake.read(days).select("event_date", "_metadata.file_name", "_metadata.file_size")
     sizes = (F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes"))
@@ -40,7 +40,7 @@ def day_summary(ticks: DataFrame) -> DataFrame:
 
 def compact(
     lake: ParquetTable, before: date | None = None, target_bytes: int = TARGET_FILE_BYTES
-) -> list[Day]:
+) -> list[Partition]:
     """Rewrite each day that would fit into fewer files, and return those days.
 
     No day is replaced before a copy with the same row count exists, and a compaction that was
@@ -51,7 +51,7 @@ def compact(
             ingest is running, because a day takes one writer at a time.
     """
     lake.restore_interrupted()
-    candidates = [day for day in lake.days() if before is None or is_before(day, before)]
+    candidates = [day for day in lake.partitions() if before is None or is_before(day, before)]
     if not candidates:
         return []
     day_text = F.col("event_date").cast("string")
@@ -62,12 +62,12 @@ def compact(
         return []
 
     with lake.safety_copy(days) as copy:
-        lake.replace_days(_one_task_per_file(copy, {day: needed[day] for day in days}), days)
+        lake.replace_partitions(_one_task_per_file(copy, {day: needed[day] for day in days}), days)
     logger.info("compacted %d days of %s", len(days), lake.path)
     return days
 
 
-def _one_task_per_file(ticks: DataFrame, n_files: Mapping[Day, int]) -> DataFrame:
+def _one_task_per_file(ticks: DataFrame, n_files: Mapping[Partition, int]) -> DataFrame:
     """Bring the rows of each day and file number together, so that they are written as one file."""
     by_day = F.create_map(*(F.lit(part) for day, n in n_files.items() for part in (day or "", n)))
     day = F.coalesce(F.col("event_date").cast("string"), F.lit(""))
@@ -78,7 +78,7 @@ def _one_task_per_file(ticks: DataFrame, n_files: Mapping[Day, int]) -> DataFram
 
 def expired_folders(lake: ParquetTable, today: date, retention: timedelta) -> list[str]:
     """The folders of the days more than `retention` before today. Undated rows never expire."""
-    return [lake.day_folder(day) for day in lake.days() if is_before(day, today - retention)]
+    return [lake.folder_of(day) for day in lake.partitions() if is_before(day, today - retention)]
 
 
 def expire(lake: ParquetTable, today: date, retention: timedelta, owner: Workspace) -> list[str]:

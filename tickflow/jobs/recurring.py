@@ -33,8 +33,8 @@ RUN_LOG = TableSpec(
         processing_time=TIME, status=TEXT, events_added=BIGINT, events_total=BIGINT, n_assets=BIGINT
     ),
     ("processing_time",),
-    day_column="run_date",
-    day_from="processing_time",
+    partition_column="run_date",
+    time_column="processing_time",
 )
 
 

@@ -63,21 +63,24 @@ def refresh(
             return log_stage_counts(stage_counts(ticks, enriched, as_of, policy), as_of)
 
         def write(name: str) -> None:
-            _write(name, offered[name], store[name], since=as_of - policy.lookback)
+            _write(name, offered[name], store[name], as_of, policy)
 
         writes = (partial(write, name) for name in tables)
         counts, *_ = side_by_side(lake.spark, [count_stages, *writes])
     return counts
 
 
-def _write(name: str, rows: DataFrame, table: ServingTable, since: datetime) -> None:
+def _write(
+    name: str, rows: DataFrame, table: ServingTable, as_of: datetime, policy: RefreshPolicy
+) -> None:
     if name == "latest":
         table.replace(rows)
     elif name == "metadata":
+        since = as_of - policy.id_horizon if policy.id_horizon else None
         # Only here can a run offer a key twice: two observations may share an event_id.
-        table.insert_new(rows, order=("event_time", "id"))
+        table.insert_new(rows, order=("event_time", "id"), since=since)
     else:
-        table.insert_new(rows, order=None, since=since)
+        table.insert_new(rows, order=None, since=as_of - policy.lookback)
 
 
 def log_stage_counts(counts: DataFrame, as_of: datetime) -> dict[str, int]:

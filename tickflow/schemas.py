@@ -41,17 +41,19 @@ class TableSpec:
 
     Attributes:
         keys: Columns that are never null and unique together.
-        day_column: The date that the table's files are partitioned by, if any.
-        day_from: The timestamp that gives that date. Without it, the date is a table column.
+        partition_column: The day or hour that the table's files are partitioned by, if any.
+        time_column: The timestamp that gives the partition. Without it, that is a table column.
         sort_by: Row order inside a file, which lets scans skip row groups as an index would.
+        is_hourly: Partition by hour and not by day, so that frequent merges rewrite less.
     """
 
     name: str
     schema: StructType
     keys: tuple[str, ...] = ()
-    day_column: str | None = None
-    day_from: str | None = None
+    partition_column: str | None = None
+    time_column: str | None = None
     sort_by: tuple[str, ...] = ()
+    is_hourly: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -59,14 +61,14 @@ class TableSpec:
         return self.schema.fieldNames()
 
     @property
-    def key_fixes_day(self) -> bool:
+    def key_fixes_partition(self) -> bool:
         """Whether a row's key tells which partition it is in."""
-        return self.day_from in self.keys
+        return self.time_column in self.keys
 
     @property
-    def day_sources(self) -> list[str]:
+    def partition_sources(self) -> list[str]:
         """The column that a row's partition is derived from, if there is one."""
-        return [self.day_from or self.day_column] if self.day_column else []
+        return [self.time_column or self.partition_column] if self.partition_column else []
 
     def unsorted(self) -> TableSpec:
         """The same table with its rows in any order, which is quicker to write."""
@@ -113,8 +115,12 @@ _TICK = struct_of(
     event_date=DATE,
 )
 _BOARD = struct_of(processing_time=TIME, rank=INT, id=TEXT, symbol=TEXT, change_5min=DOUBLE)
-_BY_EVENT_DAY = {"day_column": "event_date", "day_from": "event_time", "sort_by": OBSERVATION_KEY}
-_BY_RUN_DAY = {"day_column": "run_date", "day_from": "processing_time"}
+_BY_EVENT_DAY = {
+    "partition_column": "event_date",
+    "time_column": "event_time",
+    "sort_by": OBSERVATION_KEY,
+}
+_BY_RUN_DAY = {"partition_column": "run_date", "time_column": "processing_time"}
 
 # Feed and lake.
 POLL_RESPONSES = TableSpec(
@@ -132,8 +138,8 @@ TICK_RECORDS = TableSpec(
     "tick_records",
     struct_of(kafka_partition=BIGINT, kafka_offset=BIGINT, kafka_timestamp=TIME, payload=BYTES),
 )
-RAW_TICKS = TableSpec("raw_ticks", _TICK, day_column="event_date", sort_by=("event_time",))
-BRONZE = TableSpec("bronze", _TICK, ("event_id",), day_column="event_date")
+RAW_TICKS = TableSpec("raw_ticks", _TICK, partition_column="event_date", sort_by=("event_time",))
+BRONZE = TableSpec("bronze", _TICK, ("event_id",), partition_column="event_date")
 
 # Serving tables.
 EVENTS = TableSpec(
@@ -197,6 +203,6 @@ GAUGE_SAMPLES = TableSpec(
     "gauge_samples",
     struct_of(consumer=TEXT, ts=TIME, metric=TEXT, topic=TEXT, partition_id=TEXT, value=DOUBLE),
     ("consumer", "ts", "metric", "topic", "partition_id"),
-    day_column="sample_date",
-    day_from="ts",
+    partition_column="sample_date",
+    time_column="ts",
 )

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tickflow.schemas import DATE, TableSpec
+from tickflow.schemas import DATE, TEXT, TableSpec
 from tickflow.session import prepare
 from tickflow.sources.tables import ParquetTable
 
 
 class CatalogTable:
-    """An external table in a format such as `delta` or `iceberg`, partitioned by its day column.
+    """An external table in a format such as `delta` or `iceberg`.
 
     Such a format merges atomically and rewrites single files, where a `ParquetTable` rewrites
-    whole days. It needs its connector on the class path.
+    whole partitions. It needs its connector on the class path.
     """
 
     def __init__(
@@ -34,10 +34,10 @@ class CatalogTable:
 
     def create(self) -> CatalogTable:
         """Create the table unless it exists. Stored rows are untouched."""
-        fields, day = list(self.spec.schema), self.spec.day_column
-        if self.spec.day_from:
-            fields.append(StructField(day, DATE))
-        partitioning = f"PARTITIONED BY ({day})" if day else ""
+        fields, column = list(self.spec.schema), self.spec.partition_column
+        if self.spec.time_column:
+            fields.append(StructField(column, TEXT if self.spec.is_hourly else DATE))
+        partitioning = f"PARTITIONED BY ({column})" if column else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({StructType(fields).toDDL()}) "
             f"USING {self.provider} {partitioning} LOCATION :location",
@@ -57,9 +57,9 @@ class CatalogTable:
 
 
 def register(table: ParquetTable, name: str) -> CatalogTable:
-    """Make a Parquet table known to Spark SQL under a name, with the days that it has now."""
-    is_dated = table.spec.day_column is not None
-    location = table.create().path if is_dated else table.day_folder(ParquetTable.WHOLE)
+    """Make a Parquet table known to Spark SQL under a name, with its present partitions."""
+    is_dated = table.spec.partition_column is not None
+    location = table.create().path if is_dated else table.folder_of(ParquetTable.WHOLE)
     registered = CatalogTable(table.spark, name, table.spec, location, "parquet").create()
     if is_dated:
         table.spark.catalog.recoverPartitions(name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -32,6 +32,10 @@ class FileSystem:
         """The names in a folder that match a glob, sorted. A missing folder has none."""
         return sorted(status.getPath().getName() for status in self._glob(folder, pattern))
 
+    def has_match(self, folder: str, pattern: str) -> bool:
+        """Whether any name in a folder matches a glob."""
+        return len(self._glob(folder, pattern)) > 0
+
     def any_data_file(self, folder: str) -> str | None:
         """The path of one of the files in a folder that Spark would read, if it has any."""
         return next((status.getPath().toString() for status in self._glob(folder, "[^._]*")), None)
@@ -64,5 +68,5 @@ class FileSystem:
         finally:
             stream.close()
 
-    def _glob(self, folder: str, pattern: str) -> Iterable[JavaObject]:
+    def _glob(self, folder: str, pattern: str) -> Sequence[JavaObject]:
         return self.hadoop.globStatus(self.resolve(f"{folder}/{pattern}")) or []

@@ -1,4 +1,4 @@
-"""Parquet tables, partitioned by day, with writes that are safe to repeat.
+"""Parquet tables, partitioned by day or hour, with writes that are safe to repeat.
 
 They are plain folders that any Parquet reader can open. Spark's commit protocol shows a write
 only once all its tasks have succeeded, so a lost executor leaves no partial rows. There is no
@@ -16,7 +16,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import event_date
+from tickflow.functions.times import event_date, hour_text
 from tickflow.operators.keyed import contract_violations, merge_rows, new_rows, one_per_key
 from tickflow.schemas import TableSpec
 from tickflow.session import prepare
@@ -25,17 +25,17 @@ from tickflow.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-# A partition's ISO date, or None for the partition of rows without one.
-Day = str | None
+# A partition's ISO date or hour, or None for the partition of rows without one.
+Partition = str | None
 Transform = Callable[[DataFrame], DataFrame]
 
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _DEFINITION = "_definition.json"
 
-# Where days wait while they are swapped in: Spark's staging folders, and our own safety copies.
-# Both are marked as complete before any stored day is touched.
+# Where partitions wait to be swapped in: Spark's staging folders, and our own safety copies.
+# Both are marked as complete before any stored partition is touched.
 _SAFETY_COPY = "_safety-copy"
-_WAITING_DAYS = f"{{.spark-staging,{_SAFETY_COPY}}}-*"
+_WAITING = f"{{.spark-staging,{_SAFETY_COPY}}}-*"
 _COMPLETE = "_SUCCESS"
 _RESTORED = "_RESTORED"
 
@@ -45,12 +45,12 @@ class ConstraintError(ValueError):
 
 
 class CopyError(RuntimeError):
-    """A copy doesn't hold as many rows as the days that it was made of."""
+    """A copy doesn't hold as many rows as the partitions that it was made of."""
 
 
-def is_before(day: Day, bound: date) -> bool:
-    """Whether a partition lies before a date. Years above 9999 are written with a plus sign."""
-    return day is not None and not day.startswith("+") and day < bound.isoformat()
+def is_before(partition: Partition, day: date) -> bool:
+    """Whether a partition lies before a day. Years above 9999 are written with a plus sign."""
+    return partition is not None and not partition.startswith("+") and partition < day.isoformat()
 
 
 def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -60,10 +60,7 @@ def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 
 class ParquetTable:
-    """One table in one folder.
-
-    A table without a day column is the one partition `part=all`, which is handled like a day.
-    """
+    """One table in one folder. Without a partition column it is the one partition `part=all`."""
 
     WHOLE = "all"
 
@@ -72,12 +69,12 @@ class ParquetTable:
         self.path = path.rstrip("/")
         self.spec = spec
         self.files = FileSystem(spark, self.path)
-        self._day_column = spec.day_column or "part"
+        self._column = spec.partition_column or "part"
 
     def create(self) -> ParquetTable:
         """Create the table unless it exists. A folder that holds another table is refused."""
         columns = {field.name: field.dataType.simpleString() for field in self.spec.schema}
-        wanted = {"columns": columns, "keys": list(self.spec.keys)}
+        wanted = {"columns": columns, "keys": list(self.spec.keys), "partitioned_by": self._column}
         if not self.files.exists(f"{self.path}/{_DEFINITION}"):
             self.files.write_text(f"{self.path}/{_DEFINITION}", json.dumps(wanted))
         elif self.definition() != wanted:
@@ -91,48 +88,46 @@ class ParquetTable:
         return self
 
     def definition(self) -> dict:
-        """The `columns` and `keys` that the table was created with."""
+        """The `columns`, `keys` and partitioning that the table was created with."""
         return json.loads(self.files.read_text(f"{self.path}/{_DEFINITION}"))
 
-    def days(self) -> list[Day]:
+    def partitions(self) -> list[Partition]:
         """The partitions that exist."""
-        names = self.files.names(self.path, f"{self._day_column}=*")
-        values = (name.partition("=")[2] for name in names)
-        return [None if value == _NULL_DAY else value for value in values]
-
-    def days_of(self, rows: DataFrame) -> list[Day]:
-        """The partitions that rows belong to."""
-        return list(self._count_by_day(rows))
-
-    def rows_by_day(self, days: Collection[Day] | None = None) -> dict[Day, int]:
-        """How many rows each day holds, of all days or of some."""
-        return self._count_by_day(self.read(days))
+        names = self.files.names(self.path, f"{self._column}=*")
+        values = (name.removeprefix(f"{self._column}=") for name in names)
+        return [None if value == _UNDATED else value for value in values]
 
-    def day_folder(self, day: Day) -> str:
+    def folder_of(self, partition: Partition) -> str:
         """The folder of one partition."""
-        return f"{self.path}/{self._day_column}={day or _NULL_DAY}"
+        return f"{self.path}/{self._column}={partition or _UNDATED}"
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The whole table, or some of its days; other days' files aren't even listed then."""
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The whole table, or some partitions; the files of the others aren't even listed then."""
         reader = self.spark.read.schema(self.spec.schema)
-        if days is None:
-            folders = [self.path] if self.files.exists(self.path) else []
+        if partitions is None:
+            wanted = [self.path]
         else:
-            folders = [self.day_folder(day) for day in self.days() if day in days]
+            wanted = [self.folder_of(partition) for partition in partitions]
             reader = reader.option("basePath", self.path)
+        folders = [folder for folder in wanted if self.files.exists(folder)]
         if not folders:
             return no_rows(self.spark, self.spec)
         return reader.parquet(*folders).select(self.spec.columns)
 
     def read_since(self, instant: datetime) -> DataFrame:
         """The days that can hold rows from `instant` on. An unpartitioned export is read whole."""
-        days, first = self.days(), instant.astimezone(UTC).date()
-        return self.read([day for day in days if not is_before(day, first)] if days else None)
+        stored, day = self.partitions(), instant.astimezone(UTC).date()
+        return self.read([one for one in stored if not is_before(one, day)] if stored else None)
 
     def count(self, since: datetime | None = None) -> int:
         """How many rows the table holds, in all or from an instant on."""
         return (self.read() if since is None else self._rows_since(since)).count()
 
+    def count_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
+        """The partitions that rows belong to, and how many to each. Only that is collected."""
+        counts = rows.groupBy(self._partition().alias("value")).count()
+        return dict(counts.select(F.col("value").cast("string"), "count").collect())
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
         self._writer(rows).mode("append").parquet(self.path)
@@ -141,7 +136,7 @@ class ParquetTable:
         """Add all rows, or none and raise `ConstraintError` if one of them breaks the key."""
         keys = self.spec.keys
         if keys:
-            stored = self.read() if self.days() else None
+            stored = None if self._is_new() else self.read()
             fault = contract_violations(rows.select(*keys), keys, stored).first()
             if fault is not None:
                 raise ConstraintError(f"{self.spec.name} refuses the load: {fault}")
@@ -157,11 +152,11 @@ class ParquetTable:
         Args:
             order: Of several rows with one key, the least by these columns is taken, and rows with
                 a null key are left out. None promises that there are neither, and saves a shuffle.
-            since: An instant that no row lies before, which saves looking for it.
+            since: Promises that no stored row before this instant has one of the keys.
         """
         keys = self.spec.keys
         fresh = rows if order is None else one_per_key(rows, keys, order)
-        self.append(new_rows(fresh, self._rivals(rows, since), keys) if self.days() else fresh)
+        self.append(fresh if self._is_new() else new_rows(fresh, self._rivals(rows, since), keys))
 
     def merge(
         self,
@@ -171,8 +166,8 @@ class ParquetTable:
     ) -> None:
         """Insert or replace rows by key. `updates` has at most one row for each key.
 
-        Only days that can hold one of the keys are rewritten, which includes the day that a row
-        moves away from. The other updates are appended, and without any nothing is written.
+        Only partitions that can hold one of the keys are rewritten, which includes the one that a
+        row moves away from. The other updates are appended, and without any nothing is written.
 
         Args:
             combine: Reduces the stored row and the update of a key to one row. Without it, the
@@ -181,123 +176,132 @@ class ParquetTable:
         """
         keys = list(self.spec.keys)
         self.restore_interrupted()
-        if audit is None and not self.days():
+        if audit is None and self._is_new():
             self.append(updates)
             return
         with Workspace(self.spark, "merge") as scratch:
             updates = scratch.keep(updates)
-            new_days = set(self.days_of(updates))
-            if not new_days:
+            receiving = set(self.count_by_partition(updates))
+            if not receiving:
                 return
-            if self.spec.key_fixes_day:
-                hits, old_days = updates, new_days.intersection(self.days())
+            if self.spec.key_fixes_partition:
+                hits = updates
+                rewritten = {one for one in receiving if self.files.exists(self.folder_of(one))}
             else:
                 # Matching on the keys alone, and keeping the few hits, spares whole rows a shuffle.
-                located = self.read().select(*keys, *self.spec.day_sources)
+                located = self.read().select(*keys, *self.spec.partition_sources)
                 hits = scratch.keep(located.join(updates, keys, "semi"))
-                old_days = set(self.days_of(hits))
-            stored, in_old_day = self.read(old_days), self._in_days(old_days)
+                rewritten = set(self.count_by_partition(hits))
+            stored, is_rewritten = self.read(rewritten), self._lies_in(rewritten)
             matched = stored.join(hits, keys, "semi")
             if audit is not None:
                 audit(matched, updates)
-            if old_days:
-                changed = combine(updates.unionByName(matched)) if combine else updates
-                merged = merge_rows(stored, changed.where(in_old_day), keys, replaced=hits)
-                self.replace_days(merged, old_days)
-            if new_days - old_days:
-                self.append(updates.where(~in_old_day))
+            if rewritten:
+                changed = updates.where(is_rewritten)
+                if combine is not None:
+                    changed = combine(changed.unionByName(matched))
+                self.replace_partitions(merge_rows(stored, changed, keys, hits), rewritten)
+            if receiving - rewritten:
+                self.append(updates.where(~is_rewritten))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. The old ones stay until the new ones are written."""
         self.restore_interrupted()
-        self.replace_days(rows, self.days())
+        self.replace_partitions(rows, self.partitions())
 
-    def replace_days(self, rows: DataFrame, days: Collection[Day]) -> None:
-        """Make `rows`, which may be computed from this table, the whole content of some days.
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Make `rows`, which may be computed from this table, the content of some partitions.
 
-        Spark writes all rows beside the table and then swaps the days in. If the application dies
-        in between, `restore_interrupted` finds the days that were still waiting.
+        Spark writes all rows beside the table and then swaps the partitions in. If the application
+        dies in between, `restore_interrupted` finds those that were still waiting.
         """
-        old_files = {day: self.files.any_data_file(self.day_folder(day)) for day in days}
+        folders = [self.folder_of(partition) for partition in partitions]
+        old_files = {folder: self.files.any_data_file(folder) for folder in folders}
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
-        # A dynamic overwrite passes over a day for which it has no rows.
-        for day, old_file in old_files.items():
+        # A dynamic overwrite passes over a partition for which it has no rows.
+        for folder, old_file in old_files.items():
             if old_file is not None and self.files.exists(old_file):
-                nothing = no_rows(self.spark, self.spec).drop(self._day_column)
-                nothing.write.mode("overwrite").parquet(self.day_folder(day))
+                nothing = no_rows(self.spark, self.spec).drop(self._column)
+                nothing.write.mode("overwrite").parquet(folder)
 
     @contextmanager
-    def safety_copy(self, days: Collection[Day]) -> Iterator[DataFrame]:
-        """A checked copy of some days. If the block fails, it stays for `restore_interrupted`."""
+    def safety_copy(self, partitions: Collection[Partition]) -> Iterator[DataFrame]:
+        """A checked copy of partitions. If the block fails, it stays for `restore_interrupted`."""
         with Workspace(self.spark, _SAFETY_COPY, parent=self.path) as folder:
-            copy = ParquetTable(self.spark, folder.root, self.spec.unsorted())
-            copy.append(self.read(days))
-            stored, copied = self.rows_by_day(days), copy.rows_by_day(days)
+            original = self.read(partitions)
+            table = ParquetTable(self.spark, folder.root, self.spec.unsorted())
+            table.append(original)
+            copy = table.read(partitions)
+            stored, copied = self.count_by_partition(original), self.count_by_partition(copy)
             if stored != copied:
                 folder.remove(folder.root)
                 raise CopyError(f"{self.path} holds {stored} rows but its copy {copied}")
             self.files.write_text(folder.path(_COMPLETE), "")
-            yield copy.read(days)
+            yield copy
 
     def restore_interrupted(self) -> None:
-        """Add back the rows that a `replace_days` left out because it died while swapping."""
-        for name in self.files.names(self.path, _WAITING_DAYS):
+        """Add back the rows that a `replace_partitions` left out because it died while swapping."""
+        for name in self.files.names(self.path, _WAITING):
             copy = ParquetTable(self.spark, f"{self.path}/{name}", self.spec)
             markers = self.files.names(copy.path, "_*")
             if _COMPLETE in markers and _RESTORED not in markers:
-                days = copy.days()
+                waiting = copy.partitions()
                 if self.spec.keys:
-                    self.insert_new(copy.read(days))
+                    self.insert_new(copy.read(waiting))
                 else:
-                    self.append(copy.read(days).exceptAll(self.read(days)))
+                    self.append(copy.read(waiting).exceptAll(self.read(waiting)))
                 self.files.write_text(f"{copy.path}/{_RESTORED}", "")
                 logger.warning("restored from %s, which is no longer needed", copy.path)
 
+    def _is_new(self) -> bool:
+        return not self.files.has_match(self.path, f"{self._column}=*")
+
     def _rivals(self, rows: DataFrame, since: datetime | None) -> DataFrame:
         """Stored rows among which are all that share a key with `rows`.
 
-        If the key holds the time, these are the rows of the same days and span of time, so the
-        cost doesn't grow with the table's history. Any other key is looked for in the whole
-        table, and exactly the matches are returned.
+        If the key holds the time, these are the rows of the same partitions and span of time, so
+        the cost doesn't grow with the table's history. Any other key is looked for in all rows
+        from `since` on, and exactly the matches are returned.
         """
-        if not self.spec.key_fixes_day:
-            return self.read().join(rows, list(self.spec.keys), "semi")
+        if not self.spec.key_fixes_partition:
+            stored = self.read() if since is None else self._rows_since(since)
+            return stored.join(rows, list(self.spec.keys), "semi")
         if since is not None:
             return self._rows_since(since)
-        time = F.col(self.spec.day_from)
-        days, first, last = rows.agg(
-            F.collect_set(self._day()).cast("array<string>"),
+        time = F.col(self.spec.time_column)
+        partitions, first, last = rows.agg(
+            F.collect_set(self._partition()).cast("array<string>"),
             F.unix_micros(F.min(time)),
             F.unix_micros(F.max(time)),
         ).first()
         bounds = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in (first, last))
-        return self.read(days).where(time.between(*bounds))
+        return self.read(partitions).where(time.between(*bounds))
 
     def _rows_since(self, since: datetime) -> DataFrame:
-        return self.read_since(since).where(F.col(self.spec.day_from) >= since)
+        return self.read_since(since).where(F.col(self.spec.time_column) >= since)
 
-    def _day(self) -> Column:
+    def _partition(self) -> Column:
         spec = self.spec
-        if spec.day_column is None:
+        if spec.partition_column is None:
             return F.lit(self.WHOLE)
-        return event_date(spec.day_from) if spec.day_from else F.col(spec.day_column)
-
-    def _count_by_day(self, rows: DataFrame) -> dict[Day, int]:
-        """Collects one row for each day."""
-        counts = rows.groupBy(self._day().alias("day")).count()
-        return dict(counts.select(F.col("day").cast("string"), "count").collect())
+        if spec.time_column is None:
+            return F.col(spec.partition_column)
+        return hour_text(spec.time_column) if spec.is_hourly else event_date(spec.time_column)
 
-    def _in_days(self, days: Collection[Day]) -> Column:
-        name = F.coalesce(self._day().cast("string"), F.lit(_NULL_DAY))
-        return name.isin([day or _NULL_DAY for day in days])
+    def _lies_in(self, partitions: Collection[Partition]) -> Column:
+        name = F.coalesce(self._partition().cast("string"), F.lit(_UNDATED))
+        return name.isin([partition or _UNDATED for partition in partitions])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         typed = rows.select(self.spec.columns).to(self.spec.schema)
-        laid_out = typed.withColumn(self._day_column, self._day())
+        laid_out = typed.withColumn(self._column, self._partition())
+        if self.spec.is_hourly:
+            # Otherwise each task leaves a file in each hour. Spark splits an hour that is large.
+            laid_out = laid_out.hint("rebalance", self._column)
         if self.spec.sort_by:
-            laid_out = laid_out.sortWithinPartitions(self._day_column, *self.spec.sort_by)
-        return laid_out.write.partitionBy(self._day_column)
+            laid_out = laid_out.sortWithinPartitions(self._column, *self.spec.sort_by)
+        return laid_out.write.partitionBy(self._column)
 
 
 def table_in(workspace: Workspace, spec: TableSpec) -> ParquetTable:

@@ -16,8 +16,8 @@ LAG_ALERTS = TableSpec(
     "lag_alerts",
     struct_of(series=TEXT, ts=TIME, action=TEXT, value=DOUBLE, raised_at=TIME, peak_lag=DOUBLE),
     ("series", "ts"),
-    day_column="alert_date",
-    day_from="ts",
+    partition_column="alert_date",
+    time_column="ts",
 )
 
 RED_PERIODS = TableSpec(

@@ -38,7 +38,8 @@ _IS_TALLY = "_is_tally"
 def with_tallies(results: DataFrame, records: DataFrame) -> DataFrame:
     """A stream's results, plus the log position of every record that they were made from.
 
-    Deduplication hides repeats and garbage from the sink, so the positions go around it.
+    Deduplication hides repeats and garbage from the sink, so the positions go around it, at the
+    price of reading the source twice.
     """
     positions = records.select(*RECORD_KEY, F.lit(True).alias(_IS_TALLY))
     marked = results.withColumn(_IS_TALLY, F.lit(False))

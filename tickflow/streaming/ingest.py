@@ -73,12 +73,12 @@ def _salted(ticks: DataFrame) -> DataFrame:
 
 def land_unseen(ticks: DataFrame, lake: ParquetTable) -> None:
     """Append those ticks whose `event_id` the lake doesn't hold on their days yet."""
-    if not lake.days():
+    if not lake.partitions():
         lake.append(ticks)
         return
     with Workspace(lake.spark, "landing") as scratch:
         incoming = scratch.keep(ticks)
-        known = lake.read(lake.days_of(incoming)).join(incoming, "event_id", "semi")
+        known = lake.read(lake.count_by_partition(incoming)).join(incoming, "event_id", "semi")
         lake.append(incoming.join(known, "event_id", "left_anti"))
 
 

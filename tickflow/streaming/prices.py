@@ -28,8 +28,9 @@ CANDLES = TableSpec(
         last_time=TIME,
     ),
     ("id", "minute_start"),
-    day_column="event_date",
-    day_from="minute_start",
+    partition_column="event_hour",
+    time_column="minute_start",
+    is_hourly=True,
 )
 
 NEWEST_OBSERVATIONS = TableSpec(
@@ -82,7 +83,8 @@ def start_candles(
 ) -> StreamingQuery:
     """Keep one-minute candles current, correcting them however late a tick is.
 
-    The table is the only state: each batch's candles are combined with the stored ones.
+    The table is the only state: each batch's candles are combined with the stored ones, and only
+    the hours that it has ticks for are rewritten.
     """
     price, time = F.col("price"), F.col("event_time")
     single_ticks = (
