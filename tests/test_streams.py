@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -32,6 +33,7 @@ from tickflow.streaming.replay import Replay
 from tickflow.streaming.runtime import StreamRun
 
 HOUR = 3600
+MESSAGES = "payload binary, sent_at timestamp"
 
 # "a" is repeated at once and again hours later; "edge" is exactly ten minutes behind the front.
 BACKLOGS = [
@@ -110,6 +112,20 @@ def test_ingest_in_many_batches_misses_only_overdue_deliveries(spark, odd_data,
     assert set() < set(log.event_id.dropna()) - set(stored) <= overdue
 
 
+def test_a_running_ingest_takes_records_as_they_arrive(spark, topic, new_table, run):
+    lake, settings = new_table(RAW_TICKS), spark.conf.getAll
+    timed = StreamRun(run.checkpoint, timedelta(milliseconds=200))
+    query = start_ingest(topic.stream(spark), lake, timed)
+    try:
+        for event_id in "aba":
+            topic.publish(frame(spark, MESSAGES, [(message(event_id), at(0))]))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert stored_ids(lake) == ["a", "b"]
+    assert spark.conf.getAll == settings
+
+
 def test_a_redone_batch_is_landed_and_logged_once(spark, topic, new_table, run):
     lake, log = new_table(RAW_TICKS), new_table(BATCH_LOG)
 

@@ -188,8 +188,7 @@ class Series:
             """Picking field by field, and not whole structs, lets Spark aggregate by hashing."""
             return F.struct(*(pick(name, "_place").alias(name) for name in fields))
 
-        # Runs are found within each slice. Only its first and last can go on in another slice, so
-        # only those pieces leave their slice, and meet to be joined across the series.
+        # First the runs within each slice, which may be only pieces of longer ones.
         single_rows, row = self.sliced(rows).withColumn("n_rows", F.lit(1)), F.struct(*fields)
         in_slice = Window.partitionBy(SLICE, *self.keys).orderBy("_run")
         pieces = (
@@ -198,6 +197,9 @@ class Series:
             .agg(end(F.min_by).alias("first"), end(F.max_by).alias("last"), *totals)
             .withColumn("next", F.lead("first").over(in_slice))
         )
+
+        # Only a slice's first and last piece can go on elsewhere. Those of a series meet in the
+        # null slice and are joined there; the others pass through in their own.
         at_edge = (F.col("_run") == 1) | F.col("next").isNull()
         regrouped = pieces.withColumn(SLICE, F.when(~at_edge, F.col(SLICE)))
         neighbours = Window.partitionBy(SLICE, *self.keys).orderBy("first")

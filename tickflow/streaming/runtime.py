@@ -18,6 +18,8 @@ from tickflow.sources.tables import no_rows
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -44,7 +46,7 @@ class StreamRun:
         and in one partition for each core. A checkpoint keeps both choices for good.
 
         Args:
-            settings: Further defaults for this stream alone.
+            settings: What this stream needs, whatever the session says.
         """
         spark = stream.sparkSession
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
@@ -52,10 +54,7 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.trigger))
-        defaults = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
-        if spark.conf.get(STATE_STORE, None) is None:
-            defaults |= ROCKSDB_STATE_SETTINGS
-        with _unless_set(spark, {**defaults, **(settings or {})}):
+        with _session_settings(spark, {**_state_defaults(spark), **(settings or {})}):
             return writer.foreachBatch(handle).start()
 
     def stopped_cleanly(self, spark: SparkSession) -> bool:
@@ -99,22 +98,29 @@ class CarriedRows:
         return f"{self._folder}/{batch_id % 2}"
 
 
-def _state_partitions(spark: SparkSession) -> int:
-    """One for each core. A cluster may still be growing, so it gets at least Spark's default."""
-    n_cores = spark.sparkContext.defaultParallelism
-    if is_local(spark):
-        return n_cores
-    return max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Those settings for a stream's state that the session leaves unset."""
+    n_partitions = spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        # A cluster may still be growing, so it gets no fewer than Spark's default.
+        n_partitions = max(n_partitions, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    defaults = {_SHUFFLE_PARTITIONS: str(n_partitions)}
+    if spark.conf.get(STATE_STORE, None) is None:
+        defaults |= ROCKSDB_STATE_SETTINGS
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. A stream that starts inside it keeps them."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
