@@ -96,6 +96,14 @@ def test_a_large_day_is_compacted_into_several_files(lake):
     assert len(data_files(lake.folder_of("2024-01-01"))) == 2
 
 
+def test_the_copies_of_one_row_are_shared_out_among_files(spark, new_table, monkeypatch):
+    monkeypatch.setattr(maintenance, "MAX_FILE_ROWS", 100)
+    storm = new_table(RAW_TICKS)
+    storm.append(frame(spark, RAW_TICKS, [tick(0, "a", 0, 1)] * 200).repartition(4))
+    maintenance.compact(storm)
+    assert (len(data_files(storm.path)), storm.count()) == (2, 200)
+
+
 def test_an_interrupted_compaction_loses_no_rows(lake, monkeypatch):
     rows, replace_partitions = rows_of(lake.read()), lake.replace_partitions
 

@@ -18,13 +18,22 @@ logger = logging.getLogger(__name__)
 
 # What one task of a scan reads by default.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Copies of one row compress to nothing, but the task that writes them still handles each.
+MAX_FILE_ROWS = 4_000_000
 
 
 def file_inventory(lake: ParquetTable, days: Collection[Partition] | None = None) -> DataFrame:
-    """Each day's `n_files` and `n_bytes`. No column of the data is read for it."""
-    files = lake.read(days).select("event_date", "_metadata.file_name", "_metadata.file_size")
-    sizes = (F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes"))
-    return files.distinct().groupBy("event_date").agg(*sizes)
+    """Each day's `n_files`, `n_bytes` and `n_rows`. No column of the data is read for it."""
+    files = lake.read(days).groupBy("event_date", "_metadata.file_name", "_metadata.file_size")
+    return (
+        files.count()
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum("file_size").alias("n_bytes"),
+            F.sum("count").alias("n_rows"),
+        )
+    )
 
 
 def day_summary(ticks: DataFrame) -> DataFrame:
@@ -56,7 +65,10 @@ def compact(
         return []
     day_text = F.col("event_date").cast("string")
     inventory = file_inventory(lake, candidates).withColumn("day", day_text).collect()
-    needed = {row.day: math.ceil(row.n_bytes / target_bytes) for row in inventory}
+    needed = {
+        row.day: math.ceil(max(row.n_bytes / target_bytes, row.n_rows / MAX_FILE_ROWS))
+        for row in inventory
+    }
     days = [row.day for row in inventory if needed[row.day] < row.n_files]
     if not days:
         return []
@@ -71,9 +83,11 @@ def _one_task_per_file(ticks: DataFrame, n_files: Mapping[Partition, int]) -> Da
     """Bring the rows of each day and file number together, so that they are written as one file."""
     by_day = F.create_map(*(F.lit(part) for day, n in n_files.items() for part in (day or "", n)))
     day = F.coalesce(F.col("event_date").cast("string"), F.lit(""))
-    file_number = F.pmod(F.xxhash64("event_id", *RECORD_KEY), by_day[day])
+    # A row's place in its file also tells copies apart, and is the same when a task is retried.
+    file_number = F.pmod(F.xxhash64("_metadata.row_index", *RECORD_KEY), by_day[day])
     # With spare tasks, few of them get two files.
-    return ticks.repartition(max(2 * sum(n_files.values()), 32), "event_date", file_number)
+    n_tasks = max(2 * sum(n_files.values()), 32)
+    return ticks.withColumn("file", file_number).repartition(n_tasks, "event_date", "file")
 
 
 def expired_folders(lake: ParquetTable, today: date, retention: timedelta) -> list[str]:
