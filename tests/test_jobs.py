@@ -120,11 +120,11 @@ def test_an_interrupted_compaction_loses_no_rows(lake, monkeypatch):
 
 
 def test_no_day_is_replaced_by_a_short_copy(lake, monkeypatch):
-    files, append = data_files(lake.folder_of("2024-01-01")), ParquetTable.append
+    files, append = data_files(lake.path), ParquetTable.append
     monkeypatch.setattr(ParquetTable, "append", lambda table, rows: append(table, rows.limit(399)))
     with pytest.raises(CopyError):
         maintenance.compact(lake)
-    assert data_files(lake.folder_of("2024-01-01")) == files
+    assert data_files(lake.path) == files
 
 
 def test_retention_removes_whole_days_and_leaves_the_others_alone(lake, workspace):

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -228,17 +228,20 @@ class ParquetTable:
     @contextmanager
     def safety_copy(self, partitions: Collection[Partition]) -> Iterator[DataFrame]:
         """A checked copy of partitions. If the block fails, it stays for `restore_interrupted`."""
-        with Workspace(self.spark, _SAFETY_COPY, parent=self.path) as folder:
+        folder = Workspace(self.spark, _SAFETY_COPY, parent=self.path)
+        with ExitStack() as unless_complete:
+            unless_complete.enter_context(folder)
             original = self.read(partitions)
             table = ParquetTable(self.spark, folder.root, self.spec.unsorted())
             table.append(original)
             copy = table.read(partitions)
             stored, copied = self.count_by_partition(original), self.count_by_partition(copy)
             if stored != copied:
-                folder.remove(folder.root)
                 raise CopyError(f"{self.path} holds {stored} rows but its copy {copied}")
             self.files.write_text(folder.path(_COMPLETE), "")
-            yield copy
+            unless_complete.pop_all()
+        yield copy
+        folder.remove(folder.root)
 
     def restore_interrupted(self) -> None:
         """Add back the rows that a `replace_partitions` left out because it died while swapping."""

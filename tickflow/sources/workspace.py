@@ -6,7 +6,6 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from types import TracebackType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,8 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
 class Workspace:
     """A fresh folder that one job makes for itself, and the only place where it deletes anything.
 
-    In a `with` block the folder is removed when the block succeeds, and is left for inspection
-    when it fails. A `session_workspace` goes when the application ends, and any other one stays.
+    In a `with` block the folder is removed when the block ends. A `session_workspace` goes when
+    the application ends, and any other one stays.
     """
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
@@ -62,14 +61,8 @@ class Workspace:
     def __enter__(self) -> Workspace:
         return self
 
-    def __exit__(
-        self,
-        kind: type[BaseException] | None,
-        error: BaseException | None,
-        traceback: TracebackType | None,
-    ) -> None:
-        if error is None:
-            self.remove(self.root)
+    def __exit__(self, *_: object) -> None:
+        self.remove(self.root)
 
 
 def session_workspace(spark: SparkSession, purpose: str) -> Workspace:
