@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -69,7 +70,8 @@ def fit_garch(
         best = (
             samples.join(best.select("id", "weight", "memory"), "id")
             .repartition(n_tasks, "id", "day")
-            .mapInPandas(lambda batches, radius=radius: _score_grid(batches, radius), _SCORES)
+            .mapInPandas(partial(_score_days, radius=radius), _SCORES)
+            .repartition("id")
             .groupBy("id", "point", "weight", "memory")
             .agg(F.sum("loss").alias("loss"), F.max_by("next", "day").alias("next"))
             .groupBy("id")
@@ -93,31 +95,43 @@ def fit_garch(
     )
 
 
-def _score_grid(batches: Iterator[pd.DataFrame], radius: float) -> Iterator[pd.DataFrame]:
-    """Each day's loss at every grid point around its asset's best point so far.
+def _score_days(batches: Iterator[pd.DataFrame], radius: float) -> Iterator[pd.DataFrame]:
+    """Each day's `_SCORES` at every grid point around its asset's best point so far."""
+    for days in batches:
+        points = list(_score_grid(days, radius))
+        yield pd.DataFrame(
+            {
+                "id": np.tile(days["id"], len(points)),
+                "day": np.tile(days["day"], len(points)),
+                "point": np.repeat(range(len(points)), len(days)),
+                **{name: np.concatenate([point[name] for point in points]) for name in points[0]},
+            }
+        )
+
 
-    Variances are in units of the long-run variance, and the days of a batch lie end to end.
+def _score_grid(days: pd.DataFrame, radius: float) -> Iterator[dict[str, np.ndarray]]:
+    """For one grid point after the other, the parameters, loss and next variance of all days.
+
+    Variances are in units of the long-run variance, and the days lie end to end.
     """
-    for days in batches:
-        lengths = days["returns"].map(len).to_numpy()
-        starts = np.cumsum(lengths) - lengths
-        squares = np.concatenate(days["returns"].to_list()) ** 2
-        squares /= np.repeat(days["variance"].to_numpy(), lengths)
-        for row, memory_step in enumerate(_GRID * radius * _MAX_MEMORY):
-            memory = np.clip(days["memory"].to_numpy() + memory_step, 0, _MAX_MEMORY)
-            after = _decayed_means(squares, np.repeat(1 - np.exp(-memory), lengths), starts)
-            expected = np.roll(after, 1)
-            expected[starts] = 1
-            for column, weight_step in enumerate(_GRID * radius * _MAX_WEIGHT):
-                weight = np.clip(days["weight"].to_numpy() + weight_step, 0, _MAX_WEIGHT)
-                variance = 1 + np.repeat(weight, lengths) * (expected - 1)
-                yield days[["id", "day"]].assign(
-                    point=row * len(_GRID) + column,
-                    weight=weight,
-                    memory=memory,
-                    loss=np.add.reduceat(np.log(variance) + squares / variance, starts),
-                    next=1 + weight * (after[starts + lengths - 1] - 1),
-                )
+    lengths = days["returns"].map(len).to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    squares = np.concatenate(days["returns"].to_list()) ** 2
+    squares /= np.repeat(days["variance"].to_numpy(), lengths)
+    for memory_step in _GRID * radius * _MAX_MEMORY:
+        memory = np.clip(days["memory"].to_numpy() + memory_step, 0, _MAX_MEMORY)
+        after = _decayed_means(squares, np.repeat(1 - np.exp(-memory), lengths), starts)
+        expected = np.roll(after, 1)
+        expected[starts] = 1
+        for weight_step in _GRID * radius * _MAX_WEIGHT:
+            weight = np.clip(days["weight"].to_numpy() + weight_step, 0, _MAX_WEIGHT)
+            variance = 1 + np.repeat(weight, lengths) * (expected - 1)
+            yield {
+                "weight": weight,
+                "memory": memory,
+                "loss": np.add.reduceat(np.log(variance) + squares / variance, starts),
+                "next": 1 + weight * (after[starts + lengths - 1] - 1),
+            }
 
 
 def _decayed_means(values: np.ndarray, decay: np.ndarray, starts: np.ndarray) -> np.ndarray:
