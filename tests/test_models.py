@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows_of
 from tickflow.models import anomalies, clusters, direction, factors, garch, volatility
+from tickflow.models.splits import split_by_time
 from tickflow.plans import PLANS
 
 RETURNS = "id string, minute_start timestamp, ret double"
@@ -34,6 +35,15 @@ def area_under_roc(scores: pd.Series, is_positive: pd.Series) -> float:
     return (rank_sum - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
 
 
+@pytest.mark.parametrize("train_pct", [0, 9, 10, 40, 50, 79, 100])
+def test_the_split_counts_distinct_times_across_days(spark, train_pct):
+    rows = [(asset, at(6 * 3600 * step), 0) for step in range(10) for asset in "ab"[: 1 + step % 2]]
+    earlier, later = split_by_time(frame(spark, RETURNS, rows), "minute_start", train_pct)
+    cut = at(6 * 3600 * (train_pct // 10))
+    assert rows_of(earlier) == sorted(row for row in rows if row[1] < cut)
+    assert rows_of(later) == sorted(row for row in rows if row[1] >= cut)
+
+
 def test_the_classifier_ranks_as_well_as_the_last_return(spark, large_data, tmp_path):
     path = f"{tmp_path}/model"
     scored = PLANS["next_move_classifier"](spark, large_data, path)

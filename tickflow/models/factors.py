@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import varies
+from tickflow.functions.times import MINUTE
 from tickflow.operators.market import MIN_MINUTES
 from tickflow.operators.series import Series
 from tickflow.schemas import BIGINT, DOUBLE, INT, TEXT, TableSpec, struct_of
@@ -28,6 +29,8 @@ FACTOR_LOADINGS = TableSpec(
 )
 
 _NUMBERING_SLICES = 4096
+# To ALS an asset is a user and a minute an item. Its 32-bit numbers last for 4,000 years.
+_ITEM_NUMBERS = 2**31
 
 
 def factor_loadings(
@@ -52,11 +55,14 @@ def factor_loadings(
     )
     is_usable = (F.col("n_minutes") >= min_minutes) & (F.col("spread") > 0)
     assets = _indexed(moments.where(is_usable), "id")
-    minutes = _indexed(returns.select("minute_start").distinct(), "minute_start")
+    minute = F.floor(F.unix_seconds("minute_start") / MINUTE.total_seconds())
     cells = workspace.keep(
-        returns.join(assets.withColumnRenamed("index", "user"), "id")
-        .join(minutes.withColumnRenamed("index", "item"), "minute_start")
-        .select("id", "user", "item", ((F.col("ret") - F.col("mean")) / F.col("spread")).alias("z"))
+        returns.join(assets, "id").select(
+            "id",
+            F.col("index").alias("user"),
+            (minute % _ITEM_NUMBERS).alias("item"),
+            ((F.col("ret") - F.col("mean")) / F.col("spread")).alias("z"),
+        )
     )
     if cells.isEmpty():
         return no_rows(workspace.spark, FACTOR_LOADINGS)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import DAY
-from tickflow.operators.series import Series
+from tickflow.functions.times import DAY, floor_multiple, micros
 
 TRAIN_PCT = 70
 
@@ -14,10 +13,24 @@ TRAIN_PCT = 70
 def split_by_time(
     examples: DataFrame, time: str, train_pct: int = TRAIN_PCT
 ) -> tuple[DataFrame, DataFrame]:
-    """Examples at the earliest `train_pct` of the distinct times, rounded down, and the rest."""
-    times = examples.select(time).distinct()
-    numbered = Series.over_time([], time, DAY).numbered(times, "number")
-    is_training = F.col("number") * 100 <= times.agg(F.count("*")).scalar() * train_pct
-    last = numbered.where(is_training).agg(F.max(F.unix_micros(time))).first()[0]
-    is_earlier = F.lit(False) if last is None else F.col(time) <= F.timestamp_micros(F.lit(last))
+    """Examples at the earliest `train_pct` of the distinct times, rounded down, and the rest.
+
+    The times are whole minutes, so a day has few of them however many examples it has.
+    """
+    instant = F.unix_micros(time)
+    last = _last_of_share(examples, instant, train_pct)
+    is_earlier = F.lit(False) if last is None else instant <= last
     return examples.where(is_earlier), examples.where(~is_earlier)
+
+
+def _last_of_share(rows: DataFrame, instant: Column, percent: int) -> int | None:
+    """The instant at which that share of the distinct ones ends: first its day, then its place."""
+    day = floor_multiple(instant, micros(DAY))
+    n_by_day = dict(rows.groupBy(day).agg(F.count_distinct(instant)).collect())
+    place = sum(n_by_day.values()) * percent // 100
+    for start, n_instants in sorted(n_by_day.items()):
+        if 0 < place <= n_instants:
+            in_order = F.sort_array(F.collect_set(instant))
+            return rows.where(day == start).agg(in_order[place - 1]).first()[0]
+        place -= n_instants
+    return None
