@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,8 +88,15 @@ def test_lag_by_partition_and_in_total(spark):
     assert rows_of(total_lag(lag), "total_lag") == [(100,)]
 
 
-def test_a_drop_of_a_counter_is_a_restart(spark):
-    values = [(at(0), 100), (at(20), 130), (at(40), 10)]
+def rates_of(spark, values_by_second):
+    values = [(at(second), value) for second, value in values_by_second.items()]
     readings = frame(spark, "ts timestamp, value double", values)
-    rates = counter_rate(readings.withColumn("series", F.lit("s")))
-    assert column_by(rates, "ts", "rate") == [None, 1.5, 1.0]
+    return column_by(counter_rate(readings.withColumn("series", F.lit("s"))), "ts", "rate")
+
+
+def test_a_drop_of_a_counter_is_a_restart(spark):
+    assert rates_of(spark, {0: 100, 20: 130, 40: 10}) == [None, 1.5, 1.0]
+
+
+def test_an_infinite_reading_spoils_only_the_rates_that_span_it(spark):
+    assert rates_of(spark, {0: 1, 60: math.inf, 120: 30, 180: 90}) == [None, math.inf, 0.5, 1.0]
