@@ -1,15 +1,18 @@
-"""Connected components, for grouping assets through chains of links."""
+"""Connected components, for grouping things through chains of links."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.operators.skew import salt_of, salted_lookup
+
 Keep = Callable[[DataFrame], DataFrame]
 
+STEPS_PER_HASH = 6
+
 
 def linked_groups(ids: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     """For each `id`, the least id and the size of its component, and its own number of links.
@@ -19,18 +22,14 @@ def linked_groups(ids: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
         links: Every link once, as `id_a` and `id_b`.
         keep: Stores a DataFrame durably and reads it back, to cut the lineage of the loop.
     """
-    ends = keep(_both_ways(links.select(F.col("id_a").alias("node"), F.col("id_b").alias("peer"))))
-    degrees = ends.groupBy(F.col("node").alias("id")).agg(F.count("*").alias("n_links"))
-    members = degrees.withColumn("node", F.col("id"))
-    for merges in _contractions(ends, keep):
-        members = members.join(merges, "node", "left").select(
-            "id", "n_links", F.coalesce("hub", "node").alias("node")
-        )
-    members = keep(members)
-    groups = members.groupBy("node").agg(
-        F.min("id").alias("group_id"), F.count("*").alias("group_size")
+    links = keep(links.select(F.col("id_a").alias("node"), F.col("id_b").alias("peer")))
+    degrees = _both_ways(links).groupBy("node").agg(F.count("*").alias("n_links"))
+    members = components(links, keep)
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return ids.join(members.join(groups, "node"), "id", "left").select(
+    linked = salted_lookup(members, groups, "component", spread_by="node").join(degrees, "node")
+    return ids.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
         "id",
         F.coalesce("group_id", "id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -38,25 +37,53 @@ def linked_groups(ids: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
+def components(links: DataFrame, keep: Keep) -> DataFrame:
+    """Every linked `node` with its `component`, which is named after one of its nodes.
+
+    Every join is salted, so neither a node with very many links nor a giant component meets in one
+    task.
+
+    Args:
+        links: Stored pairs of `node` and `peer`, of any one type that can be ordered.
+        keep: Stores a DataFrame durably and reads it back, to cut the lineage of the loop.
+    """
+    steps = _contractions(_both_ways(links), keep)
+    members = (steps.pop() if steps else links).toDF("node", "component")
+    for merges in reversed(steps):
+        later = members.withColumnRenamed("node", "hub")
+        members = salted_lookup(merges, later, "hub", spread_by="node").select(
+            "node", F.coalesce("component", "hub").alias("component")
+        )
+    return keep(members)
+
+
 def _contractions(ends: DataFrame, keep: Keep) -> list[DataFrame]:
     """Merge nodes until no link is left, and return each step's map from `node` to `hub`.
 
     In each step every node takes the name of the one with the least hash among itself and its
-    neighbours. The hash changes from step to step, so a constant share of the nodes is expected to
-    vanish whatever the graph's shape, and even a long chain needs a logarithmic number of steps
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    neighbours. Under a fresh hash a constant share of the nodes is expected to vanish whatever the
+    graph's shape, so even a long chain needs a logarithmic number of steps (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020). Each hash is used for a few steps,
+    in which the least node of a compact group swallows all of it, however large.
     """
-    steps = []
-    for seed in count():
-        if ends.isEmpty():
-            break
-        candidates = (F.struct(F.xxhash64(F.lit(seed), end), end) for end in ("node", "peer"))
-        least = F.least(*(one.cast("struct<hash:bigint,name:string>") for one in candidates))
-        merges = keep(ends.groupBy("node").agg(F.min(least)["name"].alias("hub")))
-        steps.append(merges)
+    steps: list[DataFrame] = []
+    while not ends.isEmpty():
+        seed = F.lit(len(steps) // STEPS_PER_HASH)
+        candidates = (
+            F.struct(F.xxhash64(seed, end).alias("hash"), F.col(end).alias("name"))
+            for end in ("node", "peer")
+        )
+        salted = ends.withColumns({"node_part": salt_of("peer"), "peer_part": salt_of("node")})
+        parts = Window.partitionBy("node")
+        merges = keep(
+            salted.groupBy("node", "node_part")
+            .agg(F.min(F.least(*candidates)).alias("least"))
+            .select("node", "node_part", F.min("least").over(parts)["name"].alias("hub"))
+        )
+        steps.append(merges.select("node", "hub").distinct())
         ends = keep(
-            ends.join(merges, "node")
-            .join(merges.toDF("peer", "peer_hub"), "peer")
+            salted.join(merges, ["node", "node_part"])
+            .join(merges.toDF("peer", "peer_part", "peer_hub"), ["peer", "peer_part"])
             .where(F.col("hub") != F.col("peer_hub"))
             .select(F.col("hub").alias("node"), F.col("peer_hub").alias("peer"))
             .distinct()

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
 import logging
+import shutil
+import tempfile
 import time
+import zipfile
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -52,6 +57,23 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return prepare(builder.getOrCreate())
 
 
+def ship_package(spark: SparkSession) -> SparkSession:
+    """Send this package to the Python workers, once, so that they needn't have it installed.
+
+    A package that is imported from an archive was submitted with the job, and is there already.
+    """
+    package, context = Path(__file__).parent, spark.sparkContext
+    name = f"{package.name}-modules.zip"
+    if package.is_dir() and not any(path.endswith(name) for path in context.listFiles):
+        own_folder = tempfile.mkdtemp(prefix="tickflow-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        with zipfile.ZipFile(f"{own_folder}/{name}", "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        context.addPyFile(archive.filename)
+    return spark
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's executors run on this machine."""
     return spark.sparkContext.master.startswith("local")
