@@ -40,7 +40,7 @@ class ChainCrf:
     coupling: float
 
     @classmethod
-    def fit(cls, words: Words, tags: np.ndarray, l2: float = 0.02, n_steps: int = 30) -> ChainCrf:
+    def fit(cls, words: Words, tags: np.ndarray, l2: float = 0.1, n_steps: int = 20) -> ChainCrf:
         """Maximise the likelihood of one tag per word, less `l2` / 2 times the squared weights."""
         tagged = np.bincount(words.codes[tags], minlength=len(words.distinct))
         features = word_features(words.distinct.filter(tagged > 0)).unique()

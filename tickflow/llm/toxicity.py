@@ -20,8 +20,8 @@ from tickflow.llm.columns import bounded_sample
 from tickflow.llm.crf import ChainCrf, word_features
 
 THRESHOLD = 0.5
-# A feature can explain a toxic label only if at least this share of its documents have one.
-MIN_PURITY = 0.9
+# A feature can explain a toxic label only if toxic texts have it this many times as often.
+MIN_LIFT = 20
 # A word is labelled toxic if its features explain more than this many documents.
 MIN_BLAME = 1.5
 
@@ -58,7 +58,7 @@ def fit_toxicity(
     tags = np.zeros(len(words.codes), bool)
     for text, marked in enumerate(sample["places"].to_pylist()):
         own = tags[words.bounds[text] : words.bounds[text + 1]]
-        own[:] = np.isin(np.arange(len(own)), [place for place in marked or [] if place is not None])
+        own[[place for place in marked or [] if place in range(len(own))]] = True
     return ChainCrf.fit(words, tags)
 
 
@@ -97,8 +97,10 @@ def infer_word_labels(words: Words, is_toxic: np.ndarray, n_steps: int = 100) ->
     for kind in features:
         pairs, _ = np.unique_counts(kind[words.codes] * np.int64(len(is_toxic)) + owners)
         feature, text = np.divmod(pairs, len(is_toxic))
-        is_pure = count(feature[is_toxic[text]]) >= MIN_PURITY * count(feature)
-        suspects.append(pairs[is_toxic[text] & is_pure[feature]])
+        in_toxic, in_clean = (
+            count(feature[chosen[text]]) / max(chosen.sum(), 1) for chosen in (is_toxic, ~is_toxic)
+        )
+        suspects.append(pairs[is_toxic[text] & (in_toxic >= MIN_LIFT * in_clean)[feature]])
     feature, text = np.divmod(np.concatenate(suspects), len(is_toxic))
     blame = count(feature)
     for _ in range(n_steps):
