@@ -46,6 +46,7 @@ def permute(
             return F.transform(state, digit_at)
 
         resting = F.filter(state, lambda _, place: ~moves(place)).cast("array<string>")
-        return let(F.sha2(F.concat_ws(":", secret, tweak, F.size(state), number, resting), 256), shifted)
+        inputs = F.concat_ws(":", secret, tweak, F.size(state), number, resting)
+        return let(F.sha2(inputs, 256), shifted)
 
     return F.aggregate(F.sequence(F.lit(first), F.lit(last)), digits.cast("array<long>"), one_pass)

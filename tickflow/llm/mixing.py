@@ -65,7 +65,7 @@ def plan_mix(
             order: key,
             # In an array a null equals itself, so the join and the window can share one shuffle.
             source: F.array(F.col("source").cast("string")),
-            part: F.shiftrightunsigned(key, 64 - range_bits),
+            part: F.shiftright(key, 64 - range_bits),
         }
     )
     totals = session_workspace(docs.sparkSession, "mixing").keep(

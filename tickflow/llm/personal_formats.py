@@ -144,10 +144,8 @@ def _date(layout: str, pattern: str) -> Format:
     high, low = DAY_RADICES
 
     def rank(value: Column) -> Column:
-        year, month, day = (
-            F.substring(value, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd")
-        )
-        return F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(FIRST_DAY))
+        parts = (value.substr(layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
+        return F.datediff(F.concat_ws("-", *parts).try_cast("date"), F.lit(FIRST_DAY))
 
     def render(_: Column, digits: Column) -> Column:
         days = (digits[0] * low + digits[1]).cast("int")
@@ -170,7 +168,8 @@ def _email() -> Format:
         return F.ascii(F.when(character < "A", "0").when(character < "a", "A").otherwise("a"))
 
     def place(character: Column) -> Column:
-        return _place(F.ascii(character) - zero(character), F.when(character < "A", 10).otherwise(26))
+        radix = F.when(character < "A", 10).otherwise(26)
+        return _place(F.ascii(character) - zero(character), radix)
 
     def render(value: Column, digits: Column) -> Column:
         old = matches(value, changing)

@@ -93,8 +93,8 @@ def judge_quality(docs: DataFrame, model: NgramRatio, min_log_ratio: float = -0.
     """`docs` with the statistics of each whole text, its `log_ratio` and whether it is `kept`.
 
     A text has `base_failed` if it has fewer than `MIN_WORDS` words, as a null or empty one has, or
-    if more than `MAX_REPEAT_PERCENT` of them are repeats. Any other is kept if its `log_ratio` is at
-    least `min_log_ratio`. The default is a little below 0, so that a text goes only on evidence
+    if more than `MAX_REPEAT_PERCENT` of them are repeats. Any other is kept if its `log_ratio` is
+    at least `min_log_ratio`. The default is a little below 0, so that a text goes only on evidence
     against it. Every row comes back, repeated or not, and columns with the new names are replaced.
     See `text_statistics` for the other columns.
     """

@@ -102,11 +102,12 @@ def scan_secrets(
 
     def judged(values: Column, gaps: Column) -> Column:
         def with_score(value: Column, i: Column) -> Column:
-            features = candidate_features(value, gaps[i], gaps[i + 1], F.col(path), model.dictionary)
+            where = gaps[i], gaps[i + 1], F.col(path)
+            features = candidate_features(value, *where, model.dictionary)
             score = let(features, model.forest.probability)
             return F.struct(value.alias("value"), score.alias("score"))
 
-        return let(F.transform(values, with_score), lambda scored: _outcome(scored, gaps, threshold))
+        return let(F.transform(values, with_score), lambda found: _outcome(found, gaps, threshold))
 
     def scanned(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))

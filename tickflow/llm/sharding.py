@@ -2,8 +2,8 @@
 
 Sampling places boundaries by rows and only roughly. Here Spark counts the exact bytes between
 candidate boundaries, on a narrow table of keys and sizes, and the candidates are refined until each
-boundary is close enough (Kalé and Krishnan, "A comparison based parallel sorting algorithm", 1993).
-Only then do the documents move, once.
+boundary is close enough (Kalé and Krishnan, "A comparison based parallel sorting algorithm",
+1993). Only then do the documents move, once.
 
 A shard is cut further into ranges of a task's size. The counts also say how many rows lie before
 each range, so a shard of any size is numbered without meeting in one task.
