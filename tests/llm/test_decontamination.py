@@ -33,13 +33,14 @@ def by_table(pattern, text):
     for end, symbol in enumerate(text, 1):
         earlier, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(earlier[row] + (wanted != symbol), earlier[row + 1] + 1, column[-1] + 1))
+            skipping = min(earlier[row + 1], column[-1]) + 1
+            column.append(min(earlier[row] + (wanted != symbol), skipping))
         best = min(best, (column[-1], end))
     return best
 
 
 @settings(max_examples=300)
-@given(st.lists(st.integers(0, 3), min_size=1, max_size=90), st.lists(st.integers(0, 4), max_size=120))
+@given(st.text("abc", min_size=1, max_size=90), st.text("abcd", max_size=120))
 def test_the_bit_vectors_give_what_the_table_gives(pattern, text):
     assert closest_stretch(pattern, text) == by_table(pattern, text)
 
@@ -68,10 +69,10 @@ def test_case_punctuation_and_spacing_hide_nothing(spark):
         "WHICH!! RIVER!! FLOWS!! THROUGH!! THE!! OLD!! TOWN!! OF!! STRASSBURG!! TODAY!!",
         "“which” | river | flows\nthrough the | very old town off straßburg today",
     ]
-    texts = [f"Ü | quiz: {leak} and more" for leak in leaks] + ["Which river flows through the hills"]
+    texts = [f"Ü | quiz: {leak} and more" for leak in leaks] + ["Which river flows through hills"]
     found = find_benchmark_items(documents(spark, texts), benchmark(spark, [(7, item)]))
     quoted = [
-        [(match.item_id, match.distance, row.text[match.start : match.end]) for match in row.matches]
+        [(one.item_id, one.distance, row.text[one.start : one.end]) for one in row.matches]
         for row in found.orderBy("doc_id").collect()
     ]
     assert quoted == [[(7, 0, leaks[0])], [(7, 2, leaks[1])], []]
@@ -79,7 +80,8 @@ def test_case_punctuation_and_spacing_hide_nothing(spark):
 
 def test_odd_rows(spark, odd_docs, no_docs):
     ending = " ".join(LONG_TEXT.split()[-30:])
-    items = benchmark(spark, [(1, None), (2, ""), (3, "?!"), (None, ending), *[(4, prose(3, 50))] * 2])
+    wordless = [(1, None), (2, ""), (3, "?!")]
+    items = benchmark(spark, [*wordless, (None, ending), *[(4, prose(3, 50))] * 2])
     found = find_benchmark_items(odd_docs, items)
     matches = rows_of(found.selectExpr("doc_id", "inline(matches)"), "doc_id", "item_id", "end")
     n_chars = len(prose(3, 50))

@@ -108,7 +108,8 @@ def test_more_sources_than_can_be_weighed_are_refused(corpus, monkeypatch):
 
 
 def test_the_plan_weighs_sources_in_turn(spark, sample_data):
-    docs = {doc["doc_id"]: (doc["source"], doc["text"]) for doc in exported(sample_data, "documents")}
+    rows = exported(sample_data, "documents")
+    docs = {doc["doc_id"]: (doc["source"], doc["text"]) for doc in rows}
     targets, taken = targets_by_rule(words_by_source(docs.values())), Counter()
     for row in plans.source_mix(spark, sample_data).collect():
         source, text = docs.pop(row.doc_id)

@@ -23,7 +23,8 @@ def statistics(text):
     words, lines = split(text), [line for line in (text or "").split("\n") if split(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    repeats = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    repeats = {start + offset for start in starts for offset in range(5)}
     return (
         len(words),
         sum(map(len, words)),
@@ -39,8 +40,8 @@ def ids(spark, *values):
 
 
 def test_the_statistics_of_random_texts(spark):
-    random, parts = Random(0), ["a", "b", "a ", "b ", "\n", " \n", "é#", "\U0001f600|", "\r", "\x0b"]
-    weights = [1, 1, 9, 9, 3, 1, 1, 1, 1, 1]
+    parts = ["a", "b", "a ", "b ", "\n", " \n", "é#", "\U0001f600|", "\r", "\x0b"]
+    random, weights = Random(0), [1, 1, 9, 9, 3, 1, 1, 1, 1, 1]
     texts = ["".join(random.choices(parts, weights, k=random.randrange(90))) for _ in range(400)]
     judged = judge_quality(documents(spark, texts), INDIFFERENT)
     expected = [(number, *statistics(text)) for number, text in enumerate(texts)]
@@ -87,7 +88,8 @@ def test_the_plan_keeps_held_out_good_documents_and_runs_no_python(spark, sample
     verdicts = plans.quality_verdicts(spark, sample_data)
     verdicts.explain()
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
-    expected = [(doc["doc_id"], *statistics(doc["text"])) for doc in exported(sample_data, "documents")]
+    docs = exported(sample_data, "documents")
+    expected = [(doc["doc_id"], *statistics(doc["text"])) for doc in docs]
     assert_same_rows(rows_of(verdicts, "doc_id", *STATISTICS), expected)
     labels = read_corpus_table(spark, sample_data, "labels").where(is_held_out())
     unseen = verdicts.where("NOT base_failed").join(labels, "doc_id").toPandas()

@@ -89,8 +89,8 @@ def test_unseen_secrets_are_redacted_and_their_look_alikes_stay(spark, model, ca
 
 def test_every_secret_of_a_very_long_text_is_listed_in_order(spark, model):
     planted = [finding for finding in findings(range(200, 400)) if finding[3] == "app/main.py"]
-    text = LONG_TEXT + " " + "\n".join(before + value + after for value, before, after, *_ in planted)
-    row = scan_secrets(documents(spark, [f"{'ab' * 200_000} {text}"]), model).first()
+    text = "\n".join(before + value + after for value, before, after, *_ in planted)
+    row = scan_secrets(documents(spark, [f"{'ab' * 200_000} {LONG_TEXT} {text}"]), model).first()
     assert row.n_candidates == len(planted) + 1
     assert [secret.value for secret in row.secrets] == [one[0] for one in planted if one[4]]
 

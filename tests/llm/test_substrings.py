@@ -44,8 +44,9 @@ def test_the_same_words_go_however_the_corpus_is_blocked(spark, width, block_byt
 
 
 def test_windows_merge_into_maximal_intervals_and_the_rest_keeps_its_spacing(spark):
-    texts = ["keep\n\na b c  d e f\tthis  x y z", "a b c", "d e f", "x y z", "A b c", "p q", "r p q"]
-    cut = {row.doc_id: row for row in remove_repeated_passages(documents(spark, texts), 3).collect()}
+    others = ["a b c", "d e f", "x y z", "A b c", "p q", "r p q"]
+    docs = documents(spark, ["keep\n\na b c  d e f\tthis  x y z", *others])
+    cut = {row.doc_id: row for row in remove_repeated_passages(docs, 3).collect()}
     assert cut[0].text == "keep\n\nthis  "
     assert [tuple(interval) for interval in cut[0].removed] == [(1, 7), (8, 11)]
     assert [cut[number].text for number in range(1, 7)] == ["", "", "", "A b c", "p q", "r p q"]

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, rows_of
 from tickflow.llm import plans
 from tickflow.llm.token_counts import TokenCounter, count_tokens
 
-FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", "\r", "\t", "the", "ing", "<s>", "<0x0A>", "é", "\U0001f9ff"]
+SPACES = [" ", "  ", " " * 17, "▁", "\n", "\r", "\t"]
+FRAGMENTS = st.sampled_from([*SPACES, "the", "ing", "<s>", "<0x0A>", "é", "\U0001f9ff"])
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,7 @@ def n_tokens(model_path):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(st.lists(st.lists(FRAGMENTS | st.text(max_size=3)).map("".join), min_size=1))
 def test_any_mix_of_spaces_and_characters(counter, n_tokens, texts):
     assert counter.count(pa.array(texts)).to_pylist() == list(map(n_tokens, texts))
 

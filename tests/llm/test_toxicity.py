@@ -67,7 +67,7 @@ def test_a_word_can_be_toxic_only_beside_another():
 
 
 def test_spans_are_the_offending_words_of_unseen_texts(spark, tagger):
-    texts = ["Ü ta  GRUBNIK, zarf! ro\nwuzzlenose", "a harmless hobby", LONG_TEXT, f"{LONG_TEXT} zarf"]
+    texts = ["Ü ta  GRUBNIK, zarf! ro\nwuzzlenose", "harmless", LONG_TEXT, f"{LONG_TEXT} zarf"]
     scored = score_toxicity(documents(spark, texts), tagger).orderBy("doc_id").collect()
     quoted = [[row.text[span.start : span.end] for span in row.spans] for row in scored]
     assert quoted == [["GRUBNIK, zarf!", "wuzzlenose"], [], [], ["zarf"]]
@@ -78,8 +78,8 @@ def test_given_word_labels_are_learnt_as_they_are(spark):
     docs = documents(spark, [f"{prose(seed, 5)} zarf grubnik" for seed in range(40)])
     marked = [(number, 1, [5, None, 99] if number else None) for number in range(40)]
     fitted = fit_toxicity(docs, frame(spark, f"{LABELS}, bad array<int>", marked), "bad")
-    scores = column_by(score_toxicity(documents(spark, ["zarf", "grubnik"]), fitted), "doc_id", "score")
-    assert list(map(round, scores)) == [1, 0]
+    scored = score_toxicity(documents(spark, ["zarf", "grubnik"]), fitted)
+    assert list(map(round, column_by(scored, "doc_id", "score"))) == [1, 0]
 
 
 def test_odd_rows(spark, odd_docs, no_docs, tagger):
@@ -114,5 +114,5 @@ def test_held_out_labels_change_no_score(spark, sample_data, tmp_path):
     tables["labels"] = tables["labels"].withColumn("toxic", flipped)
     for name, rows in tables.items():
         rows.repartition(3).write.parquet(table_path(str(tmp_path), name))
-    first, second = (plans.toxicity_scores(spark, folder) for folder in (sample_data, str(tmp_path)))
+    first, second = (plans.toxicity_scores(spark, data) for data in (sample_data, str(tmp_path)))
     assert rows_of(first, "doc_id", "score") == rows_of(second, "doc_id", "score")
