@@ -13,10 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.config import TOTAL_LAG_STEPS, TRIGGER_INTERVAL
+from tickflow.functions.labels import label
 from tickflow.functions.numbers import is_finite
 from tickflow.functions.times import DAY, MINUTE, floor_to
 from tickflow.operators.progress import batches, consumer_lag, total_lag
-from tickflow.operators.samples import MEMORY_BYTES, container_readings, cpu_usage
+from tickflow.operators.samples import (
+    LAG,
+    MEMORY_BYTES,
+    PROCESSED_RATE,
+    container_readings,
+    cpu_usage,
+    readings,
+)
 from tickflow.operators.series import Series
 
 # For each signal, the least spread that its baseline is given. Without one, any flicker of a
@@ -48,34 +56,59 @@ def health_signals(progress: DataFrame, samples: DataFrame) -> DataFrame:
         F.col("duration_ms").cast("double").alias("batch_duration_ms"),
     )
     lag = total_lag(consumer_lag(progress))
-    cpu, memory = cpu_usage(samples, ".*"), container_readings(samples, MEMORY_BYTES)
-    parts = [
+    return _by_minute(
         reports.unpivot(["consumer", "ts"], None, "signal", "value"),
         lag.select("consumer", "batch_time", F.lit("lag"), F.col("total_lag").cast("double")),
+        *_container_signals(samples),
+    ).join(progress.select("consumer").distinct(), "consumer")
+
+
+def sampled_signals(samples: DataFrame) -> DataFrame:
+    """The same signals from samples alone, whose gauges name their consumer as `instance`.
+
+    Partitions are sampled at different instants, so a minute's lag is the sum of their means.
+    """
+    consumer = label("instance").alias("consumer")
+    lag, rate = (readings(samples, metric, consumer=consumer) for metric in (LAG, PROCESSED_RATE))
+    total = (
+        lag.groupBy("consumer", floor_to("ts", MINUTE).alias("ts"), "series")
+        .agg(F.avg("value").alias("value"))
+        .groupBy("consumer", "ts")
+        .agg(F.lit("lag").alias("signal"), F.sum("value").alias("value"))
+    )
+    rates = rate.select("consumer", "ts", F.lit("processed_rate"), "value")
+    gauges = samples.where(F.col("metric").isin(LAG, PROCESSED_RATE))
+    consumers = gauges.select(consumer).distinct()
+    return _by_minute(total, rates, *_container_signals(samples)).join(consumers, "consumer")
+
+
+def _container_signals(samples: DataFrame) -> list[DataFrame]:
+    cpu, memory = cpu_usage(samples, ".*"), container_readings(samples, MEMORY_BYTES)
+    return [
         cpu.select("container", "ts", F.lit("cpu_cores"), "rate"),
         memory.select("container", "ts", F.lit("memory_bytes"), "value"),
     ]
+
+
+def _by_minute(*parts: DataFrame) -> DataFrame:
+    """The means of parts that each have a consumer, a time, a signal and a value, in that order."""
     return (
         reduce(DataFrame.union, parts)
         .where(is_finite("value"))
         .groupBy("consumer", "signal", floor_to("ts", MINUTE).alias("minute_start"))
         .agg(F.avg("value").alias("value"))
-        .join(progress.select("consumer").distinct(), "consumer")
     )
 
 
 def baselines(signals: DataFrame, min_minutes: int = 10) -> DataFrame:
-    """Each consumer's `normal` and `spread` of a signal, from percentiles, to resist outliers."""
+    """Each consumer's `normal` and `spread` of a signal, from percentiles, to resist outliers.
+
+    A signal with fewer than `min_minutes` has no spread.
+    """
     low, median, high = (F.percentile_approx("value", [0.1, 0.5, 0.9])[i] for i in range(3))
-    return (
-        signals.groupBy("consumer", "signal")
-        .agg(
-            F.count("*").alias("n"),
-            median.alias("normal"),
-            F.greatest((high - low) / _NORMAL_RANGE, _by_signal(_LEAST_SPREAD)).alias("spread"),
-        )
-        .where(F.col("n") >= min_minutes)
-        .drop("n")
+    spread = F.greatest((high - low) / _NORMAL_RANGE, _by_signal(_LEAST_SPREAD))
+    return signals.groupBy("consumer", "signal").agg(
+        median.alias("normal"), F.when(F.count("*") >= min_minutes, spread).alias("spread")
     )
 
 
@@ -84,12 +117,14 @@ def unusual_periods(
 ) -> DataFrame:
     """The runs of minutes in which a signal is `limit` spreads or more above or below its normal.
 
-    `missed_by_thresholds` tells that no fixed limit would have shown the period.
+    `missed_by_thresholds` tells that no fixed limit would have shown the period. A signal without
+    a spread isn't passed as healthy: its minutes are listed as `unjudged`, without a score.
     """
     score = (F.col("value") - F.col("normal")) / F.col("spread")
+    unjudged = F.when(score.isNull(), "unjudged")
     scored = signals.join(normals, ["consumer", "signal"]).withColumns(
         {
-            "direction": F.when(score >= limit, "high").when(score <= -limit, "low"),
+            "direction": unjudged.when(score >= limit, "high").when(score <= -limit, "low"),
             "worst": F.struct(F.abs(score).alias("score"), "value", "normal"),
             "is_over_limit": F.coalesce(F.col("value") >= _by_signal(_FIXED_LIMITS), F.lit(False)),
         }

@@ -16,18 +16,8 @@ from tickflow.functions.numbers import varies
 from tickflow.functions.times import MINUTE
 from tickflow.operators.market import MIN_MINUTES
 from tickflow.operators.series import Series
-from tickflow.schemas import BIGINT, DOUBLE, INT, TEXT, TableSpec, struct_of
-from tickflow.sources.tables import no_rows
 from tickflow.sources.workspace import Workspace
 
-FACTOR_LOADINGS = TableSpec(
-    "factor_loadings",
-    struct_of(
-        id=TEXT, factor=INT, loading=DOUBLE, factor_share=DOUBLE, n_minutes=BIGINT, r_squared=DOUBLE
-    ),
-    ("id", "factor"),
-)
-
 _NUMBERING_SLICES = 4096
 # To ALS an asset is a user and a minute an item. Its 32-bit numbers last for 4,000 years.
 _ITEM_NUMBERS = 2**31
@@ -41,15 +31,18 @@ def factor_loadings(
     shrinkage: float = 0.1,
     n_sweeps: int = 10,
 ) -> DataFrame:
-    """One row for each asset and factor; assets with too few or constant returns have none.
+    """One row for each asset and factor.
 
     Returns are standardised, and the factors are uncorrelated with variance 1, strongest first.
     So a `loading` is close to the asset's correlation with the factor. `factor_share` is the mean
     squared loading on the factor, and `r_squared` how much of the asset all factors explain.
+    An asset with too few or constant returns has nulls for them, and `is_fitted` false. Null
+    returns, which stand for bad quotes, are passed over and counted in `n_excluded`.
     """
     returns = workspace.keep(returns)
     moments = returns.groupBy("id").agg(
-        F.count("*").alias("n_minutes"),
+        F.count("ret").alias("n_minutes"),
+        F.count_if(F.isnull("ret")).alias("n_excluded"),
         F.avg("ret").alias("mean"),
         F.when(varies("ret"), F.stddev_pop("ret")).alias("spread"),
     )
@@ -57,18 +50,28 @@ def factor_loadings(
     assets = _indexed(moments.where(is_usable), "id")
     minute = F.floor(F.unix_seconds("minute_start") / MINUTE.total_seconds())
     cells = workspace.keep(
-        returns.join(assets, "id").select(
+        returns.dropna(subset="ret").join(assets, "id").select(
             "id",
             F.col("index").alias("user"),
             (minute % _ITEM_NUMBERS).alias("item"),
             ((F.col("ret") - F.col("mean")) / F.col("spread")).alias("z"),
         )
     )
+    fits = _factorise(cells, n_factors, shrinkage, n_sweeps)
+    factors = moments.withColumn("factor", F.explode(F.sequence(F.lit(1), F.lit(n_factors))))
+    return factors.join(fits, ["id", "factor"], "left").select(
+        *fits.columns, "n_minutes", "n_excluded", F.isnotnull("loading").alias("is_fitted")
+    )
+
+
+def _factorise(cells: DataFrame, n_factors: int, shrinkage: float, n_sweeps: int) -> DataFrame:
+    """Each fitted asset's `loading` on each `factor`, the `factor_share` and its `r_squared`."""
+    measures = ("loading", "factor_share", "r_squared")
     if cells.isEmpty():
-        return no_rows(workspace.spark, FACTOR_LOADINGS)
+        return cells.select("id", F.lit(0), "z", "z", "z").toDF("id", "factor", *measures)
 
     als = ALS(rank=n_factors, maxIter=n_sweeps, regParam=shrinkage, ratingCol="z", seed=0)
-    model = als.setNumBlocks(workspace.spark.sparkContext.defaultParallelism).fit(cells)
+    model = als.setNumBlocks(cells.sparkSession.sparkContext.defaultParallelism).fit(cells)
     exposures = model.userFactors.toDF("user", "exposure")
     moves = model.itemFactors.toDF("item", "move")
     rotation, shares = _principal_rotation(
@@ -83,7 +86,7 @@ def factor_loadings(
         cells.join(exposures, "user")
         .join(moves, "item")
         .groupBy("id", "exposure")
-        .agg(F.count("*").alias("n_minutes"), (1 - F.avg(residual * residual)).alias("r_squared"))
+        .agg((1 - F.avg(residual * residual)).alias("r_squared"))
     )
     factors = (
         F.struct(
@@ -93,7 +96,7 @@ def factor_loadings(
         )
         for i in range(n_factors)
     )
-    return fits.select("*", F.inline(F.array(*factors))).select(FACTOR_LOADINGS.columns)
+    return fits.select("*", F.inline(F.array(*factors))).select("id", "factor", *measures)
 
 
 def _indexed(rows: DataFrame, key: str) -> DataFrame:

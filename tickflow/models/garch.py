@@ -4,68 +4,75 @@ The long-run variance is fixed at the asset's mean squared return. The model's v
 blend of that and an exponential average of squared returns, which leaves two bounded parameters:
 the average's `weight` in the blend, alpha / (1 - beta), and its `memory`, -ln(1 - beta).
 
-They are fitted by Gaussian likelihood on a grid that zooms in on the best point. The recursion
-starts afresh each day, so the likelihood is a sum over days: tasks score single days of an asset,
-and no task holds an asset's history.
+They are fitted by Gaussian likelihood on a grid that zooms in on the best point. The average is
+linear, so each day is first reduced to what it contributes, which settles the average that every
+day starts from. The likelihood is then a sum over days: tasks score single days of an asset, none
+holds an asset's history, and the result is that of one unbroken recursion.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import DAY, floor_to
+from tickflow.functions.times import DAY, MINUTE, floor_to
+from tickflow.session import ship_package
 from tickflow.sources.workspace import Workspace
 
-# Ship the scoring functions with the task, so that executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MIN_RETURNS = 30
 
 _MAX_WEIGHT = 0.99
 _MAX_MEMORY = 5.0
 _GRID = np.linspace(-1, 1, 7)
+_N_ZOOMS = 4
+# Each zoom narrows the grid to a third. These are all the memories that it can come to.
+_MEMORIES = np.linspace(0, _MAX_MEMORY, 2 * 3**_N_ZOOMS + 1)
+_DECAYS = 1 - np.exp(-_MEMORIES)
 _SCORES = "id string, day long, point int, weight double, memory double, loss double, next double"
 
 
 def fit_garch(
-    returns: DataFrame, workspace: Workspace, min_returns: int = MIN_RETURNS, n_zooms: int = 4
+    returns: DataFrame, workspace: Workspace, min_returns: int = MIN_RETURNS
 ) -> DataFrame:
     """Each asset's parameters, long-run volatility, and volatility for the minute after its last.
 
     An asset with too few returns, or only zeros, gets a constant variance and `is_fitted` false.
-    `likelihood_gain` is the log-likelihood above that of a constant variance.
+    `likelihood_gain` is the log-likelihood above that of a constant variance. Null returns, which
+    stand for bad quotes, are passed over and counted in `n_excluded`.
     """
+    ship_package(workspace.spark)
+    in_order = F.sort_array(F.collect_list(F.struct("minute_start", "ret")))["ret"]
     square = F.col("ret") * F.col("ret")
     days = workspace.keep(
         returns.groupBy("id", F.unix_seconds(floor_to("minute_start", DAY)).alias("day")).agg(
-            F.sort_array(F.collect_list(F.struct("minute_start", "ret")))["ret"].alias("returns"),
-            F.count("*").alias("n"),
+            F.array_compact(in_order).alias("returns"),
+            F.count("ret").alias("n"),
+            F.count_if(F.isnull("ret")).alias("n_excluded"),
             F.sum(square).alias("squares"),
             F.max("minute_start").alias("last_minute"),
         )
     )
     assets = days.groupBy("id").agg(
         F.sum("n").alias("n_returns"),
+        F.sum("n_excluded").alias("n_excluded"),
         F.max("last_minute").alias("last_minute"),
         (F.sum("squares") / F.sum("n")).alias("variance"),
     )
     fittable = assets.where((F.col("n_returns") >= min_returns) & (F.col("variance") > 0))
     # Scoring is heavy for its few bytes, so the partitions are fixed and not sized by Spark.
     n_tasks = workspace.spark.sparkContext.defaultParallelism
-    samples = days.select("id", "day", "returns").join(fittable.select("id", "variance"), "id")
+    filled = days.where(F.col("n") > 0).select("id", "day", "n", "returns")
+    samples = workspace.keep(_with_starts(filled.join(fittable.select("id", "variance"), "id")))
 
     best = fittable.select(
         "id", F.lit(_MAX_WEIGHT / 2).alias("weight"), F.lit(_MAX_MEMORY / 2).alias("memory")
     )
-    for zoom in range(n_zooms):
+    for zoom in range(_N_ZOOMS):
         radius = 0.5 * (_GRID[1] - _GRID[0]) ** zoom
         best = (
             samples.join(best.select("id", "weight", "memory"), "id")
@@ -84,6 +91,7 @@ def fit_garch(
     return assets.join(best, "id", "left").select(
         "id",
         "n_returns",
+        "n_excluded",
         "last_minute",
         F.col("loss").isNotNull().alias("is_fitted"),
         (variance * (1 - weight) * (1 - beta)).alias("omega"),
@@ -95,6 +103,31 @@ def fit_garch(
     )
 
 
+def _with_starts(days: DataFrame) -> DataFrame:
+    """Add `starts`: for each of `_MEMORIES`, the average as the days before leave it."""
+
+    def contributions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        by_age = (1 - _DECAYS) * _DECAYS ** np.arange(DAY // MINUTE)[:, None]
+        for batch in batches:
+            added = [returns[::-1] ** 2 @ by_age[: len(returns)] for returns in batch["returns"]]
+            yield batch.drop(columns="returns").assign(added=pd.Series(added, dtype=object))
+
+    def hand_on(summaries: pd.DataFrame) -> pd.DataFrame:
+        ordered, starts = summaries.sort_values("day"), [np.ones(len(_DECAYS))]
+        for day in ordered.itertuples():
+            starts.append(starts[-1] * _DECAYS**day.n + day.added / day.variance)
+        return ordered[["id", "day"]].assign(starts=starts[:-1])
+
+    starts = (
+        days.mapInPandas(
+            contributions, "id string, day long, n long, variance double, added array<double>"
+        )
+        .groupBy("id")
+        .applyInPandas(hand_on, "id string, day long, starts array<double>")
+    )
+    return days.join(starts, ["id", "day"])
+
+
 def _score_days(batches: Iterator[pd.DataFrame], radius: float) -> Iterator[pd.DataFrame]:
     """Each day's `_SCORES` at every grid point around its asset's best point so far."""
     for days in batches:
@@ -118,11 +151,13 @@ def _score_grid(days: pd.DataFrame, radius: float) -> Iterator[dict[str, np.ndar
     starts = np.cumsum(lengths) - lengths
     squares = np.concatenate(days["returns"].to_list()) ** 2
     squares /= np.repeat(days["variance"].to_numpy(), lengths)
+    handed_on = np.stack(days["starts"])
     for memory_step in _GRID * radius * _MAX_MEMORY:
         memory = np.clip(days["memory"].to_numpy() + memory_step, 0, _MAX_MEMORY)
-        after = _decayed_means(squares, np.repeat(1 - np.exp(-memory), lengths), starts)
+        initial = handed_on[np.arange(len(days)), np.rint(memory / _MEMORIES[1]).astype(int)]
+        after = _decayed_means(squares, np.repeat(1 - np.exp(-memory), lengths), starts, initial)
         expected = np.roll(after, 1)
-        expected[starts] = 1
+        expected[starts] = initial
         for weight_step in _GRID * radius * _MAX_WEIGHT:
             weight = np.clip(days["weight"].to_numpy() + weight_step, 0, _MAX_WEIGHT)
             variance = 1 + np.repeat(weight, lengths) * (expected - 1)
@@ -134,13 +169,15 @@ def _score_grid(days: pd.DataFrame, radius: float) -> Iterator[dict[str, np.ndar
             }
 
 
-def _decayed_means(values: np.ndarray, decay: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """`m = decay * m + (1 - decay) * value` after each value, from `m = 1` at each start.
+def _decayed_means(
+    values: np.ndarray, decay: np.ndarray, starts: np.ndarray, initial: np.ndarray
+) -> np.ndarray:
+    """`m = decay * m + (1 - decay) * value` after each value, from `initial` at each start.
 
     Each step doubles how far back every position has looked, so a day takes eleven array passes.
     """
     means, carry = (1 - decay) * values, decay.copy()
-    means[starts] += carry[starts]
+    means[starts] += carry[starts] * initial
     carry[starts] = 0
     reach = 1
     while carry.any():

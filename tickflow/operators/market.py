@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import correlation, is_positive_finite, slope
@@ -16,7 +16,8 @@ MAX_RETURN = 0.1
 MIN_MINUTES = 10
 
 _SLICES_PER_DOUBLING = 4
-_WATCHLIST_SHARDS = 2**4
+# With about how many others an asset is paired under one key of a join.
+PARTNERS_PER_KEY = 256
 
 
 def minute_returns(prices: DataFrame, *carried: str) -> DataFrame:
@@ -48,6 +49,11 @@ def plausible(returns: DataFrame, limit: float = MAX_RETURN) -> DataFrame:
     return returns.where(F.abs("ret") <= limit)
 
 
+def blank_implausible(returns: DataFrame, limit: float = MAX_RETURN) -> DataFrame:
+    """All returns, with null for those that are bad quotes, so that they can still be counted."""
+    return returns.withColumn("ret", F.when(F.abs("ret") <= limit, F.col("ret")))
+
+
 def cap_shares(observations: DataFrame) -> DataFrame:
     """Each asset's hourly share of the total market cap, its rank, and the places it gained.
 
@@ -123,7 +129,8 @@ def paired_returns(returns: DataFrame, lists: DataFrame, min_minutes: int) -> Da
 
     Only assets that share a list are ever compared, and only those with enough returns. A pair is
     formed once, however many lists hold it, and its returns meet as one array for each hour and
-    not as one row for each minute.
+    not as one row for each minute. An asset with many partners, such as the flagship, is split into
+    as many parts as they need, so no key of a join gets the whole market.
     """
     by_minute = F.map_from_entries(F.collect_list(F.struct("minute", "ret")))
     hours = (
@@ -140,11 +147,16 @@ def paired_returns(returns: DataFrame, lists: DataFrame, min_minutes: int) -> Da
         for side in ("sparse", "dense")
     )
     counts = hours.groupBy("id").agg(F.sum(F.size("returns")).alias("n"))
-    members = lists.join(counts.where(F.col("n") >= min_minutes), "id")
+    sized = lists.withColumn("list_size", F.count("*").over(Window.partitionBy("producer_id")))
+    splits = sized.groupBy("id").agg(_n_parts(F.sum("list_size")).alias("n_parts"))
+    members = sized.join(counts.where(F.col("n") >= min_minutes), "id").join(splits, "id")
+    dense_parts = dense.join(splits.toDF("dense", "n_parts"), "dense").select(
+        *dense.columns, _every_part(F.col("n_parts")).alias("part")
+    )
     minutes = (
         _listed_together(members)
         .join(sparse, "sparse")
-        .join(dense, ["dense", "hour"])
+        .join(dense_parts, ["dense", "hour", "part"])
         .select("*", F.explode("sparse_returns").alias("minute", "sparse_ret"))
         .withColumn("dense_ret", F.try_element_at("dense_returns", F.col("minute")))
         .where(F.col("dense_ret").isNotNull())
@@ -161,21 +173,30 @@ def paired_returns(returns: DataFrame, lists: DataFrame, min_minutes: int) -> Da
 def _listed_together(members: DataFrame) -> DataFrame:
     """The distinct pairs of assets on one list, the one with the smaller `n` as `sparse`.
 
-    Each list is cut into shards, so that a very long one is paired up by many tasks.
+    A long list is cut into shards and paired up by many tasks; a short one isn't copied. `part`
+    names the part of the `dense` asset that the pair goes to.
     """
-    asset = F.struct("n", "id")
-    own_shard = F.hash("id").bitwiseAND(_WATCHLIST_SHARDS - 1)
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(_WATCHLIST_SHARDS - 1)))
+    asset, n_shards = F.struct("n", "id", "n_parts"), _n_parts(F.col("list_size"))
+    own_shard, every_shard = F.pmod(F.xxhash64("id"), n_shards), _every_part(n_shards)
     left = members.select("producer_id", asset.alias("left"), own_shard.alias("shard"))
     right = members.select("producer_id", asset.alias("right"), every_shard.alias("shard"))
+    part = F.pmod(F.hash("left.id"), F.col("right.n_parts")).alias("part")
     return (
         left.join(right, ["producer_id", "shard"])
         .where(F.col("left") < F.col("right"))
-        .select(F.col("left.id").alias("sparse"), F.col("right.id").alias("dense"))
+        .select(F.col("left.id").alias("sparse"), F.col("right.id").alias("dense"), part)
         .distinct()
     )
 
 
+def _n_parts(n_partners: Column) -> Column:
+    return F.ceil(n_partners / PARTNERS_PER_KEY)
+
+
+def _every_part(n_parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_parts - 1))
+
+
 def correlations(returns: DataFrame, lists: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFrame:
     """Pearson's correlation of the returns of assets that share a watch list."""
     return (

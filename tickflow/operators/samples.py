@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.config import COMPUTE_CONTAINERS, DASHBOARD_RANGE, RATE_SPAN, TOTAL_LAG_STEPS
@@ -17,7 +17,7 @@ from tickflow.functions.labels import label, label_matches, label_set, series_na
 from tickflow.functions.levels import threshold_level
 from tickflow.functions.numbers import is_finite
 from tickflow.functions.times import MINUTE, ceil_to, floor_to, micros, seconds_between
-from tickflow.operators.series import Series, named, overlapped, own_rows, so_far
+from tickflow.operators.series import Series, named, overlapped, own_rows
 
 # Metric names, as the streaming consumers, the topic exporter and the containers expose them.
 LAG = "spark_kafka_lag"
@@ -62,26 +62,14 @@ def counter_rate(counters: DataFrame, over: timedelta = RATE_SPAN) -> DataFrame:
     A drop is a restart from zero. The rate is null below two readings and isn't extrapolated.
     """
     rows, window = overlapped(counters, ["series"], "ts", max(_SLICE_WIDTH, 10 * over), back=over)
-    value, previous = F.col("value"), F.lag("value").over(window)
-    steps = rows.withColumn("_step", F.when(value < previous, value).otherwise(value - previous))
-    # Infinite steps are counted and not summed, or they would spoil every later total.
-    finite_step = F.when(is_finite("_step"), F.col("_step")).otherwise(0.0)
-    totals = steps.withColumns(
-        {
-            "_total": F.sum(finite_step).over(so_far(window)),
-            "_n_infinite": F.count_if(~is_finite("_step")).over(so_far(window)),
-        }
-    )
-
-    # Read backwards, the span's first reading is the last row of a frame that only ever grows,
-    # which takes one pass where a sliding frame would rescan the span for every row.
-    backwards = window.orderBy(F.unix_micros("ts").desc())
-    to_span_start = backwards.rangeBetween(Window.unboundedPreceding, micros(over))
-    first = F.last(F.struct("ts", "_total", "_n_infinite")).over(to_span_start)
-    is_infinite = F.col("_n_infinite") > F.col("_first._n_infinite")
-    growth = F.when(is_infinite, math.inf).otherwise(F.col("_total") - F.col("_first._total"))
-    rate = F.try_divide(growth, seconds_between("ts", "_first.ts")).alias("rate")
-    return own_rows(totals.withColumn("_first", first)).select(*counters.columns, rate)
+    value, following = F.col("value"), F.lead("value").over(window)
+    step = F.when(following < value, following).otherwise(following - value)
+    # Each reading holds the step to the next, so the span's earlier readings hold just its steps.
+    earlier = window.rangeBetween(-micros(over), -1)
+    growth = F.sum(F.when(is_finite("_step"), F.col("_step")).otherwise(math.inf)).over(earlier)
+    rate = F.try_divide(growth, seconds_between("ts", F.min("ts").over(earlier)))
+    rated = rows.withColumn("_step", step).withColumn("rate", rate)
+    return own_rows(rated).select(*counters.columns, "rate")
 
 
 def topic_throughput(samples: DataFrame, over: timedelta = RATE_SPAN) -> DataFrame:

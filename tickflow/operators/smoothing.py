@@ -19,57 +19,75 @@ from tickflow.operators.series import asset_series, named, so_far
 
 EMA_SPANS = {"ema_fast": 5, "ema_slow": 120}
 
-# A weight of e^-746 or less is exactly 0 as a double, so no block is felt beyond that decay.
-_LOG_UNDERFLOW = 746
-# Weights within one block differ by at most e^420, which leaves room for any real price.
-_LOG_BLOCK_RANGE = 420
+_BLOCK_DOUBLINGS = 11
+_BLOCK_ROWS = 2**_BLOCK_DOUBLINGS
+# A decay of e^-1455 takes the greatest double to 0, so no block is felt beyond that.
+_LOG_DOUBLE_RANGE = 1455
 
 
 def exponential_averages(
     prices: DataFrame, spans: Mapping[str, int] = EMA_SPANS, slice_width: timedelta = HOUR
 ) -> DataFrame:
-    """Add one average for each span. It starts at the first price, and `a` is 2 / (span + 1)."""
+    """Add one average for each span. It starts at the first price, and `a` is 2 / (span + 1).
+
+    No weight is ever above 1, so no price is too large or too small. An average that rounding would
+    take outside the range of the prices so far is held to that range.
+    """
     if min(spans.values()) < 2:
         raise ValueError("an exponential average needs a span of at least 2")
     decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
-    length = int(_LOG_BLOCK_RANGE / -math.log(min(decays.values())))
-    reach = math.ceil(_LOG_UNDERFLOW / (length * -math.log(max(decays.values()))))
-
-    number = F.col("_number") - 1
-    rows = (
-        asset_series(slice_width)
-        .numbered(prices, "_number")
-        .withColumns({"_block": F.floor(number / length), "_place": number % length})
-    )
+    reach = math.ceil(_LOG_DOUBLE_RANGE / (_BLOCK_ROWS * -math.log(max(decays.values()))))
+    local = _within_blocks(asset_series(slice_width).numbered(prices, "_number"), decays)
 
-    def weight(decay: float, place: Column) -> Column:
-        """A row's weight in its block, relative to the block's middle."""
-        return F.pow(F.lit(decay), length // 2 - place)
-
-    def weighted_price(decay: float) -> Column:
-        share = F.when(number == 0, 1.0).otherwise(1 - decay)
-        return F.col("price") * share * weight(decay, F.col("_place"))
-
-    in_block = so_far(Window.partitionBy("_block", "id").orderBy("_place"))
-    local = rows.withColumns(
-        {
-            name: F.sum(weighted_price(decay)).over(in_block) / weight(decay, F.col("_place"))
-            for name, decay in decays.items()
-        }
-    )
+    rows_between = (F.col("_ahead") - 1) * _BLOCK_ROWS
     handed_on = {
-        f"_start_{name}": F.sum(F.col(name) * F.pow(F.lit(decay), (F.col("_ahead") - 1) * length))
+        f"_start_{name}": F.sum(_decayed(F.col(name), decay, rows_between))
         for name, decay in decays.items()
     }
     starts = (
-        local.where(F.col("_place") == length - 1)
+        local.where(F.col("_place") == _BLOCK_ROWS - 1)
         .withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(reach))))
         .groupBy((F.col("_block") + F.col("_ahead")).alias("_block"), "id")
-        .agg(*named(handed_on))
+        .agg(*named({**handed_on, "_low_before": F.min("_low"), "_high_before": F.max("_high")}))
     )
-    averages = {
-        name: F.col(name)
-        + F.coalesce(f"_start_{name}", F.lit(0.0)) * F.pow(F.lit(decay), F.col("_place") + 1)
+
+    def average(name: str) -> Column:
+        start = F.coalesce(f"_start_{name}", F.lit(0.0))
+        total = F.col(name) + _decayed(start, decays[name], F.col("_place") + 1)
+        low, high = F.least("_low", "_low_before"), F.greatest("_high", "_high_before")
+        return F.least(F.greatest(total, low), high).alias(name)
+
+    started = local.join(starts, ["_block", "id"], "left")
+    return started.select(*prices.columns, *map(average, spans))
+
+
+def _within_blocks(numbered: DataFrame, decays: Mapping[str, float]) -> DataFrame:
+    """What a row's own block contributes to each average, and the range of its prices so far.
+
+    Each step doubles how far back a row has looked. All steps share one shuffle and one sort.
+    """
+    number = F.col("_number") - 1
+    block = Window.partitionBy("_block", "id").orderBy("_place")
+    shares = {
+        name: F.col("price") * F.when(number == 0, 1.0).otherwise(1 - decay)
         for name, decay in decays.items()
     }
-    return local.join(starts, ["_block", "id"], "left").select(*prices.columns, *named(averages))
+    rows = numbered.withColumns(
+        {"_block": F.floor(number / _BLOCK_ROWS), "_place": number % _BLOCK_ROWS, **shares}
+    ).withColumns(
+        {"_low": F.min("price").over(so_far(block)), "_high": F.max("price").over(so_far(block))}
+    )
+    for back in (2**step for step in range(_BLOCK_DOUBLINGS)):
+        rows = rows.withColumns(
+            {
+                name: F.col(name) + _decayed(F.lag(name, back, 0.0).over(block), decay, F.lit(back))
+                for name, decay in decays.items()
+            }
+        )
+    return rows
+
+
+def _decayed(value: Column, decay: float, n_rows: Column) -> Column:
+    """In two halves, since the whole weight can be too small for a double when the result isn't."""
+    half = F.pow(F.lit(decay), n_rows / 2)
+    return value * half * half

@@ -66,9 +66,10 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's GARCH(1,1) parameters, and its volatility for the next minute.
 
-    Large moves come in clusters, which a volatility over five ticks can't foresee.
+    Large moves come in clusters, which a volatility over five ticks can't foresee. Returns beyond
+    10% are taken for bad quotes, left out, and counted.
     """
-    returns = market.plausible(_returns(spark, data_dir))
+    returns = market.blank_implausible(_returns(spark, data_dir))
     return garch.fit_garch(returns, session_workspace(spark, "garch"))
 
 
@@ -76,8 +77,9 @@ def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's loadings on three common factors of minute returns.
 
     The first factor is the market as a whole. What the factors don't explain is the asset's own.
+    Returns beyond 10% are taken for bad quotes, left out, and counted.
     """
-    returns = market.plausible(_returns(spark, data_dir))
+    returns = market.blank_implausible(_returns(spark, data_dir))
     return factors.factor_loadings(returns, session_workspace(spark, "factors"))
 
 
