@@ -16,7 +16,7 @@ from tickflow.schemas import STAGED_TABLES
 _PLACES = {
     "responses": "Parquet folder of landed provider responses",
     "topic": "kafka://host:port/name, or a folder of records",
-    "failure-log": "folder for the failed polls, as JSON lines",
+    "failure-log": "folder of the table of failed polls",
     "lake": "folder of the tick lake",
     "store": "folder or JDBC URL of the serving store",
     "checkpoint": "folder in which the stream keeps its position",
@@ -42,6 +42,8 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for place in places:
             command.add_argument(f"--{place}", required=True, help=_PLACES[place])
+        if "store" in places:
+            command.add_argument("--jdbc-class", help="such as org.postgresql.Driver")
         return command
 
     for add_group in (_add_feed, _add_streams, _add_analytics, _add_upkeep):
@@ -58,7 +60,6 @@ def _add_feed(add: AddCommand) -> None:
 def _add_streams(add: AddCommand) -> None:
     ingest = add(commands.ingest, "topic", "lake", "checkpoint")
     ingest.add_argument("--lateness", type=_seconds, default=WATERMARK_DELAY, metavar="SECONDS")
-    ingest.add_argument("--remember-all", action="store_true", help="never forget an event_id")
     ingest.add_argument("--writers", type=int, help="files that a batch leaves in each day")
     ingest.add_argument("--batch-log", help="folder of a table of what each batch read")
 
@@ -79,12 +80,15 @@ def _add_streams(add: AddCommand) -> None:
 
 
 def _add_analytics(add: AddCommand) -> None:
-    refresh = _with_clock(add(commands.refresh, "lake", "store"))
+    _with_clock(add(commands.refresh, "lake", "store"))
     scheduled = _with_clock(add(commands.scheduled_run, "lake", "store", "run-log"))
     scheduled.add_argument("--since", type=_instant, help="first make the runs from this clock on")
     scheduled.add_argument("--retry-delay", type=_seconds, default=RETRY_DELAY, metavar="SECONDS")
-    for run in (refresh, scheduled):
-        run.add_argument("--id-horizon", type=_seconds, help="seconds of metadata to check ids in")
+
+    panels = add(commands.panels, "store")
+    panels.add_argument("--asset", help="by default all assets")
+    panels.add_argument("--start", type=_instant, help="first event time to show")
+    panels.add_argument("--end", type=_instant, help="first event time not to show")
 
     repair = _with_clock(add(commands.repair, "lake", "store"))
     repair.add_argument("--since", type=_instant, required=True, help="clock of the first run")
@@ -103,6 +107,9 @@ def _add_upkeep(add: AddCommand) -> None:
     add(commands.setup, "store")
     promote = add(commands.promote, "store")
     promote.add_argument("table", choices=[spec.name for spec in STAGED_TABLES])
+    widen = add(commands.widen, "topic", "lake")
+    widen.add_argument("--fields", required=True, help="with types, such as 'quote_unit string'")
+    add(commands.reconcile, "topic", "lake")
     compact = add(commands.compact, "lake")
     compact.add_argument("--before", type=date.fromisoformat, help="spare this and later days")
     expired = _with_clock(add(commands.expired, "lake"))

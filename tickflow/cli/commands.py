@@ -9,15 +9,16 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickflow import schemas
-from tickflow.config import RefreshPolicy
 from tickflow.functions.times import DAY
-from tickflow.jobs import feed, maintenance, rebuild, recurring
+from tickflow.jobs import feed, maintenance, rebuild, recovery, recurring
 from tickflow.jobs.flow import run_flow
 from tickflow.jobs.refresh import read_recent
 from tickflow.jobs.refresh import refresh as refresh_store
 from tickflow.operators.history import Schedule
+from tickflow.operators.reports import trend_panels
 from tickflow.plans import PLANS
 from tickflow.schemas import METRIC_SAMPLES, RAW_TICKS, TableSpec
 from tickflow.sources.catalog import CatalogTable
@@ -25,6 +26,7 @@ from tickflow.sources.database import DatabaseStore
 from tickflow.sources.store import ParquetStore, ServingStore
 from tickflow.sources.tables import ParquetTable
 from tickflow.sources.topics import open_topic, stream_folder
+from tickflow.sources.workspace import Workspace
 from tickflow.streaming import alerts, prices, traffic
 from tickflow.streaming.batch_log import BATCH_LOG
 from tickflow.streaming.ingest import start_bronze_upsert, start_ingest
@@ -67,7 +69,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     records = open_topic(args.topic, args.batch_limit, args.group).stream(spark)
     lake = _lake(spark, args)
     log = ParquetTable(spark, args.batch_log, BATCH_LOG) if args.batch_log else None
-    options = (args.lateness, not args.remember_all, args.writers, log)
+    options = (args.lateness, args.writers, log)
     _follow(spark, args, lambda run: start_ingest(records, lake, run, *options))
 
 
@@ -98,8 +100,7 @@ def serving_delay(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Run the analytics once, from the recent lake into the six serving tables."""
-    policy = RefreshPolicy(id_horizon=args.id_horizon)
-    refresh_store(_lake(spark, args), _store(spark, args), args.clock, policy)
+    refresh_store(_lake(spark, args), _store(spark, args), args.clock)
 
 
 def scheduled_run(spark: SparkSession, args: Namespace) -> None:
@@ -107,8 +108,13 @@ def scheduled_run(spark: SparkSession, args: Namespace) -> None:
     run_log = ParquetTable(spark, args.run_log, recurring.RUN_LOG).create()
     schedule = Schedule(args.since or args.clock, args.clock)
     lake, store = _lake(spark, args).require(), _store(spark, args)
-    policy = RefreshPolicy(id_horizon=args.id_horizon)
-    recurring.catch_up(lake, store, run_log, schedule, policy, args.retry_delay)
+    recurring.catch_up(lake, store, run_log, schedule, retry_delay=args.retry_delay)
+
+
+def panels(spark: SparkSession, args: Namespace) -> None:
+    """Show the newest points of the moving-average and volatility panels, as runs stored them."""
+    points = trend_panels(_store(spark, args)["metrics"].read(), args.asset, args.start, args.end)
+    points.orderBy(points["event_time"].desc(), "id").show(truncate=False)
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -144,15 +150,30 @@ def promote(spark: SparkSession, args: Namespace) -> None:
     _store(spark, args).promote(args.table)
 
 
+def widen(spark: SparkSession, args: Namespace) -> None:
+    """Give the lake columns for further message fields, and add the deliveries that it lacks."""
+    records, added = open_topic(args.topic).read(spark), StructType.fromDDL(args.fields)
+    recovery.widen_lake(records, _lake(spark, args), added)
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Add the deliveries that the ingest dropped as late, and account for the topic's records."""
+    records, lake = open_topic(args.topic).read(spark), _lake(spark, args).require()
+    with Workspace(spark, "reconcile") as scratch:
+        accounts = recovery.reconcile_topic(records, lake, scratch)
+        accounts.orderBy(accounts["log_date"].desc(), "kafka_partition").show(1000)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the lake's small files into large ones."""
     maintenance.compact(_lake(spark, args).require(), args.before)
 
 
 def expired(spark: SparkSession, args: Namespace) -> None:
-    """List the lake's day folders that are past their retention. Nothing is deleted."""
+    """List the lake's folders that are past their retention or were compacted. None is deleted."""
     lake = _lake(spark, args).require()
-    for folder in maintenance.expired_folders(lake, args.clock.date(), args.days * DAY):
+    old_days = maintenance.expired_folders(lake, args.clock.date(), args.days * DAY)
+    for folder in (*old_days, *lake.replaced_folders()):
         print(folder)
 
 
@@ -177,7 +198,7 @@ def _arrivals(spark: SparkSession, args: Namespace, path: str, spec: TableSpec)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> ParquetTable:
-    return ParquetTable(spark, args.lake, RAW_TICKS)
+    return ParquetTable(spark, args.lake, RAW_TICKS).as_stored()
 
 
 def _output(spark: SparkSession, args: Namespace, spec: TableSpec) -> ParquetTable:
@@ -188,4 +209,5 @@ def _store(spark: SparkSession, args: Namespace) -> ServingStore:
     if not args.store.startswith("jdbc:"):
         return ParquetStore(spark, args.store).create()
     login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    return DatabaseStore(spark, args.store, login).create()
+    connector = {"driver": args.jdbc_class} if args.jdbc_class else {}
+    return DatabaseStore(spark, args.store, login | connector).create()

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StructType
 
 from tickflow.functions.evaluation import let
 
@@ -58,7 +59,7 @@ def utf8_text(payload: Column) -> Column:
 
 def object_ddl(fields: Iterable[str], types: Mapping[str, str]) -> str:
     """The type of a JSON object. Fields without an entry in `types` are text."""
-    members = (f"{name}:{types.get(name, 'string')}" for name in fields)
+    members = (f"`{name}`:{types.get(name, 'string')}" for name in fields)
     return f"struct<{','.join(members)}>"
 
 
@@ -72,3 +73,18 @@ def json_type(value: Column) -> Column:
 def json_number(value: Column) -> Column:
     """A variant's number as a double. Any other value gives null, quoted digits included."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
+def json_as(value: Column, kind: DataType) -> Column:
+    """A variant as the given type. A mistyped number, list or object is null, at any depth."""
+    if isinstance(kind, StructType):
+        members = (
+            json_as(F.try_variant_get(value, f'$["{field.name}"]', "variant"), field.dataType)
+            for field in kind
+        )
+        return F.when(json_type(value) == "object", F.struct(*members).cast(kind))
+    if isinstance(kind, ArrayType):
+        return F.transform(value.try_cast("array<variant>"), lambda v: json_as(v, kind.elementType))
+    if isinstance(kind, IntegralType):
+        return F.when(json_number(value) % 1 == 0, value.try_cast(kind))
+    return (json_number(value) if isinstance(kind, NumericType) else value).try_cast(kind)

@@ -21,12 +21,14 @@ def parse_tick(payload: Column, untyped: Collection[str] = ()) -> Column:
     the second, slower parse that looks at each value's type.
 
     Args:
-        untyped: Text fields to keep as variants, so that their JSON type can still be checked.
+        untyped: Text fields to keep as variants, so that their JSON type can still be checked, and
+            any further fields to read as such.
     """
+    fields = dict.fromkeys((*MESSAGE_FIELDS, *untyped))
 
     def parse(number_type: str) -> Column:
         types = dict.fromkeys(untyped, "variant") | dict.fromkeys(NUMBER_FIELDS, number_type)
-        return parse_strictly(utf8_text(payload), object_ddl(MESSAGE_FIELDS, types))
+        return parse_strictly(utf8_text(payload), object_ddl(fields, types))
 
     def as_sent(message: Column) -> Column:
         return message.withField("has_bad_number", F.lit(False))

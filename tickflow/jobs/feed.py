@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,25 +11,54 @@ from pyspark.sql import functions as F
 
 from tickflow.operators.polls import failed_polls, tick_messages
 from tickflow.operators.records import check_messages
-from tickflow.schemas import RAW_TICKS, TEXT, TICK_RECORDS, TableSpec, struct_of
+from tickflow.schemas import (
+    BIGINT,
+    INT,
+    RAW_TICKS,
+    RECORD_KEY,
+    TEXT,
+    TICK_RECORDS,
+    TIME,
+    TableSpec,
+    struct_of,
+)
+from tickflow.session import side_by_side
 from tickflow.sources.tables import ParquetTable
 from tickflow.sources.topics import Topic
+from tickflow.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-CLEAN = TableSpec("clean", RAW_TICKS.schema)
+# A record's position fixes its time, and so does a poll's id. With the time in the key, a rerun
+# looks for its rows only in their own days.
+_BY_RECORD = {
+    "keys": (*RECORD_KEY, "kafka_timestamp"),
+    "partition_column": "log_date",
+    "time_column": "kafka_timestamp",
+}
+CLEAN = TableSpec("clean", RAW_TICKS.schema, **_BY_RECORD)
 QUARANTINE = TableSpec(
-    "quarantine", struct_of(**{f.name: f.dataType for f in TICK_RECORDS.schema}, reason=TEXT)
+    "quarantine",
+    struct_of(**{field.name: field.dataType for field in TICK_RECORDS.schema}, reason=TEXT),
+    **_BY_RECORD,
+)
+FAILED_POLLS = TableSpec(
+    "failed_polls",
+    struct_of(poll_id=BIGINT, producer_id=TEXT, fetched_at=TIME, status_code=INT, body=TEXT),
+    ("poll_id", "fetched_at"),
+    partition_column="poll_date",
+    time_column="fetched_at",
 )
 
 
 def publish(responses: DataFrame, topic: Topic, failure_log: str) -> None:
-    """Publish a message for each quote, and log each failed poll as a JSON line with its body."""
+    """Publish a message for each quote, and log each failed poll once in a `FAILED_POLLS` table."""
     topic.publish(tick_messages(responses))
     failures = failed_polls(responses)
     n_failed = failures.count()
     if n_failed:
-        failures.write.mode("append").json(failure_log, ignoreNullFields=False)
+        log = ParquetTable(responses.sparkSession, failure_log, FAILED_POLLS)
+        log.create().insert_new(failures, order=None)
         logger.warning("%d polls failed; statuses and bodies are in %s", n_failed, failure_log)
 
 
@@ -40,21 +70,18 @@ class Screened(NamedTuple):
 
 
 def screen(records: DataFrame, folder: str) -> Screened:
-    """Append valid records, parsed, to a clean table, and the others, as sent, to a quarantine.
+    """Add valid records, parsed, to a clean table, and the others, as sent, to a quarantine.
 
-    The tables are the two partitions of one write. So the records are parsed once, and each lands
-    in exactly one table or, if the job fails, in neither.
+    Records that either table holds already are passed over, so the job can be run again over the
+    same topic, also after a failure, and each record still lies in exactly one of them.
     """
-    is_valid = F.col("reason").isNull()
-    routed = check_messages(records).withColumns(
-        {
-            "verdict": F.when(is_valid, CLEAN.name).otherwise(QUARANTINE.name),
-            "payload": F.when(~is_valid, F.col("payload")),
-        }
-    )
-    routed.write.mode("append").partitionBy("verdict").parquet(folder)
-    spark = records.sparkSession
-    return Screened(
-        clean=ParquetTable(spark, f"{folder}/verdict={CLEAN.name}", CLEAN),
-        quarantine=ParquetTable(spark, f"{folder}/verdict={QUARANTINE.name}", QUARANTINE),
+    spark, is_valid = records.sparkSession, F.col("reason").isNull()
+    clean, quarantine = (
+        ParquetTable(spark, f"{folder}/{spec.name}", spec).create() for spec in (CLEAN, QUARANTINE)
     )
+    routed = check_messages(records).withColumn("payload", F.when(~is_valid, F.col("payload")))
+    with Workspace(spark, "screen") as scratch:
+        checked = scratch.keep(routed)
+        parts = ((clean, checked.where(is_valid)), (quarantine, checked.where(~is_valid)))
+        side_by_side(spark, [partial(table.insert_new, rows, order=None) for table, rows in parts])
+    return Screened(clean, quarantine)

@@ -52,13 +52,14 @@ def compact(
 ) -> list[Partition]:
     """Rewrite each day that would fit into fewer files, and return those days.
 
-    No day is replaced before a copy with the same row count exists, and a compaction that was
-    interrupted is made good by the next one.
+    No day is replaced before its new files are counted, and a compaction that was interrupted is
+    made good by the next one. The old files stay in the lake's `replaced_folders`.
 
     Args:
         before: Leave this and later days alone, and the rows without a day. Use it while the
             ingest is running, because a day takes one writer at a time.
     """
+    lake = lake.as_stored()
     lake.restore_interrupted()
     candidates = [day for day in lake.partitions() if before is None or is_before(day, before)]
     if not candidates:
@@ -73,8 +74,7 @@ def compact(
     if not days:
         return []
 
-    with lake.safety_copy(days) as copy:
-        lake.replace_partitions(_one_task_per_file(copy, {day: needed[day] for day in days}), days)
+    lake.rewrite(days, lambda ticks: _one_task_per_file(ticks, {day: needed[day] for day in days}))
     logger.info("compacted %d days of %s", len(days), lake.path)
     return days
 

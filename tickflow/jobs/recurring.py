@@ -8,10 +8,9 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.config import DEFAULT_POLICY, RUN_INTERVAL, RefreshPolicy
@@ -20,7 +19,8 @@ from tickflow.jobs.refresh import refresh
 from tickflow.operators.history import Schedule
 from tickflow.schemas import BIGINT, TEXT, TIME, TableSpec, struct_of
 from tickflow.session import side_by_side
-from tickflow.sources.store import ServingStore
+from tickflow.sources.heartbeats import heartbeats_of
+from tickflow.sources.store import ServingStore, ServingTable
 from tickflow.sources.tables import ParquetTable
 
 logger = logging.getLogger(__name__)
@@ -41,14 +41,29 @@ RUN_LOG = TableSpec(
 def feed_is_alive(
     lake: ParquetTable, as_of: datetime, max_silence: timedelta = RUN_INTERVAL
 ) -> bool:
-    """Whether some producer's record reached the topic lately, which needs both to be up."""
+    """Whether some producer's record reached the topic lately, which needs both to be up.
 
-    def has_heartbeat(ticks: DataFrame) -> bool:
-        is_recent = F.col("kafka_timestamp").between(as_of - max_silence, as_of)
-        return not ticks.where(is_recent & F.col("producer_id").isNotNull()).isEmpty()
+    The ingest's heartbeats tell, however old the quotes are. In a lake that something else fills,
+    the newest days do. Older days are never opened.
+    """
+    since = as_of - max_silence
+    is_recent = F.col("kafka_timestamp").between(since, as_of)
+    if not heartbeats_of(lake).read_since(since).where(is_recent).isEmpty():
+        return True
+    return not lake.read_since(since).where(is_recent & F.col("producer_id").isNotNull()).isEmpty()
 
-    # A new record can carry an old quote, so older days are searched if the newest show nothing.
-    return has_heartbeat(lake.read_since(as_of - max_silence)) or has_heartbeat(lake.read())
+
+def events_before(events: ServingTable, run_log: ParquetTable, as_of: datetime) -> int:
+    """How many events were stored before a run: the total that the run before it recorded.
+
+    The table itself is counted only by the first run of a day, and by the first after a run that
+    was missed or failed. Those take in what repairs and unfinished runs have added meanwhile.
+    """
+    same_day = run_log.read([as_of.astimezone(UTC).date().isoformat()])
+    clock = F.col("processing_time")
+    just_before = same_day.where((clock > as_of - 1.5 * RUN_INTERVAL) & (clock < as_of))
+    previous = just_before.orderBy(clock.desc()).first()
+    return events.count() if previous is None else previous.events_total
 
 
 def retry_once[T](attempt: Callable[[], T], delay: timedelta = RETRY_DELAY) -> T:
@@ -72,7 +87,8 @@ def guarded_refresh(
     """Run the analytics on what was logged by the clock, unless the feed is dead, and record it."""
     events = store["events"]
     count_recent = partial(events.count, as_of - policy.lookback)
-    checks = [partial(feed_is_alive, lake, as_of), events.count, count_recent]
+    count_stored = partial(events_before, events, run_log, as_of)
+    checks = [partial(feed_is_alive, lake, as_of), count_stored, count_recent]
     is_alive, n_stored, n_recent = side_by_side(lake.spark, checks)
     if is_alive:
         run = partial(refresh, lake, store, as_of, policy, as_logged=True)

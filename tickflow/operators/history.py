@@ -156,18 +156,23 @@ def freshness_audit(ticks: DataFrame, interval: timedelta = RUN_INTERVAL) -> Dat
 
 
 def missed_runs(
-    metadata: DataFrame, interval: timedelta = RUN_INTERVAL, late_sec: int = LATE_SEC
+    metadata: DataFrame,
+    as_of: datetime,
+    interval: timedelta = RUN_INTERVAL,
+    late_sec: int = LATE_SEC,
 ) -> DataFrame:
-    """The stretches in which runs were due but none stored a record.
+    """The stretches up to the clock in which runs were due but none stored a record.
 
     The run after a short stretch still picks everything up. `unserved_sec` is the span of event
-    time that had become too late by then, and that only a repair can store.
+    time that had become too late by then, and that only a repair can store. A stretch that is
+    still going on has no `next_run`, and is measured up to the clock.
     """
-    clocks = metadata.select(F.col("processing_time").alias("last_run")).dropna().distinct()
+    past = metadata.where(F.col("processing_time") <= as_of)
+    clocks = past.select(F.col("processing_time").alias("last_run")).distinct()
     neighbours = Series.over_time([], "last_run", DAY).windowed(
         clocks, lambda window: {"next_run": F.lead("last_run").over(window)}, ahead=1
     )
-    gap_sec = whole_seconds_between("next_run", "last_run")
+    gap_sec = whole_seconds_between(F.coalesce("next_run", F.lit(as_of)), "last_run")
     losses = {
         "n_missed": F.floor(gap_sec / interval.total_seconds() - 0.5),
         "unserved_sec": F.greatest(gap_sec - late_sec, F.lit(0)),

@@ -7,16 +7,14 @@ All of them count rows and not time: "5min" is ten observations back, however lo
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickflow.config import FRAME_ROWS, HORIZONS
 from tickflow.functions.numbers import pct_change
-from tickflow.functions.times import HOUR
 from tickflow.operators.keyed import first_per_key
-from tickflow.operators.series import asset_series
+from tickflow.operators.series import Series, asset_series
 
 Horizons = Sequence[tuple[str, int]]
 
@@ -71,10 +69,10 @@ def with_indicators(
     observations: DataFrame,
     horizons: Horizons = HORIZONS,
     n: int = FRAME_ROWS,
-    slice_width: timedelta = HOUR,
+    series: Series | None = None,
 ) -> DataFrame:
-    """Add all indicators to every observation."""
-    windowed = asset_series(slice_width).windowed(
+    """Add all indicators to every observation. By default each asset's series is cut by hour."""
+    windowed = (series or asset_series()).windowed(
         observations,
         lambda window: indicator_columns(window, horizons, n),
         back=history_rows(horizons, n),

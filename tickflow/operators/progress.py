@@ -84,6 +84,24 @@ def health_gauges(progress: DataFrame) -> DataFrame:
     return whole.unionByName(lag.drop("lag")).withColumnRenamed("batch_time", "ts")
 
 
+def batch_gauges(progress: DataFrame, gauges: DataFrame) -> DataFrame:
+    """Each batch that read records, numbered within its consumer, beside its stored gauges."""
+    names = {
+        INPUT_RATE: "input_rate",
+        PROCESSED_RATE: "processed_rate",
+        BATCH_DURATION: "duration_ms",
+    }
+    readings = (
+        gauges.groupBy("consumer", F.col("ts").alias("batch_time"))
+        .pivot("metric", list(names))
+        .max("value")
+        .withColumnsRenamed(names)
+    )
+    busy = batches(progress).select(*REPORT_KEY, "num_input_rows").where("num_input_rows > 0")
+    numbered = Series.over_time(["consumer"], "batch_time").numbered(busy, "batch_no")
+    return numbered.join(readings, list(REPORT_KEY))
+
+
 def hourly_throughput(progress: DataFrame, trigger: timedelta = TRIGGER_INTERVAL) -> DataFrame:
     """Each consumer's rows, rates and batch durations by hour, and the batches that overran."""
     reports = batches(progress).fillna(0).withColumn("hour_start", floor_to("batch_time", HOUR))

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickflow.functions.evaluation import evaluated_once
-from tickflow.functions.json_values import json_type, parse_strictly, utf8_text
+from tickflow.functions.json_values import json_as, json_type, parse_strictly, utf8_text
 from tickflow.functions.messages import parse_tick
 from tickflow.functions.times import event_date, parse_timestamp
 from tickflow.schemas import MESSAGE_FIELDS, RAW_TICKS
@@ -32,9 +33,15 @@ def read_messages(records: DataFrame) -> DataFrame:
     return _with_message(records).select(*MESSAGE_FIELDS)
 
 
-def flatten_ticks(records: DataFrame) -> DataFrame:
-    """Records as rows of the lake. A bad payload gives a row of nulls and never an error."""
-    return _with_times(_with_message(records)).select(RAW_TICKS.columns)
+def flatten_ticks(records: DataFrame, schema: StructType = RAW_TICKS.schema) -> DataFrame:
+    """Records as rows of the lake. A bad payload gives a row of nulls and never an error.
+
+    Args:
+        schema: The lake's columns. Any beyond the usual ones come from message fields of that name.
+    """
+    added = {field.name: field.dataType for field in schema if field.name not in RAW_TICKS.columns}
+    typed = {name: json_as(F.col(name), kind) for name, kind in added.items()}
+    return _with_times(_with_message(records, tuple(added))).withColumns(typed).select(schema.names)
 
 
 def check_messages(records: DataFrame) -> DataFrame:
@@ -101,6 +108,16 @@ def schema_drift(records: DataFrame) -> DataFrame:
     )
 
 
+def newer_field_usage(ticks: DataFrame) -> DataFrame:
+    """By day, producer and `quote_unit`: the rows, the priced and traced ones, and their hops."""
+    return ticks.groupBy("event_date", "producer_id", "quote_unit").agg(
+        F.count("*").alias("n_rows"),
+        F.count("current_price").alias("n_priced"),
+        F.count("trace").alias("n_traced"),
+        F.sum(F.coalesce(F.array_size("trace.hops"), F.lit(0))).alias("n_hops"),
+    )
+
+
 def _with_message(records: DataFrame, untyped: tuple[str, ...] = ()) -> DataFrame:
     message = evaluated_once(parse_tick(F.col("payload"), untyped))
     return records.withColumn("message", message).select("*", "message.*")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import HOUR, floor_multiple, micros
-from tickflow.operators.keyed import joinable
+from tickflow.operators.keyed import first_per_key, joinable
 
 SLICE = "_slice"
 _IS_OWN = "_is_own"
@@ -81,6 +81,18 @@ class Series:
         """The rows with their slice."""
         return rows.withColumn(SLICE, self.slice_of)
 
+    def without_ties(self, rows: DataFrame, preference: Sequence[str]) -> tuple[DataFrame, Series]:
+        """Of the rows that tie in a series' order, the least by `preference`, nulls last.
+
+        Also returns the series as these rows have it, whose windows need no shuffle or sort of
+        their own. Tied rows meet in their slice's task before they are thinned, so this suits
+        narrow slices of a short span, and `keyed.first_per_key` a whole history.
+        """
+        slice_key = [SLICE, *self.keys]
+        gathered = self.sliced(rows).repartition(*slice_key)
+        first = first_per_key(gathered, [*slice_key, *self.order], preference)
+        return first, Series(self.keys, self.order, F.col(SLICE))
+
     def windowed(
         self,
         rows: DataFrame,
@@ -92,16 +104,21 @@ class Series:
 
         A row whose frame lies inside its slice is finished there. The others lie near a slice's
         edge, and so does every row that they look at; a second window over only the edge rows of
-        the series finishes them. Both branches read the same shuffle.
+        the series finishes them. Both branches read the same shuffle, and a slice that is too short
+        to finish any row takes only the second.
         """
         reach = back + ahead
-        marked = self.sliced(rows).withColumns(
-            {"_looks_out": self._near_edge(back, ahead), "_is_edge": self._near_edge(reach, reach)}
-        )
+        whole = self.within_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        marks = {
+            "_looks_out": self._near_edge(back, ahead),
+            "_is_edge": self._near_edge(reach, reach),
+            "_is_long": F.count("*").over(whole) > reach,
+        }
+        marked = self.sliced(rows).withColumns(marks)
         whole_series = Window.partitionBy(*self.keys).orderBy(*self.order)
-        inner = marked.withColumns(columns(self.within_slice)).where(~F.col("_looks_out"))
+        inner = marked.where("_is_long").withColumns(columns(self.within_slice))
         outer = marked.where("_is_edge").withColumns(columns(whole_series)).where("_looks_out")
-        return inner.unionByName(outer).drop(SLICE, "_looks_out", "_is_edge")
+        return inner.where(~F.col("_looks_out")).unionByName(outer).drop(SLICE, *marks)
 
     def _near_edge(self, head: int, tail: int) -> Column:
         """Whether a row is among the first `head` or the last `tail` of its slice."""

@@ -123,6 +123,16 @@ def health_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.unusual_periods(signals, anomalies.baselines(signals))
 
 
+def archive_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlogs, stalls, busy spells and memory leaks in the archived monitoring samples.
+
+    The archive has no progress reports, so each consumer's normal is learnt from its samples alone.
+    """
+    signals = anomalies.sampled_signals(read_table(spark, data_dir, "metric_archive"))
+    signals = session_workspace(spark, "incidents").keep(signals)
+    return anomalies.unusual_periods(signals, anomalies.baselines(signals))
+
+
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stream_progress")
 

@@ -10,30 +10,82 @@ from pyspark.sql import functions as F
 from tickflow.functions.times import epoch_micros
 from tickflow.jobs.bronze import MERGE_CHANGES, load_from_lake, merge_backlog
 from tickflow.jobs.feed import screen
-from tickflow.operators import audits, records
+from tickflow.jobs.rebuild import record_gauges
+from tickflow.jobs.recovery import reconcile_topic, widen_lake
+from tickflow.operators import audits, progress, records
 from tickflow.plans.defaults import RESTART_AT
-from tickflow.schemas import BRONZE, RAW_TICKS, RECORD_KEY
-from tickflow.sources.dataset import read_table, read_topic, stream_topic
+from tickflow.schemas import (
+    BRONZE,
+    GAUGE_SAMPLES,
+    NEWER_MESSAGE_FIELDS,
+    RAW_TICKS,
+    RECORD_KEY,
+    STREAM_PROGRESS,
+)
+from tickflow.sources.dataset import read_table, stream_topic
 from tickflow.sources.tables import ParquetTable, table_in
 from tickflow.sources.workspace import Workspace, session_workspace
 from tickflow.streaming.batch_log import BATCH_LOG, partition_totals
 from tickflow.streaming.ingest import start_bronze_upsert, start_ingest
-from tickflow.streaming.replay import Replay
+from tickflow.streaming.progress import recording_progress
+from tickflow.streaming.replay import Replay, daily_cuts
 from tickflow.streaming.runtime import StreamRun
 
 
 def ingest_ticks_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a new lake, one row for each delivery, and return the lake.
 
-    Bad payloads and missing offsets don't stop the stream. The lake is partitioned by event day.
+    Each day of the log is one batch. Bad payloads and missing offsets don't stop the stream. The
+    lake is partitioned by event day.
     """
-    workspace = session_workspace(spark, "ingest")
-    lake = table_in(workspace, RAW_TICKS)
-    run = StreamRun(workspace.path("checkpoint"), trigger=None)
-    start_ingest(stream_topic(spark, data_dir), lake, run).awaitTermination()
+    replay, topic = _replayed_topic(spark, data_dir)
+    lake = table_in(replay.workspace, RAW_TICKS)
+    replay.play_through(lambda run: start_ingest(topic, lake, run))
     return lake.read()
 
 
+def ingest_live_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic day by day, and turn Spark's own reports on each batch into health gauges.
+
+    It is the path from a running stream to its dashboard. The rates and durations are measured.
+    """
+    replay, topic = _replayed_topic(spark, data_dir)
+    lake, reports, gauges = (
+        table_in(replay.workspace, spec) for spec in (RAW_TICKS, STREAM_PROGRESS, GAUGE_SAMPLES)
+    )
+    with recording_progress(reports, consumer="ingest"):
+        replay.play_through(lambda run: start_ingest(topic, lake, run))
+    record_gauges(reports.read(), gauges.create())
+    measures = ("num_input_rows", "batch_time", "input_rate", "processed_rate", "duration_ms")
+    batches = progress.batch_gauges(reports.read(), gauges.read())
+    return batches.select(F.col("batch_no").cast("int"), *measures)
+
+
+def topic_lake_reconciliation(
+    spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
+) -> DataFrame:
+    """Ingest the topic in two backlogs, recover what was dropped as late, and count every record.
+
+    The ingest drops late records in silence. This puts them into the lake, and shows for each topic
+    partition and day that no record is unaccounted for.
+    """
+    replay, topic = _replayed_topic(spark, data_dir, [epoch_micros(restart_at)])
+    lake = table_in(replay.workspace, RAW_TICKS)
+    replay.play_through(lambda run: start_ingest(topic, lake, run))
+    return reconcile_topic(_topic(spark, data_dir), lake, replay.workspace)
+
+
+def lake_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen a copy of the lake for the newer message fields, add the topic, and sum up their use.
+
+    The old files stay as they are. The counts show which producer began to send which field when.
+    """
+    lake = table_in(session_workspace(spark, "evolution"), RAW_TICKS).create()
+    lake.append(read_table(spark, data_dir, "raw_ticks"))
+    wider = widen_lake(_topic(spark, data_dir), lake, NEWER_MESSAGE_FIELDS)
+    return records.newer_field_usage(wider.read())
+
+
 def ingest_resume_after_stop(
     spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
@@ -43,7 +95,7 @@ def ingest_resume_after_stop(
     `backlog` tells whether a delivery was stored before the stop (1) or after it (2).
     """
     replay = Replay(spark, "resume", n_backlogs=3)
-    log = read_topic(spark, data_dir)
+    log = _topic(spark, data_dir)
     topic = replay.stream(log, "kafka_timestamp", [epoch_micros(restart_at)])
     lake = table_in(replay.workspace, RAW_TICKS)
     replay.play(lambda run: start_ingest(topic, lake, run))
@@ -59,7 +111,7 @@ def ingest_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     record.
     """
     replay = Replay(spark, "progress", n_backlogs=3)
-    topic = replay.stream(read_topic(spark, data_dir), "kafka_timestamp")
+    topic = replay.stream(_topic(spark, data_dir), "kafka_timestamp")
     lake, log = table_in(replay.workspace, RAW_TICKS), table_in(replay.workspace, BATCH_LOG)
     replay.play(lambda run: start_ingest(topic, lake, run, log=log))
     return partition_totals(log.read())
@@ -86,7 +138,7 @@ def bronze_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = session_workspace(spark, "backlog")
     bronze = _bronze_from_lake(workspace, data_dir)
     changes = table_in(workspace, MERGE_CHANGES)
-    merge_backlog(read_topic(spark, data_dir), bronze, changes)
+    merge_backlog(_topic(spark, data_dir), bronze, changes)
     return changes.read()
 
 
@@ -96,7 +148,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     The ingest turns a bad message into nulls. This keeps its bytes, so that the sender can be
     fixed.
     """
-    screened = screen(read_topic(spark, data_dir), session_workspace(spark, "screen").root)
+    screened = screen(_topic(spark, data_dir), session_workspace(spark, "screen").root)
     size = records.payload_bytes().alias("payload_bytes")
     return screened.quarantine.read().select(*RECORD_KEY, "kafka_timestamp", "reason", size)
 
@@ -106,7 +158,7 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A field that appears, goes missing or changes type marks a release that the schema may not fit.
     """
-    return records.schema_drift(read_topic(spark, data_dir))
+    return records.schema_drift(_topic(spark, data_dir))
 
 
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +171,21 @@ def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record as a row of the lake, before any is dropped as repeated or late."""
-    return records.flatten_ticks(read_topic(spark, data_dir))
+    return records.flatten_ticks(_topic(spark, data_dir))
+
+
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "tick_records")
+
+
+def _replayed_topic(
+    spark: SparkSession, data_dir: str, cuts: list[int] | None = None
+) -> tuple[Replay, DataFrame]:
+    """The topic as a stream of backlogs: one for each day, unless other cuts are given."""
+    log = _topic(spark, data_dir)
+    cuts = daily_cuts(log, "kafka_timestamp") if cuts is None else cuts
+    replay = Replay(spark, "ingest", n_backlogs=len(cuts) + 1)
+    return replay, replay.stream(log, "kafka_timestamp", cuts)
 
 
 def _bronze_from_lake(workspace: Workspace, data_dir: str) -> ParquetTable:

@@ -10,12 +10,31 @@ bronze AS (
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY kafka_partition, kafka_offset) = 1
 )"""
 _MESSAGE = ", ".join(MESSAGE_FIELDS)
+_BEFORE_OR_AFTER_RESTART = f"CASE WHEN kafka_timestamp < {instant(RESTART_AT)} THEN 1 ELSE 2 END"
+_PLACE_IN_LOG = """row_number() OVER (
+    PARTITION BY event_id ORDER BY kafka_timestamp, kafka_partition, kafka_offset
+)"""
+
+
+def _timely(backlog: str) -> str:
+    """`timely`: the ticks with an id that aren't too far behind those of the earlier backlogs."""
+    return f"""
+backlogs AS (SELECT *, {backlog} AS backlog FROM ticks),
+timely AS (
+    FROM backlogs this
+    WHERE event_id IS NOT NULL AND (event_time <= (
+        SELECT date_trunc('millisecond', max(event_time)) - INTERVAL 10 MINUTE
+        FROM backlogs WHERE backlog < this.backlog
+    )) IS NOT TRUE
+)"""
+
 
 PARSED_TICKS = f"WITH {TICKS} SELECT * FROM ticks"
 
 # Any record may stand for a delivery, so these two leave out its position in the log.
 DELIVERED_MESSAGES = f"""
-WITH {TICKS} SELECT DISTINCT {_MESSAGE}, event_date FROM ticks WHERE event_id IS NOT NULL
+WITH {TICKS}, {_timely("CAST(kafka_timestamp AS DATE)")}
+SELECT DISTINCT {_MESSAGE}, event_date FROM timely
 """
 
 MERGED_BRONZE_MESSAGES = f"""
@@ -26,20 +45,48 @@ SELECT {_MESSAGE}, event_date FROM bronze ANTI JOIN ticks USING (event_id)
 """
 
 INGEST_RESUME_AFTER_STOP = f"""
-WITH {TICKS},
-backlogs AS (
-    SELECT *, CASE WHEN kafka_timestamp < {instant(RESTART_AT)} THEN 1 ELSE 2 END AS backlog
-    FROM ticks
-)
+WITH {TICKS}, {_timely(_BEFORE_OR_AFTER_RESTART)}
 SELECT event_id, id, event_time, current_price, event_date, backlog
-FROM backlogs
-WHERE event_id IS NOT NULL AND (backlog = 2 AND event_time <= (
-    SELECT date_trunc('millisecond', max(event_time)) - INTERVAL 10 MINUTE
-    FROM backlogs WHERE backlog = 1
-)) IS NOT TRUE
+FROM timely
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY backlog) = 1
 """
 
+TOPIC_LAKE_RECONCILIATION = f"""
+WITH {TICKS}, {_timely(_BEFORE_OR_AFTER_RESTART)},
+fates AS (
+    SELECT *, CASE
+        WHEN event_id IS NULL THEN 'without_id'
+        WHEN {_PLACE_IN_LOG} > 1 THEN 'repeat'
+        WHEN event_id IN (SELECT event_id FROM timely) THEN 'landed'
+        ELSE 'recovered' END AS fate
+    FROM ticks
+)
+SELECT kafka_partition, CAST(kafka_timestamp AS DATE) AS log_date, count(*) AS n_records,
+    count(*) FILTER (fate = 'without_id') AS n_without_id,
+    count(*) FILTER (fate = 'repeat') AS n_repeats,
+    count(*) FILTER (fate = 'landed') AS n_landed,
+    count(*) FILTER (fate = 'recovered') AS n_recovered
+FROM fates GROUP BY ALL
+"""
+
+LAKE_SCHEMA_EVOLUTION = f"""
+WITH {TICKS},
+appended AS (
+    SELECT event_date, producer_id, current_price,
+        {json_text("document", "quote_unit")} AS quote_unit,
+        json_type(document, '$.trace') = 'OBJECT' AS is_traced,
+        json_array_length(document, '$.trace.hops') AS n_hops
+    FROM ticks JOIN documents USING (kafka_timestamp, kafka_partition, kafka_offset)
+    ANTI JOIN raw_ticks USING (event_id)
+    WHERE event_id IS NOT NULL
+    QUALIFY {_PLACE_IN_LOG} = 1
+)
+SELECT event_date, producer_id, quote_unit, count(*) AS n_rows, count(current_price) AS n_priced,
+    count(*) FILTER (is_traced) AS n_traced, CAST(coalesce(sum(n_hops), 0) AS BIGINT) AS n_hops
+FROM (FROM raw_ticks UNION ALL BY NAME FROM appended)
+GROUP BY ALL
+"""
+
 LOGGED_PARTITION_TOTALS = """
 SELECT kafka_partition, count(*) AS n_records, max(kafka_offset) + 1 AS end_offset
 FROM tick_records GROUP BY ALL

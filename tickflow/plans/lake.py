@@ -51,7 +51,8 @@ def lake_retention(
     before = workspace.keep(rows_by_day("rows_before"))
     maintenance.expire(lake, as_of.date(), retention, workspace)
     counts = _by_day(before, rows_by_day("rows_after")).fillna(0)
-    action = F.when(F.col("rows_after") == 0, "removed").otherwise("kept").alias("action")
+    is_expired = F.col("event_date") < as_of.date() - retention
+    action = F.when(is_expired, "removed").otherwise("kept").alias("action")
     return counts.select("event_date", action, "rows_before", "rows_after")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.functions.numbers import is_finite
 from tickflow.operators import prices
+from tickflow.operators.backtests import follow_the_trend
 from tickflow.operators.observations import dedup_observations, priced_observations
 from tickflow.operators.smoothing import exponential_averages
 from tickflow.sources.dataset import read_table
@@ -67,6 +68,14 @@ def price_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     return exponential_averages(_prices(spark, data_dir))
 
 
+def trend_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each asset only while it is above its moving average would have earned.
+
+    Beside it stands the growth from holding throughout, which tells whether the signal is any use.
+    """
+    return follow_the_trend(_prices(spark, data_dir))
+
+
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that jump far from their recent median.
 

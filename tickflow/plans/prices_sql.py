@@ -135,3 +135,35 @@ SELECT id, version, symbol, min(event_time) AS valid_from,
     count(*) AS n_observations
 FROM versions GROUP BY id, version, symbol
 """
+
+TREND_STRATEGY_BACKTEST = f"""
+WITH {PRICES},
+signals AS (
+    SELECT id, event_time, price, avg(price) OVER (series ROWS 4 PRECEDING) AS sma,
+        price - sma > sma * 1e-9 AS is_above
+    FROM prices WINDOW series AS (PARTITION BY id ORDER BY event_time)
+),
+positions AS (
+    SELECT *, lag(is_above, 1, false) OVER series AND lead(price) OVER series IS NOT NULL AS is_held
+    FROM signals WINDOW series AS (PARTITION BY id ORDER BY event_time)
+),
+orders AS (
+    FROM positions
+    QUALIFY is_held != lag(is_held, 1, false) OVER (PARTITION BY id ORDER BY event_time)
+),
+trades AS (
+    SELECT id, price AS bought, lead(price) OVER series AS sold,
+        epoch_us(lead(event_time) OVER series) - epoch_us(event_time) AS held_for
+    FROM orders WINDOW series AS (PARTITION BY id ORDER BY event_time)
+    QUALIFY is_held
+),
+holdings AS (
+    SELECT id, arg_max(price, event_time) / arg_min(price, event_time) AS hold_growth
+    FROM prices GROUP BY id
+)
+SELECT id, count(sold) AS n_trades, count(*) FILTER (sold > bought) AS n_wins,
+    coalesce(product(sold / bought), 1) AS strategy_growth, hold_growth,
+    coalesce(sum(held_for), 0) / 1e6 AS invested_sec
+FROM holdings LEFT JOIN trades USING (id)
+GROUP BY id, hold_growth
+"""

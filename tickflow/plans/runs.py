@@ -11,7 +11,7 @@ from tickflow.jobs.drills import FailingOnce
 from tickflow.jobs.rebuild import backfill_indicators, repair_history
 from tickflow.jobs.recurring import RUN_LOG, catch_up, retry_once
 from tickflow.jobs.refresh import log_stage_counts, read_recent, refresh
-from tickflow.operators import analysis, history
+from tickflow.operators import analysis, history, reports
 from tickflow.operators.history import Schedule
 from tickflow.operators.indicators import latest_indicators
 from tickflow.operators.leaderboards import both_boards, mark_current
@@ -102,6 +102,24 @@ def refresh_top_movers(spark: SparkSession, data_dir: str, as_of: datetime = CLO
     return both_boards(*(mark_current(store[name].read()) for name in boards))
 
 
+def stored_trend_panels(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = CLOCK,
+    asset: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Make the last three runs up to the clock, and serve the trend panels from what they stored.
+
+    A point shows what the first run to keep it computed, which is what a dashboard displayed.
+    """
+    store = working_store(spark, data_dir)
+    for clock in Schedule(as_of - 2 * RUN_INTERVAL, as_of).clocks():
+        refresh(_lake(spark, data_dir), store, clock, as_logged=True)
+    return reports.trend_panels(store["metrics"].read(), asset, start, end)
+
+
 def refresh_stage_counts(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
     """Log and return how many rows each stage of a run lets through.
 
@@ -181,9 +199,9 @@ def lake_freshness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.freshness_audit(read_table(spark, data_dir, "raw_ticks"))
 
 
-def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When the schedule was down, and how much event time was never served because of it."""
-    return history.missed_runs(read_table(spark, data_dir, "served_metadata"))
+def missed_runs(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK) -> DataFrame:
+    """When the schedule was or still is down, and how much event time that left unserved."""
+    return history.missed_runs(read_table(spark, data_dir, "served_metadata"), as_of)
 
 
 def event_history_repair(

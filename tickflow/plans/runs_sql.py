@@ -151,11 +151,23 @@ FROM (
 )
 """
 
+STORED_TREND_PANELS = f"""
+WITH {runs(CLOCK - 2 * RUN_INTERVAL, CLOCK, as_logged=True)}, {_BY_RUN}
+SELECT id, event_time, row_number() OVER (PARTITION BY id ORDER BY event_time) AS point_no,
+    price, sma, volatility
+FROM (
+    FROM enriched
+    QUALIFY row_number() OVER (PARTITION BY id, event_time ORDER BY processing_time) = 1
+)
+"""
+
 MISSED_RUNS = f"""
 WITH gaps AS (
     SELECT last_run, lead(last_run) OVER (ORDER BY last_run) AS next_run,
-        {whole_seconds("next_run")} - {whole_seconds("last_run")} AS gap_sec
+        {whole_seconds(f"coalesce(next_run, {instant(CLOCK)})")} - {whole_seconds("last_run")}
+            AS gap_sec
     FROM (SELECT DISTINCT processing_time AS last_run FROM served_metadata)
+    WHERE last_run <= {instant(CLOCK)}
 )
 SELECT last_run, next_run, (gap_sec - 60) // 120 AS n_missed,
     greatest(gap_sec - 1020, 0) AS unserved_sec

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql.types import (
     ArrayType,
@@ -45,6 +45,8 @@ class TableSpec:
         time_column: The timestamp that gives the partition. Without it, that is a table column.
         sort_by: Row order inside a file, which lets scans skip row groups as an index would.
         is_hourly: Partition by hour and not by day, so that frequent merges rewrite less.
+        n_buckets: Split each day by a hash of the key, so that a merge rewrites only those it hits.
+        is_indexed: Keep an index of the keys, for a growing table whose key holds no time.
     """
 
     name: str
@@ -54,6 +56,8 @@ class TableSpec:
     time_column: str | None = None
     sort_by: tuple[str, ...] = ()
     is_hourly: bool = False
+    n_buckets: int | None = None
+    is_indexed: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -65,15 +69,6 @@ class TableSpec:
         """Whether a row's key tells which partition it is in."""
         return self.time_column in self.keys
 
-    @property
-    def partition_sources(self) -> list[str]:
-        """The column that a row's partition is derived from, if there is one."""
-        return [self.time_column or self.partition_column] if self.partition_column else []
-
-    def unsorted(self) -> TableSpec:
-        """The same table with its rows in any order, which is quicker to write."""
-        return replace(self, sort_by=())
-
     def unkeyed(self, suffix: str) -> TableSpec:
         """A companion table with the same columns and no constraint."""
         return TableSpec(f"{self.name}_{suffix}", self.schema)
@@ -139,7 +134,11 @@ TICK_RECORDS = TableSpec(
     struct_of(kafka_partition=BIGINT, kafka_offset=BIGINT, kafka_timestamp=TIME, payload=BYTES),
 )
 RAW_TICKS = TableSpec("raw_ticks", _TICK, partition_column="event_date", sort_by=("event_time",))
-BRONZE = TableSpec("bronze", _TICK, ("event_id",), partition_column="event_date")
+BRONZE = TableSpec(
+    "bronze", _TICK, ("event_id",), partition_column="event_date", n_buckets=16, is_indexed=True
+)
+# The optional fields that newer producers add to their messages.
+NEWER_MESSAGE_FIELDS = struct_of(quote_unit=TEXT, trace=struct_of(id=TEXT, hops=ArrayType(BIGINT)))
 
 # Serving tables.
 EVENTS = TableSpec(
@@ -160,6 +159,7 @@ METADATA = TableSpec(
     ),
     ("event_id",),
     **_BY_RUN_DAY,
+    is_indexed=True,
 )
 METRICS = TableSpec("metrics", struct_of(**_METRICS), OBSERVATION_KEY, **_BY_EVENT_DAY)
 LATEST = TableSpec(

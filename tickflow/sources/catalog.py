@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tickflow.schemas import DATE, TEXT, TableSpec
+from tickflow.schemas import DATE, INT, TEXT, TableSpec
 from tickflow.session import prepare
-from tickflow.sources.tables import ParquetTable
+from tickflow.sources.tables import BUCKET, ParquetTable
 
 
 class CatalogTable:
@@ -37,6 +37,9 @@ class CatalogTable:
         fields, column = list(self.spec.schema), self.spec.partition_column
         if self.spec.time_column:
             fields.append(StructField(column, TEXT if self.spec.is_hourly else DATE))
+        if self.spec.n_buckets and self.provider == "parquet":
+            fields.append(StructField(BUCKET, INT))
+            column = f"{column}, {BUCKET}"
         partitioning = f"PARTITIONED BY ({column})" if column else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({StructType(fields).toDDL()}) "

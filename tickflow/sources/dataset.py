@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import schemas
 from tickflow.session import prepare, side_by_side
-from tickflow.sources.files import FileSystem
 from tickflow.sources.store import ParquetStore
 from tickflow.sources.workspace import session_workspace
 
@@ -21,6 +20,7 @@ EXPORTED_TABLES = {
     "staged_events": schemas.EVENTS,
     "stream_progress": schemas.STREAM_PROGRESS,
     "metric_samples": schemas.METRIC_SAMPLES,
+    "metric_archive": schemas.METRIC_SAMPLES,
 }
 
 # The tables of the serving store that the export holds, and under which names.
@@ -42,17 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported topic's records, laid out for parsing."""
-    return _on_all_cores(read_table(spark, data_dir, "tick_records"), data_dir)
-
-
 def stream_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported topic as a stream that brings all its records in the first micro-batch."""
     # A file stream takes a folder or a glob, and the table may be a single file.
     glob = table_path(data_dir, "{tick_records}")
-    records = prepare(spark).readStream.schema(schemas.TICK_RECORDS.schema).parquet(glob)
-    return _on_all_cores(records, data_dir)
+    return prepare(spark).readStream.schema(schemas.TICK_RECORDS.schema).parquet(glob)
 
 
 def working_store(spark: SparkSession, data_dir: str, *copied: str) -> ParquetStore:
@@ -64,15 +58,3 @@ def working_store(spark: SparkSession, data_dir: str, *copied: str) -> ParquetSt
     ]
     side_by_side(spark, [store.create, *copies])
     return store
-
-
-def _on_all_cores(records: DataFrame, data_dir: str) -> DataFrame:
-    """Deal out a file of so few row groups that its scan would leave most cores idle.
-
-    Parsing a record costs far more than shuffling it. Larger exports are parsed in place.
-    """
-    spark, path = records.sparkSession, table_path(data_dir, "tick_records")
-    n_cores = spark.sparkContext.defaultParallelism
-    n_groups = FileSystem(spark, path).row_groups(path)
-    is_narrow = n_groups is not None and 2 * n_groups < n_cores
-    return records.repartition(n_cores, *schemas.RECORD_KEY) if is_narrow else records

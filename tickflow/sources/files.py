@@ -40,15 +40,9 @@ class FileSystem:
         """The path of one of the files in a folder that Spark would read, if it has any."""
         return next((status.getPath().toString() for status in self._glob(folder, "[^._]*")), None)
 
-    def row_groups(self, path: str) -> int | None:
-        """How many row groups a single Parquet file has; None for a folder."""
-        if not self.hadoop.isFile(self.resolve(path)):
-            return None
-        reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader
-        return reader.readFooter(self.hadoop.getConf(), self.resolve(path)).getBlocks().size()
-
     def rename(self, source: str, target: str) -> None:
-        """Move a file or folder to a path that doesn't exist yet."""
+        """Move a file or folder to a path that doesn't exist yet, making the folders above it."""
+        self.hadoop.mkdirs(self.resolve(target).getParent())
         if not self.hadoop.rename(self.resolve(source), self.resolve(target)):
             raise OSError(f"could not rename {source} to {target}")
 

@@ -9,33 +9,41 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import ExitStack
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickflow.functions.times import event_date, hour_text
 from tickflow.operators.keyed import contract_violations, merge_rows, new_rows, one_per_key
 from tickflow.schemas import TableSpec
 from tickflow.session import prepare
 from tickflow.sources.files import FileSystem
+from tickflow.sources.key_index import KeyIndex
 from tickflow.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-# A partition's ISO date or hour, or None for the partition of rows without one.
+# A partition's ISO date or hour, or None for the partition of rows without one. Where days are
+# split into buckets, each of those is a partition, such as `2025-01-31/key_bucket=7`.
 Partition = str | None
 Transform = Callable[[DataFrame], DataFrame]
 
+BUCKET = "key_bucket"
+
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _DEFINITION = "_definition.json"
+_KEY_INDEX = "_key_index"
+_REPLACED = "_replaced"
 
-# Where partitions wait to be swapped in: Spark's staging folders, and our own safety copies.
+# Where partitions wait to be swapped in: Spark's staging folders, and those of a `rewrite`.
 # Both are marked as complete before any stored partition is touched.
-_SAFETY_COPY = "_safety-copy"
-_WAITING = f"{{.spark-staging,{_SAFETY_COPY}}}-*"
+_REWRITTEN = "_rewritten"
+_WAITING = f"{{.spark-staging,{_REWRITTEN}}}-*"
 _COMPLETE = "_SUCCESS"
 _RESTORED = "_RESTORED"
 
@@ -72,15 +80,34 @@ class ParquetTable:
         self._column = spec.partition_column or "part"
 
     def create(self) -> ParquetTable:
-        """Create the table unless it exists. A folder that holds another table is refused."""
-        columns = {field.name: field.dataType.simpleString() for field in self.spec.schema}
-        wanted = {"columns": columns, "keys": list(self.spec.keys), "partitioned_by": self._column}
+        """Create the table unless it exists, perhaps with more columns. Any other is refused."""
         if not self.files.exists(f"{self.path}/{_DEFINITION}"):
-            self.files.write_text(f"{self.path}/{_DEFINITION}", json.dumps(wanted))
-        elif self.definition() != wanted:
+            self.files.write_text(f"{self.path}/{_DEFINITION}", json.dumps(self._declared()))
+        elif not _extends(self.definition(), self._declared()):
             raise ConstraintError(f"{self.path} holds {self.definition()}, not {self.spec.name}")
         return self
 
+    def evolve(self, schema: StructType) -> ParquetTable:
+        """The same table with more columns, which are null in the files that it has already.
+
+        A schema that drops a stored column, retypes it or names one twice is refused.
+        """
+        wider = ParquetTable(self.spark, self.path, replace(self.spec, schema=schema))
+        stored = self.require().create().definition()
+        is_ambiguous = len({name.lower() for name in schema.names}) < len(schema)
+        if is_ambiguous or not _extends(wider._declared(), stored):
+            raise ConstraintError(f"{schema.simpleString()} doesn't extend {stored['columns']}")
+        self.files.write_text(f"{self.path}/{_DEFINITION}", json.dumps(wider._declared()))
+        return wider
+
+    def as_stored(self) -> ParquetTable:
+        """The table with every column that it has gained by `evolve`."""
+        if not self.files.exists(f"{self.path}/{_DEFINITION}"):
+            return self
+        columns = self.create().definition()["columns"].items()
+        schema = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in columns))
+        return ParquetTable(self.spark, self.path, replace(self.spec, schema=schema))
+
     def require(self) -> ParquetTable:
         """Raise unless the table's folder exists, so that a mistyped path doesn't read as empty."""
         if not self.files.exists(self.path):
@@ -94,6 +121,9 @@ class ParquetTable:
     def partitions(self) -> list[Partition]:
         """The partitions that exist."""
         names = self.files.names(self.path, f"{self._column}=*")
+        if self.spec.n_buckets:
+            buckets = {day: self.files.names(f"{self.path}/{day}", f"{BUCKET}=*") for day in names}
+            names = [f"{day}/{bucket}" for day in names for bucket in buckets[day]]
         values = (name.removeprefix(f"{self._column}=") for name in names)
         return [None if value == _UNDATED else value for value in values]
 
@@ -117,7 +147,8 @@ class ParquetTable:
     def read_since(self, instant: datetime) -> DataFrame:
         """The days that can hold rows from `instant` on. An unpartitioned export is read whole."""
         stored, day = self.partitions(), instant.astimezone(UTC).date()
-        return self.read([one for one in stored if not is_before(one, day)] if stored else None)
+        recent = [one for one in stored if one is not None and not is_before(one, day)]
+        return self.read(recent if stored else None)
 
     def count(self, since: datetime | None = None) -> int:
         """How many rows the table holds, in all or from an instant on."""
@@ -125,11 +156,11 @@ class ParquetTable:
 
     def count_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
         """The partitions that rows belong to, and how many to each. Only that is collected."""
-        counts = rows.groupBy(self._partition().alias("value")).count()
-        return dict(counts.select(F.col("value").cast("string"), "count").collect())
+        return dict(rows.groupBy(self._place()).count().collect())
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at their keys."""
+        """Add rows without checking their keys. A table with an index reads them twice."""
+        self._index_keys(rows)
         self._writer(rows).mode("append").parquet(self.path)
 
     def load(self, rows: DataFrame) -> None:
@@ -171,7 +202,7 @@ class ParquetTable:
 
         Args:
             combine: Reduces the stored row and the update of a key to one row. Without it, the
-                update replaces the stored row whole.
+                update replaces the stored row whole. It needs a key that holds the time.
             audit: Is shown the stored rows that match, and the updates, before anything changes.
         """
         keys = list(self.spec.keys)
@@ -184,67 +215,58 @@ class ParquetTable:
             receiving = set(self.count_by_partition(updates))
             if not receiving:
                 return
-            if self.spec.key_fixes_partition:
-                hits = updates
-                rewritten = {one for one in receiving if self.files.exists(self.folder_of(one))}
-            else:
-                # Matching on the keys alone, and keeping the few hits, spares whole rows a shuffle.
-                located = self.read().select(*keys, *self.spec.partition_sources)
-                hits = scratch.keep(located.join(updates, keys, "semi"))
-                rewritten = set(self.count_by_partition(hits))
+            rewritten = self._holders(updates, receiving)
             stored, is_rewritten = self.read(rewritten), self._lies_in(rewritten)
-            matched = stored.join(hits, keys, "semi")
+            matched = stored.join(updates, keys, "semi")
             if audit is not None:
                 audit(matched, updates)
+            # A row that moves arrives before it leaves, so a failure in between doesn't lose it.
+            if receiving - rewritten:
+                self.append(updates.where(~is_rewritten))
             if rewritten:
                 changed = updates.where(is_rewritten)
                 if combine is not None:
                     changed = combine(changed.unionByName(matched))
-                self.replace_partitions(merge_rows(stored, changed, keys, hits), rewritten)
-            if receiving - rewritten:
-                self.append(updates.where(~is_rewritten))
+                self._index_keys(changed)
+                self._overwrite(merge_rows(stored, changed, keys, updates), rewritten)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. The old ones stay until the new ones are written."""
         self.restore_interrupted()
-        self.replace_partitions(rows, self.partitions())
+        self._index_keys(rows)
+        self._overwrite(rows, self.partitions())
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Make `rows`, which may be computed from this table, the content of some partitions.
+    def rewrite(self, partitions: Collection[Partition], lay_out: Transform) -> None:
+        """Put the rows of some partitions into other files, in one write that is counted first.
 
-        Spark writes all rows beside the table and then swaps the partitions in. If the application
-        dies in between, `restore_interrupted` finds those that were still waiting.
+        The new files are written beside the table, and swapped in by renaming folders only if every
+        partition has as many rows as before. The old files aren't deleted; see `replaced_folders`.
         """
-        folders = [self.folder_of(partition) for partition in partitions]
-        old_files = {folder: self.files.any_data_file(folder) for folder in folders}
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-        # A dynamic overwrite passes over a partition for which it has no rows.
-        for folder, old_file in old_files.items():
-            if old_file is not None and self.files.exists(old_file):
-                nothing = no_rows(self.spark, self.spec).drop(self._column)
-                nothing.write.mode("overwrite").parquet(folder)
-
-    @contextmanager
-    def safety_copy(self, partitions: Collection[Partition]) -> Iterator[DataFrame]:
-        """A checked copy of partitions. If the block fails, it stays for `restore_interrupted`."""
-        folder = Workspace(self.spark, _SAFETY_COPY, parent=self.path)
+        side = Workspace(self.spark, _REWRITTEN, parent=self.path)
+        original, copy = self.read(partitions), ParquetTable(self.spark, side.root, self.spec)
         with ExitStack() as unless_complete:
-            unless_complete.enter_context(folder)
-            original = self.read(partitions)
-            table = ParquetTable(self.spark, folder.root, self.spec.unsorted())
-            table.append(original)
-            copy = table.read(partitions)
-            stored, copied = self.count_by_partition(original), self.count_by_partition(copy)
-            if stored != copied:
-                raise CopyError(f"{self.path} holds {stored} rows but its copy {copied}")
-            self.files.write_text(folder.path(_COMPLETE), "")
+            unless_complete.enter_context(side)
+            marks_complete = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+            self._writer(lay_out(original)).option(marks_complete, False).parquet(copy.path)
+            stored, written = map(self.count_by_partition, (original, copy.read(partitions)))
+            if stored != written:
+                raise CopyError(f"{self.path} holds {stored} rows but its copy {written}")
+            self.files.write_text(side.path(_COMPLETE), "")
             unless_complete.pop_all()
-        yield copy
-        folder.remove(folder.root)
+        name = side.root.rpartition("-")[2]
+        replaced = ParquetTable(self.spark, f"{self.path}/{_REPLACED}/{name}", self.spec)
+        for partition in written:
+            self.files.rename(self.folder_of(partition), replaced.folder_of(partition))
+            self.files.rename(copy.folder_of(partition), self.folder_of(partition))
+        side.remove(side.root)
+
+    def replaced_folders(self) -> list[str]:
+        """Where the files lie that rewrites took out of the table. Nothing reads them any more."""
+        folder = f"{self.path}/{_REPLACED}"
+        return [f"{folder}/{name}" for name in self.files.names(folder)]
 
     def restore_interrupted(self) -> None:
-        """Add back the rows that a `replace_partitions` left out because it died while swapping."""
+        """Add back the rows that are missing because a write died while swapping partitions."""
         for name in self.files.names(self.path, _WAITING):
             copy = ParquetTable(self.spark, f"{self.path}/{name}", self.spec)
             markers = self.files.names(copy.path, "_*")
@@ -257,54 +279,123 @@ class ParquetTable:
                 self.files.write_text(f"{copy.path}/{_RESTORED}", "")
                 logger.warning("restored from %s, which is no longer needed", copy.path)
 
+    def _overwrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Make `rows`, which may be computed from this table, the content of some partitions.
+
+        Spark writes all rows beside the table and then swaps the partitions in. If the application
+        dies in between, `restore_interrupted` finds those that were still waiting.
+        """
+        folders = [self.folder_of(partition) for partition in partitions]
+        old_files = {folder: self.files.any_data_file(folder) for folder in folders}
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path)
+        # A dynamic overwrite passes over a partition for which it has no rows.
+        for folder, old_file in old_files.items():
+            if old_file is not None and self.files.exists(old_file):
+                nothing = no_rows(self.spark, self.spec).drop(self._column)
+                nothing.write.mode("overwrite").parquet(folder)
+
     def _is_new(self) -> bool:
         return not self.files.has_match(self.path, f"{self._column}=*")
 
+    def _declared(self) -> dict:
+        columns = {field.name: field.dataType.simpleString() for field in self.spec.schema}
+        layout = self._column + (f", {self.spec.n_buckets} buckets" if self.spec.n_buckets else "")
+        return {"columns": columns, "keys": list(self.spec.keys), "partitioned_by": layout}
+
     def _rivals(self, rows: DataFrame, since: datetime | None) -> DataFrame:
         """Stored rows among which are all that share a key with `rows`.
 
-        If the key holds the time, these are the rows of the same partitions and span of time, so
-        the cost doesn't grow with the table's history. Any other key is looked for in all rows
-        from `since` on, and exactly the matches are returned.
+        If the key holds the time or the table has an index, they come from a few partitions and a
+        short span of time, however long the table's history is.
         """
-        if not self.spec.key_fixes_partition:
-            stored = self.read() if since is None else self._rows_since(since)
-            return stored.join(rows, list(self.spec.keys), "semi")
         if since is not None:
             return self._rows_since(since)
-        time = F.col(self.spec.time_column)
-        partitions, first, last = rows.agg(
-            F.collect_set(self._partition()).cast("array<string>"),
-            F.unix_micros(F.min(time)),
-            F.unix_micros(F.max(time)),
-        ).first()
-        bounds = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in (first, last))
-        return self.read(partitions).where(time.between(*bounds))
+        if self.spec.key_fixes_partition:
+            spans = _spans([self._located(rows)])
+        elif self.spec.is_indexed:
+            spans = _spans(self._index().matches(rows))
+        else:
+            return self.read()
+        stored = self.read({place for place, _, _ in spans})
+        times = [time for _, *ends in spans for time in ends]
+        if not times or None in times:
+            return stored
+        bounds = (F.timestamp_micros(F.lit(pick(times))) for pick in (min, max))
+        return stored.where(F.col(self.spec.time_column).between(*bounds))
+
+    def _holders(self, updates: DataFrame, receiving: set[Partition]) -> set[Partition]:
+        """The stored partitions that may hold a key of `updates`."""
+        if self.spec.key_fixes_partition:
+            named = receiving
+        elif self.spec.is_indexed:
+            named = {place for place, _, _ in _spans(self._index().matches(updates))}
+        else:
+            named = self.count_by_partition(self.read().join(updates, list(self.spec.keys), "semi"))
+        return {partition for partition in named if self.files.exists(self.folder_of(partition))}
+
+    def _index(self) -> KeyIndex:
+        index = KeyIndex(self.spark, f"{self.path}/{_KEY_INDEX}", self.spec.keys)
+        if not index.exists():
+            index.build(None if self._is_new() else self._located(self.read()))
+        return index
+
+    def _index_keys(self, rows: DataFrame) -> None:
+        if self.spec.is_indexed:
+            self._index().add(self._located(rows))
 
     def _rows_since(self, since: datetime) -> DataFrame:
         return self.read_since(since).where(F.col(self.spec.time_column) >= since)
 
-    def _partition(self) -> Column:
+    def _located(self, rows: DataFrame) -> DataFrame:
+        """Each row's key, its partition as `place`, and its `time` if the table has one."""
+        time = F.col(self.spec.time_column) if self.spec.time_column else F.lit(None)
+        return rows.select(*self.spec.keys, self._place(), time.cast("timestamp").alias("time"))
+
+    def _folder_values(self) -> dict[str, Column]:
+        """A row's day or hour, and its bucket if the table has any."""
         spec = self.spec
         if spec.partition_column is None:
-            return F.lit(self.WHOLE)
-        if spec.time_column is None:
-            return F.col(spec.partition_column)
-        return hour_text(spec.time_column) if spec.is_hourly else event_date(spec.time_column)
+            period = F.lit(self.WHOLE)
+        elif spec.time_column is None:
+            period = F.col(spec.partition_column)
+        else:
+            period = hour_text(spec.time_column) if spec.is_hourly else event_date(spec.time_column)
+        bucket = {BUCKET: F.pmod(F.xxhash64(*spec.keys), spec.n_buckets)} if spec.n_buckets else {}
+        return {self._column: period, **bucket}
+
+    def _place(self) -> Column:
+        """The `Partition` that a row belongs to."""
+        period, *bucket = (value.cast("string") for value in self._folder_values().values())
+        if bucket:
+            period = F.concat_ws(f"/{BUCKET}=", F.coalesce(period, F.lit(_UNDATED)), *bucket)
+        return period.alias("place")
 
     def _lies_in(self, partitions: Collection[Partition]) -> Column:
-        name = F.coalesce(self._partition().cast("string"), F.lit(_UNDATED))
+        name = F.coalesce(self._place(), F.lit(_UNDATED))
         return name.isin([partition or _UNDATED for partition in partitions])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        typed = rows.select(self.spec.columns).to(self.spec.schema)
-        laid_out = typed.withColumn(self._column, self._partition())
-        if self.spec.is_hourly:
-            # Otherwise each task leaves a file in each hour. Spark splits an hour that is large.
-            laid_out = laid_out.hint("rebalance", self._column)
+        folders = self._folder_values()
+        laid_out = rows.select(self.spec.columns).to(self.spec.schema).withColumns(folders)
+        if self.spec.is_hourly or self.spec.n_buckets:
+            # Otherwise each task leaves a file in each folder. Spark splits one that is large.
+            laid_out = laid_out.hint("rebalance", *folders)
         if self.spec.sort_by:
-            laid_out = laid_out.sortWithinPartitions(self._column, *self.spec.sort_by)
-        return laid_out.write.partitionBy(self._column)
+            laid_out = laid_out.sortWithinPartitions(*folders, *self.spec.sort_by)
+        return laid_out.write.partitionBy(*folders)
+
+
+def _spans(located: Iterable[DataFrame]) -> list[tuple[Partition, int | None, int | None]]:
+    """Each `place` of the rows, with its least and greatest `time` in microseconds."""
+    ends = [F.unix_micros(pick("time")) for pick in (F.min, F.max)]
+    return [span for rows in located for span in rows.groupBy("place").agg(*ends).collect()]
+
+
+def _extends(wider: dict, definition: dict) -> bool:
+    """Whether a table's definition is another one's, with at most some columns more."""
+    has_columns = wider["columns"].items() >= definition["columns"].items()
+    return has_columns and wider | {"columns": definition["columns"]} == definition
 
 
 def table_in(workspace: Workspace, spec: TableSpec) -> ParquetTable:

@@ -12,8 +12,8 @@ from tickflow.config import WATERMARK_DELAY
 from tickflow.operators.records import flatten_ticks
 from tickflow.schemas import RECORD_KEY
 from tickflow.sources.catalog import CatalogTable
+from tickflow.sources.heartbeats import heartbeats_of, record_heartbeats
 from tickflow.sources.tables import ParquetTable
-from tickflow.sources.workspace import Workspace
 from tickflow.streaming.batch_log import logging_batches, with_tallies
 from tickflow.streaming.runtime import BatchHandler, StreamRun, interval_text
 
@@ -39,31 +39,29 @@ def watermarked(ticks: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFra
     return clamped.withWatermark(_WATERMARK, interval_text(delay))
 
 
-def dedup_deliveries(
-    ticks: DataFrame, delay: timedelta = WATERMARK_DELAY, bounded: bool = True
-) -> DataFrame:
-    """Each `event_id` once across micro-batches, without the ticks that are too far behind.
+def dedup_deliveries(ticks: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+    """Each non-null `event_id` once across micro-batches, without ticks that are too far behind.
 
-    Streaming deduplication combines nothing before its shuffle, so a storm of one message would
-    land in one task. A first, salted step with short-lived state thins such a storm out.
-
-    Args:
-        bounded: Forget an id once the watermark has passed it, when a copy would be too late
-            anyway. An id that returns with a much later event time, or without one, then gets
-            through again. Otherwise the state grows with every delivery.
+    An id is remembered for good, since it may return with a later event time or without one.
     """
-    thinned = _salted(watermarked(ticks, delay)).dropDuplicatesWithinWatermark(_SALTED_ID)
-    identified = thinned.where(F.col("event_id").isNotNull())
-    if bounded:
-        return identified.dropDuplicatesWithinWatermark(["event_id"]).select(ticks.columns)
-    return identified.dropDuplicates(["event_id"]).select(ticks.columns)
+    return _once_per_id(watermarked(ticks, delay))
 
 
 def dedup_forever(ticks: DataFrame) -> DataFrame:
-    """Each non-null `event_id` once, however late it comes. The state only ever grows."""
-    identified = ticks.where(F.col("event_id").isNotNull())
-    thinned = _salted(identified).dropDuplicates(_SALTED_ID)
-    return thinned.dropDuplicates(["event_id"]).select(ticks.columns)
+    """Each non-null `event_id` once, however late it comes."""
+    # No row is late by the clock of its own batch, which serves only to expire the salted state.
+    clocked = ticks.withColumn(_WATERMARK, F.current_timestamp())
+    return _once_per_id(clocked.withWatermark(_WATERMARK, interval_text(WATERMARK_DELAY)))
+
+
+def _once_per_id(marked: DataFrame) -> DataFrame:
+    """Deduplicate in one lasting store of ids, behind a salted one that forgets by the watermark.
+
+    Streaming deduplication combines nothing before its shuffle, so without the salted step a storm
+    of one message would land in one task.
+    """
+    thinned = _salted(marked).dropDuplicatesWithinWatermark(_SALTED_ID).drop("_salt", _WATERMARK)
+    return thinned.where(F.col("event_id").isNotNull()).dropDuplicates(["event_id"])
 
 
 def _salted(ticks: DataFrame) -> DataFrame:
@@ -73,24 +71,14 @@ def _salted(ticks: DataFrame) -> DataFrame:
 
 def land_unseen(ticks: DataFrame, lake: ParquetTable) -> None:
     """Append those ticks whose `event_id` the lake doesn't hold on their days yet."""
-    if not lake.partitions():
-        lake.append(ticks)
-        return
-    with Workspace(lake.spark, "landing") as scratch:
-        incoming = scratch.keep(ticks)
-        known = lake.read(lake.count_by_partition(incoming)).join(incoming, "event_id", "semi")
-        lake.append(incoming.join(known, "event_id", "left_anti"))
-
-
-def without_stored_undated(ticks: DataFrame, lake: ParquetTable) -> DataFrame:
-    """Leave out the undated ticks that the lake holds. No watermark ever makes those too late."""
-    stored = lake.read([None]).select(F.col("event_id").alias("stored_id"))
-    is_stored = F.col("event_date").isNull() & (F.col("event_id") == F.col("stored_id"))
-    return ticks.join(stored, is_stored, "left_anti")
+    if lake.partitions():
+        known = lake.read(lake.count_by_partition(ticks)).join(ticks, "event_id", "semi")
+        ticks = ticks.join(known, "event_id", "left_anti")
+    lake.append(ticks)
 
 
 def lake_writer(lake: ParquetTable, run: StreamRun, n_writers: int | None = None) -> BatchHandler:
-    """A handler that appends each micro-batch to the lake exactly once.
+    """A handler that appends each micro-batch to the lake exactly once, and notes its heartbeats.
 
     Spark's own file sink would tie the lake to a log of file names, which compaction and retention
     would break. So batches are appended as plain Parquet. Only the first batch after a failure, or
@@ -103,13 +91,17 @@ def lake_writer(lake: ParquetTable, run: StreamRun, n_writers: int | None = None
 
     def land(ticks: DataFrame, _: int) -> None:
         nonlocal may_be_redone
-        ticks = without_stored_undated(ticks, lake)
         if n_writers is not None:
             ticks = ticks.repartition(n_writers, "event_id")
-        if may_be_redone:
-            land_unseen(ticks, lake)
-        else:
-            lake.append(ticks)
+        ticks.persist()
+        try:
+            if may_be_redone:
+                land_unseen(ticks, lake)
+            else:
+                lake.append(ticks)
+            record_heartbeats(ticks, heartbeats_of(lake))
+        finally:
+            ticks.unpersist()
         may_be_redone = False
 
     return land
@@ -120,7 +112,6 @@ def start_ingest(
     lake: ParquetTable,
     run: StreamRun,
     delay: timedelta = WATERMARK_DELAY,
-    bounded: bool = True,
     n_writers: int | None = None,
     log: ParquetTable | None = None,
 ) -> StreamingQuery:
@@ -129,7 +120,7 @@ def start_ingest(
     Args:
         log: A `BATCH_LOG` table in which each micro-batch records what it read.
     """
-    ticks = dedup_deliveries(flatten_ticks(records), delay, bounded)
+    ticks = dedup_deliveries(flatten_ticks(records, lake.spec.schema), delay)
     land = lake_writer(lake.create(), run, n_writers)
     if log is not None:
         ticks, land = with_tallies(ticks, records), logging_batches(land, log.create(), run)
@@ -141,4 +132,5 @@ def start_bronze_upsert(
 ) -> StreamingQuery:
     """Merge each delivery into the bronze table by `event_id`, once, however late it is."""
     bronze.create()
-    return run.start(dedup_forever(flatten_ticks(records)), lambda ticks, _: bronze.merge(ticks))
+    ticks = dedup_forever(flatten_ticks(records))
+    return run.start(ticks, lambda batch, _: bronze.merge(batch), settings=_PROMPT_WATERMARK)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from tickflow.config import LATE_SEC
 from tickflow.functions.numbers import is_positive_finite
@@ -14,9 +16,11 @@ from tickflow.functions.times import MINUTE, floor_to, whole_seconds_between
 from tickflow.operators.indicators import history_rows, latest_indicators, latest_per_key
 from tickflow.operators.observations import clean_ticks, dedup_observations
 from tickflow.schemas import BIGINT, DOUBLE, LATEST, RECORD_KEY, TEXT, TIME, TableSpec, struct_of
+from tickflow.session import side_by_side
 from tickflow.sources.store import ServingTable
 from tickflow.sources.tables import ParquetTable
-from tickflow.streaming.runtime import CarriedRows, StreamRun
+from tickflow.sources.workspace import Workspace
+from tickflow.streaming.runtime import StreamRun
 
 CANDLES = TableSpec(
     "candles",
@@ -33,37 +37,52 @@ CANDLES = TableSpec(
     is_hourly=True,
 )
 
-NEWEST_OBSERVATIONS = TableSpec(
-    "newest_observations",
-    struct_of(
-        id=TEXT,
-        event_time=TIME,
-        symbol=TEXT,
-        price=DOUBLE,
-        producer_time=TIME,
-        event_id=TEXT,
-        kafka_partition=BIGINT,
-        kafka_offset=BIGINT,
-    ),
+_OBSERVATION = struct_of(
+    event_time=TIME,
+    symbol=TEXT,
+    price=DOUBLE,
+    producer_time=TIME,
+    event_id=TEXT,
+    kafka_partition=BIGINT,
+    kafka_offset=BIGINT,
+)
+# Each asset's newest observations, under the day of the very newest. Silent assets sink out of the
+# days that batches rewrite.
+SERIES_TAILS = TableSpec(
+    "series_tails",
+    struct_of(id=TEXT, newest_time=TIME, observations=ArrayType(_OBSERVATION)),
+    ("id",),
+    partition_column="event_date",
+    time_column="newest_time",
 )
 
 
 def start_latest_indicators(
-    ticks: DataFrame, latest: ServingTable, run: StreamRun
+    ticks: DataFrame, latest: ParquetTable, run: StreamRun
 ) -> StreamingQuery:
     """Keep the snapshot of each asset's newest price and indicators current.
 
-    The indicators need an asset's eleven newest observations, so only those are carried along. An
-    older one can never get back among them, which makes the result independent of arrival order.
+    The indicators need an asset's eleven newest observations, so only those are kept. An older one
+    can never get back among them, which makes the result independent of arrival order and of
+    batches that are done again. A batch recomputes only the assets that it has ticks for.
     """
-    carried = CarriedRows(ticks.sparkSession, run, NEWEST_OBSERVATIONS)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        observations = dedup_observations(carried.left_for(batch_id).unionByName(batch))
-        newest = carried.save(latest_per_key(observations, n=history_rows() + 1), batch_id)
-        latest.replace(latest_indicators(newest).select(LATEST.columns))
-
-    return run.start(clean_ticks(ticks).select(NEWEST_OBSERVATIONS.columns), update)
+    spark = ticks.sparkSession
+    tails = ParquetTable(spark, f"{run.checkpoint}/{SERIES_TAILS.name}", SERIES_TAILS).create()
+    tails.restore_interrupted()
+
+    def update(batch: DataFrame, _: int) -> None:
+        earlier = tails.read().join(batch.select("id").distinct(), "id", "semi")
+        known = earlier.select("id", F.inline("observations")).unionByName(batch)
+        with Workspace(spark, "latest") as scratch:
+            newest = scratch.keep(latest_per_key(dedup_observations(known), n=history_rows() + 1))
+            packed = newest.groupBy("id").agg(
+                F.max("event_time").alias("newest_time"),
+                F.collect_list(F.struct(*_OBSERVATION.names)).alias("observations"),
+            )
+            snapshot = latest_indicators(newest).select(LATEST.columns)
+            side_by_side(spark, [partial(tails.merge, packed), partial(latest.merge, snapshot)])
+
+    return run.start(clean_ticks(ticks).select("id", *_OBSERVATION.names), update)
 
 
 def combine_candles(candles: DataFrame) -> DataFrame:
