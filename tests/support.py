@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -93,8 +94,21 @@ def column_by(result: DataFrame, order: str, name: str) -> list:
 
 
 def data_files(folder: str) -> set[Path]:
-    """The Parquet files under a folder. Spark never gives a new file an old name."""
-    return set(Path(folder).rglob("*.parquet"))
+    """The Parquet files that a reader of the folder sees. A new file never has an old name."""
+    found = Path(folder).rglob("*.parquet")
+    return {path for path in found if "/_" not in f"/{path.relative_to(folder)}"}
+
+
+@contextmanager
+def unreadable(*folders: str) -> Iterator[None]:
+    """Deliberately corrupt the folders' files for a while, so that opening one is an error."""
+    contents = {path: path.read_bytes() for folder in folders for path in data_files(folder)}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"not a Parquet file")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -33,13 +33,20 @@ def test_indicators_of_one_series(spark):
     table = metrics.toArrow().sort_by("event_time").to_pydict()
     assert table["change_1min"][:5] == [None, None, 1.0, 2.94, 8.91]
     assert table["change_5min"] == [None] * 10 + [20.0, -11.76]
-    averages = column_by(reports.sma_vs_price(metrics, "a"), "event_time", "sma")
+    panels = reports.trend_panels(metrics, "a")
+    averages = column_by(panels, "point_no", "sma")
     assert averages[:6] == pytest.approx([100, 101, 101, 102, 103.6, 105.2])
-    spreads = column_by(reports.volatility_history(metrics, "a"), "event_time", "volatility")
+    spreads = column_by(panels, "point_no", "volatility")
     assert spreads[0] is None
     assert spreads[1:4] + spreads[-1:] == pytest.approx([1.414214, 1.0, 2.160247, 11.567195])
 
 
+def test_the_trend_panels_hold_their_start_and_not_their_end(spark):
+    metrics = analyze(lake_of(spark, a=WALK, b=WALK), at(400))["metrics"]
+    points = reports.trend_panels(metrics, "b", at(30), at(90))
+    assert rows_of(points, "id", "point_no", "sma") == [("b", 1, 101), ("b", 2, 101)]
+
+
 def test_a_null_price_takes_a_place_and_equal_prices_have_no_volatility(spark):
     enriched = enrich(lake_of(spark, a=[9, None, 0.1, 0.1, None, 0.1]), at(400))
     newest = enriched.where("is_latest")
@@ -100,3 +107,7 @@ def test_a_drop_of_a_counter_is_a_restart(spark):
 
 def test_an_infinite_reading_spoils_only_the_rates_that_span_it(spark):
     assert rates_of(spark, {0: 1, 60: math.inf, 120: 30, 180: 90}) == [None, math.inf, 0.5, 1.0]
+
+
+def test_a_huge_reading_spoils_only_the_rates_that_span_it(spark):
+    assert rates_of(spark, {0: 1, 60: 1.8e19, 120: 30, 180: 120})[2:] == [0.5, 1.5]

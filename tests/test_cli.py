@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.support import assert_matches_sql, data_files
@@ -35,6 +37,8 @@ def test_from_responses_to_leaderboards(spark, run, tmp_path, sample_data, capsy
     )
     run("live gauges --input {dir}/progress --output {dir}/gauges --checkpoint {dir}/at --once")
     run("live candles --input {dir}/lake --output {dir}/candles --checkpoint {dir}/at-live --once")
+    run("widen --topic {dir}/topic --lake {dir}/lake --fields struct<quote_unit:string>")
+    run("reconcile --topic {dir}/topic --lake {dir}/lake")
     run("compact --lake {dir}/lake")
     run("setup --store {dir}/store")
     run(f"refresh {lake_and_store}")
@@ -46,13 +50,16 @@ def test_from_responses_to_leaderboards(spark, run, tmp_path, sample_data, capsy
         " --checkpoint {dir}/at-delays --once"
     )
     run("backfill --lake {dir}/lake --output {dir}/backfill")
+    run("panels --store {dir}/store --asset zorvane")
+    assert {"n_recovered", "volatility"} <= set(re.findall(r"\w+", capsys.readouterr().out))
     run("expired --lake {dir}/lake --days 0 --clock {clock}")
 
     boards = current_boards(ParquetStore(spark, f"{tmp_path}/store"))
     assert assert_matches_sql(boards, feed_sql.POLLS_TO_LEADERBOARD, sample_data) == 10
     for output in "screened bronze batches gauges candles runs delays backfill".split():
         assert data_files(f"{tmp_path}/{output}"), output
-    assert capsys.readouterr().out.split() == [f"{tmp_path}/lake/event_date=2025-03-06"]
+    replaced = map(str, tmp_path.glob("lake/_replaced/*"))
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/lake/event_date=2025-03-06", *replaced]
 
 
 def test_the_flow_shows_both_boards(run, capsys):

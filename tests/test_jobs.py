@@ -6,19 +6,23 @@ import json
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import at, data_files, frame, message, rows_of, tick, topic_records
 from tickflow.jobs import maintenance
 from tickflow.jobs.feed import publish, screen
 from tickflow.jobs.rebuild import backfill_indicators
+from tickflow.jobs.recovery import widen_lake
 from tickflow.schemas import (
     BACKFILLED_METRICS,
     MESSAGE_FIELDS,
+    NEWER_MESSAGE_FIELDS,
     POLL_RESPONSES,
     RAW_TICKS,
     TICK_RECORDS,
 )
-from tickflow.sources.tables import CopyError, ParquetTable, table_in
+from tickflow.sources.files import FileSystem
+from tickflow.sources.tables import ConstraintError, CopyError, table_in
 from tickflow.sources.topics import FolderTopic
 
 DAY = 86_400
@@ -38,13 +42,13 @@ def test_publishing_is_repeatable_and_logs_failed_polls(spark, tmp_path):
     polls = [(1, "p", at(0), None, 200, body)] * 2 + [(2, "p", at(30), None, 429, "slow down")]
     topics = [FolderTopic(f"{tmp_path}/topic-{attempt}") for attempt in range(2)]
     for topic in topics:
-        publish(frame(spark, POLL_RESPONSES, polls), topic, f"{topic.path}-failures")
+        publish(frame(spark, POLL_RESPONSES, polls), topic, f"{tmp_path}/failures")
     first, second = (rows_of(topic.read(spark), "payload") for topic in topics)
     messages = [json.loads(payload) for (payload,) in first]
     assert first == second
     assert [tuple(fields) for fields in messages] == [MESSAGE_FIELDS] * 2
     assert messages[0]["event_id"] != messages[1]["event_id"]
-    failures = spark.read.json(f"{topics[0].path}-failures")
+    failures = spark.read.parquet(f"{tmp_path}/failures")
     assert rows_of(failures, "poll_id", "status_code", "body") == [(2, 429, "slow down")]
 
 
@@ -56,7 +60,7 @@ def test_a_folder_topic_gives_every_record_its_own_position(spark, tmp_path):
     assert len(set(rows_of(topic.read(spark), "kafka_partition", "kafka_offset"))) == 100
 
 
-def test_each_record_is_clean_or_set_aside_with_its_bytes(spark, tmp_path):
+def test_each_record_is_clean_or_set_aside_with_its_bytes_once(spark, tmp_path):
     # The faulty payloads are made up for this test.
     faults = {
         b"": "empty",
@@ -68,8 +72,9 @@ def test_each_record_is_clean_or_set_aside_with_its_bytes(spark, tmp_path):
         message(low_24h="1"): "bad_number",
     }
     payloads = [*faults, message("ok", producer_time=None, extra=1)]
-    screened = screen(frame(spark, TICK_RECORDS, topic_records(payloads)), str(tmp_path))
-    assert dict(rows_of(screened.quarantine.read(), "payload", "reason")) == faults
+    for logged in (payloads[:3], payloads, payloads):
+        screened = screen(frame(spark, TICK_RECORDS, topic_records(logged)), str(tmp_path))
+    assert rows_of(screened.quarantine.read(), "payload", "reason") == sorted(faults.items())
     clean = rows_of(screened.clean.read(), "event_id", "event_time", "current_price")
     assert clean == [("ok", at(0), 1.5)]
 
@@ -104,27 +109,59 @@ def test_the_copies_of_one_row_are_shared_out_among_files(spark, new_table, monk
     assert (len(data_files(storm.path)), storm.count()) == (2, 200)
 
 
-def test_an_interrupted_compaction_loses_no_rows(lake, monkeypatch):
-    rows, replace_partitions = rows_of(lake.read()), lake.replace_partitions
+@pytest.mark.parametrize("n_renames", [0, 1, 2, 5])
+def test_an_interrupted_compaction_loses_no_rows(lake, monkeypatch, n_renames):
+    rows, rename, done = rows_of(lake.read()), FileSystem.rename, []
 
-    def die_half_way(ticks, days):
-        replace_partitions(ticks.where("kafka_offset % 8 = 0"), days)
-        raise OSError("the application was killed")
+    def die_part_way(*paths):
+        if len(done) == n_renames:
+            raise OSError("the application was killed")
+        done.append(rename(*paths))
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(lake, "replace_partitions", die_half_way)
+        patched.setattr(FileSystem, "rename", die_part_way)
         maintenance.compact(lake)
-    assert lake.read().count() < len(rows)
+    assert (lake.read().count() < len(rows)) == (n_renames % 2 == 1)
     maintenance.compact(lake)
     assert rows_of(lake.read()) == rows
 
 
-def test_no_day_is_replaced_by_a_short_copy(lake, monkeypatch):
-    files, append = data_files(lake.path), ParquetTable.append
-    monkeypatch.setattr(ParquetTable, "append", lambda table, rows: append(table, rows.limit(399)))
+def test_no_day_is_replaced_by_a_rewrite_that_lost_rows(lake, monkeypatch):
+    files = data_files(lake.path)
+    monkeypatch.setattr(maintenance, "_one_task_per_file", lambda ticks, _: ticks.limit(399))
     with pytest.raises(CopyError):
         maintenance.compact(lake)
-    assert data_files(lake.path) == files
+    assert data_files(lake.path) == files and lake.replaced_folders() == []
+
+
+def test_a_widened_lake_keeps_its_old_files_and_readers(spark, lake):
+    # The mistyped fields are made up for this test.
+    payloads = [
+        message("e-0", quote_unit="eur"),
+        message("whole", quote_unit="usd", trace={"id": "t", "hops": [1, 2]}),
+        message("whole", quote_unit="eur"),
+        message("partly", Quote_Unit="usd", trace={"ID": "t", "hops": [1, "2", 2.5]}),
+        message("no list", trace={"id": "t", "hops": 3}),
+        message("no object", trace=[1]),
+    ]
+    files, records = data_files(lake.path), frame(spark, TICK_RECORDS, topic_records(payloads))
+    for _ in range(2):
+        wider = widen_lake(records, lake, NEWER_MESSAGE_FIELDS)
+    assert files < data_files(lake.path) and lake.create().count() == 404
+    maintenance.compact(lake)
+    newer = wider.read().where("quote_unit IS NOT NULL OR trace IS NOT NULL")
+    assert rows_of(newer, "event_id", "quote_unit", "trace") == [
+        ("no list", None, {"id": "t", "hops": None}),
+        ("partly", None, {"id": None, "hops": [1, None, None]}),
+        ("whole", "usd", {"id": "t", "hops": [1, 2]}),
+    ]
+
+
+@pytest.mark.parametrize("instead", ["note string", "symbol int", "symbol string, SYMBOL string"])
+def test_a_schema_that_drops_retypes_or_repeats_a_column_is_refused(lake, instead):
+    others = [field for field in RAW_TICKS.schema if field.name != "symbol"]
+    with pytest.raises(ConstraintError):
+        lake.evolve(StructType([*others, *StructType.fromDDL(instead)]))
 
 
 def test_retention_removes_whole_days_and_leaves_the_others_alone(lake, workspace):

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, frame, rows_of
 from tickflow.models import anomalies, clusters, direction, factors, garch, volatility
 from tickflow.models.splits import split_by_time
+from tickflow.operators.market import blank_implausible
+from tickflow.operators.samples import LAG, MEMORY_BYTES
 from tickflow.plans import PLANS
+from tickflow.schemas import METRIC_SAMPLES
 
 RETURNS = "id string, minute_start timestamp, ret double"
 
@@ -108,6 +111,30 @@ def test_garch_recovers_its_parameters(spark, workspace):
     assert list(fits.next_volatility[["flat", "short"]]) == pytest.approx([0, 0.01])
 
 
+def test_the_garch_forecast_runs_on_across_midnight(spark, workspace):
+    random, variance, moves = np.random.default_rng(3), 1e-6, []
+    for shock in random.normal(size=2 * 1440 + 8):
+        moves.append(shock * math.sqrt(variance))
+        variance = 1e-8 + 0.04 * moves[-1] ** 2 + 0.95 * variance
+    moves[1500] = 0.5
+    fit = garch.fit_garch(blank_implausible(returns_of(spark, a=moves)), workspace).first()
+    variance, likelihood = fit.long_run_volatility**2, 0
+    for move in np.delete(moves, 1500):
+        likelihood += (1 - math.log(variance / fit.long_run_volatility**2) - move**2 / variance) / 2
+        variance = fit.omega + fit.alpha * move**2 + fit.beta * variance
+    assert fit.beta > 0.9 and (fit.n_returns, fit.n_excluded) == (len(moves) - 1, 1)
+    assert fit.next_volatility == pytest.approx(math.sqrt(variance), rel=1e-9)
+    assert fit.likelihood_gain == pytest.approx(likelihood, rel=1e-9)
+
+
+@pytest.mark.parametrize("others", [{}, {"a": [0.01, -0.01] * 9}])
+def test_factors_list_the_assets_that_they_could_not_fit(spark, workspace, others):
+    returns = blank_implausible(returns_of(spark, short=[0.01, 0.5, 0.02], **others))
+    short = factors.factor_loadings(returns, workspace, 1).where("id = 'short'")
+    listed = rows_of(short, "n_minutes", "n_excluded", "is_fitted", "loading")
+    assert listed == [(2, 1, False, None)]
+
+
 def test_factors_find_the_market_and_a_sector_despite_holes(spark, workspace):
     random = np.random.default_rng(2)
     market, sector = random.normal(size=(2, 500))
@@ -139,15 +166,26 @@ def test_four_distinct_profiles_use_all_four_clusters(spark, workspace):
 
 
 def test_a_lag_below_the_red_line_is_unusual_only_for_a_calm_consumer(spark):
-    rows = []
+    rows = [("new", "lag", at(0), 0), ("new", "lag", at(60), 70)]
     for minute in range(200):
         rows.append(("calm", "lag", at(60 * minute), 40 if 50 <= minute < 53 else minute % 3))
         rows.append(("busy", "lag", at(60 * minute), minute * 7 % 60))
     columns = "consumer string, signal string, minute_start timestamp, value double"
     signals = frame(spark, columns, rows)
     periods = anomalies.unusual_periods(signals, anomalies.baselines(signals))
-    found = rows_of(periods, "consumer", "period_start", "period_end", "missed_by_thresholds")
-    assert found == [("calm", at(3000), at(3180), True)]
+    found = rows_of(periods, "consumer", "period_start", "period_end", "direction")
+    assert found == [("calm", at(3000), at(3180), "high"), ("new", at(0), at(120), "unjudged")]
+    assert rows_of(periods, "missed_by_thresholds") == [(True,)] * 2
+
+
+def test_sampled_lag_is_summed_over_partitions_and_other_containers_are_ignored(spark):
+    lags = [(LAG, {"instance": "c", "partition": p}, at(s), s) for p, s in zip("001", (10, 30, 5))]
+    memory = [(MEMORY_BYTES, {"name": name}, at(0), 7) for name in ("c", "database")]
+    signals = anomalies.sampled_signals(frame(spark, METRIC_SAMPLES, lags * 2 + memory))
+    assert rows_of(signals, "consumer", "signal", "value") == [
+        ("c", "lag", 25),
+        ("c", "memory_bytes", 7),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -162,5 +200,7 @@ def test_a_lag_below_the_red_line_is_unusual_only_for_a_calm_consumer(spark):
     ],
 )
 def test_odd_rows_give_finite_estimates(spark, odd_data, name):
-    estimates = PLANS[name](spark, odd_data).toPandas().select_dtypes("number")
+    table = PLANS[name](spark, odd_data).toPandas()
+    judged = table[table.direction != "unjudged"] if "direction" in table else table
+    estimates = judged.select_dtypes("number")
     assert len(estimates) and np.isfinite(estimates).all(axis=None)

@@ -52,3 +52,13 @@ def test_a_delivery_is_stored_with_the_position_of_one_of_its_records(spark, odd
     records = run_sql(ingest_sql.PARSED_TICKS, odd_data)
     columns = ("event_id", *_LOG_POSITION)
     assert set(rows_of(lake, *columns)) <= set(rows_of(records, *columns))
+
+
+def test_the_ingest_reports_each_day_as_one_batch(spark, sample_data):
+    days = "SELECT CAST(kafka_timestamp AS DATE), count(*) FROM tick_records GROUP BY 1"
+    counts = [count for _, count in rows_of(run_sql(days, sample_data))]
+    batches = PLANS["ingest_live_gauges"](spark, sample_data).orderBy("batch_time").toPandas()
+    assert list(zip(batches.batch_no, batches.num_input_rows)) == list(enumerate(counts, 1))
+    assert (batches.input_rate >= 0).all() and (batches.duration_ms > 0).all()
+    busy_ms = 1000 * batches.num_input_rows / batches.processed_rate
+    assert list(busy_ms) == pytest.approx(list(batches.duration_ms), abs=1000)

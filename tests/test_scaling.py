@@ -8,12 +8,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, tick
+from tests.support import assert_matches_sql, at, frame, tick
 from tickflow.jobs.refresh import read_recent
+from tickflow.operators import market
 from tickflow.operators.observations import dedup_observations, recent
 from tickflow.operators.records import check_messages, flatten_ticks
 from tickflow.operators.series import asset_series
-from tickflow.plans import PLANS
+from tickflow.plans import PLANS, market_sql
 from tickflow.schemas import LATEST, RAW_TICKS
 from tickflow.sources.dataset import read_table
 
@@ -85,6 +86,21 @@ def test_no_window_holds_much_of_a_dominant_asset(spark):
     assert tuple(placed.agg(F.count("*"), F.max("n")).first()) == (2 * DAY, 3600)
 
 
+def test_a_run_shuffles_twice_and_first_by_asset_and_minute(spark, sample_data, plan_of):
+    enriched = PLANS["recent_ticks_enriched"](spark, sample_data)
+    enriched.collect()
+    executed = plan_of(enriched).partition("Initial Plan")[0]
+    keys = re.findall(r" Exchange hashpartitioning\(((?:\w+#\w+, )+).*_id=(\d+)", executed)
+    by_id = {plan_id: re.sub(r"#\w+,", "", key).split() for key, plan_id in keys}
+    assert sorted(by_id.values()) == [["_slice", "id"], ["id"]]
+
+
+def test_splitting_long_lists_and_popular_assets_changes_no_pair(spark, sample_data, monkeypatch):
+    monkeypatch.setattr(market, "PARTNERS_PER_KEY", 3)
+    result = PLANS["return_correlations"](spark, sample_data)
+    assert assert_matches_sql(result, market_sql.RETURN_CORRELATIONS, sample_data)
+
+
 def test_a_write_whose_tasks_fail_half_way_stores_each_row_once(spark, new_table):
     def fail_first_attempt(batches):
         yield from batches

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows_of
 from tickflow.functions.times import SECOND, floor_multiple
+from tickflow.operators.backtests import follow_the_trend
 from tickflow.operators.components import linked_groups
 from tickflow.operators.intervals import summarise_intervals
 from tickflow.operators.prices import max_drawdown, trailing_range
@@ -104,6 +105,26 @@ def test_exponential_averages_follow_the_recursion_across_many_blocks(spark):
     assert_same_rows(rows_of(result, "event_time", "ema_fast", "ema_slow"), list(expected))
 
 
+@pytest.mark.parametrize(("usual", "extreme"), [(0.1, 0.1), (1.0, 1e300), (1e-250, 1.7e308)])
+def test_exponential_averages_stay_within_the_prices_at_any_size(spark, usual, extreme):
+    values = [usual] * 900 + [extreme] + [usual] * 4000
+    result = exponential_averages(prices_of(spark, enumerate(values)), {"ema": 5})
+    averages = [average for _, average in rows_of(result, "event_time", "ema")]
+    expected = list(accumulate(values, lambda e, price: price / 3 + 2 / 3 * e))
+    assert averages == pytest.approx(expected, rel=1e-9, abs=0)
+    assert set(averages[:900]) == {usual} and usual <= min(averages) <= max(averages) <= extreme
+
+
+@pytest.mark.parametrize("width_sec", [1, 3, 100])
+def test_the_trend_is_traded_one_observation_late(spark, width_sec):
+    # Bought at 5 and sold at 8, then bought at 20 and sold at the end.
+    walk = enumerate([2.0, 4.0, 5.0, 1.0, 8.0, 20.0, 30.0, 10.0])
+    result = follow_the_trend(prices_of(spark, walk), slice_width=width_sec * SECOND)
+    assert_same_rows(rows_of(result), [("a", 2, 1, 0.8, 5.0, 4.0)])
+    never = follow_the_trend(prices_of(spark, enumerate([1.0, 1.0, 2.0, 3.0])))
+    assert rows_of(never) == [("a", 0, 0, 1, 3, 0)]
+
+
 @pytest.mark.parametrize("width_sec", [1, 3, 100])
 def test_drawdown_takes_the_first_peak_and_the_first_of_equal_falls(spark, width_sec):
     walk = enumerate([8.0, 10.0, 10.0, 5.0, 9.0, 5.0, 10.0, 20.0, 10.0])
@@ -138,3 +159,9 @@ def test_a_long_chain_of_links_is_one_group(spark, workspace):
     groups = {name: rest for name, *rest in rows_of(linked_groups(ids, links, workspace.keep))}
     assert {tuple(groups[name][:2]) for name in chain} == {("c000", 120)}
     assert [groups["c050"][2], groups["y"], groups["z"]] == [2, ["x", 2, 1], ["z", 1, 0]]
+
+
+def test_a_node_that_is_linked_to_all_others_makes_one_group(spark, workspace):
+    links = spark.range(1, 5000).select(F.lit(5000).alias("id_a"), F.col("id").alias("id_b"))
+    groups = linked_groups(spark.range(1, 5001), links, workspace.keep)
+    assert set(rows_of(groups.drop("id"))) == {(1, 5000, 1), (1, 5000, 4999)}

@@ -9,8 +9,7 @@ from datetime import timedelta
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_same_rows, at, frame, rows_of, tick
-from tickflow.config import RefreshPolicy
+from tests.support import assert_same_rows, at, frame, rows_of, tick, unreadable
 from tickflow.jobs.drills import DrillFailure, FailingOnce
 from tickflow.jobs.recurring import RUN_LOG, catch_up, retry_once
 from tickflow.jobs.refresh import ALL_TABLES, refresh
@@ -21,6 +20,7 @@ from tickflow.sources.store import ParquetStore
 from tickflow.sources.tables import ParquetTable
 
 NO_DELAY = timedelta(0)
+DAY = 86_400
 
 
 @pytest.fixture
@@ -88,14 +88,23 @@ def test_the_snapshot_follows_the_lookback(lake, store):
     assert snapshot_after(1400) == [], "rows that are all too late empty it"
 
 
-@pytest.mark.parametrize(("horizon", "n_records"), [(None, 13), (timedelta(days=1), 14)])
-def test_a_reused_id_is_found_within_the_horizon(spark, lake, folders, horizon, n_records):
-    much_later = 3 * 86_400
+def test_a_reused_id_is_found_however_old_its_record_is(spark, lake, folders):
+    much_later = 3 * DAY
     lake.append(frame(spark, RAW_TICKS, [tick(100, "a", much_later, 1, event_id="e-0")]))
     for seconds in (360, 480, much_later + 60):
-        policy = RefreshPolicy(id_horizon=horizon)
-        refresh(lake, folders, at(seconds), policy, tables=["metadata"], as_logged=True)
-    assert folders["metadata"].count() == n_records
+        refresh(lake, folders, at(seconds), tables=["metadata"], as_logged=True)
+    assert folders["metadata"].count() == 13
+
+
+def test_scheduled_runs_open_no_old_day_and_no_undated_file(spark, lake, folders, new_table):
+    lake.append(frame(spark, RAW_TICKS, [tick(100, "a", -3 * DAY, 1), tick(101, "a", None, 1)]))
+    events, run_log = folders["events"], new_table(RUN_LOG)
+    events.append(frame(spark, EVENTS, [{"id": "a", "event_time": at(-3 * DAY)}]))
+    catch_up(lake, folders, run_log, Schedule(at(240), at(240)))
+    with unreadable(lake.folder_of(None), *(one.folder_of("2023-12-29") for one in (lake, events))):
+        catch_up(lake, folders, run_log, Schedule(at(360), at(480)), retry_delay=NO_DELAY)
+    totals = rows_of(run_log.read(), "status", "events_total")
+    assert totals == [("done", 10), ("done", 14), ("skipped", 14)]
 
 
 def test_a_missing_lake_is_an_error(spark, tmp_path, folders):
@@ -143,6 +152,14 @@ def test_a_refused_insert_leaves_table_and_staging_as_they_were(spark, database)
     assert (database["events"].read().count(), staged_rows(spark, database)) == (0, 2)
 
 
+def test_a_store_connects_through_the_class_that_it_names(spark, database):
+    named = DatabaseStore(spark, database.url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    named["events"].insert_new(frame(spark, EVENTS, [{"id": "a", "event_time": at(0)}]))
+    assert named["events"].read().count() == 1
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException"):
+        DatabaseStore(spark, database.url, {"driver": "no.such.Class"}).create()
+
+
 def test_postgres_statements(spark):
     table = DatabaseStore(spark, "jdbc:postgresql://host/prices")["events"]
     keyed, staging, index = table.definitions()

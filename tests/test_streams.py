@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,14 +18,17 @@ from tests.support import (
     message,
     rows_of,
     run_sql,
+    tick,
     topic_records,
 )
 from tickflow.config import WATERMARK_DELAY
+from tickflow.jobs.recovery import reconcile_topic
+from tickflow.jobs.recurring import feed_is_alive
 from tickflow.operators.progress import consumer_lag
 from tickflow.plans import ingest_sql, live_sql
 from tickflow.schemas import BRONZE, EVENTS, LATEST, RAW_TICKS, STREAM_PROGRESS, TICK_RECORDS
 from tickflow.sources.dataset import read_table
-from tickflow.sources.topics import FolderTopic
+from tickflow.sources.topics import FolderTopic, stream_folder
 from tickflow.streaming import alerts, prices, traffic
 from tickflow.streaming.batch_log import BATCH_LOG, partition_totals
 from tickflow.streaming.ingest import start_bronze_upsert, start_ingest
@@ -70,9 +74,9 @@ def topic(tmp_path):
     return FolderTopic(f"{tmp_path}/topic")
 
 
-def arrivals(spark, topic):
+def arrivals(spark, topic, backlogs=BACKLOGS):
     """Log one backlog after the other, and yield the topic's stream after each."""
-    for number, payloads in enumerate(BACKLOGS):
+    for number, payloads in enumerate(backlogs):
         records = frame(spark, TICK_RECORDS, topic_records(payloads, 100 * number))
         records.write.mode("append").parquet(topic.path)
         yield topic.stream(spark)
@@ -85,18 +89,44 @@ def stored_ids(table):
 def test_ingest_remembers_deliveries_and_lateness_across_restarts(spark, topic, new_table, run):
     lake = new_table(RAW_TICKS)
     for records in arrivals(spark, topic):
-        start_ingest(records, lake, run, bounded=False, n_writers=1).awaitTermination()
+        start_ingest(records, lake, run, n_writers=1).awaitTermination()
     files = data_files(lake.path)
-    start_ingest(topic.stream(spark), lake, run, bounded=False).awaitTermination()
+    start_ingest(topic.stream(spark), lake, run).awaitTermination()
     assert stored_ids(lake) == ["a", "b", "c", "close", "undated"]
     assert data_files(lake.path) == files and len(files) == 3
 
 
-def test_bounded_ingest_repeats_only_an_id_with_a_much_later_time(spark, topic, new_table, run):
+def test_an_id_that_returns_with_another_time_or_none_is_stored_once(spark, topic, new_table, run):
+    lake = new_table(RAW_TICKS)
+    backlogs = [
+        [message("later", 0), message("then undated", 0), message("then dated", event_time=None)],
+        [message("front", HOUR)],
+        [message("further", 2 * HOUR)],
+        [message("later", 2 * HOUR), message("then undated", event_time=None)],
+        [message("then dated", 2 * HOUR)],
+    ]
+    for records in arrivals(spark, topic, backlogs):
+        start_ingest(records, lake, run).awaitTermination()
+    assert stored_ids(lake) == ["front", "further", "later", "then dated", "then undated"]
+
+
+def test_a_late_delivery_is_recovered_from_the_topic_once(spark, topic, new_table, run, workspace):
     lake = new_table(RAW_TICKS)
     for records in arrivals(spark, topic):
         start_ingest(records, lake, run).awaitTermination()
-    assert stored_ids(lake) == ["a", "a", "b", "c", "close", "undated"]
+    counts = ("n_records", "n_without_id", "n_repeats", "n_landed", "n_recovered")
+    for expected in ((11, 1, 4, 5, 1), (11, 1, 4, 6, 0)):
+        assert rows_of(reconcile_topic(topic.read(spark), lake, workspace), *counts) == [expected]
+        assert stored_ids(lake) == ["a", "b", "c", "close", "edge", "undated"]
+
+
+def test_the_ingest_shows_a_feed_of_old_quotes_to_be_alive(spark, topic, new_table, run):
+    lake = new_table(RAW_TICKS)
+    stale = [(message(str(second), -99 * HOUR), at(second)) for second in (10, 30, 50)]
+    topic.publish(frame(spark, MESSAGES, [*stale, (message(producer_id=None), at(70))]))
+    start_ingest(topic.stream(spark), lake, run).awaitTermination()
+    alive = [feed_is_alive(lake, at(second)) for second in (9, 10, 170, 171)]
+    assert alive == [False, True, True, False]
 
 
 def test_ingest_in_many_batches_misses_only_overdue_deliveries(spark, odd_data, new_table):
@@ -130,7 +160,7 @@ def test_a_redone_batch_is_landed_and_logged_once(spark, topic, new_table, run):
     lake, log = new_table(RAW_TICKS), new_table(BATCH_LOG)
 
     def start(attempt):
-        return start_ingest(topic.stream(spark), lake, attempt, bounded=False, log=log)
+        return start_ingest(topic.stream(spark), lake, attempt, log=log)
 
     for _ in arrivals(spark, topic):
         crash(start, run)
@@ -152,6 +182,13 @@ def test_bronze_takes_each_delivery_once_however_late(spark, topic, new_table, r
     assert rows_of(bronze.read().where("event_id = 'a'"), "event_time") == [(at(0),)]
 
 
+def test_bronze_remembers_ids_for_good_in_only_one_store(spark, topic, new_table, run):
+    query = start_bronze_upsert(next(arrivals(spark, topic)), new_table(BRONZE), run)
+    query.awaitTermination()
+    stores = sorted(store.operatorName for store in query.lastProgress.stateOperators)
+    assert stores == ["dedupe", "dedupeWithinWatermark"]
+
+
 LIVE_VIEWS = {
     "latest": (prices.start_latest_indicators, LATEST, live_sql.STREAM_LATEST_INDICATORS),
     "candles": (prices.start_candles, prices.CANDLES, live_sql.STREAM_PRICE_CANDLES),
@@ -186,7 +223,36 @@ def test_a_view_is_the_same_in_more_batches_that_each_fail_once(spark, odd_data,
         return start_view(*streams, table, run)
 
     replay.play(fail_and_restart)
-    assert_matches_sql(table.read(), sql, odd_data)
+    assert_matches_sql(table.read().drop("last_batch"), sql, odd_data)
+
+
+def two_batches(spark, tmp_path, start, first, second):
+    """Stream two lists of ticks through a view, and yield its query after each."""
+    stream = stream_folder(spark, f"{tmp_path}/ticks", RAW_TICKS.schema)
+    for ticks in (first, second):
+        frame(spark, RAW_TICKS, ticks).write.mode("append").parquet(f"{tmp_path}/ticks")
+        query = start(stream)
+        query.awaitTermination()
+        yield query
+
+
+def test_the_sliding_volume_counts_a_very_late_row_without_state(spark, tmp_path, new_table, run):
+    windows = new_table(traffic.VOLUME_WINDOWS)
+    start = partial(traffic.start_sliding_volume, windows=windows, run=run)
+    batches = [tick(0, "a", 0, 1), tick(1, "a", 99 * HOUR, 1)], [tick(2, "a", 1, None)]
+    *_, query = two_batches(spark, tmp_path, start, *batches)
+    assert query.lastProgress.stateOperators == []
+    assert rows_of(windows.read(), "n_rows", "n_unpriced") == [(1, 0)] * 10 + [(2, 1)] * 10
+
+
+def test_a_batch_leaves_the_tails_of_silent_assets_alone(spark, tmp_path, new_table, run):
+    latest = new_table(LATEST)
+    start = partial(prices.start_latest_indicators, latest=latest, run=run)
+    batches = [tick(0, "silent", 0, 1), tick(1, "a", 30 * HOUR, 2)], [tick(2, "a", 50 * HOUR, 4)]
+    silent_day = f"{run.checkpoint}/series_tails/event_date=2024-01-01"
+    before, after = (data_files(silent_day) for _ in two_batches(spark, tmp_path, start, *batches))
+    assert before and before == after
+    assert rows_of(latest.read(), "id", "sma") == [("a", 3), ("silent", 1)]
 
 
 def test_the_join_forgets_rows_that_can_no_longer_match(spark, odd_data, new_table):

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import at, data_files, frame, message, rows_of, tick
+from tests.support import at, data_files, frame, message, rows_of, tick, unreadable
 from tickflow.operators.records import decode_records
-from tickflow.schemas import BRONZE, EVENTS, LATEST, METRICS, TICK_RECORDS
+from tickflow.schemas import BRONZE, EVENTS, LATEST, METADATA, METRICS, TICK_RECORDS
+from tickflow.sources import key_index
 from tickflow.sources.catalog import register
 from tickflow.sources.store import ParquetStore
 from tickflow.sources.tables import ConstraintError, ParquetTable
@@ -56,6 +58,40 @@ def test_a_merge_moves_rows_between_days_and_spares_the_others(spark, new_table)
     assert data_files(bronze.folder_of("2024-01-02")) == spared
 
 
+def test_one_corrected_row_leaves_most_files_of_its_day_untouched(spark, new_table):
+    bronze = new_table(BRONZE)
+    bronze.append(frame(spark, BRONZE, [tick(number, "a", number, 1) for number in range(400)]))
+    files = data_files(bronze.folder_of("2024-01-01"))
+    bronze.merge(frame(spark, BRONZE, [tick(7, "a", 7, 2)]))
+    assert (len(files), len(files - data_files(bronze.path))) == (16, 1)
+    assert rows_of(bronze.read().groupBy("current_price").count()) == [(1, 399), (2, 1)]
+
+
+def receipts(spark, day, ids):
+    return frame(spark, METADATA, [(str(event_id), at(day * DAY)) for event_id in ids])
+
+
+def test_the_index_finds_keys_of_any_age_and_no_other_day_is_opened(spark, new_table, monkeypatch):
+    monkeypatch.setattr(key_index, "MAX_RECENT_FILES", 2)
+    monkeypatch.setattr(key_index, "KEYS_PER_LOOKUP", 8)
+    metadata = new_table(METADATA)
+    unindexed = ParquetTable(spark, metadata.path, replace(METADATA, is_indexed=False))
+    unindexed.append(receipts(spark, 0, range(10)))
+    for day in range(1, 5):
+        metadata.insert_new(receipts(spark, day, range(10 * day, 10 * day + 10)))
+    with unreadable(*map(metadata.folder_of, ["2024-01-03", "2024-01-04"])):
+        metadata.insert_new(receipts(spark, 5, [*range(20), *range(40, 55)]))
+    assert rows_of(metadata.read(), "event_id") == sorted((str(number),) for number in range(55))
+
+
+def test_stored_keys_are_never_shuffled(spark, tmp_path, capsys):
+    index = key_index.KeyIndex(spark, str(tmp_path), ["event_id"])
+    index.build(None)
+    next(index.matches(receipts(spark, 0, range(5)))).explain()
+    stored_side = capsys.readouterr().out.partition("BroadcastExchange")[0]
+    assert "FileScan" in stored_side and "Exchange" not in stored_side
+
+
 def test_a_late_tick_rewrites_only_the_hour_of_its_candle(spark, new_table):
     def candles(*ticks):
         rows = [("a", at(sec // 60 * 60), *[price] * 4, at(sec), at(sec)) for sec, price in ticks]
