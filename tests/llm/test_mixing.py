@@ -7,16 +7,23 @@ from fractions import Fraction
 from random import Random
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, assert_passes_columns_on, documents, exported, prose, split
-from tests.support import rows_of
-from tickflow.llm import mixing, plans
-from tickflow.llm.mixing import capped_targets, mix_sources, plan_mix, repeating_weights
+from tests.support import frame, rows_of
+from tickflow.llm import plans
+from tickflow.llm.mixing import (
+    capped_targets,
+    mix_sources,
+    named_weights,
+    plan_mix,
+    repeating_weights,
+)
 
 WEIGHTS = {"hot": 1, "rare": 5, "plain": 2}
+BY_NAME = named_weights(WEIGHTS)
 
 
 def reshared(caps, weights, budget):
@@ -52,17 +59,20 @@ def corpus(spark):
     return documents(spark, rows)
 
 
-@settings(max_examples=200)
-@given(st.lists(st.tuples(st.integers(0, 50), st.integers(1, 5))), st.integers(0, 200))
-def test_one_pass_gives_what_resharing_gives(sources, budget):
-    caps, weights = (dict(enumerate(source[part] for source in sources)) for part in (0, 1))
-    assert capped_targets(caps, weights, Fraction(budget)) == reshared(caps, weights, budget)
+@given(st.lists(st.tuples(st.integers(0, 50), st.integers(1, 5))), st.sampled_from([1, 2, 3, 4]))
+@example([(1, 5), (6, 5), (40, 5), (200, 1)], 1)
+def test_targets_are_those_of_resharing_by_hand(spark, sources, share):
+    sizes, weights = (dict(enumerate(source[part] for source in sources)) for part in (0, 1))
+    caps = {name: 3 * size for name, size in sizes.items()}
+    table = frame(spark, "source long, source_size long, weight long", zip(sizes, *zip(*sources)))
+    targets = dict(rows_of(capped_targets(table, share, 3), "source", "target"))
+    assert targets == pytest.approx(reshared(caps, weights, share * sum(sizes.values())))
 
 
 @pytest.mark.parametrize("range_bits", [1, 12])
 def test_the_cut_is_that_of_one_running_sum_per_source(corpus, range_bits):
     order = F.xxhash64(F.lit(0), "doc_id", "text")
-    table = plan_mix(corpus, WEIGHTS, range_bits=range_bits).orderBy(order).toPandas()
+    table = plan_mix(corpus, BY_NAME, range_bits=range_bits).orderBy(order).toPandas()
     sizes = table.groupby("source")["size"].sum()
     targets = reshared({name: 3 * int(sizes[name]) for name in WEIGHTS}, WEIGHTS, int(sizes.sum()))
     assert targets["hot"] < sizes["hot"] and targets["rare"] == 3 * sizes["rare"]
@@ -77,8 +87,8 @@ def test_the_cut_is_that_of_one_running_sum_per_source(corpus, range_bits):
 
 def test_the_mix_holds_the_planned_words_and_cuts_one_text_per_source(corpus):
     originals = dict(rows_of(corpus, "doc_id", "text"))
-    mixed = rows_of(mix_sources(corpus.repartition(7), WEIGHTS), "doc_id", "text")
-    planned = dict(rows_of(plan_mix(corpus, WEIGHTS).where("taken > 0"), "doc_id", "taken"))
+    mixed = rows_of(mix_sources(corpus.repartition(7), BY_NAME), "doc_id", "text")
+    planned = dict(rows_of(plan_mix(corpus, BY_NAME).where("taken > 0"), "doc_id", "taken"))
     assert words_by_source(mixed) == planned
     assert all(originals[doc_id].startswith(text) for doc_id, text in mixed)
     assert 1 <= sum(originals[doc_id] != text for doc_id, text in mixed) <= 2
@@ -93,18 +103,20 @@ def test_odd_rows(odd_docs, no_docs):
     mixed = mix_sources(odd_docs, repeating_weights(5, 2, 1))
     assert words_by_source(rows_of(mixed, "source", "text")) == targets
     assert_passes_columns_on(mixed)
-    assert mix_sources(no_docs, WEIGHTS).collect() == []
+    assert mix_sources(no_docs, BY_NAME).collect() == []
 
 
 def test_a_source_without_words_gets_nothing(spark):
     docs = documents(spark, [(0, None, None, "hot"), (1, "a b", None, "rare")])
-    assert rows_of(plan_mix(docs, WEIGHTS), "doc_id", "target", "taken") == [(0, 0, 0), (1, 2, 2)]
+    assert rows_of(plan_mix(docs, BY_NAME), "doc_id", "target", "taken") == [(0, 0, 0), (1, 2, 2)]
 
 
-def test_more_sources_than_can_be_weighed_are_refused(corpus, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
-    with pytest.raises(ValueError, match="sources"):
-        plan_mix(corpus, WEIGHTS)
+def test_a_source_for_every_document_is_weighed_by_code_point(spark):
+    # The last two sort one way by code point and the other way in UTF-16.
+    sources = [None, "", *(f"{number * 7919:x}" for number in range(3000)), "～", "\U0001f600"]
+    docs = documents(spark, [(n, "a b c d", "en", source) for n, source in enumerate(sources)])
+    targets = dict(rows_of(plan_mix(docs, repeating_weights(5, 2, 1)), "source", "target"))
+    assert targets == pytest.approx(targets_by_rule(Counter(dict.fromkeys(sources, 4))))
 
 
 def test_the_plan_weighs_sources_in_turn(spark, sample_data):
@@ -115,5 +127,5 @@ def test_the_plan_weighs_sources_in_turn(spark, sample_data):
         source, text = docs.pop(row.doc_id)
         taken[source] += row.taken
         assert row.size == len(split(text)) and row.taken <= 3 * row.size
-        assert row.target == float(targets[source])
+        assert row.target == pytest.approx(float(targets[source]), rel=1e-14)
     assert not docs and taken == {source: round(target) for source, target in targets.items()}

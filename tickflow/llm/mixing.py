@@ -8,32 +8,48 @@ task sorts a whole source, and the documents are shuffled once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
-from itertools import cycle
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.columns import WORD, matches, text_or_empty, unused_names, words
+from tickflow.operators.series import Series, so_far
 from tickflow.sources.workspace import session_workspace
 
-Source = str | None
-Weights = Mapping[Source, float]
+# Takes a table with one row for each `source` and its `source_size`, and adds a `weight`.
+Weighing = Callable[[DataFrame], DataFrame]
 
-# Weights are settings, one for each source. This bounds what is collected to work out the targets.
-MAX_SOURCES = 100_000
+
+def named_weights(weights: Mapping[str | None, float]) -> Weighing:
+    """Weigh the sources by name. One that isn't named weighs nothing."""
+    if any(weight < 0 for weight in weights.values()):
+        raise ValueError("weights can't be negative")
+    columns = [pa.array(weights.keys(), pa.string()), pa.array(weights.values(), pa.float64())]
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        named = sources.sparkSession.createDataFrame(pa.table(columns, ["name", "weight"]))
+        return sources.join(named, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
+
+    return weigh
 
 
-def repeating_weights(*pattern: float) -> Callable[[Sequence[Source]], Weights]:
-    """A rule that deals the weights out in turn to the sources, in the order given to it."""
-    return lambda sources: dict(zip(sources, cycle(pattern)))
+def repeating_weights(*pattern: float) -> Weighing:
+    """Deal the weights out in turn to the sources, ordered by code point with null last."""
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        initials = F.struct(F.isnull("source"), F.substring("source", 1, 3))
+        ranked = Series([], ["source"], initials).numbered(sources, "rank")
+        turn = ((F.col("rank") - 1) % len(pattern)).cast("int")
+        return ranked.withColumn("weight", F.lit(list(pattern))[turn]).drop("rank")
+
+    return weigh
 
 
 def plan_mix(
     docs: DataFrame,
-    weights: Weights | Callable[[Sequence[Source]], Weights],
+    weigh: Weighing,
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
@@ -46,8 +62,7 @@ def plan_mix(
 
     Args:
         docs: Documents with a `source`, whose columns are all passed on.
-        weights: Each source's weight, 0 where it has none; or a rule that makes them from the
-            sources, which it gets by code point with null last.
+        weigh: Gives the sources their weights; see `named_weights` and `repeating_weights`.
         budget_share: The words of the mix, as a share of the words of the corpus.
         max_epochs: How often a source may be read. What it can't give goes to the others.
         seed: Picks the random order.
@@ -68,22 +83,14 @@ def plan_mix(
             part: F.shiftright(key, 64 - range_bits),
         }
     )
-    totals = session_workspace(docs.sparkSession, "mixing").keep(
-        keyed.groupBy(source, part).agg(F.sum(size)).toDF("source", "part", "size")
-    )
-    earlier_parts = Window.partitionBy("source").orderBy("part")
-    parts = (
-        totals.withColumn("offset", F.sum("size").over(earlier_parts) - F.col("size"))
-        .join(_budgets(totals, weights, budget_share, max_epochs), "source")
-        .select("source", "part", F.struct("offset", "source_size", "target", "epochs", "rest"))
-    )
-    so_far = (
-        Window.partitionBy(source, part)
-        .orderBy(order, "doc_id", size)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    keep = session_workspace(docs.sparkSession, "mixing").keep
+    by_part = keyed.groupBy(F.col("source").cast("string"), part).agg(F.sum(size))
+    totals = keep(by_part.toDF("source", "part", "size"))
+    sources = keep(weigh(totals.groupBy("source").agg(F.sum("size").alias("source_size"))))
+    parts = _planned_parts(totals, capped_targets(sources, budget_share, max_epochs))
+    in_part = Window.partitionBy(source, part).orderBy(order, "doc_id", size)
     own, planned = F.col(size), F.col(plan)
-    words_before = planned["offset"] + F.sum(own).over(so_far) - own
+    words_before = planned["offset"] + F.sum(own).over(so_far(in_part)) - own
     in_last_epoch = F.least(own, F.greatest(planned["rest"] - words_before, F.lit(0)))
     results = {
         "size": own,
@@ -95,16 +102,14 @@ def plan_mix(
     return placed.withColumns(results).drop(size, order, source, part, plan)
 
 
-def mix_sources(
-    docs: DataFrame, weights: Weights | Callable[[Sequence[Source]], Weights], **options: float
-) -> DataFrame:
+def mix_sources(docs: DataFrame, weigh: Weighing, **options: float) -> DataFrame:
     """The mix that `plan_mix` plans, with its options: a row of `docs` for each time it is read.
 
     The one document of a source in which the budget runs out ends there, in its last copy. All
     other values are unchanged, and documents without words never appear.
     """
     packed = docs.select("doc_id", "text", "source", F.struct(*_others(docs)).alias("others"))
-    planned = plan_mix(packed, weights, **options).where(F.col("taken") > 0)
+    planned = plan_mix(packed, weigh, **options).where(F.col("taken") > 0)
     left = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
     spaced_words = matches(F.col("text"), rf"\G[\x20\x09-\x0D]*+{WORD}")
     opening = F.array_join(F.slice(spaced_words, 1, F.col("left").cast("int")), "")
@@ -114,53 +119,35 @@ def mix_sources(
     )
 
 
-def capped_targets(
-    caps: Mapping[Source, int], weights: Weights, budget: Fraction
-) -> dict[Source, Fraction]:
-    """Share a budget by weight, and what goes beyond a source's cap again among the others.
+def capped_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
+    """Add each source's `target`: its share of the budget, at most `max_epochs` times its size.
 
-    Sources fill up in the order of cap over weight, so one pass in that order settles all of them.
+    Sources that aren't full all get the same number of words per unit of `weight`. That level is
+    raised by what the full ones leave over, until no more fill up. Each step is one aggregate.
     """
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights can't be negative")
-    weighted = {source: Fraction(weights[source]) for source in caps if weights.get(source)}
-    weight_left = sum(weighted.values())
-    targets = dict.fromkeys(caps, Fraction(0))
-    for source in sorted(weighted, key=lambda source: caps[source] / weighted[source]):
-        targets[source] = min(Fraction(caps[source]), budget * weighted[source] / weight_left)
-        budget -= targets[source]
-        weight_left -= weighted[source]
-    return targets
+    weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
+    cap, level = max_epochs * F.col("source_size"), 0.0
+    while True:
+        is_full = cap <= level * weight
+        left = budget_share * F.sum("source_size") - F.sum(F.when(is_full, cap).otherwise(0))
+        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()[0]
+        if raised is None or not raised > level:
+            return sources.withColumn("target", F.least(cap, level * weight))
+        level = raised
+
+
+def _planned_parts(totals: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each range, the words before it and its source's budget: whole `epochs` and a `rest`."""
+    n_words, size = F.bround("target").cast("long"), F.greatest("source_size", F.lit(1))
+    cut = {"epochs": ((n_words - n_words % size) / size).cast("long"), "rest": n_words % size}
+    offset = F.sum("size").over(Window.partitionBy("source").orderBy("part")) - F.col("size")
+    parts, budgets = (rows.withColumn("source", F.array("source")) for rows in (totals, targets))
+    return (
+        parts.withColumn("offset", offset)
+        .join(budgets.withColumns(cut), "source")
+        .select("source", "part", F.struct("offset", "source_size", "target", "epochs", "rest"))
+    )
 
 
 def _others(docs: DataFrame) -> list[str]:
     return ["`" + name.replace("`", "``") + "`" for name in docs.columns if name != "text"]
-
-
-def _budgets(
-    totals: DataFrame,
-    weights: Weights | Callable[[Sequence[Source]], Weights],
-    budget_share: float,
-    max_epochs: int,
-) -> DataFrame:
-    """Each source's size and target, and the target as whole `epochs` and a `rest` of words."""
-    rows = totals.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: group them before weighing them")
-    by_source = {source: size for (source,), size in rows}
-    sources = sorted(by_source, key=lambda source: (source is None, source))
-    sizes = [by_source[source] for source in sources]
-    targets = capped_targets(
-        {source: max_epochs * by_source[source] for source in sources},
-        weights(sources) if callable(weights) else weights,
-        Fraction(budget_share) * sum(sizes),
-    ).values()
-    cuts = [divmod(round(target), size or 1) for target, size in zip(targets, sizes, strict=True)]
-    table = {
-        "source": pa.array([[source] for source in sources], pa.list_(pa.string())),
-        "source_size": pa.array(sizes, pa.int64()),
-        "target": pa.array(map(float, targets), pa.float64()),
-        "epochs": pa.array([epochs for epochs, _ in cuts], pa.int64()),
-        "rest": pa.array([rest for _, rest in cuts], pa.int64()),
-    }
-    return totals.sparkSession.createDataFrame(pa.table(table))
