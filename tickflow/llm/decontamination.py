@@ -153,12 +153,15 @@ class PieceIndex:
         """The items that are within their budgets, each with its distance, start and end."""
         for item, stretches in sorted(stretches_by_item.items()):
             pattern = self.words.codes[slice(*self.words.bounds[item : item + 2])].tolist()
-            distance, end, low = min(
-                (distance, low + length, low)
-                for low, high in _merged(stretches)
-                for distance, length in [closest_stretch(pattern, codes[low:high].tolist())]
-            )
-            if distance <= self.budgets[item]:
+            budget, best = self.budgets[item], (len(pattern), 0, 0)
+            for low, high in _merged(stretches):
+                stretch = codes[low:high].tolist()
+                # Each word that the stretch lacks costs an edit, which rules most chance hits out.
+                if len(set(pattern).difference(stretch)) <= budget:
+                    distance, length = closest_stretch(pattern, stretch)
+                    best = min(best, (distance, low + length, low))
+            distance, end, low = best
+            if distance <= budget:
                 _, length = closest_stretch(pattern[::-1], codes[low:end][::-1].tolist())
                 yield item, distance, end - length, end
 
