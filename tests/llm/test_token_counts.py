@@ -9,11 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from tests.llm.support import ODD_ROWS, assert_passes_columns_on, exported
-from tests.support import assert_same_rows, rows_of
+from tests.llm.support import ODD_ROWS, assert_passes_columns_on, documents, exported
+from tests.support import assert_same_rows, column_by, rows_of
 from tickflow.llm import plans
-from tickflow.llm.token_counts import TokenCounter, count_tokens
+from tickflow.llm.token_counts import count_tokens, proven_counter
 
 SPACES = [" ", "  ", " " * 17, "▁", "\n", "\r", "\t"]
 FRAGMENTS = st.sampled_from([*SPACES, "the", "ing", "<s>", "<0x0A>", "é", "\U0001f9ff"])
@@ -26,7 +27,7 @@ def model_path():
 
 @pytest.fixture(scope="module")
 def counter(model_path):
-    return TokenCounter.prove(model_path)
+    return proven_counter(model_path)
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,7 @@ def test_whole_tokens_are_never_merged(counter, monkeypatch):
 def test_a_model_that_normalises_texts_is_refused(model_path, monkeypatch):
     monkeypatch.setattr(SentencePieceProcessor, "normalize", lambda _, text: text.strip())
     with pytest.raises(ValueError, match="leave texts as they are"):
-        TokenCounter.prove(model_path)
+        proven_counter(model_path)
 
 
 def test_odd_rows(odd_docs, no_docs, model_path, n_tokens):
@@ -67,6 +68,15 @@ def test_odd_rows(odd_docs, no_docs, model_path, n_tokens):
     assert count_tokens(no_docs, model_path).collect() == []
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_models_with_their_own_rule_for_pre_tokens(spark, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = [*(row[1] for row in ODD_ROWS), "It's THE end<|endoftext|> ", "a <|ENDOFTEXT|>"]
+    encode = Tokenizer.from_file(path).encode
+    expected = [len(encode(text or "", add_special_tokens=False)) for text in texts]
+    assert column_by(count_tokens(documents(spark, texts), path), "doc_id", "n_tokens") == expected
+
+
 def test_the_plan_matches_the_tokenizer(spark, sample_data, n_tokens):
     expected = [
         (doc["doc_id"], len(doc["text"].encode()), count := n_tokens(doc["text"]), count > 4096)

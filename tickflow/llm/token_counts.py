@@ -1,16 +1,16 @@
-"""Exact token counts for a SentencePiece BPE model, without merging the commonest words.
+"""Exact token counts for a BPE tokenizer, without merging the commonest words.
 
-No token of such a model reaches from a word into the space after it, so a text's count is the sum
-over its pre-tokens: each word with the spaces before it. Before the job starts, every vocabulary
-string is encoded alone to prove which come out as one token. Tasks count those by a lookup, and
-run the merges only for the rest, once for each distinct pre-token of a batch.
+No token reaches from one pre-token into the next, so a text's count is the sum over its pre-tokens.
+Before the job starts, every vocabulary string is encoded alone to prove which come out as one
+token. Tasks count those by a lookup, and run the merges only for the rest, once for each distinct
+pre-token of a batch.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tickflow.llm.batches import for_each_text
 
@@ -33,35 +34,77 @@ _NORMALISATION_PROBE = "  A\tﬁ\n Ａ é "
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """`docs` with `n_tokens`, the length of each whole text as the model encodes it.
 
-    No begin or end token is counted, and the strings of special tokens are ordinary text. A null or
-    empty text has 0 tokens. Every row comes back, repeated or not, with all its columns; one named
-    `n_tokens` is replaced. Nothing is shuffled.
+    No begin or end token is counted, and the strings of special tokens count as the model's library
+    has it by default. A null or empty text has 0 tokens. Every row comes back, repeated or not,
+    with all its columns; one named `n_tokens` is replaced. Nothing is shuffled.
 
     Args:
         docs: Documents; only `text` is read.
-        model_path: A `.model` file on the machine that submits the job.
+        model_path: A `.model` file of `sentencepiece` or a `.json` file of `tokenizers`, on the
+            machine that submits the job.
 
     Raises:
         ValueError: If the model is one for which counting by pre-tokens would not be exact.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter.prove(model_path))
+    counter = docs.sparkSession.sparkContext.broadcast(proven_counter(model_path))
     n_tokens = for_each_text(docs.sparkSession, lambda texts: counter.value.count(texts), "long")
     return docs.withColumn("n_tokens", n_tokens)
 
 
+def proven_counter(model_path: str) -> PieceCounter | JsonCounter:
+    """Read a model, and prove which of its vocabulary strings are whole tokens."""
+    path = Path(model_path)
+    if path.stat().st_size > MAX_MODEL_BYTES:
+        raise ValueError(f"{model_path} is too large to be a tokenizer model")
+    return (JsonCounter if path.suffix == ".json" else PieceCounter).prove(path.read_bytes())
+
+
+@dataclass(frozen=True)
+class JsonCounter:
+    """A `tokenizers` model, which has its own rule for pre-tokens, and its whole tokens."""
+
+    tokenizer: Tokenizer
+    whole_tokens: frozenset[str]
+
+    @classmethod
+    def prove(cls, model: bytes) -> JsonCounter:
+        """Find the vocabulary strings that the merges leave as one token."""
+        tokenizer = Tokenizer.from_buffer(model)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if tokenizer.pre_tokenizer is None:
+            raise ValueError("the model must split texts into pre-tokens")
+        word_end = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+        strings = {token.removesuffix(word_end) for token in tokenizer.get_vocab(False)}
+        merge = tokenizer.model.tokenize
+        return cls(tokenizer, frozenset(string for string in strings if len(merge(string)) == 1))
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of tokens in each text. One with a special token is left to the library."""
+        tokenizer, whole = self.tokenizer, self.whole_tokens
+        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        merged_length = cache(lambda pre_token: len(tokenizer.model.tokenize(pre_token)))
+
+        def count_one(text: str) -> int:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            if any(special in text or special in normal for special in specials):
+                return len(tokenizer.encode(text, add_special_tokens=False))
+            pre_tokens = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+            return sum(1 if one in whole else merged_length(one) for one, _ in pre_tokens)
+
+        return pa.array(map(count_one, texts.to_pylist()), pa.int64())
+
+
 @dataclass(frozen=True)
-class TokenCounter:
-    """A model, and the pre-tokens that it is proven to encode as one token."""
+class PieceCounter:
+    """A SentencePiece model and its whole tokens. A pre-token is a word with the spaces before."""
 
     model: bytes
     whole_tokens: pa.Array
 
     @classmethod
-    def prove(cls, model_path: str) -> TokenCounter:
+    def prove(cls, model: bytes) -> PieceCounter:
         """Check that the model's counts add up over pre-tokens, and find its whole tokens."""
-        if Path(model_path).stat().st_size > MAX_MODEL_BYTES:
-            raise ValueError(f"{model_path} is too large to be a tokenizer model")
-        model = Path(model_path).read_bytes()
         processor = SentencePieceProcessor(model_proto=model)
         pieces = processor.id_to_piece(list(range(len(processor))))
         untouched = f" {_NORMALISATION_PROBE}".replace(" ", SPACE_MARK)
