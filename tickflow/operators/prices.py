@@ -117,14 +117,13 @@ def crossovers(
     averaged = series.windowed(prices, lambda w: {"sma": moving_average(w, n)}, back=n - 1)
     excess = F.col("price") - F.col("sma")
     sided = averaged.where(F.abs(excess) > F.col("sma") * tolerance).withColumn("up", excess > 0)
-    turns = series.windowed(sided, lambda w: {"was_up": F.lag("up").over(w)}, back=1)
-    crossings = series.windowed(
-        turns.where(F.col("up") != F.col("was_up")),
-        lambda w: {"previous_cross": F.lag("event_time").over(w)},
-        back=1,
+    stays = series.runs(sided, "up", details=["price", "sma"])
+    return stays.where(F.col("next").isNotNull()).select(
+        "id",
+        "next.*",
+        F.when(F.col("up"), "down").otherwise("up").alias("direction"),
+        F.when(~F.col("is_opening"), F.col("first.event_time")).alias("previous_cross"),
     )
-    direction = F.when(F.col("up"), "up").otherwise("down").alias("direction")
-    return crossings.select("id", "event_time", "price", "sma", direction, "previous_cross")
 
 
 def max_drawdown(prices: DataFrame, slice_width: timedelta = HOUR) -> DataFrame:

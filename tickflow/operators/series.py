@@ -179,7 +179,8 @@ class Series:
         """One row for each maximal run of neighbouring rows with the same `label`.
 
         A run has the keys, the label, `n_rows`, and three structs of the order columns and the
-        `details`: its `first` and `last` row, and the `next` row after it, if any.
+        `details`: its `first` and `last` row, and the `next` row after it, if any. `is_opening`
+        marks the first run of a series.
 
         Args:
             measures: Columns to aggregate over a run, with a function that can be applied to its
@@ -231,6 +232,7 @@ class Series:
                 F.max_by("next", "_place").alias("next"),
                 *totals,
             )
+            .withColumn("is_opening", F.isnull(SLICE) & (F.col("_run") == 1))
             .drop(SLICE, "_run")
         )
 
