@@ -89,7 +89,7 @@ def fit_ngram_ratio(
     return NgramRatio(log_ratios)
 
 
-def judge_quality(docs: DataFrame, model: NgramRatio, min_log_ratio: float = -0.05) -> DataFrame:
+def judge_quality(docs: DataFrame, model: NgramRatio, min_log_ratio: float = -0.1) -> DataFrame:
     """`docs` with the statistics of each whole text, its `log_ratio` and whether it is `kept`.
 
     A text has `base_failed` if it has fewer than `MIN_WORDS` words, as a null or empty one has, or
