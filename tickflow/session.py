@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import atexit
 import logging
-import shutil
-import tempfile
 import time
 import zipfile
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
@@ -65,9 +62,9 @@ def ship_package(spark: SparkSession) -> SparkSession:
     package, context = Path(__file__).parent, spark.sparkContext
     name = f"{package.name}-modules.zip"
     if package.is_dir() and not any(path.endswith(name) for path in context.listFiles):
-        own_folder = tempfile.mkdtemp(prefix="tickflow-")
-        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-        with zipfile.ZipFile(f"{own_folder}/{name}", "w", strict_timestamps=False) as archive:
+        outgoing = Path(SparkFiles.getRootDirectory(), f"{package.name}-outgoing")
+        outgoing.mkdir(exist_ok=True)
+        with zipfile.ZipFile(outgoing / name, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
         context.addPyFile(archive.filename)

@@ -207,7 +207,7 @@ class ParquetTable:
         """
         keys = list(self.spec.keys)
         self.restore_interrupted()
-        if audit is None and self._is_new():
+        if audit is None and self._is_new() and not self.spec.is_indexed:
             self.append(updates)
             return
         with Workspace(self.spark, "merge") as scratch:
