@@ -220,15 +220,15 @@ class ParquetTable:
             matched = stored.join(updates, keys, "semi")
             if audit is not None:
                 audit(matched, updates)
+            self._index_keys(updates)
             # A row that moves arrives before it leaves, so a failure in between doesn't lose it.
             if receiving - rewritten:
-                self.append(updates.where(~is_rewritten))
+                self._writer(updates.where(~is_rewritten)).parquet(self.path, "append")
             if rewritten:
                 changed = updates.where(is_rewritten)
                 if combine is not None:
                     changed = combine(changed.unionByName(matched))
-                self._index_keys(changed)
-                self._overwrite(merge_rows(stored, changed, keys, updates), rewritten)
+                self._overwrite(merge_rows(stored, changed, keys, replaced=updates), rewritten)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. The old ones stay until the new ones are written."""
