@@ -21,6 +21,8 @@ from tickflow.llm.batches import Words
 STEM_LENGTHS = (4, 5, 6)
 # Odds beyond e ** 40 are certain for all purposes, and products of a few of them stay finite.
 _MAX_SCORE = 40.0
+# How many words on each side of one with a feature are part of its chain in training.
+_REACH = 2
 
 
 def word_features(spellings: pa.Array) -> pa.Array:
@@ -40,29 +42,45 @@ class ChainCrf:
     coupling: float
 
     @classmethod
-    def fit(cls, words: Words, tags: np.ndarray, l2: float = 0.1, n_steps: int = 20) -> ChainCrf:
-        """Maximise the likelihood of one tag per word, less `l2` / 2 times the squared weights."""
+    def blank(cls) -> ChainCrf:
+        """The field that tags nothing."""
+        return cls(pa.array([], pa.string()), np.zeros(0), -_MAX_SCORE, 0.0)
+
+    @classmethod
+    def fit(cls, words: Words, tags: np.ndarray, l2: float = 0.1, n_steps: int = 60) -> ChainCrf:
+        """Maximise the likelihood of one tag per word, less `l2` / 2 times the squared weights.
+
+        Most words have no feature and stand far from any that has one. They tell only of the bias,
+        so they are counted as lone words and not walked through.
+        """
         tagged = np.bincount(words.codes[tags], minlength=len(words.distinct))
         features = word_features(words.distinct.filter(tagged > 0)).unique()
         if not len(features):
-            return cls(features, np.zeros(0), -_MAX_SCORE, 0.0)
+            return cls.blank()
         slots, follows = _slots(words, features), _follows(words)
+        places = _places_near((slots < len(features)).any(axis=0)[words.codes])
+        codes, n_far = words.codes[places], len(words.codes) - len(places)
+        is_bonded = follows[places] & (np.diff(places, prepend=-2) == 1)
 
-        def statistics(by_spelling: np.ndarray, n_pairs: float) -> np.ndarray:
+        def statistics(by_spelling: np.ndarray, n_lone: float, n_pairs: float) -> np.ndarray:
             by_slot = np.bincount(slots.ravel(), np.tile(by_spelling, len(slots)))
-            return np.append(by_slot[: len(features)], [by_spelling.sum(), n_pairs])
+            return np.append(by_slot[: len(features)], [by_spelling.sum() + n_lone, n_pairs])
 
-        observed = statistics(tagged, np.count_nonzero(tags[1:] & tags[:-1] & follows[1:]))
+        observed = statistics(tagged, 0, np.count_nonzero(tags[1:] & tags[:-1] & follows[1:]))
         penalty = np.append(np.full(len(features), l2), [0, 1])
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
             field = cls(features, point[:-2], *point[-2:])
-            log_z, singles, pairs = forward_backward(*field._potentials(words, slots, follows))
+            log_z, singles, pairs = forward_backward(*field._potentials(codes, slots, is_bonded))
+            lone_log_z = np.logaddexp(0, field.bias)
             expected = statistics(
-                np.bincount(words.codes, singles, len(tagged)), pairs.sum(where=follows[1:])
+                np.bincount(codes, singles, len(tagged)),
+                n_far * math.exp(field.bias - lone_log_z),
+                pairs.sum(where=is_bonded[1:]),
             )
             shrink = penalty * point
-            return log_z - point @ (observed - shrink / 2), expected - observed + shrink
+            value = log_z + n_far * lone_log_z - point @ (observed - shrink / 2)
+            return value, expected - observed + shrink
 
         start = np.append(np.zeros(len(features)), [math.log(tags.mean()), 0])
         best = _minimise(loss, start, 1 / (observed + 1), n_steps)
@@ -70,15 +88,15 @@ class ChainCrf:
 
     def marginals(self, words: Words) -> np.ndarray:
         """For each word, the chance that it is tagged, given its whole text."""
-        potentials = self._potentials(words, _slots(words, self.features), _follows(words))
+        potentials = self._potentials(words.codes, _slots(words, self.features), _follows(words))
         return forward_backward(*potentials)[1]
 
     def _potentials(
-        self, words: Words, slots: np.ndarray, follows: np.ndarray
+        self, codes: np.ndarray, slots: np.ndarray, follows: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         scores = np.append(self.bias + np.append(self.weights, 0)[slots].sum(axis=0), self.coupling)
         factors = np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE))
-        return factors[words.codes], np.where(follows, factors[-1], 1.0)
+        return factors[codes], np.where(follows, factors[-1], 1.0)
 
 
 def forward_backward(odds: np.ndarray, bonds: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -139,6 +157,11 @@ def _follows(words: Words) -> np.ndarray:
     return follows[:-1]
 
 
+def _places_near(is_marked: np.ndarray) -> np.ndarray:
+    spread = np.convolve(is_marked, np.ones(2 * _REACH + 1, bool))
+    return np.flatnonzero(spread[_REACH:-_REACH])
+
+
 def _minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]],
     point: np.ndarray,

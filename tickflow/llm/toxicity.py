@@ -7,7 +7,9 @@ their words are inferred first, by asking which words explain why a document was
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tickflow.llm.batches import Words, for_each_text, readable_text, word_spans
 from tickflow.llm.columns import bounded_sample
 from tickflow.llm.crf import ChainCrf, word_features
+from tickflow.session import ship_package
 
 THRESHOLD = 0.5
 # A feature can explain a toxic label only if toxic texts have it this many times as often.
@@ -27,6 +30,7 @@ MIN_BLAME = 1.5
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 _VERDICT = pa.struct([("score", pa.float64()), ("spans", pa.list_(_SPAN))])
+_TAGGER = "features array<string>, weights array<double>, bias double, coupling double"
 
 
 def fit_toxicity(
@@ -51,15 +55,14 @@ def fit_toxicity(
     """
     places = F.col(toxic_words) if toxic_words else F.array()
     known = labels.select("doc_id", "toxic", places.cast("array<int>").alias("places"))
-    sample = _sample(docs, known, max_documents, max_bytes)
-    words = Words.of(sample["text"].combine_chunks()).folded()
-    if toxic_words is None:
-        return ChainCrf.fit(words, infer_word_labels(words, sample["toxic"].to_numpy() == 1))
-    tags = np.zeros(len(words.codes), bool)
-    for text, marked in enumerate(sample["places"].to_pylist()):
-        own = tags[words.bounds[text] : words.bounds[text + 1]]
-        own[[place for place in marked or [] if place in range(len(own))]] = True
-    return ChainCrf.fit(words, tags)
+    # The sample has a fixed size, and one task learns from it. Only the tagger comes back.
+    sample = _sample(docs, known, max_documents, max_bytes).repartition(1)
+    ship_package(docs.sparkSession)
+    fitted = sample.mapInArrow(partial(_learn, toxic_words is None), _TAGGER).collect()
+    if not fitted:
+        return ChainCrf.blank()
+    features, weights, bias, coupling = fitted[0]
+    return ChainCrf(pa.array(features, pa.string()), np.array(weights), bias, coupling)
 
 
 def score_toxicity(docs: DataFrame, tagger: ChainCrf) -> DataFrame:
@@ -109,7 +112,7 @@ def infer_word_labels(words: Words, is_toxic: np.ndarray, n_steps: int = 100) ->
     return (blame[features].sum(axis=0) > MIN_BLAME)[words.codes] & is_toxic[owners]
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     """Distinct labelled texts in a repeatable random order, within both bounds for each label."""
     clean, toxic = (
         bounded_sample(labels.where(F.col("toxic") == label), max_documents) for label in (0, 1)
@@ -124,8 +127,27 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
         .agg(F.max("toxic").alias("toxic"), F.max("places").alias("places"))
         .withColumn("n_bytes", F.sum(size).over(so_far))
         .where(F.col("n_bytes") <= max_bytes)
-        .toArrow()
-        .sort_by("text")
+    )
+
+
+def _learn(must_infer: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    examples = [row for batch in batches for row in batch.to_pylist()]
+    examples.sort(key=itemgetter("text"))
+    words = Words.of(pa.array([row.pop("text") for row in examples], pa.string())).folded()
+    if must_infer:
+        tags = infer_word_labels(words, np.array([row["toxic"] for row in examples], bool))
+    else:
+        tags = np.zeros(len(words.codes), bool)
+        for own, row in zip(np.split(tags, words.bounds[1:]), examples, strict=False):
+            own[[place for place in row["places"] or [] if place in range(len(own))]] = True
+    tagger = ChainCrf.fit(words, tags)
+    yield pa.record_batch(
+        {
+            "features": pa.array([tagger.features], pa.list_(pa.string())),
+            "weights": pa.array([tagger.weights], pa.list_(pa.float64())),
+            "bias": [tagger.bias],
+            "coupling": [tagger.coupling],
+        }
     )
 
 
