@@ -1,7 +1,7 @@
 """Near-duplicate detection by SimHash fingerprints, matched through Golay-code fuzzy keys.
 
-Texts are read once and never shuffled. All further work is on distinct fingerprints, so a group of
-exact copies counts as one row however large it is.
+One scan makes the fingerprints. The search is among the distinct ones, so a group of exact copies
+counts as one row however large it is.
 """
 
 from __future__ import annotations
@@ -49,8 +49,11 @@ def near_duplicate_groups(
         `doc_id`, `fingerprint` as a signed long, and `component_id`.
     """
     keep = session_workspace(docs.sparkSession, "simhash").keep
-    signed = docs.select(F.col("doc_id").alias("name"), _fingerprint(docs, shingle_words))
-    return _grouped(signed, max_distance, keep).toDF("doc_id", "fingerprint", "component_id")
+    signed = keep(docs.select(F.col("doc_id").alias("name"), _fingerprint(docs, shingle_words)))
+    leaders = _leaders(signed, max_distance, keep).drop("name")
+    return salted_lookup(signed, leaders, "fingerprint", spread_by="name").select(
+        F.col("name").alias("doc_id"), "fingerprint", F.col("leader").alias("component_id")
+    )
 
 
 def drop_near_duplicates(
@@ -68,11 +71,12 @@ def drop_near_duplicates(
     signed = docs.select(name.alias("name"), _fingerprint(docs, shingle_words))
     stays, copy = unused_names(docs, "stays", "copy")
     survivors = _leaders(keep(signed), max_distance, keep).where(F.col("name") == F.col("leader"))
+    # With exactly the stored type, the window and the join share one shuffle of the documents.
     return (
-        docs.withColumn(stays, name)
+        docs.withColumn(stays, name.cast(survivors.schema["leader"].dataType))
         .withColumn(copy, F.row_number().over(Window.partitionBy(stays).orderBy(stays)))
         .where(F.col(copy) == 1)
-        .join(survivors.select(F.col("leader").alias(stays)), stays, "left_semi")
+        .join(survivors.select(F.col("leader").alias(stays)), stays)
         .drop(stays, copy)
     )
 
@@ -93,7 +97,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, keep: Keep) ->
         raise ValueError(f"the fuzzy keys cover distances from 0 to {golay.MAX_DISTANCE}")
     ship_package(fingerprints.sparkSession)
     keys_of = F.arrow_udf(golay.fuzzy_keys, "array<long>")
-    keyed = fingerprints.select(
+    # A small file of fingerprints makes thirty times as many keys, so it is dealt out first.
+    n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = fingerprints.repartition(n_tasks, "fingerprint").select(
         F.col("fingerprint").alias("node"), F.explode(keys_of("fingerprint")).alias("key")
     )
     shared = keyed.groupBy("key").agg(F.count("*").alias("n_nodes")).where(F.col("n_nodes") > 1)
@@ -118,14 +124,6 @@ def _links_by_midpoint(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("flip", F.explode(flips)).select("node", nearest.alias("peer"))
 
 
-def _grouped(signed: DataFrame, max_distance: int, keep: Keep) -> DataFrame:
-    """Every row's `name` and `fingerprint`, with the `leader` of its group."""
-    signed = keep(signed)
-    leaders = _leaders(signed, max_distance, keep).drop("name")
-    rows = salted_lookup(signed, leaders, "fingerprint", spread_by="name")
-    return rows.select("name", "fingerprint", "leader")
-
-
 def _leaders(signed: DataFrame, max_distance: int, keep: Keep) -> DataFrame:
     """For each distinct `fingerprint`, its own least `name` and its group's, the `leader`."""
     distinct = keep(signed.groupBy("fingerprint").agg(F.min("name").alias("name")))
