@@ -7,6 +7,8 @@ Every stage passes an empty table through, and ignores columns that it doesn't k
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +16,16 @@ from tickflow.llm import plans
 from tickflow.llm.corpus import read_corpus_table
 from tickflow.llm.decontamination import drop_contaminated
 from tickflow.llm.mixing import mix_sources
-from tickflow.llm.sharding import assign_shards
+from tickflow.llm.sharding import assign_shards, write_shards
 from tickflow.llm.simhash import drop_near_duplicates
 from tickflow.llm.toxicity import drop_toxic
+from tickflow.session import build_session
 from tickflow.sources.workspace import session_workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with a toxic span. Null and empty texts stay, as do clean repeats."""
-    return drop_toxic(docs, plans.toxicity_tagger(docs, sf_dir))
+    return drop_toxic(docs, plans.toxicity_tagger(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +65,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, writing each result to the shared folder as Parquet."""
     workspace = session_workspace(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = workspace.keep(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(workspace.path(name))
+        docs = spark.read.parquet(workspace.path(name))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a folder of exported tables, and write one folder for each shard."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        write_shards(run(spark, args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
