@@ -51,8 +51,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans, by a tagger that saw no held-out label."""
-    docs = _documents(spark, data_dir)
-    return score_toxicity(docs, toxicity_tagger(docs, data_dir)).select(
+    return score_toxicity(_documents(spark, data_dir), toxicity_tagger(spark, data_dir)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",
@@ -123,9 +122,9 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_tagger(docs: DataFrame, data_dir: str) -> ChainCrf:
-    """A tagger fitted to those of `docs` that have an exported label and aren't held out."""
-    return fit_toxicity(docs, _training_labels(docs.sparkSession, data_dir))
+def toxicity_tagger(spark: SparkSession, data_dir: str) -> ChainCrf:
+    """A tagger fitted to the labelled documents that aren't held out."""
+    return fit_toxicity(_documents(spark, data_dir), _training_labels(spark, data_dir))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
