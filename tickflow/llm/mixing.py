@@ -53,7 +53,7 @@ def plan_mix(
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
-    range_bits: int = 12,
+    range_bits: int | None = None,
 ) -> DataFrame:
     """`docs` with how many words the mix takes of each.
 
@@ -66,12 +66,15 @@ def plan_mix(
         budget_share: The words of the mix, as a share of the words of the corpus.
         max_epochs: How often a source may be read. What it can't give goes to the others.
         seed: Picks the random order.
-        range_bits: A source is sorted in 2 ** `range_bits` ranges of about equal size.
+        range_bits: A source is sorted in 2 ** `range_bits` ranges of about equal size, which
+            doesn't change the result. By default there are a few for each shuffle partition.
 
     Returns:
         `size` in words; the `source_size` and `target` of the row's source; and `taken`, repeats
         counted. A source's `taken` sums to its target, rounded to a whole word.
     """
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range_bits = range_bits or n_partitions.bit_length() + 3
     size, order, source, part, plan = unused_names(docs, "size", "order", "source", "part", "plan")
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
     keyed = docs.withColumns(
