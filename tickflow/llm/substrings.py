@@ -9,7 +9,8 @@ and position, would be several times the size of the texts. Here a window travel
 3. A block hashes its windows again to learn what the ranks stand for, and cuts its texts.
 
 Blocks and buckets grow in number with the corpus, not in size. However common a passage is, its
-bucket gets it once per block. Both depend on the data alone, so a repeated task gives the same.
+bucket gets it once per block. Neither depends on row order, so a repeated task gives the same.
+More buckets make shorter packets: from about a terabyte on, larger blocks keep their overhead down.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickflow.llm.batches import RollingHash, Words, readable_text, word_spans
@@ -59,18 +60,22 @@ def remove_repeated_passages(
     texts = docs.select("doc_id", readable_text().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(math.ceil(n_bytes / block_bytes), n_partitions)
+    n_blocks = n_partitions * max(math.ceil(n_bytes / block_bytes / n_partitions), 1)
 
-    blocks = texts.withColumn("block", salt_of("doc_id", "text", salts=n_blocks)).groupBy("block")
+    def dealt_by(rows: DataFrame, number: str) -> GroupedData:
+        """Groups dealt out in turn, as hashing would give some tasks several times their share."""
+        return rows.repartitionById(n_partitions, number).groupBy(number)
 
     def send_hashes(block: pa.Table) -> pa.Table:
         return _send_hashes(window, n_blocks, block)
 
-    packets = blocks.applyInArrow(send_hashes, "block long, bucket long, hashes array<long>")
-    answers = packets.groupBy("bucket").applyInArrow(
-        _count_hashes, "block long, bucket long, ranks array<int>"
+    block = salt_of("doc_id", "text", salts=n_blocks).cast("int")
+    blocks = dealt_by(texts.withColumn("block", block), "block")
+    packets = blocks.applyInArrow(send_hashes, "block int, bucket int, hashes array<long>")
+    answers = dealt_by(packets, "bucket").applyInArrow(
+        _count_hashes, "block int, bucket int, ranks array<int>"
     )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    return blocks.cogroup(dealt_by(answers, "block")).applyInArrow(
         partial(_cut_texts, window, n_blocks),
         f"doc_id {texts.dtypes[0][1]}, text string, n_words long, n_removed long,"
         " removed array<struct<start: long, end: long>>",
@@ -105,7 +110,7 @@ def _send_hashes(width: int, n_buckets: int, block: pa.Table) -> pa.Table:
     return pa.table(
         {
             "block": pa.repeat(block["block"][0], len(windows.buckets)),
-            "bucket": windows.buckets.astype(np.int64),
+            "bucket": windows.buckets.astype(np.int32),
             "hashes": pa.ListArray.from_arrays(windows.packet_bounds, hashes),
         }
     )
