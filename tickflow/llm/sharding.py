@@ -90,17 +90,17 @@ def assign_shards(
         "shard": ranges // per_shard,
         "first_slot": rows_before - rows_before[ranges - ranges % per_shard],
     }
-    order, place = unused_names(docs, "order", "place")
+    order, place, task = unused_names(docs, "order", "place", "task")
     splitters = bins.least_keys[cuts[cuts < len(bins.least_keys)]]
     placed = docs.withColumn(order, key).withColumn(place, _locate(spark, order, splitters, layout))
-    within_range = Window.partitionBy(F.col(place)["range"]).orderBy(order, "doc_id", "text")
-    return placed.withColumns(
-        {
-            "size": size,
-            "shard": F.col(place)["shard"].cast("int"),
-            "slot": F.col(place)["first_slot"] + F.row_number().over(within_range) - 1,
-        }
-    ).drop(order, place)
+    moved = placed.withColumn(task, F.col(place)["range"].cast("int"))
+    within_range = Window.partitionBy(task).orderBy(order, "doc_id", "text")
+    results = {
+        "size": size,
+        "shard": F.col(place)["shard"].cast("int"),
+        "slot": F.col(place)["first_slot"] + F.row_number().over(within_range) - 1,
+    }
+    return moved.repartitionById(len(ranges), task).withColumns(results).drop(order, place, task)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -147,7 +147,7 @@ def _refine(
         if not len(unsettled):
             return bins, holder + (over < short)
         n_parts = min(PROBES_PER_BIN, MAX_PROBES // len(unsettled))
-        ends = zip(bins.least_keys[unsettled].tolist(), bins.greatest_keys[unsettled].tolist())
+        ends = np.column_stack([bins.least_keys, bins.greatest_keys])[unsettled].tolist()
         finer = [
             high - (high - low) * part // n_parts for low, high in ends for part in range(n_parts)
         ]
