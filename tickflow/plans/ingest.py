@@ -185,7 +185,9 @@ def _replayed_topic(
     log = _topic(spark, data_dir)
     cuts = daily_cuts(log, "kafka_timestamp") if cuts is None else cuts
     replay = Replay(spark, "ingest", n_backlogs=len(cuts) + 1)
-    return replay, replay.stream(log, "kafka_timestamp", cuts)
+    # Like a Kafka topic's, each backlog is read in one part for each core.
+    parts = log.repartition(spark.sparkContext.defaultParallelism, *RECORD_KEY)
+    return replay, replay.stream(parts, "kafka_timestamp", cuts)
 
 
 def _bronze_from_lake(workspace: Workspace, data_dir: str) -> ParquetTable:
