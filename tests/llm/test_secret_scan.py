@@ -61,7 +61,7 @@ def test_the_forest_as_sql_answers_as_spark_ml_does(spark):
     examples = frame(spark, "label double, x double, y double", rows).coalesce(1)
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(examples)
     scored = RandomForestRegressor(numTrees=5, maxDepth=4, seed=0).fit(vectors).transform(vectors)
-    ours = examples.select("x", Forest.fit(examples, 5, 4).probability(F.struct("x", "y")))
+    ours = examples.selectExpr("x", Forest.fit(examples, 5, 4).as_sql("struct(x, y)"))
     assert_same_rows(rows_of(ours), rows_of(scored.select("x", "prediction")))
 
 

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
@@ -44,16 +43,16 @@ class Forest:
         outlines = (tree.toDebugString.splitlines()[1:] for tree in grower.fit(vectors).trees)
         return cls(tuple(_read_node(map(str.strip, outline), names) for outline in outlines))
 
-    def probability(self, features: Column) -> Column:
-        """The trees' mean answer for a struct of features."""
+    def as_sql(self, features: str) -> str:
+        """The trees' mean answer, as an expression over the struct that `features` names."""
 
-        def answer(node: Split | float) -> Column | float:
+        def answer(node: Split | float) -> str:
             if not isinstance(node, Split):
-                return node
-            goes_left = features[node.feature] <= node.threshold
-            return F.when(goes_left, answer(node.at_most)).otherwise(answer(node.above))
+                return f"{node!r}D"
+            goes_left = f"{features}.`{node.feature}` <= {node.threshold!r}D"
+            return f"if({goes_left}, {answer(node.at_most)}, {answer(node.above)})"
 
-        return sum(map(answer, self.trees), F.lit(0.0)) / len(self.trees)
+        return f"({' + '.join(map(answer, self.trees))}) / {len(self.trees)}"
 
 
 def _read_node(lines: Iterator[str], names: list[str]) -> Split | float:

@@ -15,7 +15,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.evaluation import evaluated_once, let
+from tickflow.functions.evaluation import evaluated_once
 from tickflow.llm.columns import bounded_sample, interleave, matches, text_or_empty, unused_names
 from tickflow.llm.forest import Forest
 from tickflow.sources.workspace import Workspace
@@ -99,29 +99,30 @@ def scan_secrets(
     Returns:
         `n_candidates`, and the `secrets` among them in order, each with its `value` and `score`.
     """
+    names = unused_names(docs, "values", "gaps", "features", "scores")
+    values, gaps, _, scores = map(F.col, names)
 
-    def judged(values: Column, gaps: Column) -> Column:
-        def with_score(value: Column, i: Column) -> Column:
-            where = gaps[i], gaps[i + 1], F.col(path)
-            features = candidate_features(value, *where, model.dictionary)
-            score = let(features, model.forest.probability)
-            return F.struct(value.alias("value"), score.alias("score"))
+    def features_of(value: Column, i: Column) -> Column:
+        return candidate_features(value, gaps[i], gaps[i + 1], F.col(path), model.dictionary)
 
-        return let(F.transform(values, with_score), lambda found: _outcome(found, gaps, threshold))
+    def shown(value: Column, score: Column) -> Column:
+        return F.when(score >= threshold, REDACTED).otherwise(value)
 
-    def scanned(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
-        return let(gaps, lambda gaps: judged(values, gaps))
-
-    (scan,) = unused_names(docs, "scan")
-    outcome = F.col(scan)
+    steps = (
+        matches(text_or_empty(), CANDIDATE),
+        F.when(F.size(values) > 0, F.split("text", CANDIDATE)),
+        F.transform(values, features_of),
+        F.expr(f"transform({names[2]}, one -> {model.forest.as_sql('one')})"),
+    )
+    for name, step in zip(names, steps, strict=True):
+        docs = docs.withColumn(name, evaluated_once(step))
+    scored = F.zip_with(values, scores, lambda v, s: F.struct(v.alias("value"), s.alias("score")))
     results = {
-        "text": F.when(F.isnotnull("text"), outcome["text"]),
-        "n_candidates": outcome["n_candidates"],
-        "secrets": outcome["secrets"],
+        "text": F.coalesce(interleave(gaps, F.zip_with(values, scores, shown)), "text"),
+        "n_candidates": F.size(values).cast("long"),
+        "secrets": F.filter(scored, lambda candidate: candidate["score"] >= threshold),
     }
-    rows = docs.withColumn(scan, evaluated_once(let(matches(text_or_empty(), CANDIDATE), scanned)))
-    return rows.withColumns(results).drop(scan)
+    return docs.withColumns(results).drop(*names)
 
 
 def candidate_features(
@@ -155,17 +156,6 @@ def candidate_features(
     return F.struct(*(feature.cast("double").alias(name) for name, feature in features.items()))
 
 
-def _outcome(scored: Column, gaps: Column, threshold: float) -> Column:
-    def shown(candidate: Column) -> Column:
-        return F.when(candidate["score"] >= threshold, REDACTED).otherwise(candidate["value"])
-
-    return F.struct(
-        interleave(gaps, F.transform(scored, shown)).alias("text"),
-        F.size(scored).cast("long").alias("n_candidates"),
-        F.filter(scored, lambda candidate: candidate["score"] >= threshold).alias("secrets"),
-    )
-
-
 def _longest_word_pattern(dictionary: Sequence[str]) -> str:
     """Matches the longest word at a place, trying only those with the right first two letters."""
     known = {word.lower() for word in dictionary if len(word) > 2}
