@@ -10,7 +10,7 @@ from tickflow.sources.dataset import table_path
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "benchmark": "item_id long, text string",
 }
 N_FOLDS = 5
