@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,15 +19,24 @@ from tests.llm.support import (
     prose,
 )
 from tests.support import frame, rows_of
-from tickflow.llm import plans
+from tickflow.llm import decontamination, plans
 from tickflow.llm.corpus import SCHEMAS
-from tickflow.llm.decontamination import closest_stretch, drop_contaminated, find_benchmark_items
+from tickflow.llm.decontamination import (
+    PieceIndex,
+    closest_stretch,
+    drop_contaminated,
+    find_benchmark_items,
+)
 
 
 def benchmark(spark, items):
     return frame(spark, SCHEMAS["benchmark"], items)
 
 
+def index_of(items, error_share):
+    return PieceIndex(pa.table({"item_id": range(len(items)), "text": items}), error_share)
+
+
 def by_table(pattern, text):
     """The least distance to a stretch of the text, and the first end at which it is reached."""
     column = list(range(len(pattern) + 1))
@@ -63,6 +74,40 @@ def test_every_item_within_its_budget_is_found_and_no_other(spark, block_bytes):
     assert rows_of(matches, "doc_id", "item_id", "distance") == expected
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 100])
+def test_the_size_of_a_step_changes_no_match(monkeypatch, at_once):
+    random = Random(at_once)
+    items = [" ".join(random.choices("abc", k=random.randrange(1, 15))) for _ in range(10)]
+    texts = pa.array([" ".join(random.choices("abcd", k=random.randrange(40))) for _ in range(20)])
+    expected = index_of(items, 0.3).search(texts)
+    monkeypatch.setattr(decontamination, "CANDIDATES_AT_ONCE", at_once)
+    assert len(expected.flatten()) > 20 and index_of(items, 0.3).search(texts) == expected
+
+
+def test_a_phrase_that_all_items_and_texts_share_takes_little_memory():
+    opening = "which of the following is true"
+    items = [f"{opening} {prose(seed, 14)}" for seed in range(1000)]
+    texts = [f"{opening} {prose(seed, 30)}" for seed in range(1000, 1400)] + [items[7]]
+    index = index_of(items, 0.2)
+    tracemalloc.start()
+    found = index.search(pa.array(texts))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.value_parent_indices().to_pylist() == [400]
+    assert found.flatten().field("item_id").to_pylist() == [7]
+    assert peak_bytes < 30 << 20
+
+
+def test_a_benchmark_in_blocks_gives_the_same_lists_and_stores_no_text(spark, odd_docs):
+    items = [(None, prose(3, 50)), (4, prose(3, 50)), (4, prose(3, 50).upper()), (5, prose(2, 60))]
+    whole, in_blocks = (
+        find_benchmark_items(odd_docs, benchmark(spark, items), block_bytes=n_bytes)
+        for n_bytes in (1 << 20, 400)
+    )
+    assert sorted(in_blocks.collect(), key=repr) == sorted(whole.collect(), key=repr)
+    assert "text" not in spark.read.parquet(*in_blocks.inputFiles()).columns
+
+
 def test_case_punctuation_and_spacing_hide_nothing(spark):
     item = "Which river flows through the old town of Straßburg today?"
     leaks = [

@@ -4,14 +4,15 @@ An item that may differ by k edits is split into k + 1 pieces. The edits can't t
 every match holds one piece unchanged. Exact hits of the pieces are found by rolling hashes, and
 only the words around a hit are verified, with Myers' bit-parallel edit distance.
 
-The unit of an edit is a word, compared without case and punctuation. The corpus is never shuffled.
+The unit of an edit is a word, compared without case and punctuation. The search shuffles nothing.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +31,8 @@ ERROR_SHARE = 0.2
 BLOCK_BYTES = 16 << 20
 # What an item costs in a block besides its text.
 ITEM_BYTES = 64
+# How many candidates, or words around them, a task holds at a time.
+CANDIDATES_AT_ONCE = 1 << 16
 
 
 def find_benchmark_items(
@@ -46,16 +49,16 @@ def find_benchmark_items(
     Repeated documents each get their list; repeated items count once.
 
     Args:
-        docs: Documents; only `text` is read, and all columns are passed on.
+        docs: Documents, whose columns are all passed on.
         benchmark: The test items, as `item_id` and `text`.
         error_share: The edits that an item may have undergone, as a share of its words.
         block_bytes: About how much of the benchmark is broadcast at once. A larger one is matched
-            block by block, each in a pass of its own over the corpus.
+            block by block, each in a scan of its own, and the finds are joined back in one shuffle.
         output: The new column, which replaces one of that name.
 
     Returns:
-        In `output`, one element for each item found: `item_id`, the least `distance`, and the
-        first stretch that has it, from `start` up to `end` in code points from 0.
+        In `output`, one element for each item found, in order: `item_id`, the least `distance`,
+        and the first stretch that has it, from `start` up to `end` in code points from 0.
     """
     if not 0 <= error_share < 1:
         raise ValueError("error_share must be at least 0 and below 1")
@@ -70,11 +73,9 @@ def find_benchmark_items(
         result = from_arrow_type(index.result_type)
         return for_each_text(docs.sparkSession, lambda texts: shared.value.search(texts), result)
 
-    found = docs.withColumn(output, found_in(0))
-    for block in range(1, n_blocks):
-        so_far = session_workspace(docs.sparkSession, "decontamination").keep(found)
-        found = so_far.withColumn(output, F.concat(output, found_in(block)))
-    return found
+    if n_blocks == 1:
+        return docs.withColumn(output, F.sort_array(F.array_distinct(found_in(0))))
+    return _with_all_finds(docs, map(found_in, range(n_blocks)), output)
 
 
 def drop_contaminated(
@@ -86,6 +87,17 @@ def drop_contaminated(
     return searched.where(F.size(found) == 0).drop(found)
 
 
+def _with_all_finds(docs: DataFrame, searches: Iterable[Column], output: str) -> DataFrame:
+    """Store only what each search finds. The id in the join key spreads the copies of a text."""
+    keep = session_workspace(docs.sparkSession, "decontamination").keep
+    name, finds = unused_names(docs, "name", "finds")
+    named = docs.withColumn(name, F.struct("doc_id", F.sha2("text", 256).alias("digest")))
+    stored = (keep(named.select(name, F.explode(search).alias(finds))) for search in searches)
+    in_order = F.sort_array(F.collect_set(finds)).alias(finds)
+    listed = named.join(reduce(DataFrame.union, stored).groupBy(name).agg(in_order), name, "left")
+    return listed.withColumn(output, F.coalesce(finds, F.array())).drop(name, finds)
+
+
 class PieceIndex:
     """The pieces of a block of test items, ordered by their hashes."""
 
@@ -106,6 +118,8 @@ class PieceIndex:
         self.piece_widths = np.unique(ends - starts).tolist()
         self.piece_hashes, self.piece_starts = hashes[order], starts[order]
         self.piece_items = self.words.text_of(self.piece_starts)
+        owners = self.words.text_of(np.arange(len(self.words.codes)))
+        self.item_words = np.unique(self._paired(owners, self.words.codes))
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it holds within their budgets."""
@@ -115,11 +129,12 @@ class PieceIndex:
         known = pc.index_in(words.distinct, self.words.distinct).fill_null(-1)
         codes = known.to_numpy()[words.codes]
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for text, stretches_by_item in self._candidates(words, codes).items():
-            verified = list(self._verified(codes, stretches_by_item))
-            spans = word_spans(texts[text].as_py()) if verified else []
-            for item, distance, start, end in verified:
-                first, last = places[[start, end - 1]] - folded.bounds[text]
+        for text, best_by_item in self._verified(words, codes).items():
+            spans = word_spans(texts[text].as_py())
+            for item, (distance, end, low) in sorted(best_by_item.items()):
+                backwards = codes[low:end][::-1].tolist()
+                _, length = closest_stretch(self._pattern(item)[::-1], backwards)
+                first, last = places[[end - length, end - 1]] - folded.bounds[text]
                 found[text].append((self.item_ids[item], distance, spans[first][0], spans[last][1]))
         return pa.array(found, self.result_type)
 
@@ -128,42 +143,68 @@ class PieceIndex:
             if end > start:
                 yield from pairwise(start + np.arange(budget + 2) * (end - start) // (budget + 1))
 
-    def _candidates(self, words: Words, codes: np.ndarray) -> dict[int, dict[int, set]]:
-        """By text and item, the stretches of words in which a hit says that the item may lie."""
-        rolling = RollingHash(self.symbols[codes])
-        stretches: dict[int, dict[int, set]] = defaultdict(lambda: defaultdict(set))
+    def _pattern(self, item: int) -> list[int]:
+        return self.words.codes[slice(*self.words.bounds[item : item + 2])].tolist()
+
+    def _paired(self, items: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """One number for an item and a word, whose code is -1 if no item has it."""
+        return items * len(self.symbols) + codes
+
+    def _verified(self, words: Words, codes: np.ndarray) -> dict[int, dict[int, tuple]]:
+        """By text and item, the best match's distance and end, and where its search began."""
+        best: dict[int, dict[int, tuple]] = defaultdict(dict)
+        for items, lows, highs in self._candidates(words, codes):
+            stretches = np.column_stack([words.text_of(lows), items, lows, highs])
+            is_plausible = self._has_enough_words(codes, items, lows, highs)
+            for text, item, low, high in stretches[is_plausible].tolist():
+                distance, length = closest_stretch(self._pattern(item), codes[low:high].tolist())
+                if distance <= self.budgets[item]:
+                    match = distance, low + length, low
+                    best[text][item] = min(best[text].get(item, match), match)
+        return best
+
+    def _hits(self, words: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places at which some piece begins, in order, and that piece's hash."""
+        rolling, wanted = RollingHash(self.symbols[codes]), pa.array(self.piece_hashes)
+        found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
         for width in self.piece_widths:
             starts = words.window_starts(width)
             hashes = rolling.at(starts, width)
-            is_hit = pc.is_in(hashes, pa.array(self.piece_hashes)).to_numpy(zero_copy_only=False)
-            hits, hashes = starts[is_hit], hashes[is_hit]
-            lows, highs = (self.piece_hashes.searchsorted(hashes, end) for end in ("left", "right"))
-            for hit, text, low, high in zip(hits, words.text_of(hits), lows, highs, strict=True):
-                for piece in range(low, high):
-                    item, shift = self.piece_items[piece], hit - self.piece_starts[piece]
-                    start = self.words.bounds[item] + shift - self.budgets[item]
-                    end = self.words.bounds[item + 1] + shift + self.budgets[item]
-                    within_text = max(start, words.bounds[text]), min(end, words.bounds[text + 1])
-                    stretches[text][item].add(within_text)
-        return stretches
-
-    def _verified(
-        self, codes: np.ndarray, stretches_by_item: dict[int, set]
-    ) -> Iterator[tuple[int, int, int, int]]:
-        """The items that are within their budgets, each with its distance, start and end."""
-        for item, stretches in sorted(stretches_by_item.items()):
-            pattern = self.words.codes[slice(*self.words.bounds[item : item + 2])].tolist()
-            budget, best = self.budgets[item], (len(pattern), 0, 0)
-            for low, high in _merged(stretches):
-                stretch = codes[low:high].tolist()
-                # Each word that the stretch lacks costs an edit, which rules most chance hits out.
-                if len(set(pattern).difference(stretch)) <= budget:
-                    distance, length = closest_stretch(pattern, stretch)
-                    best = min(best, (distance, low + length, low))
-            distance, end, low = best
-            if distance <= budget:
-                _, length = closest_stretch(pattern[::-1], codes[low:end][::-1].tolist())
-                yield item, distance, end - length, end
+            is_hit = pc.is_in(hashes, wanted).to_numpy(zero_copy_only=False)
+            found.append((starts[is_hit], hashes[is_hit]))
+        starts, hashes = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(starts)
+        return starts[order], hashes[order]
+
+    def _candidates(self, words: Words, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Items, and the starts and ends of the stretches in which hits say that they may lie.
+
+        A stock phrase can be a piece of thousands of items and stand in as many texts, so the pairs
+        are made a bounded number at a time. An item's stretches are joined where they overlap.
+        """
+        hits, hashes = self._hits(words, codes)
+        first, last = (self.piece_hashes.searchsorted(hashes, end) for end in ("left", "right"))
+        for hit, nth in _members(last - first):
+            pieces, texts = first[hit] + nth, words.text_of(hits[hit])
+            items, shifts = self.piece_items[pieces], hits[hit] - self.piece_starts[pieces]
+            within_text = words.bounds[texts], words.bounds[texts + 1]
+            lows = (self.words.bounds[items] + shifts - self.budgets[items]).clip(*within_text)
+            highs = (self.words.bounds[items + 1] + shifts + self.budgets[items]).clip(*within_text)
+            items, lows, highs = np.stack([items, lows, highs])[:, np.lexsort([highs, lows, items])]
+            opens = (np.diff(items, prepend=-1) > 0) | (lows >= np.roll(highs, 1))
+            yield items[opens], lows[opens], highs[np.roll(opens, -1)]
+
+    def _has_enough_words(
+        self, codes: np.ndarray, items: np.ndarray, lows: np.ndarray, highs: np.ndarray
+    ) -> np.ndarray:
+        """Whether each stretch has as many of its item's words as the edits must have left."""
+        n_shared = np.zeros(len(items), np.int64)
+        for stretch, nth in _members(highs - lows):
+            pairs = self._paired(items[stretch], codes[lows[stretch] + nth])
+            nearest = self.item_words.take(self.item_words.searchsorted(pairs), mode="clip")
+            np.add.at(n_shared, stretch[nearest == pairs], 1)
+        n_words = self.words.bounds[items + 1] - self.words.bounds[items]
+        return n_shared >= n_words - self.budgets[items]
 
 
 def closest_stretch(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -191,12 +232,10 @@ def closest_stretch(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, i
     return best
 
 
-def _merged(stretches: set[tuple[int, int]]) -> list[list[int]]:
-    """Join overlapping stretches, so that no word is verified twice for one item."""
-    merged: list[list[int]] = []
-    for start, end in sorted(stretches):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return merged
+def _members(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Go through groups of these sizes in bounded steps: each member's group and place in it."""
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    for first in range(0, bounds[-1], CANDIDATES_AT_ONCE):
+        members = np.arange(first, min(first + CANDIDATES_AT_ONCE, bounds[-1]))
+        groups = bounds.searchsorted(members, side="right") - 1
+        yield groups, members - bounds[groups]
