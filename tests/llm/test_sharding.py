@@ -64,6 +64,15 @@ def test_rows_move_once_and_come_back_from_their_files(spark, uneven, tmp_path,
     assert rows_of(written, "doc_id", "shard", "slot") == rows_of(again, "doc_id", "shard", "slot")
 
 
+def test_the_random_order_scatters_the_repeats_of_a_document(spark):
+    thrice = documents(spark, [(number, f"text {number}") for number in range(600)] * 3)
+    sharded, again = (assign_shards(docs, 3) for docs in (thrice, thrice.repartition(5)))
+    table = sharded.toPandas().sort_values(["shard", "slot"])
+    assert boundary_errors(table, 3).max() <= 3 * table["size"].max() / 2
+    assert (table.doc_id.diff() == 0).mean() < 0.02
+    assert rows_of(sharded) == rows_of(again)
+
+
 def test_odd_rows(odd_docs, no_docs):
     for key in (None, F.col("doc_id"), F.lit(None)):
         sharded = assign_shards(odd_docs, 24, key)

@@ -63,14 +63,16 @@ def assign_shards(
     Args:
         docs: Documents, whose columns are all passed on.
         n_shards: How many shards to fill.
-        key: A repeatable integer that orders the rows; null comes first. Random by default.
+        key: A repeatable integer that orders the rows; null comes first. By default the order is
+            random, and the repeats of a row are scattered over their range and not side by side.
         tolerance: How far a boundary may be from its ideal place, as a share of one shard.
         range_bytes: About the most that one task sorts, up to `MAX_RANGES` times this in all.
     """
     if not 1 <= n_shards <= MAX_RANGES:
         raise ValueError(f"n_shards must be from 1 to {MAX_RANGES}")
     spark = ship_package(docs.sparkSession)
-    key = F.coalesce((shuffled_key() if key is None else key).cast("long"), F.lit(-(1 << 63)))
+    is_random = key is None
+    key = F.coalesce((shuffled_key() if is_random else key).cast("long"), F.lit(-(1 << 63)))
     size = F.octet_length(text_or_empty()).cast("long") + RECORD_BYTES
     with Workspace(spark, "sharding") as scratch:
         sizes = scratch.keep(docs.select(key.alias("key"), size.alias("size")))
@@ -93,14 +95,18 @@ def assign_shards(
     order, place, task = unused_names(docs, "order", "place", "task")
     splitters = bins.least_keys[cuts[cuts < len(bins.least_keys)]]
     placed = docs.withColumn(order, key).withColumn(place, _locate(spark, order, splitters, layout))
-    moved = placed.withColumn(task, F.col(place)["range"].cast("int"))
+    routed = placed.withColumn(task, F.col(place)["range"].cast("int"))
+    moved = routed.repartitionById(len(ranges), task)
+    if is_random:
+        repeat = F.row_number().over(Window.partitionBy(task, order).orderBy("doc_id"))
+        moved = moved.withColumn(order, F.xxhash64(order, repeat))
     within_range = Window.partitionBy(task).orderBy(order, "doc_id", "text")
     results = {
         "size": size,
         "shard": F.col(place)["shard"].cast("int"),
         "slot": F.col(place)["first_slot"] + F.row_number().over(within_range) - 1,
     }
-    return moved.repartitionById(len(ranges), task).withColumns(results).drop(order, place, task)
+    return moved.withColumns(results).drop(order, place, task)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
