@@ -7,10 +7,11 @@ from random import Random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, documents, prose, split
+from tests.llm.support import ODD_ROWS, assert_passes_columns_on, documents, prose, split
 from tests.support import assert_same_rows, rows_of
-from tickflow.llm import plans, plans_sql
+from tickflow.llm import plans, plans_sql, substrings
 from tickflow.llm.substrings import remove_repeated_passages
 from tickflow.sources.dataset import table_path
 
@@ -63,8 +64,38 @@ def test_a_passage_that_most_documents_share_goes_from_all_of_them(spark):
     assert rows_of(result, "doc_id", "text") == [(n, f"own{n} end{n}") for n in range(2000)]
 
 
+def test_a_flood_of_equal_rows_reaches_no_block_but_its_windows_count(spark, monkeypatch):
+    def send_few(width, n_buckets, block, send=substrings._send_hashes):
+        if len(block) > 50:
+            raise MemoryError("too many rows met in one block")
+        return send(width, n_buckets, block)
+
+    monkeypatch.setattr(substrings, "_send_hashes", send_few)
+    flood = f"\n {prose(0, 60)} "
+    rows = [(None, flood), (7, "too short"), (8, None)] * 500
+    rows += [(1, f"own {flood} end"), (2, prose(1, 2000))]
+    result = remove_repeated_passages(documents(spark, rows), block_bytes=10_000)
+    assert_same_rows(outcome(result), list(brute_force(rows, 35)))
+    few = remove_repeated_passages(documents(spark, rows[-8:]))
+    assert rows_of(result.distinct()) == rows_of(few.distinct())
+
+
+def test_columns_of_any_type_are_passed_on(spark):
+    extras = {
+        "seen": F.timestamp_micros("doc_id"),
+        "price": F.col("doc_id").cast("decimal(20, 2)"),
+        "tags": F.create_map("lang", F.array(F.struct("source", F.lit(b"\xff").alias("mark")))),
+    }
+    docs = documents(spark, ["a b c", "a b d"]).withColumns(extras)
+    result = remove_repeated_passages(docs, 2)
+    assert result.dtypes[: len(docs.columns)] == docs.dtypes
+    assert sorted(result.select(*extras).collect()) == sorted(docs.select(*extras).collect())
+
+
 def test_odd_rows(odd_docs, no_docs):
-    assert_same_rows(outcome(remove_repeated_passages(odd_docs)), list(brute_force(ODD_ROWS, 35)))
+    result = remove_repeated_passages(odd_docs)
+    assert_same_rows(outcome(result), list(brute_force(ODD_ROWS, 35)))
+    assert_passes_columns_on(result, "n_words", "n_removed", "removed")
     assert remove_repeated_passages(no_docs).isEmpty()
 
 

@@ -43,6 +43,17 @@ def unused_names(rows: DataFrame, *wanted: str) -> list[str]:
     return ["_" * (longest + 1) + name for name in wanted]
 
 
+def pack_others(docs: DataFrame) -> Column:
+    """All columns but `text` as the struct `others`, in which no working column can clash."""
+    names = ["`" + name.replace("`", "``") + "`" for name in docs.columns if name != "text"]
+    return F.struct(*names).cast(docs.select(names).schema.toNullable()).alias("others")
+
+
+def unpack_others(docs: DataFrame, text: Column) -> dict[str, Column]:
+    """The columns of `docs` by name and in order, from `others` and a new text."""
+    return {name: text if name == "text" else F.col("others")[name] for name in docs.columns}
+
+
 def interleave(gaps: Column, fills: Column) -> Column:
     """The text that has one of `fills` after each of `gaps` but the last."""
     return F.array_join(F.zip_with(gaps, fills, lambda gap, fill: F.concat_ws("", gap, fill)), "")

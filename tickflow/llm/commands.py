@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _cut_repeats(docs: DataFrame, args: Namespace) -> DataFrame:
-    """Cut out every passage that occurs twice. Of the other columns only doc_id stays."""
+    """Cut out every passage that occurs twice."""
     return remove_repeated_passages(docs, args.window)
 
 

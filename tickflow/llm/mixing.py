@@ -14,8 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.columns import WORD, matches, text_or_empty, unused_names, words
-from tickflow.operators.series import Series, so_far
+from tickflow.llm.columns import (
+    WORD,
+    matches,
+    pack_others,
+    text_or_empty,
+    unpack_others,
+    unused_names,
+    words,
+)
+from tickflow.operators.series import Series, named, so_far
 from tickflow.sources.workspace import session_workspace
 
 # Takes a table with one row for each `source` and its `source_size`, and adds a `weight`.
@@ -29,8 +37,8 @@ def named_weights(weights: Mapping[str | None, float]) -> Weighing:
     columns = [pa.array(weights.keys(), pa.string()), pa.array(weights.values(), pa.float64())]
 
     def weigh(sources: DataFrame) -> DataFrame:
-        named = sources.sparkSession.createDataFrame(pa.table(columns, ["name", "weight"]))
-        return sources.join(named, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
+        given = sources.sparkSession.createDataFrame(pa.table(columns, ["name", "weight"]))
+        return sources.join(given, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
 
     return weigh
 
@@ -111,15 +119,13 @@ def mix_sources(docs: DataFrame, weigh: Weighing, **options: float) -> DataFrame
     The one document of a source in which the budget runs out ends there, in its last copy. All
     other values are unchanged, and documents without words never appear.
     """
-    packed = docs.select("doc_id", "text", "source", F.struct(*_others(docs)).alias("others"))
+    packed = docs.select("doc_id", "text", "source", pack_others(docs))
     planned = plan_mix(packed, weigh, **options).where(F.col("taken") > 0)
     left = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
     spaced_words = matches(F.col("text"), rf"\G[\x20\x09-\x0D]*+{WORD}")
     opening = F.array_join(F.slice(spaced_words, 1, F.col("left").cast("int")), "")
     text = F.when(F.col("left") < F.col("size"), opening).otherwise(F.col("text"))
-    return planned.withColumn("left", left).select(
-        *((text if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns)
-    )
+    return planned.withColumn("left", left).select(named(unpack_others(docs, text)))
 
 
 def capped_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
@@ -150,7 +156,3 @@ def _planned_parts(totals: DataFrame, targets: DataFrame) -> DataFrame:
         .join(budgets.withColumns(cut), "source")
         .select("source", "part", F.struct("offset", "source_size", "target", "epochs", "rest"))
     )
-
-
-def _others(docs: DataFrame) -> list[str]:
-    return ["`" + name.replace("`", "``") + "`" for name in docs.columns if name != "text"]

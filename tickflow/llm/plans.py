@@ -37,7 +37,8 @@ DEMONSTRATION_KEY = "for demonstration only"
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a digest of the words that are left."""
-    cut = remove_repeated_passages(_documents(spark, data_dir), PASSAGE_WORDS)
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    cut = remove_repeated_passages(docs, PASSAGE_WORDS)
     digest = F.sha2(F.concat_ws(" ", words(F.col("text"))), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 

@@ -11,6 +11,9 @@ and position, would be several times the size of the texts. Here a window travel
 Blocks and buckets grow in number with the corpus, not in size. However common a passage is, its
 bucket gets it once per block. Neither depends on row order, so a repeated task gives the same.
 More buckets make shorter packets: from about a terabyte on, larger blocks keep their overhead down.
+
+A flood, a text whose exact copies would fill a block, is never shuffled. All of its windows repeat,
+so its rows are cut where they are, and two stand-ins carry those windows to the count.
 """
 
 from __future__ import annotations
@@ -24,13 +27,21 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickflow.llm.batches import RollingHash, Words, readable_text, word_spans
+from tickflow.llm.columns import WORD, pack_others, unpack_others
+from tickflow.operators.series import named
 from tickflow.operators.skew import salt_of
 from tickflow.session import ship_package
+from tickflow.sources.workspace import session_workspace
 
 # What a row costs in a block besides its text, so that empty documents fill blocks too.
 ROW_BYTES = 64
+# A flood is more than this part of the corpus, which bounds how many digests are broadcast.
+MAX_FLOODS = 1 << 20
+
+_CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
 def remove_repeated_passages(
@@ -45,40 +56,71 @@ def remove_repeated_passages(
     wrongly removes about one window in 10**13, whatever the size of the corpus.
 
     Args:
-        docs: Documents; only `doc_id`, which may be null, and `text` are read.
+        docs: Documents, whose other columns are passed on. Those with the new names are replaced.
         window: How many consecutive words make a window.
         block_bytes: About how much text a task works on at a time.
 
     Returns:
-        For each row: `doc_id`; the `text` that is left, with its own white space; `n_words` before
-        the cut; `n_removed`; and `removed`, the maximal intervals of removed words, each from
-        `start` up to `end`, counted from 0.
+        Each row with the `text` that is left, in its own white space; `n_words` before the cut;
+        `n_removed`; and `removed`, the maximal intervals of removed words, each from `start` up to
+        `end`, counted from 0.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    spark = ship_package(docs.sparkSession)
-    texts = docs.select("doc_id", readable_text().alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
+    keep = session_workspace(docs.sparkSession, "substrings").keep
+    key = {"digest": F.xxhash64("text"), "size": F.octet_length("text").cast("long") + ROW_BYTES}
+    texts = docs.select(pack_others(docs), readable_text().alias("text")).withColumns(key)
+    copies, weight = keep(texts.groupBy(*key).count()), F.col("count") * F.col("size")
+    n_bytes = copies.agg(F.sum(weight)).first()[0] or 0
+    is_flood = (F.col("count") > 1) & (weight > max(block_bytes, n_bytes / MAX_FLOODS))
+    floods = F.broadcast(copies.where(is_flood).select(*key))
+    flooded = keep(texts.join(floods, list(key), "semi").drop(*key))
+    rest = texts.join(floods, list(key), "anti").drop(*key)
+
+    twice = F.explode(F.array_repeat("text", 2)).alias("text")
+    stand_ins = flooded.select("text").distinct().select(twice)
+    blocked = rest.unionByName(stand_ins, allowMissingColumns=True)
+    cut = _cut_in_blocks(blocked, window, n_bytes / block_bytes).where(F.isnotnull("others"))
+    results = {name: F.col(name) for name in ("n_words", "n_removed", "removed")}
+    return cut.unionByName(_cut_copies(flooded, window)).select(
+        named(unpack_others(docs.drop(*results), F.col("text")) | results)
+    )
+
+
+def _cut_copies(texts: DataFrame, width: int) -> DataFrame:
+    """Cut texts that have an exact copy: every word goes, if there are enough for a window."""
+    n_words = F.col("n_words")
+    goes, whole = n_words >= width, F.struct(F.lit(0).alias("start"), n_words.alias("end"))
+    return texts.withColumn("n_words", F.regexp_count("text", F.lit(WORD))).withColumns(
+        {
+            "text": F.when(goes, F.split("text", WORD, 2)[0]).otherwise(F.col("text")),
+            "n_removed": F.when(goes, n_words).otherwise(0),
+            "removed": F.when(goes, F.array(whole)).otherwise(F.array()),
+        }
+    )
+
+
+def _cut_in_blocks(texts: DataFrame, width: int, min_blocks: float) -> DataFrame:
+    """Count the windows of all texts, and cut out those that repeat."""
+    spark = ship_package(texts.sparkSession)
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = n_partitions * max(math.ceil(n_bytes / block_bytes / n_partitions), 1)
+    n_blocks = n_partitions * max(math.ceil(min_blocks / n_partitions), 1)
 
     def dealt_by(rows: DataFrame, number: str) -> GroupedData:
         """Groups dealt out in turn, as hashing would give some tasks several times their share."""
         return rows.repartitionById(n_partitions, number).groupBy(number)
 
     def send_hashes(block: pa.Table) -> pa.Table:
-        return _send_hashes(window, n_blocks, block)
+        return _send_hashes(width, n_blocks, block)
 
-    block = salt_of("doc_id", "text", salts=n_blocks).cast("int")
+    block = salt_of("others.doc_id", "text", salts=n_blocks).cast("int")
     blocks = dealt_by(texts.withColumn("block", block), "block")
     packets = blocks.applyInArrow(send_hashes, "block int, bucket int, hashes array<long>")
     answers = dealt_by(packets, "bucket").applyInArrow(
         _count_hashes, "block int, bucket int, ranks array<int>"
     )
     return blocks.cogroup(dealt_by(answers, "block")).applyInArrow(
-        partial(_cut_texts, window, n_blocks),
-        f"doc_id {texts.dtypes[0][1]}, text string, n_words long, n_removed long,"
-        " removed array<struct<start: long, end: long>>",
+        partial(_cut_texts, width, n_blocks), StructType.fromDDL(_CUT).add(texts.schema["others"])
     )
 
 
@@ -148,7 +190,7 @@ def _cut_texts(width: int, n_buckets: int, block: pa.Table, answers: pa.Table) -
     left = map(_without, texts.filter(is_cut).to_pylist(), removed.filter(is_cut).to_pylist())
     return pa.table(
         {
-            "doc_id": block["doc_id"],
+            "others": block["others"],
             "text": pc.replace_with_mask(texts, is_cut, pa.array(left, texts.type)),
             "n_words": np.diff(windows.words.bounds),
             "n_removed": n_removed,
