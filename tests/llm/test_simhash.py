@@ -12,7 +12,7 @@ import xxhash
 
 from tests.llm.support import ODD_ROWS, assert_passes_columns_on, documents, exported, prose, split
 from tests.support import assert_same_rows, frame, rows_of
-from tickflow.llm import golay, plans
+from tickflow.llm import golay, plans, simhash
 from tickflow.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 
 ALL_BITS = (1 << 64) - 1
@@ -65,13 +65,22 @@ def test_fingerprints_within_two_bits_always_share_a_key():
         assert len(own) <= 33 and all(own & keys for keys in others)
 
 
+def test_fingerprints_within_three_bits_always_share_a_wider_key():
+    flips = [sum(1 << bit for bit in bits) for n in range(4) for bits in combinations(range(64), n)]
+    for value in (0, ALL_BITS, *map(Random(0).getrandbits, [64] * 2)):
+        keys = golay.fuzzy_keys(pa.array([signed(value ^ flip) for flip in flips]), 3)
+        is_shared = np.isin(keys.flatten(), keys[0].as_py())
+        assert len(keys[0]) <= 152
+        assert np.logical_or.reduceat(is_shared, keys.offsets.to_numpy()[:-1]).all()
+
+
 def test_unrelated_fingerprints_hardly_ever_share_a_key():
     values = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 50_000)
     keys = golay.fuzzy_keys(pa.array(values)).flatten()
     assert len(keys) - len(keys.unique()) <= 5
 
 
-@pytest.mark.parametrize("max_distance", [0, 1, 2])
+@pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
 def test_links_connect_what_all_pairs_would_in_crowds_and_outside(spark, workspace, max_distance):
     random, values = Random(max_distance), set()
     for n_members, n_unstable in [(900, 13), (40, 9), *[(3, 3)] * 80]:
@@ -83,6 +92,18 @@ def test_links_connect_what_all_pairs_would_in_crowds_and_outside(spark, workspa
     assert groups(values, links) == groups(values, close_pairs(values, max_distance))
 
 
+@pytest.mark.parametrize("crowd", [1, simhash.CROWD])
+def test_three_bits_link_and_four_do_not(spark, workspace, monkeypatch, crowd):
+    monkeypatch.setattr(simhash, "CROWD", crowd)
+    random, walk = Random(0), [0]
+    for n_bits in [3, 3, 4] * 40:
+        walk.append(walk[-1] ^ sum(1 << bit for bit in random.sample(range(64), n_bits)))
+    values = list(map(signed, walk))
+    prints = frame(spark, "fingerprint long", [(value,) for value in values])
+    found = groups(values, rows_of(fingerprint_links(prints, 3, workspace.keep)))
+    assert found == groups(values, close_pairs(values, 3)) and len(set(found.values())) > 30
+
+
 def test_a_large_family_of_exact_and_near_copies(spark):
     random, words = Random(0), prose(0, 200).split()
     edited = (random.randrange(200) for _ in range(300))
@@ -104,8 +125,8 @@ def test_odd_rows(odd_docs, no_docs):
 
 
 def test_a_distance_that_the_keys_do_not_cover_is_refused(no_docs):
-    with pytest.raises(ValueError, match="0 to 2"):
-        near_duplicate_groups(no_docs, max_distance=3)
+    with pytest.raises(ValueError, match="0 to 3"):
+        near_duplicate_groups(no_docs, max_distance=4)
 
 
 def test_the_plan_matches_all_pairs(spark, sample_data):

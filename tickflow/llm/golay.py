@@ -1,4 +1,4 @@
-"""Fuzzy keys from the binary Golay code: fingerprints within two bits always share one.
+"""Fuzzy keys from the binary Golay code: fingerprints a few bits apart always share one.
 
 The code is perfect: every word of 23 bits lies within three bits of exactly one of its 4,096
 codewords. Decoding a segment of a fingerprint, as it is and with each single bit flipped, gives the
@@ -8,23 +8,30 @@ A fingerprint has three segments, so two differing bits leave one of them untouc
 segment as it is, and a nearby codeword for each of the others. Two fingerprints within two bits are
 each at most one flip from a word half-way between them, and both emit that word's key. Keys carry
 about 45 bits, so unrelated fingerprints rarely meet even among billions.
+
+Three differing bits leave one of four quarters untouched, and two segments lie beside it. Either
+each of those differs in two bits at most, and so they share nearby codewords, or one is untouched
+too. That takes about five times as many keys, of about 40 bits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 
-MAX_DISTANCE = 2
+MAX_DISTANCE = 3
 
 CODE_BITS, INDEX_BITS, CHECK_BITS = 23, 12, 11
 # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1, which generates the code.
 GENERATOR = 0b110001110101
 # The lowest bit and the width of each segment of a fingerprint.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
+QUARTER_BITS = 16
+MAX_NEARBY = 6
 
 
 def decode(words: np.ndarray) -> np.ndarray:
@@ -32,24 +39,46 @@ def decode(words: np.ndarray) -> np.ndarray:
     return (words ^ _errors_by_syndrome()[_syndromes(words)]) >> CHECK_BITS
 
 
-def fuzzy_keys(fingerprints: pa.Array) -> pa.Array:
-    """The distinct keys of each 64-bit fingerprint: at most 33."""
-    values = fingerprints.to_numpy()[:, None]
+def fuzzy_keys(fingerprints: pa.Array, max_distance: int = 2) -> pa.Array:
+    """The distinct keys of each 64-bit fingerprint: at most 33, or 152 for a distance of 3."""
+    choices = _keys_for_two_bits if max_distance <= 2 else _keys_for_three_bits
+    keys = np.sort(np.hstack(list(choices(fingerprints.to_numpy()[:, None]))))
+    is_new = np.diff(keys, prepend=-1) > 0
+    bounds = np.concatenate([[0], np.cumsum(is_new.sum(axis=1))])
+    return pa.ListArray.from_arrays(bounds, keys[is_new])
+
+
+def _keys_for_two_bits(values: np.ndarray) -> Iterator[np.ndarray]:
     segments = [values >> low & (1 << width) - 1 for low, width in SEGMENTS]
-    nearby = [
-        decode(segment ^ np.array([0, *(1 << bit for bit in range(width))]))
-        for segment, (_, width) in zip(segments, SEGMENTS, strict=True)
-    ]
-    choices = []
+    nearby = [_nearby(one, width) for one, (_, width) in zip(segments, SEGMENTS, strict=True)]
     for untouched, segment in enumerate(segments):
         first, second = (indices for other, indices in enumerate(nearby) if other != untouched)
         exact = (untouched << CODE_BITS | segment) << 2 * INDEX_BITS
-        choices.append(exact | first << INDEX_BITS | second[:, :1])
-        choices.append(exact | first[:, :1] << INDEX_BITS | second)
-    keys = np.sort(np.hstack(choices))
-    is_new = np.diff(keys, prepend=-1) > 0
-    bounds = np.concatenate([[0], np.cumsum(is_new.sum(axis=1))])
-    return pa.ListArray.from_arrays(bounds, keys[is_new])
+        yield exact | first << INDEX_BITS | second[:, :1]
+        yield exact | first[:, :1] << INDEX_BITS | second
+
+
+def _keys_for_three_bits(values: np.ndarray) -> Iterator[np.ndarray]:
+    for untouched in range(4):
+        turned = np.roll(values.view(np.uint16), untouched, axis=1).view(np.int64)
+        quarter = turned & (1 << QUARTER_BITS) - 1
+        segments = [turned >> QUARTER_BITS + low & (1 << CODE_BITS) - 1 for low in (0, CODE_BITS)]
+        first, second = (_narrowed(_nearby(segment, CODE_BITS)) for segment in segments)
+        both = first.repeat(MAX_NEARBY, axis=1) << INDEX_BITS | np.tile(second, MAX_NEARBY)
+        for kind, rest in enumerate([both, *segments], 3 * untouched):
+            yield (kind << QUARTER_BITS | quarter) << 2 * INDEX_BITS | rest
+
+
+def _nearby(segments: np.ndarray, width: int) -> np.ndarray:
+    """A row for each segment: its own codeword's index, and that after each single flip."""
+    return decode(segments ^ np.array([0, *(1 << bit for bit in range(width))]))
+
+
+def _narrowed(nearby: np.ndarray) -> np.ndarray:
+    """The different indices of each row in `MAX_NEARBY` columns, filled up with the least."""
+    ordered = np.sort(nearby)
+    is_new = np.diff(ordered, prepend=-1) > 0
+    return np.sort(np.where(is_new, ordered, ordered[:, :1]))[:, -MAX_NEARBY:]
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:

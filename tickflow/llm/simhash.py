@@ -43,7 +43,7 @@ def near_duplicate_groups(
     Args:
         docs: Documents; only `doc_id` and `text` are read.
         shingle_words: How many consecutive words are hashed together.
-        max_distance: The most bits in which linked fingerprints differ: 0, 1 or 2.
+        max_distance: The most bits in which linked fingerprints differ, from 0 to 3.
 
     Returns:
         `doc_id`, `fingerprint` as a signed long, and `component_id`.
@@ -96,7 +96,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, keep: Keep) ->
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"the fuzzy keys cover distances from 0 to {golay.MAX_DISTANCE}")
     ship_package(fingerprints.sparkSession)
-    keys_of = F.arrow_udf(golay.fuzzy_keys, "array<long>")
+    keys_of = F.arrow_udf(lambda values: golay.fuzzy_keys(values, max_distance), "array<long>")
     # A small file of fingerprints makes thirty times as many keys, so it is dealt out first.
     n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = fingerprints.repartition(n_tasks, "fingerprint").select(
@@ -108,19 +108,23 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, keep: Keep) ->
     pairs = sparse.join(sparse.toDF("key", "peer"), "key").where(F.col("node") > F.col("peer"))
     crowded = candidates.where(F.col("n_nodes") > CROWD).select("node").distinct()
     distance = F.bit_count(F.col("node").bitwiseXOR(F.col("peer")))
-    links = pairs.drop("key").unionByName(_links_by_midpoint(crowded))
+    links = pairs.drop("key").unionByName(_links_by_midpoint(crowded, max_distance))
     return keep(links.where(distance.between(1, max_distance)).distinct())
 
 
-def _links_by_midpoint(nodes: DataFrame) -> DataFrame:
+def _links_by_midpoint(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Link the fingerprints around each word of 64 bits to the one that is nearest to it.
 
-    Two fingerprints are within two bits exactly if some word is within one bit of both. At most
-    65 lie around a word, and a star connects them as well as all their pairs would.
+    Two fingerprints are within two bits exactly if some word is within one bit of both, and within
+    three if it is within one bit of one and two of the other. At most 65, or 2,081, lie around a
+    word, and a star connects them as well as all their pairs would.
     """
     flips = F.array(F.lit(0), *(F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(BITS)))
+    if max_distance > 2:
+        doubled = F.transform(flips, lambda one: F.transform(flips, lambda two: one.bitwiseOR(two)))
+        flips = F.array_distinct(F.flatten(doubled))
     around = Window.partitionBy(F.col("node").bitwiseXOR(F.col("flip")))
-    nearest = F.first("node").over(around.orderBy(F.col("flip") != 0, "node"))
+    nearest = F.first("node").over(around.orderBy(F.bit_count("flip"), "node"))
     return nodes.withColumn("flip", F.explode(flips)).select("node", nearest.alias("peer"))
 
 
