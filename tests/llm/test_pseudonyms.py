@@ -28,6 +28,13 @@ from tickflow.llm.pseudonyms import pseudonymise
 KEY = "a key for the tests"
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "4222222222222"],
+    "iban": [
+        "DE89 3704 0044 0532 0130 00",
+        "DE89370400440532013000",
+        "GB82 WEST 1234 5698 7654 32",
+        "FR1420041010050500013M02606",
+        "BE68 5390 0754 7034",
+    ],
     "phone": ["+1 (017) 555-7713", "017-555-7713", "+10175557713", "+49 30 1234567"],
     "ssn": ["123-45-6789", "665-01-0001", "667-99-9999"],
     "ip": ["10.0.113.255", "8.8.8.8"],
@@ -36,6 +43,7 @@ VALUES = {
 }
 LOOK_ALIKES = (
     "4111111111111112 2023-02-29 13/13/2020 1899-12-31 256.1.1.1 1.2.3.4.5 666-12-3456 "
+    "DE88370400440532013000 DE8937040044053201300 "
     "x4111111111111111 0.4111111111111111 version 2.0, 12345 a@b ٤١١١١١١١١١١١١١١١"
 )
 
@@ -89,6 +97,16 @@ def test_pseudonyms_are_valid(pseudonyms):
     assert pseudonyms["phone"][3].startswith("+49") and pseudonyms["email"][2].endswith(".org")
 
 
+def test_a_bank_account_keeps_its_country_and_gets_right_check_digits(spark, pseudonyms):
+    accounts = [account.replace(" ", "") for account in pseudonyms["iban"]]
+    assert [account[:2] for account in accounts] == ["DE", "DE", "GB", "FR", "BE"]
+    assert accounts[0] == accounts[1]
+    for account in accounts:
+        assert int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
+    followed = rewritten(spark, [f"{VALUES['iban'][-1]} 2500 EUR"])
+    assert followed == [f"{pseudonyms['iban'][-1]} 2500 EUR"]
+
+
 def test_equal_values_stay_equal_in_any_layout(pseudonyms):
     layouts = zip(pseudonyms["date"], ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"), strict=False)
     assert len({datetime.strptime(*written) for written in layouts}) == 1

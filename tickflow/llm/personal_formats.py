@@ -18,6 +18,24 @@ from tickflow.llm.columns import interleave, matches, total
 # The 73,049 days from 1900 to 2099, as the product of two radices.
 FIRST_DAY = "1900-01-01"
 DAY_RADICES = (17, 4297)
+# How many characters an international bank account number has, by the code of its country.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE GI IL",
+    24: "AD CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
 
 
 @dataclass(frozen=True)
@@ -83,6 +101,34 @@ def _card() -> Format:
     )
 
 
+def _bank_account() -> Format:
+    """An IBAN with right check digits. Its letters, which name the country and the bank, stay."""
+    inner = r"(?<=.{4})\d"
+
+    def check_digits(value: Column) -> Column:
+        def remainder(so_far: Column, sign: Column) -> Column:
+            return F.concat(so_far.cast("string"), F.conv(sign, 36, 10)).cast("int") % 97
+
+        signs = matches(F.concat(F.substr(value, F.lit(5)), value.substr(1, 2), F.lit("00")), r"\w")
+        return F.format_string("%02d", 98 - F.aggregate(signs, F.lit(0), remainder))
+
+    def render(value: Column, digits: Column) -> Column:
+        changed = _with_numbers(value, inner, digits)
+        return let(changed, lambda account: F.overlay(account, check_digits(account), 3))
+
+    by_country = "|".join(
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    )
+    return Format(
+        "iban",
+        r"(?=[A-Z]{2}\d)" + _standalone(by_country),
+        lambda value: check_digits(value) == value.substr(3, 2),
+        _decimal_places(inner),
+        render,
+    )
+
+
 def _phone() -> Format:
     """A North American number, or another one that starts with its country code, which stays."""
     american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1(?:[ .-]?\d){10}"
@@ -188,6 +234,7 @@ def _email() -> Format:
 
 FORMATS = (
     _email(),
+    _bank_account(),
     _card(),
     _phone(),
     _social_security_number(),
