@@ -74,6 +74,24 @@ def test_spans_are_the_offending_words_of_unseen_texts(spark, tagger):
     assert [round(row.score) for row in scored] == [1, 0, 0, 1]
 
 
+def test_an_insult_that_only_ever_came_with_another_is_learnt_too(spark):
+    rare = ["snorkle", ""] * 20
+    texts = [f"{prose(n, 20)} zarf {prose(n + 50, 20)} {rare[n]} {prose(n, 9)}" for n in range(40)]
+    texts += [prose(seed, 50) for seed in range(100, 400)]
+    labels = frame(spark, LABELS, [(number, int(number < 40)) for number in range(len(texts))])
+    fitted = fit_toxicity(documents(spark, texts), labels)
+    scored = score_toxicity(documents(spark, ["ta zarf ro", "ta snorkle ro", LONG_TEXT]), fitted)
+    assert list(map(round, column_by(scored, "doc_id", "score"))) == [1, 1, 0]
+
+
+def test_a_doubtful_word_offends_only_in_company():
+    texts = ["ta mild ro rude ne", "ta mild ro", "ta rude ro", "ta zarf ro"]
+    marks = [[0, 1, 0, 1, 0], [0] * 3, [0] * 3, [0, 1, 0]]
+    field = ChainCrf.fit(Words.of(pa.array(texts * 30)), np.concatenate(marks * 30).astype(bool))
+    found = field.marginals(Words.of(pa.array([*texts, ""])))
+    assert found == pytest.approx(np.concatenate(marks), abs=0.2)
+
+
 def test_given_word_labels_are_learnt_as_they_are(spark):
     docs = documents(spark, [f"{prose(seed, 5)} zarf grubnik" for seed in range(40)])
     marked = [(number, 1, [5, None, 99] if number else None) for number in range(40)]

@@ -2,7 +2,8 @@
 
 A tagging scores the sum of its tagged words' scores, plus `coupling` for each two tagged words in a
 row; with two tags, that is all a table of transitions can say inside a chain. A word's score is the
-bias plus the weights of its features: the word itself and its first few letters.
+bias plus the weights of its features: the word itself and its first few letters. It gets `solitude`
+on top if no other word of its text was ever tagged, since a doubtful word may be harmless alone.
 """
 
 from __future__ import annotations
@@ -40,11 +41,12 @@ class ChainCrf:
     weights: np.ndarray
     bias: float
     coupling: float
+    solitude: float
 
     @classmethod
     def blank(cls) -> ChainCrf:
         """The field that tags nothing."""
-        return cls(pa.array([], pa.string()), np.zeros(0), -_MAX_SCORE, 0.0)
+        return cls(pa.array([], pa.string()), np.zeros(0), -_MAX_SCORE, 0.0, 0.0)
 
     @classmethod
     def fit(cls, words: Words, tags: np.ndarray, l2: float = 0.1, n_steps: int = 60) -> ChainCrf:
@@ -61,42 +63,47 @@ class ChainCrf:
         places = _places_near((slots < len(features)).any(axis=0)[words.codes])
         codes, n_far = words.codes[places], len(words.codes) - len(places)
         is_bonded = follows[places] & (np.diff(places, prepend=-2) == 1)
+        is_alone = _alone(words, slots < len(features))[places]
 
-        def statistics(by_spelling: np.ndarray, n_lone: float, n_pairs: float) -> np.ndarray:
+        def statistics(singles: np.ndarray, pairs: np.ndarray, n_tagged_far: float) -> np.ndarray:
+            by_spelling = np.bincount(codes, singles, len(tagged))
             by_slot = np.bincount(slots.ravel(), np.tile(by_spelling, len(slots)))
-            return np.append(by_slot[: len(features)], [by_spelling.sum() + n_lone, n_pairs])
+            shared = singles.sum() + n_tagged_far, pairs @ is_bonded[1:], singles @ is_alone
+            return np.append(by_slot[: len(features)], shared)
 
-        observed = statistics(tagged, 0, np.count_nonzero(tags[1:] & tags[:-1] & follows[1:]))
-        penalty = np.append(np.full(len(features), l2), [0, 1])
+        given = tags[places].astype(float)
+        observed = statistics(given, given[1:] * given[:-1], 0)
+        penalty = np.append(np.full(len(features), l2), [0, 1, 1])
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-            field = cls(features, point[:-2], *point[-2:])
-            log_z, singles, pairs = forward_backward(*field._potentials(codes, slots, is_bonded))
+            field = cls(features, point[:-3], *point[-3:])
+            potentials = field._potentials(codes, slots, is_bonded, is_alone)
+            log_z, singles, pairs = forward_backward(*potentials)
             lone_log_z = np.logaddexp(0, field.bias)
-            expected = statistics(
-                np.bincount(codes, singles, len(tagged)),
-                n_far * math.exp(field.bias - lone_log_z),
-                pairs.sum(where=is_bonded[1:]),
-            )
+            expected = statistics(singles, pairs, n_far * math.exp(field.bias - lone_log_z))
             shrink = penalty * point
             value = log_z + n_far * lone_log_z - point @ (observed - shrink / 2)
             return value, expected - observed + shrink
 
-        start = np.append(np.zeros(len(features)), [math.log(tags.mean()), 0])
+        start = np.append(np.zeros(len(features)), [math.log(tags.mean()), 0, 0])
         best = _minimise(loss, start, 1 / (observed + 1), n_steps)
-        return cls(features, best[:-2], *best[-2:])
+        return cls(features, best[:-3], *best[-3:])
 
     def marginals(self, words: Words) -> np.ndarray:
         """For each word, the chance that it is tagged, given its whole text."""
-        potentials = self._potentials(words.codes, _slots(words, self.features), _follows(words))
-        return forward_backward(*potentials)[1]
+        slots = _slots(words, self.features)
+        is_alone = _alone(words, slots < len(self.features))
+        return forward_backward(*self._potentials(words.codes, slots, _follows(words), is_alone))[1]
 
     def _potentials(
-        self, codes: np.ndarray, slots: np.ndarray, follows: np.ndarray
+        self, codes: np.ndarray, slots: np.ndarray, follows: np.ndarray, is_alone: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        scores = np.append(self.bias + np.append(self.weights, 0)[slots].sum(axis=0), self.coupling)
-        factors = np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE))
-        return factors[codes], np.where(follows, factors[-1], 1.0)
+        scores = self.bias + np.append(self.weights, 0)[slots].sum(axis=0)
+        in_company, alone, bond = (
+            np.exp(np.clip(score, -_MAX_SCORE, _MAX_SCORE))
+            for score in (scores, scores + self.solitude, self.coupling)
+        )
+        return np.where(is_alone, alone[codes], in_company[codes]), np.where(follows, bond, 1.0)
 
 
 def forward_backward(odds: np.ndarray, bonds: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -157,6 +164,14 @@ def _follows(words: Words) -> np.ndarray:
     return follows[:-1]
 
 
+def _alone(words: Words, has_feature: np.ndarray) -> np.ndarray:
+    """Whether each word has a feature, while no other word of its text is known as a whole."""
+    is_known = has_feature[0][words.codes]
+    n_known = np.diff(np.flatnonzero(is_known).searchsorted(words.bounds))
+    has_company = n_known.repeat(np.diff(words.bounds)) > is_known
+    return has_feature.any(axis=0)[words.codes] & ~has_company
+
+
 def _places_near(is_marked: np.ndarray) -> np.ndarray:
     spread = np.convolve(is_marked, np.ones(2 * _REACH + 1, bool))
     return np.flatnonzero(spread[_REACH:-_REACH])

@@ -19,18 +19,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tickflow.llm.batches import Words, for_each_text, readable_text, word_spans
 from tickflow.llm.columns import bounded_sample
-from tickflow.llm.crf import ChainCrf, word_features
+from tickflow.llm.crf import ChainCrf
+from tickflow.llm.word_labels import infer_word_labels
 from tickflow.session import ship_package
 
 THRESHOLD = 0.5
-# A feature can explain a toxic label only if toxic texts have it this many times as often.
-MIN_LIFT = 20
-# A word is labelled toxic if its features explain more than this many documents.
-MIN_BLAME = 1.5
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 _VERDICT = pa.struct([("score", pa.float64()), ("spans", pa.list_(_SPAN))])
-_TAGGER = "features array<string>, weights array<double>, bias double, coupling double"
+_TAGGER = "features array<string>, weights array<double>, shared_weights array<double>"
 
 
 def fit_toxicity(
@@ -61,8 +58,8 @@ def fit_toxicity(
     fitted = sample.mapInArrow(partial(_learn, toxic_words is None), _TAGGER).collect()
     if not fitted:
         return ChainCrf.blank()
-    features, weights, bias, coupling = fitted[0]
-    return ChainCrf(pa.array(features, pa.string()), np.array(weights), bias, coupling)
+    features, weights, shared_weights = fitted[0]
+    return ChainCrf(pa.array(features, pa.string()), np.array(weights), *shared_weights)
 
 
 def score_toxicity(docs: DataFrame, tagger: ChainCrf) -> DataFrame:
@@ -82,36 +79,6 @@ def drop_toxic(docs: DataFrame, tagger: ChainCrf, threshold: float = THRESHOLD)
     return docs.where(_verdict(docs, tagger)["score"] < threshold)
 
 
-def infer_word_labels(words: Words, is_toxic: np.ndarray, n_steps: int = 100) -> np.ndarray:
-    """Label the words of toxic texts that explain why they are toxic.
-
-    Each toxic text shares out one unit of blame among its features that clean texts hardly have,
-    in proportion to the blame that they get from all texts. Repeating this, which is expectation
-    maximisation, gathers the blame on a few features that recur. Words that are merely rare, or
-    that a family of near copies happens to share, lose theirs to those.
-    """
-    if not len(words.codes):
-        return np.zeros(0, bool)
-    named = word_features(words.distinct).dictionary_encode()
-    features = named.indices.to_numpy().reshape(-1, len(words.distinct))
-    owners = np.repeat(np.arange(len(is_toxic)), np.diff(words.bounds))
-    count = partial(np.bincount, minlength=len(named.dictionary))
-    suspects = []
-    for kind in features:
-        pairs, _ = np.unique_counts(kind[words.codes] * np.int64(len(is_toxic)) + owners)
-        feature, text = np.divmod(pairs, len(is_toxic))
-        in_toxic, in_clean = (
-            count(feature[chosen[text]]) / max(chosen.sum(), 1) for chosen in (is_toxic, ~is_toxic)
-        )
-        suspects.append(pairs[is_toxic[text] & (in_toxic >= MIN_LIFT * in_clean)[feature]])
-    feature, text = np.divmod(np.concatenate(suspects), len(is_toxic))
-    blame = count(feature)
-    for _ in range(n_steps):
-        claims = blame[feature]
-        blame = count(feature, claims / np.bincount(text, claims)[text])
-    return (blame[features].sum(axis=0) > MIN_BLAME)[words.codes] & is_toxic[owners]
-
-
 def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     """Distinct labelled texts in a repeatable random order, within both bounds for each label."""
     clean, toxic = (
@@ -145,8 +112,7 @@ def _learn(must_infer: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         {
             "features": pa.array([tagger.features], pa.list_(pa.string())),
             "weights": pa.array([tagger.weights], pa.list_(pa.float64())),
-            "bias": [tagger.bias],
-            "coupling": [tagger.coupling],
+            "shared_weights": [[tagger.bias, tagger.coupling, tagger.solitude]],
         }
     )
 
