@@ -104,6 +104,17 @@ def test_three_bits_link_and_four_do_not(spark, workspace, monkeypatch, crowd):
     assert found == groups(values, close_pairs(values, 3)) and len(set(found.values())) > 30
 
 
+def test_the_keys_of_a_small_file_of_fingerprints_are_not_broadcast(spark, workspace, capsys):
+    def explain_and_keep(rows):
+        rows.explain()
+        return workspace.keep(rows)
+
+    prints = workspace.keep(frame(spark, "fingerprint long", [(0,), (3,), (-1,)]))
+    assert rows_of(fingerprint_links(prints, 2, explain_and_keep)) == [(3, 0)]
+    explained = capsys.readouterr().out
+    assert "Generate" in explained and "BroadcastExchange" not in explained
+
+
 def test_a_large_family_of_exact_and_near_copies(spark):
     random, words = Random(0), prose(0, 200).split()
     edited = (random.randrange(200) for _ in range(300))

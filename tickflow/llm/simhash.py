@@ -84,7 +84,7 @@ def drop_near_duplicates(
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, keep: Keep) -> DataFrame:
     """Verified links, as `node` and `peer`, that connect all fingerprints within `max_distance`.
 
-    Fingerprints that share a fuzzy key are joined and compared. A large family of near copies
+    Fingerprints that share a fuzzy key are paired and compared. A large family of near copies
     crowds its keys, where pairs would grow with the square. Its members are linked through
     `_links_by_midpoint`, which connects exactly the same ones at a fixed cost for each.
 
@@ -102,13 +102,19 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, keep: Keep) ->
     keyed = fingerprints.repartition(n_tasks, "fingerprint").select(
         F.col("fingerprint").alias("node"), F.explode(keys_of("fingerprint")).alias("key")
     )
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n_nodes")).where(F.col("n_nodes") > 1)
-    candidates = keep(keyed.join(shared, "key"))
-    sparse = candidates.where(F.col("n_nodes") <= CROWD).select("key", "node")
-    pairs = sparse.join(sparse.toDF("key", "peer"), "key").where(F.col("node") > F.col("peer"))
+    counted = keyed.withColumn("n_nodes", F.count("*").over(Window.partitionBy("key")))
+    candidates = keep(counted.where(F.col("n_nodes") > 1))
+    pairs = (
+        candidates.where(F.col("n_nodes") <= CROWD)
+        .groupBy("key")
+        .agg(F.collect_list("node").alias("nodes"))
+        .withColumn("node", F.explode("nodes"))
+        .select("node", F.explode("nodes").alias("peer"))
+        .where(F.col("node") > F.col("peer"))
+    )
     crowded = candidates.where(F.col("n_nodes") > CROWD).select("node").distinct()
     distance = F.bit_count(F.col("node").bitwiseXOR(F.col("peer")))
-    links = pairs.drop("key").unionByName(_links_by_midpoint(crowded, max_distance))
+    links = pairs.unionByName(_links_by_midpoint(crowded, max_distance))
     return keep(links.where(distance.between(1, max_distance)).distinct())
 
 
