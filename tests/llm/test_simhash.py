@@ -14,6 +14,7 @@ from tests.llm.support import ODD_ROWS, assert_passes_columns_on, documents, exp
 from tests.support import assert_same_rows, frame, rows_of
 from tickflow.llm import golay, plans, simhash
 from tickflow.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from tickflow.sources.workspace import Workspace
 
 ALL_BITS = (1 << 64) - 1
 
@@ -115,6 +116,22 @@ def test_the_keys_of_a_small_file_of_fingerprints_are_not_broadcast(spark, works
     assert "Generate" in explained and "BroadcastExchange" not in explained
 
 
+def test_no_step_of_the_grouping_is_a_broadcast(spark, monkeypatch, capsys):
+    keep = Workspace.keep
+
+    def explain_and_keep(workspace, rows):
+        rows.explain()
+        return keep(workspace, rows)
+
+    monkeypatch.setattr(Workspace, "keep", explain_and_keep)
+    rows = [(number, f"{prose(0, 200)} edit{number}") for number in range(12)]
+    grouped = near_duplicate_groups(documents(spark, rows))
+    assert rows_of(grouped) == list(brute_force(rows))
+    grouped.explain()
+    explained = capsys.readouterr().out
+    assert "peer_hub" in explained and "BroadcastExchange" not in explained
+
+
 def test_a_large_family_of_exact_and_near_copies(spark):
     random, words = Random(0), prose(0, 200).split()
     edited = (random.randrange(200) for _ in range(300))

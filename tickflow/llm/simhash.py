@@ -1,7 +1,8 @@
 """Near-duplicate detection by SimHash fingerprints, matched through Golay-code fuzzy keys.
 
 One scan makes the fingerprints. The search is among the distinct ones, so a group of exact copies
-counts as one row however large it is.
+counts as one row however large it is. Every table here grows with the corpus, and is far larger in
+memory than the files by which Spark would judge it, so none is broadcast.
 """
 
 from __future__ import annotations
@@ -139,9 +140,10 @@ def _leaders(signed: DataFrame, max_distance: int, keep: Keep) -> DataFrame:
     distinct = keep(signed.groupBy("fingerprint").agg(F.min("name").alias("name")))
     links = fingerprint_links(distinct, max_distance, keep)
     members = components(links, keep).toDF("fingerprint", "component")
-    least = members.join(distinct, "fingerprint").groupBy("component").agg(F.min("name"))
+    named = members.join(distinct.hint("merge"), "fingerprint")
+    least = named.groupBy("component").agg(F.min("name"))
     led = salted_lookup(members, least.toDF("component", "leader"), "component", "fingerprint")
-    return distinct.join(led, "fingerprint", "left").select(
+    return distinct.join(led.hint("merge"), "fingerprint", "left").select(
         "fingerprint", "name", F.coalesce("leader", "name").alias("leader")
     )
 

@@ -12,6 +12,8 @@ from tickflow.operators.skew import salt_of, salted_lookup
 Keep = Callable[[DataFrame], DataFrame]
 
 STEPS_PER_HASH = 6
+# How many steps one plan traces back, which bounds the memory that planning takes.
+STEPS_PER_PLAN = 4
 
 
 def linked_groups(ids: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
@@ -41,7 +43,7 @@ def components(links: DataFrame, keep: Keep) -> DataFrame:
     """Every linked `node` with its `component`, which is named after one of its nodes.
 
     Every join is salted, so neither a node with very many links nor a giant component meets in one
-    task.
+    task. None is a broadcast, because a small file of links can hold millions of them.
 
     Args:
         links: Stored pairs of `node` and `peer`, of any one type that can be ordered.
@@ -49,7 +51,9 @@ def components(links: DataFrame, keep: Keep) -> DataFrame:
     """
     steps = _contractions(_both_ways(links), keep)
     members = (steps.pop() if steps else links).toDF("node", "component")
-    for merges in reversed(steps):
+    for n_traced, merges in enumerate(reversed(steps)):
+        if n_traced and n_traced % STEPS_PER_PLAN == 0:
+            members = keep(members)
         later = members.withColumnRenamed("node", "hub")
         members = salted_lookup(merges, later, "hub", spread_by="node").select(
             "node", F.coalesce("component", "hub").alias("component")
@@ -81,9 +85,10 @@ def _contractions(ends: DataFrame, keep: Keep) -> list[DataFrame]:
             .select("node", "node_part", F.min("least").over(parts)["name"].alias("hub"))
         )
         steps.append(merges.select("node", "hub").distinct())
+        peer_merges = merges.toDF("peer", "peer_part", "peer_hub")
         ends = keep(
-            salted.join(merges, ["node", "node_part"])
-            .join(merges.toDF("peer", "peer_part", "peer_hub"), ["peer", "peer_part"])
+            salted.join(merges.hint("merge"), ["node", "node_part"])
+            .join(peer_merges.hint("merge"), ["peer", "peer_part"])
             .where(F.col("hub") != F.col("peer_hub"))
             .select(F.col("hub").alias("node"), F.col("peer_hub").alias("peer"))
             .distinct()

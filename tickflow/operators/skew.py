@@ -19,8 +19,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
 
     The rows of a key are split by their `spread_by` column. A row of `table` is copied only to the
     parts that exist, so a rare key costs one copy and a dominant one at most `SALTS`. `rows` is
-    read twice, and should be stored or cheap.
+    read twice, and should be stored or cheap. Both sides may be large, so neither is broadcast.
     """
     salted = rows.withColumn(_SALT, salt_of(spread_by))
-    copies = salted.select(key, _SALT).distinct().join(table, key)
-    return salted.join(copies, [key, _SALT], "left").drop(_SALT)
+    copies = salted.select(key, _SALT).distinct().join(table.hint("merge"), key)
+    return salted.join(copies.hint("merge"), [key, _SALT], "left").drop(_SALT)
