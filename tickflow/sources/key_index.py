@@ -15,6 +15,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.operators.key_filter import key_hash
 from tickflow.sources.files import FileSystem
 
 # At 8 bytes each, this bounds what a lookup broadcasts at a time.
@@ -33,7 +34,7 @@ class KeyIndex:
         self._files = FileSystem(spark, path)
         self._recent, self._settled = f"{path}/recent", f"{path}/settled"
         self._marker = f"{path}/_COMPLETE"
-        self._key_hash = F.xxhash64(*keys).alias("key_hash")
+        self._key_hash = key_hash(keys)
 
     def exists(self) -> bool:
         """Whether the index has been built."""

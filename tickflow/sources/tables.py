@@ -13,12 +13,14 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow.functions.times import event_date, hour_text
+from tickflow.operators.key_filter import key_filter, sift
 from tickflow.operators.keyed import contract_violations, merge_rows, new_rows, one_per_key
 from tickflow.schemas import TableSpec
 from tickflow.session import prepare
@@ -199,6 +201,7 @@ class ParquetTable:
 
         Only partitions that can hold one of the keys are rewritten, which includes the one that a
         row moves away from. The other updates are appended, and without any nothing is written.
+        In a table with an index, the rows that it rules out as matches take part in no join.
 
         Args:
             combine: Reduces the stored row and the update of a key to one row. Without it, the
@@ -215,9 +218,15 @@ class ParquetTable:
             receiving = set(self.count_by_partition(updates))
             if not receiving:
                 return
-            rewritten = self._holders(updates, receiving)
+            entries = self._index_entries(updates, scratch)
+            rewritten = self._holders(updates, receiving, entries)
             stored, is_rewritten = self.read(rewritten), self._lies_in(rewritten)
-            matched = stored.join(updates, keys, "semi")
+            replacing, unmatched = updates, no_rows(self.spark, self.spec)
+            if entries is not None:
+                known = key_filter(entries)
+                stored, unmatched = sift(stored, keys, known)
+                replacing, _ = sift(updates, keys, known)
+            matched = stored.join(replacing, keys, "semi")
             if audit is not None:
                 audit(matched, updates)
             self._index_keys(updates)
@@ -228,7 +237,8 @@ class ParquetTable:
                 changed = updates.where(is_rewritten)
                 if combine is not None:
                     changed = combine(changed.unionByName(matched))
-                self._overwrite(merge_rows(stored, changed, keys, replaced=updates), rewritten)
+                merged = merge_rows(stored, changed, keys, replaced=replacing)
+                self._overwrite(merged.unionByName(unmatched), rewritten)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. The old ones stay until the new ones are written."""
@@ -324,12 +334,21 @@ class ParquetTable:
         bounds = (F.timestamp_micros(F.lit(pick(times))) for pick in (min, max))
         return stored.where(F.col(self.spec.time_column).between(*bounds))
 
-    def _holders(self, updates: DataFrame, receiving: set[Partition]) -> set[Partition]:
-        """The stored partitions that may hold a key of `updates`."""
+    def _index_entries(self, updates: DataFrame, scratch: Workspace) -> DataFrame | None:
+        """What the index has for the keys of one or more updates, or None without an index."""
+        if not self.spec.is_indexed:
+            return None
+        found = map(scratch.keep, self._index().matches(updates))
+        return reduce(lambda so_far, entries: so_far.union(entries), found)
+
+    def _holders(
+        self, updates: DataFrame, receiving: set[Partition], entries: DataFrame | None
+    ) -> set[Partition]:
+        """The stored partitions that may hold a key of `updates`, given their index `entries`."""
         if self.spec.key_fixes_partition:
             named = receiving
-        elif self.spec.is_indexed:
-            named = {place for place, _, _ in _spans(self._index().matches(updates))}
+        elif entries is not None:
+            named = {place for place, _, _ in _spans([entries])}
         else:
             named = self.count_by_partition(self.read().join(updates, list(self.spec.keys), "semi"))
         return {partition for partition in named if self.files.exists(self.folder_of(partition))}
