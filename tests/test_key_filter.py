@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, tick
+from tickflow.jobs import bronze
 from tickflow.operators import key_filter
 from tickflow.schemas import BRONZE
 from tickflow.sources import tables
@@ -52,3 +53,13 @@ def test_a_merge_is_exact_with_an_overfull_filter(spark, new_table, monkeypatch)
     table.merge(updates, audit=lambda stored, _: matched.append(stored.count()))
     by_price = table.read().groupBy("current_price").agg(F.count("*"), F.max("kafka_offset"))
     assert matched == [50] and rows_of(by_price) == [(1, 150, 149), (2, 60, 209)]
+
+
+def test_a_load_ranks_only_the_records_of_repeated_deliveries(spark, new_table, monkeypatch):
+    ranked = first_arguments(monkeypatch, bronze, "first_per_key")
+    ticks = [tick(number, "a", 0, 1) for number in range(50)]
+    repeats = [ticks[3], tick(60, "a", DAY, 2, event_id="e-4"), tick(61, "a", 0, 2, event_id=None)]
+    table = new_table(BRONZE)
+    bronze.load_from_lake(frame(spark, BRONZE, repeats + ticks), table)
+    assert ranked == ["e-3", "e-3", "e-4", "e-4"]
+    assert rows_of(table.read()) == rows_of(frame(spark, BRONZE, ticks))

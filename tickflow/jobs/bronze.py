@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.operators.audits import merge_changes
+from tickflow.operators.key_filter import repeated_keys, sift
 from tickflow.operators.keyed import first_per_key, has_key
 from tickflow.operators.records import flatten_ticks
 from tickflow.schemas import BRONZE, DATE, DOUBLE, RECORD_KEY, TEXT, TableSpec, struct_of
 from tickflow.sources.tables import ParquetTable
+from tickflow.sources.workspace import Workspace
 
 MERGE_CHANGES = TableSpec(
     "merge_changes",
@@ -20,9 +22,17 @@ MERGE_CHANGES = TableSpec(
 
 
 def load_from_lake(ticks: DataFrame, bronze: ParquetTable) -> None:
-    """Create the table if absent, and add the first record of each delivery that it lacks."""
-    deliveries = first_per_key(ticks.where(has_key(BRONZE.keys)), BRONZE.keys, RECORD_KEY)
-    bronze.create().insert_new(deliveries, order=None)
+    """Create the table if absent, and add the first record of each delivery that it lacks.
+
+    Only the records of deliveries that may have several are shuffled to find the first. `ticks` is
+    read several times, so it should be stored.
+    """
+    bronze.create()
+    ticks = ticks.where(has_key(BRONZE.keys))
+    with Workspace(bronze.spark, "load") as scratch:
+        repeated, single = sift(ticks, BRONZE.keys, scratch.keep(repeated_keys(ticks, BRONZE.keys)))
+        firsts = first_per_key(repeated, BRONZE.keys, RECORD_KEY)
+        bronze.insert_new(single.unionByName(firsts), order=None)
 
 
 def merge_backlog(records: DataFrame, bronze: ParquetTable, changes: ParquetTable) -> None:
