@@ -6,13 +6,24 @@ import json
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import at, data_files, frame, message, rows_of, tick, topic_records
+from tests.support import (
+    at,
+    data_files,
+    frame,
+    message,
+    rows_of,
+    tick,
+    topic_records,
+    write_dataset,
+)
 from tickflow.jobs import maintenance
 from tickflow.jobs.feed import publish, screen
 from tickflow.jobs.rebuild import backfill_indicators
 from tickflow.jobs.recovery import widen_lake
+from tickflow.plans import lake as lake_plans
 from tickflow.schemas import (
     BACKFILLED_METRICS,
     MESSAGE_FIELDS,
@@ -109,6 +120,44 @@ def test_the_copies_of_one_row_are_shared_out_among_files(spark, new_table, monk
     assert (len(data_files(storm.path)), storm.count()) == (2, 200)
 
 
+def test_each_new_file_has_its_own_task_and_needs_no_shuffle(lake, monkeypatch, capsys):
+    lay_out, rows_by_task = maintenance._one_task_per_file, []
+
+    def watched(*arguments):
+        laid_out = lay_out(*arguments)
+        laid_out.explain()
+        rows_by_task.extend(rows_of(laid_out.groupBy(F.spark_partition_id()).count(), "count"))
+        return laid_out
+
+    monkeypatch.setattr(maintenance, "_one_task_per_file", watched)
+    maintenance.compact(lake)
+    assert rows_by_task == [(100,)] * 4 and "Exchange" not in capsys.readouterr().out
+
+
+def test_a_file_with_most_rows_of_its_day_is_shared_out(spark, new_table, monkeypatch):
+    monkeypatch.setattr(maintenance, "MAX_FILE_ROWS", 100)
+    uneven = new_table(RAW_TICKS)
+    for n_copies in (285, 1, 1, 1):
+        uneven.append(frame(spark, RAW_TICKS, [tick(0, "a", 0, 1)] * n_copies).coalesce(1))
+    maintenance.compact(uneven)
+    day = maintenance.file_inventory(uneven).first()
+    assert (day.n_files, day.n_rows) == (3, 288) and day.most_rows <= 100
+
+
+def test_many_days_are_compacted_a_few_at_a_time(lake, monkeypatch):
+    monkeypatch.setattr(maintenance, "DAYS_PER_REWRITE", 3)
+    rows = rows_of(lake.read())
+    assert len(maintenance.compact(lake)) == 4 and len(lake.replaced_folders()) == 2
+    assert len(data_files(lake.path)) == 4 and rows_of(lake.read()) == rows
+
+
+def test_a_larger_lake_is_laid_out_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lake_plans, "ROWS_PER_WRITER", 10)
+    data = write_dataset(tmp_path, {"raw_ticks": [tick(n, "a", n, 1) for n in range(120)]})
+    summary = lake_plans.lake_compaction(spark, data)
+    assert rows_of(summary, "n_rows", "files_before", "files_after") == [(120, 12, 1)]
+
+
 @pytest.mark.parametrize("n_renames", [0, 1, 2, 5])
 def test_an_interrupted_compaction_loses_no_rows(lake, monkeypatch, n_renames):
     rows, rename, done = rows_of(lake.read()), FileSystem.rename, []

@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickflow.schemas import RECORD_KEY
@@ -20,10 +22,23 @@ logger = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Copies of one row compress to nothing, but the task that writes them still handles each.
 MAX_FILE_ROWS = 4_000_000
+# Each day is a branch of the plan that rewrites it, so this bounds the size of that plan.
+DAYS_PER_REWRITE = 64
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """How many files a day needs, and whether any even share of its present files fits into one."""
+
+    n_files: int
+    is_even: bool
 
 
 def file_inventory(lake: ParquetTable, days: Collection[Partition] | None = None) -> DataFrame:
-    """Each day's `n_files`, `n_bytes` and `n_rows`. No column of the data is read for it."""
+    """Each day's `n_files`, `n_bytes` and `n_rows`, and the `most_bytes` and `most_rows` of a file.
+
+    No column of the data is read for it.
+    """
     files = lake.read(days).groupBy("event_date", "_metadata.file_name", "_metadata.file_size")
     return (
         files.count()
@@ -32,6 +47,8 @@ def file_inventory(lake: ParquetTable, days: Collection[Partition] | None = None
             F.count("*").alias("n_files"),
             F.sum("file_size").alias("n_bytes"),
             F.sum("count").alias("n_rows"),
+            F.max("file_size").alias("most_bytes"),
+            F.max("count").alias("most_rows"),
         )
     )
 
@@ -66,28 +83,40 @@ def compact(
         return []
     day_text = F.col("event_date").cast("string")
     inventory = file_inventory(lake, candidates).withColumn("day", day_text).collect()
-    needed = {
-        row.day: math.ceil(max(row.n_bytes / target_bytes, row.n_rows / MAX_FILE_ROWS))
-        for row in inventory
-    }
-    days = [row.day for row in inventory if needed[row.day] < row.n_files]
+    layouts = {row.day: _layout_of(row, target_bytes) for row in inventory}
+    days = [row.day for row in inventory if layouts[row.day].n_files < row.n_files]
     if not days:
         return []
 
-    lake.rewrite(days, lambda ticks: _one_task_per_file(ticks, {day: needed[day] for day in days}))
+    for some_days in batched(days, DAYS_PER_REWRITE):
+        wanted = {day: layouts[day] for day in some_days}
+        lake.rewrite(some_days, lambda ticks, wanted=wanted: _one_task_per_file(ticks, wanted))
     logger.info("compacted %d days of %s", len(days), lake.path)
     return days
 
 
-def _one_task_per_file(ticks: DataFrame, n_files: Mapping[Partition, int]) -> DataFrame:
-    """Bring the rows of each day and file number together, so that they are written as one file."""
-    by_day = F.create_map(*(F.lit(part) for day, n in n_files.items() for part in (day or "", n)))
-    day = F.coalesce(F.col("event_date").cast("string"), F.lit(""))
-    # A row's place in its file also tells copies apart, and is the same when a task is retried.
-    file_number = F.pmod(F.xxhash64("_metadata.row_index", *RECORD_KEY), by_day[day])
-    # With spare tasks, few of them get two files.
-    n_tasks = max(2 * sum(n_files.values()), 32)
-    return ticks.withColumn("file", file_number).repartition(n_tasks, "event_date", "file")
+def _layout_of(day: Row, target_bytes: int) -> _Layout:
+    """The layout for one row of the `file_inventory`. A share fits if it is at most twice full."""
+    n_files = math.ceil(max(day.n_bytes / target_bytes, day.n_rows / MAX_FILE_ROWS))
+    fullest = max(day.most_bytes / target_bytes, day.most_rows / MAX_FILE_ROWS)
+    return _Layout(n_files, n_files == 1 or math.ceil(day.n_files / n_files) * fullest <= 2)
+
+
+def _one_task_per_file(ticks: DataFrame, layouts: Mapping[Partition, _Layout]) -> DataFrame:
+    """Give each new file a task of its own, which reads its share of the old files itself.
+
+    A day is shuffled only if its files can't be shared out evenly, as when one holds a storm.
+    """
+    day_text = F.coalesce(F.col("event_date").cast("string"), F.lit(""))
+    # This branch also keeps Spark from zipping a union of single partitions into one task.
+    laid_out = ticks.where(~day_text.isin([day or "" for day in layouts]))
+    for day, layout in layouts.items():
+        rows = ticks.where(day_text == (day or ""))
+        if layout.is_even and rows.rdd.getNumPartitions() >= layout.n_files:
+            laid_out = laid_out.union(rows.coalesce(layout.n_files))
+        else:
+            laid_out = laid_out.union(rows.repartition(layout.n_files))
+    return laid_out
 
 
 def expired_folders(lake: ParquetTable, today: date, retention: timedelta) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from tickflow.sources.dataset import read_table
 from tickflow.sources.tables import table_in
 from tickflow.sources.workspace import session_workspace
 
+# A larger lake is laid out by more tasks, so that its files stay small, as those of batches are.
+ROWS_PER_WRITER = 250_000
+
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the ticks out in many small files, compact them, and sum up each day before and after.
@@ -24,8 +28,9 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = session_workspace(spark, "compaction")
     lake = table_in(workspace, RAW_TICKS)
-    n_writers = max(8, spark.sparkContext.defaultParallelism)
-    lake.append(read_table(spark, data_dir, "raw_ticks").repartition(n_writers))
+    ticks = read_table(spark, data_dir, "raw_ticks")
+    n_writers = math.ceil(ticks.count() / ROWS_PER_WRITER)
+    lake.append(ticks.repartition(max(8, spark.sparkContext.defaultParallelism, n_writers)))
     inventory = maintenance.file_inventory(lake)
     before = workspace.keep(inventory.select("event_date", F.col("n_files").alias("files_before")))
     maintenance.compact(lake)
